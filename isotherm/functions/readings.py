@@ -34,6 +34,14 @@ def only_for(element: str, column: Column | str = "value") -> Column:
     return F.when(F.col("element") == element, F.col(column) if isinstance(column, str) else column)
 
 
+def severity() -> Column:
+    """A number that is higher for a higher TMAX and for a lower TMIN.
+
+    For TMIN it is the value's bitwise complement, which reverses the order and cannot overflow.
+    """
+    return only_for(TMAX).otherwise(F.bitwise_not("value"))
+
+
 def most_extreme() -> Column:
     """Aggregate for groups of one element: the highest TMAX or the lowest TMIN."""
     return F.when(F.col("element") == TMAX, F.max("value")).otherwise(F.min("value"))

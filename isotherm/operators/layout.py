@@ -1,11 +1,12 @@
 """How rows are spread over partitions, and so over the files that are written from them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 256
+MAX_SHARES = 1024
+
 _COPIES_PER_STEP = 4096
 
 
@@ -43,6 +44,23 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     )
 
 
-def salt(*columns: str | Column) -> Column:
-    """A number that spreads a hot group over tasks. It follows from the row, so retries agree."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: str | Column,
+    **totals: tuple[Callable[[Column], Column], Column],
+) -> DataFrame:
+    """Add aggregates of each row's group, like a window but safe for a group of any size.
+
+    A total is a function that can merge its own results (``sum``, ``min`` or ``max``) and the
+    column to apply it to. Each group is split into shares by a hash of ``spread_by``. Shares are
+    aggregated and joined separately, and only their partial totals meet in one task.
+    """
+    shares = rows.withColumn("share", F.pmod(F.xxhash64(spread_by), F.lit(MAX_SHARES)))
+    group = Window.partitionBy(*keys)
+    merged = (
+        shares.groupBy(*keys, "share")
+        .agg(*(merge(column).alias(name) for name, (merge, column) in totals.items()))
+        .withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()})
+    )
+    return shares.join(merged, [*keys, "share"]).drop("share")

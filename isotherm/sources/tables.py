@@ -31,6 +31,11 @@ def load_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, f"{tables}/{name}.parquet", SCHEMAS[name])
 
 
+def load_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
+    """Several of the archive's tables, in the order named."""
+    return [load_table(spark, tables, name) for name in names]
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet file or folder. Declaring the schema spares Spark a job to infer it."""
     return spark.read.schema(schema).parquet(literal(path))
