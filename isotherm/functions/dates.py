@@ -41,6 +41,11 @@ def periods_of(year: Column) -> Column:
     return F.array(year.cast("string"), F.concat(decade.cast("string"), F.lit("s")), F.lit("all"))
 
 
+def week_number(day: Column) -> Column:
+    """The number of the seven-day block, counted from the epoch, that holds the date."""
+    return F.floor(F.unix_date(day) / 7)
+
+
 def time_slot(instant: Column, hours: int) -> Column:
     """The number of the slot of so many hours, counted from the epoch, that holds the instant."""
     micros, width = F.unix_micros(instant), F.lit(hours * MICROS_PER_HOUR)

@@ -41,6 +41,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(schema).parquet(literal(path))
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table and return that table. Fails if the path exists."""
     rows.write.parquet(path)
