@@ -23,22 +23,22 @@ from isotherm.sources.archive import Paths, list_files, read_archive
 from isotherm.sources.files import literal
 from isotherm.sources.snapshots import SnapshotTable
 
+STATION_YEAR_SCHEMA = f"station_id string, year int, {SUMMARY_SCHEMA}"
+
 
 def station_year_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The table at a path that holds one summary per station and year, divided by year."""
-    return SnapshotTable(spark, path, f"station_id string, year int, {SUMMARY_SCHEMA}", ["year"])
+    return SnapshotTable(spark, path, STATION_YEAR_SCHEMA, ["year"])
 
 
-def create_station_years(observations: DataFrame, path: str) -> SnapshotTable:
-    """Start a station-year table from typed observations, each counted in its ``file_year``."""
-    table = station_year_table(observations.sparkSession, path)
-    table.create(rebalanced(summarize(by_file_year(observations), STATION_YEAR), "year"))
-    return table
+def seed_station_years(observations: DataFrame, table: SnapshotTable) -> None:
+    """Start a station-year table from typed observations, unless it has been started."""
+    table.seed(rebalanced(summarize(by_file_year(observations), STATION_YEAR), "year"))
 
 
 def station_file_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The table at a path that holds one summary per station and file, divided by year."""
-    schema = f"folder string, file_name string, station_id string, year int, {SUMMARY_SCHEMA}"
+    schema = f"folder string, file_name string, {STATION_YEAR_SCHEMA}"
     return SnapshotTable(spark, path, schema, ["year"])
 
 

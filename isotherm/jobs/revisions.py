@@ -33,14 +33,14 @@ class RevisedObservations:
         self._rows = SnapshotTable(spark, f"{path}/observations", _SCHEMA, ["file_year"])
         self._set_aside = SnapshotTable(spark, f"{path}/set_aside", SCHEMAS["obs_revisions"])
 
-    def create(self, observations: DataFrame) -> None:
-        """Start the table from unrevised observations."""
+    def seed(self, observations: DataFrame) -> None:
+        """Start the table from unrevised observations, unless it has been started."""
         unrevised = {
             "revision_id": F.lit(None).cast("bigint"),
             "issued_at": F.lit(None).cast("timestamp"),
             "change_kind": F.lit(None).cast("string"),
         }
-        self._rows.create(observations.withColumns(unrevised))
+        self._rows.seed(observations.withColumns(unrevised))
 
     def apply(self, revisions: DataFrame) -> None:
         """Merge a batch of revisions, rewriting only the years that it touches."""

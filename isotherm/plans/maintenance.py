@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.jobs import exports
-from isotherm.jobs.incremental import create_station_years
+from isotherm.jobs.incremental import seed_station_years, station_year_table
 from isotherm.jobs.revisions import RevisedObservations, revise_summaries
 from isotherm.operators.records import by_file_year
 from isotherm.operators.revisions import validity_periods
@@ -18,7 +18,7 @@ from isotherm.sources.tables import load_table, store_table
 def apply_revisions(spark: SparkSession, tables: str) -> DataFrame:
     """The stored observation table after the change log has been merged into it."""
     store = RevisedObservations(spark, scratch_folder(spark, "revised"))
-    store.create(load_table(spark, tables, "observations"))
+    store.seed(load_table(spark, tables, "observations"))
     store.apply(load_table(spark, tables, "obs_revisions"))
     return store.current()
 
@@ -40,7 +40,8 @@ FROM winners WHERE change_kind <> 'delete'"""
 def revised_summaries(spark: SparkSession, tables: str) -> DataFrame:
     """Stored station-year summaries after those that the change log touches were refreshed."""
     observations = load_table(spark, tables, "observations")
-    table = create_station_years(observations, scratch_folder(spark, "summaries"))
+    table = station_year_table(spark, scratch_folder(spark, "summaries"))
+    seed_station_years(observations, table)
     revise_summaries(observations, load_table(spark, tables, "obs_revisions"), table)
     return table.read()
 

@@ -21,9 +21,12 @@ STATE_DEFAULTS = {
 class StreamJob(ABC):
     """A streaming job that keeps its results and its progress together in one folder.
 
-    Starting it again on the same folder continues where it stopped.
+    Starting it again on the same folder continues where it stopped. A job that builds on the
+    archive names the tables that its ``seed`` method takes before the first start.
     """
 
+    seed_tables: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

@@ -120,6 +120,7 @@ class RecordAlerts(TableJob):
         "value bigint, old_record bigint, week bigint"
     )
     partition_by = ("week",)
+    seed_tables = ("observations", "stations")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -128,8 +129,7 @@ class RecordAlerts(TableJob):
 
     def seed(self, observations: DataFrame, stations: DataFrame) -> None:
         """Store the archive's records unless they are stored, so that no batch reads the archive."""
-        if not self.records.exists():
-            self.records.create(monthly_records(observations).join(stations, "station_id", "left"))
+        self.records.seed(monthly_records(observations).join(stations, "station_id", "left"))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         day = F.col("obs_date")
