@@ -3,17 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LARGEST_EXACT_INTEGER = float(2**53)
-
 
 def format_double(number: Column) -> Column:
     """The shortest text that reads back as the same double: ``-12.5``, ``5.0E-4``, ``1.25E7``.
 
     That is what a cast gives, except that JVMs before version 19 print surplus digits beyond
-    2^53. Those numbers are shortened here so that a report does not depend on the JVM.
+    2^53. A mean of 64-bit values can get there, and a report should not depend on the JVM.
     """
-    roundings = [F.format_string(f"%.{decimals}E", number) for decimals in (14, 15, 16)]
-    shortest = F.coalesce(*(F.when(text.try_cast("double") == number, text) for text in roundings))
-    scientific = F.regexp_replace(shortest, r"(?<=[0-9])0*E\+", "E")
-    is_large = F.abs(number) > _LARGEST_EXACT_INTEGER
-    return F.when(is_large & ~F.isnan(number), scientific).otherwise(number.cast("string"))
+    is_large = F.abs(number).between(2.0**53, 2.0**63)
+    return F.when(is_large, _format_large(number)).otherwise(number.cast("string"))
+
+
+def _format_large(number: Column) -> Column:
+    """Such a double is an even integer, and at most its last four digits are surplus."""
+    exact = (number / 2).try_cast("bigint").cast("decimal(19)") * 2
+    roundings = (F.bround(exact, -digits) for digits in (4, 3, 2, 1))
+    shortest = F.coalesce(*(F.when(x.cast("double") == number, x) for x in roundings), exact)
+    mantissa = F.regexp_replace(shortest.cast("string"), r"^(-?\d)(\d+?)0*$", "$1.$2")
+    return F.concat_ws("E", mantissa, F.length(F.abs(shortest).cast("string")) - 1)

@@ -32,6 +32,12 @@ def to_day(field: Column) -> Column:
     return F.when(field.rlike(r"\A(?!0000)[0-9]{8}\z"), iso_date.try_cast("date"))
 
 
+def percent_decoded(name: Column) -> Column:
+    """A part of a URI as the name that it stands for."""
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), F.coalesce(decoded, F.lit(""))).otherwise(name)
+
+
 def year_of_file(file_name: Column) -> Column:
     """The four ASCII digits that start a file's name, else null."""
     return F.when(file_name.rlike(r"\A[0-9]{4}"), file_name.substr(1, 4).try_cast("int"))

@@ -61,7 +61,8 @@ def index_station_export(spark: SparkSession, path: str) -> DataFrame:
 def export_yearly_files(observations: DataFrame, path: str) -> None:
     """Write a typed table as text files named ``YYYY_N.csv`` that the report jobs can read.
 
-    Rows that the layout cannot carry go to ``_set_aside`` as JSON lines, in the same pass.
+    Rows that the layout cannot carry go to ``_set_aside`` as JSON lines, in the same pass. Text
+    is written unchanged, so a padded id or element loses its padding when a job reads it.
     """
     files = Files(observations.sparkSession)
     rows = observations.withColumn("line", archive_line()).select(

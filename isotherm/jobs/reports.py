@@ -106,10 +106,12 @@ def run_yearly_reports(
     the readings, each under a key of its own. Files without a year are not read. Returns the
     years that failed, which leave nothing in the output.
     """
-    malformed = F.col("error").isNotNull()
-    offence = F.when(malformed, F.struct("source_file", "error", "line")).alias("offence")
-    lines = read_archive(spark, inputs, ALL_YEARS).where(malformed | is_reading())
-    rows = lines.select("year", "station_id", offence, *summary_of_row())
+    rows = read_archive(spark, inputs, ALL_YEARS).select(
+        "year",
+        F.when(is_reading(), F.col("station_id")).alias("station_id"),
+        F.when(F.isnotnull("error"), F.struct("source_file", "error", "line")).alias("offence"),
+        *summary_of_row(),
+    )
     files = Files(spark)
     with files.publishing(output, replace) as draft:
         summaries = materialize(merge_summaries(rows, ("year", "station_id", "offence")))
@@ -117,6 +119,6 @@ def run_yearly_reports(
         passed = [year for year, offence in offences.items() if offence is None]
         for year in passed:
             files.make_folder(f"{draft}/year={year}")
-        means = finalize_means(summaries.where(F.col("year").isin(passed)))
-        add_report_files(means_report(means), draft, split_by=("year",))
+        stations = summaries.where(F.col("year").isin(passed) & F.isnotnull("station_id"))
+        add_report_files(means_report(finalize_means(stations)), draft, split_by=("year",))
     return sorted(FailedYear(year, *offence) for year, offence in offences.items() if offence)

@@ -4,16 +4,17 @@ In the spirit of Menne and Williams, "Homogenization of Temperature Series via P
 Comparisons" (2009). Weather is shared between neighbours and cancels in their difference on the
 same day, while a change of site does not. A step is blamed on the station that shows it most
 clearly, against two neighbours at least. The step is then taken out of all the differences that
-the station is part of, and the comparison is repeated, which uncovers the steps it had hidden.
+the station is part of, and the comparison is repeated. That uncovers the steps it had hidden, and
+corrects the sizes of those that were measured against it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.operators.daily import SERIES_KEY, monthly_sheets, sheet_count, sheet_total
+from isotherm.operators.daily import SERIES_KEY, monthly_sheets, sheet_days, with_sheet_totals
 from isotherm.operators.proximity import located, nearest
-from isotherm.operators.records import union_inputs
 from isotherm.sources.scratch import materialize
+from isotherm.sources.tables import empty_table
 
 MIN_NEIGHBOUR_DAYS = 100
 
@@ -23,7 +24,12 @@ _DAILY_NOISE = 15.0
 _YEARLY_NOISE = 1.5
 _GROSS_ERROR = 150.0
 
+# A step that is known to exist is corrected on much weaker evidence than it takes to find one.
+_MIN_Z_TO_CORRECT = 2.0
+
 _KEY = list(SERIES_KEY)
+_NEIGHBOUR = ["neighbour_id", "element"]
+_STEP_SCHEMA = "station_id string, element string, year int, shift double"
 
 
 def homogenize(
@@ -32,7 +38,7 @@ def homogenize(
     n_neighbours: int = 10,
     radius_km: float = 150.0,
     min_z_score: float = 4.0,
-    max_passes: int = 4,
+    max_passes: int = 6,
 ) -> DataFrame:
     """Every annual mean of daily values, adjusted to the level of the station's latest site.
 
@@ -40,27 +46,30 @@ def homogenize(
     ``adjustment`` is the sum of all later steps. A pass finds one step per series at most.
     Stations without a position or without neighbours are returned unadjusted.
     """
-    sheets = materialize(monthly_sheets(observations).withColumn("year", F.year("month_start")))
+    sheets = with_sheet_totals(monthly_sheets(observations))
+    sheets = materialize(sheets.withColumn("year", F.year("month_start")))
     places = located(stations)
-    record_days = sheets.groupBy("station_id").agg(F.sum(sheet_count()).alias("n_days"))
+    record_days = sheets.groupBy("station_id").agg(F.sum("n_days").alias("n_days"))
     informative = record_days.where(F.col("n_days") >= MIN_NEIGHBOUR_DAYS)
     candidates = places.join(informative, "station_id", "left_semi")
-    differences = _yearly_differences(sheets, nearest(places, candidates, n_neighbours, radius_km))
-    passes = []
-    for _ in range(max(max_passes, 1)):
-        differences = materialize(differences)
-        passes.append(materialize(_blamed_steps(differences, min_z_score)))
-        if passes[-1].isEmpty():
+    neighbours = nearest(places, candidates, n_neighbours, radius_km)
+    neighbours = materialize(neighbours.select("station_id", "neighbour_id"))
+    unsettled = differences = materialize(_yearly_differences(sheets, neighbours))
+    steps = empty_table(observations.sparkSession, _STEP_SCHEMA)
+    for _ in range(max_passes):
+        found = materialize(_clearest_steps(unsettled, min_z_score))
+        if found.isEmpty():
             break
-        differences = _without_steps(differences, passes[-1])
-    return _adjusted(sheets, union_inputs(*passes))
+        steps = materialize(steps.unionByName(_with_blame(found, neighbours)))
+        unsettled = _without_steps(differences, steps)
+    return _adjusted(sheets, steps)
 
 
 def _yearly_differences(sheets: DataFrame, neighbours: DataFrame) -> DataFrame:
     """A station's mean same-day ``difference`` from each neighbour per year, with a ``weight``."""
-    theirs = sheets.select(
-        F.col("station_id").alias("neighbour_id"), "element", "month_start", F.col("days").alias("theirs")
-    )
+    month = ["element", "month_start"]
+    ours = sheets.select("station_id", *month, "year", "days").join(neighbours, "station_id")
+    theirs = sheets.select("station_id", *month, "days").toDF("neighbour_id", *month, "theirs")
     pair = Window.partitionBy(*_KEY, "neighbour_id")
     year = Window.partitionBy(*_KEY, "year")
     scatter = F.try_divide(F.sum("squares").over(pair), F.sum(F.col("n_days") - 1).over(pair))
@@ -68,9 +77,7 @@ def _yearly_differences(sheets: DataFrame, neighbours: DataFrame) -> DataFrame:
     # Half of a difference's noise is the station's own, and more neighbours do not average it out.
     redundancy = (1 + F.sum("n_days").over(year) / F.max("n_days").over(year)) / 2
     return (
-        sheets.join(neighbours, "station_id")
-        .join(theirs, ["neighbour_id", "element", "month_start"])
-        .select("*", F.posexplode("days").alias("offset", "value"))
+        sheet_days(ours.join(theirs, ["neighbour_id", *month]))
         .withColumn("gap", F.col("value").cast("double") - F.get("theirs", "offset"))
         .where(F.abs("gap") <= _GROSS_ERROR)
         .groupBy(*_KEY, "neighbour_id", "year")
@@ -80,11 +87,12 @@ def _yearly_differences(sheets: DataFrame, neighbours: DataFrame) -> DataFrame:
             (F.var_pop("gap") * F.count("*")).alias("squares"),
         )
         .repartition(*_KEY)
-        .select(*_KEY, "neighbour_id", "year", "difference", (1 / (variance * redundancy)).alias("weight"))
+        .withColumns({"weight": 1 / (variance * redundancy), "after_step": F.lit(False)})
+        .drop("n_days", "squares")
     )
 
 
-def _clearest_steps(differences: DataFrame) -> DataFrame:
+def _clearest_steps(differences: DataFrame, min_z_score: float) -> DataFrame:
     """Each series' most significant step: the ``year`` after it, its ``shift`` and ``z_score``.
 
     A pair's evidence for a step after some year changes only in the years that the pair shares.
@@ -95,6 +103,7 @@ def _clearest_steps(differences: DataFrame) -> DataFrame:
     level = F.sum(F.col("difference") * weight).over(pair) / F.sum(weight).over(pair)
     opens, closes = (F.col("year") == end("year").over(pair) for end in (F.min, F.max))
     so_far = Window.partitionBy(_KEY).orderBy("year")
+    changes = ("evidence", "precision", "witnesses")
     return (
         differences.repartition(*_KEY)
         .withColumns(
@@ -107,54 +116,65 @@ def _clearest_steps(differences: DataFrame) -> DataFrame:
         )
         .withColumn("precision", weight * (total - 2 * before + weight) / total)
         .groupBy(*_KEY, "year")
-        .agg(*(F.sum(name).alias(name) for name in ("evidence", "precision", "witnesses")))
+        .agg(F.bool_or("after_step").alias("known"), *(F.sum(name).alias(name) for name in changes))
         .select(
             *_KEY,
-            F.lead("year").over(so_far).alias("year"),
-            *(F.sum(name).over(so_far).alias(name) for name in ("evidence", "precision", "witnesses")),
+            *(F.lead(name).over(so_far).alias(name) for name in ("year", "known")),
+            *(F.sum(name).over(so_far).alias(name) for name in changes),
         )
         .where(F.col("witnesses") >= 2)
-        .withColumn("shift", F.col("evidence") / F.col("precision"))
+        .withColumn("shift", F.try_divide("evidence", "precision"))
         .withColumn("z_score", F.round(F.abs("shift") * F.sqrt("precision"), 6))
+        .where(F.col("z_score") >= F.when(F.col("known"), _MIN_Z_TO_CORRECT).otherwise(min_z_score))
         .groupBy(_KEY)
         .agg(F.max(F.struct("z_score", "year", "shift")).alias("step"))
         .select(*_KEY, "step.*")
     )
 
 
-def _blamed_steps(differences: DataFrame, min_z_score: float) -> DataFrame:
-    """The significant steps, but for those that a neighbour's clearer step may explain."""
-    steps = materialize(_clearest_steps(differences).where(F.col("z_score") >= min_z_score))
-    rivals = steps.select(
-        F.col("station_id").alias("neighbour_id"), "element", F.col("z_score").alias("rival_score")
-    )
-    strongest_rivals = (
-        differences.join(rivals, ["neighbour_id", "element"])
-        .groupBy(_KEY)
-        .agg(F.max("rival_score").alias("rival_score"))
-    )
+def _with_blame(found: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The steps found, with a null ``shift`` where a neighbour's clearer step may explain one."""
+    rivals = found.select(*_KEY, "z_score").toDF(*_NEIGHBOUR, "rival_score")
+    is_to_blame = F.col("z_score") >= F.zeroifnull(F.max("rival_score"))
     return (
-        steps.join(strongest_rivals, _KEY, "left")
-        .where(F.col("z_score") >= F.coalesce("rival_score", F.lit(0)))
-        .select(*_KEY, "year", "shift")
+        found.join(neighbours, "station_id")
+        .join(rivals, _NEIGHBOUR, "left")
+        .groupBy(*_KEY, "year", "shift", "z_score")
+        .agg(F.when(is_to_blame, F.col("shift")).alias("own_shift"))
+        .select(*_KEY, "year", F.col("own_shift").alias("shift"))
     )
 
 
 def _without_steps(differences: DataFrame, steps: DataFrame) -> DataFrame:
-    for side, sign in (("station_id", 1), ("neighbour_id", -1)):
-        renamed = steps.withColumnsRenamed({"station_id": side, "year": "step_year"})
-        correction = F.when(F.col("year") < F.col("step_year"), F.col("shift") * sign).otherwise(0)
-        differences = (
-            differences.join(renamed, [side, "element"], "left")
-            .withColumn("difference", F.col("difference") + correction)
-            .drop("step_year", "shift")
-        )
-    return differences
+    """The differences with the steps taken out, for the series that any step bears on.
+
+    All other series showed nothing before and would show nothing again.
+    """
+    lists = steps.groupBy(_KEY).agg(F.collect_list(F.struct("year", "shift")))
+    year = F.col("year")
+
+    def adjustment(side: str) -> Column:
+        def add(total: Column, step: Column) -> Column:
+            return total + F.zeroifnull(F.when(step["year"] > year, step["shift"]))
+
+        return F.zeroifnull(F.aggregate(side, F.lit(0.0), add))
+
+    is_concerned = F.bool_or(F.coalesce("ours", "theirs").isNotNull()).over(Window.partitionBy(_KEY))
+    after_step = F.exists("ours", lambda step: (step["year"] == year) & step["shift"].isNotNull())
+    return (
+        differences.join(lists.toDF(*_NEIGHBOUR, "theirs"), _NEIGHBOUR, "left")
+        .join(lists.toDF(*_KEY, "ours"), _KEY, "left")
+        .withColumn("is_concerned", is_concerned)
+        .where("is_concerned")
+        .withColumn("difference", F.col("difference") + adjustment("ours") - adjustment("theirs"))
+        .withColumn("after_step", after_step)
+    )
 
 
 def _adjusted(sheets: DataFrame, steps: DataFrame) -> DataFrame:
-    later = Window.partitionBy(_KEY).orderBy(F.desc("year")).rowsBetween(Window.unboundedPreceding, -1)
-    months = sheets.select(*_KEY, "year", sheet_count().alias("n_days"), sheet_total().alias("total"))
+    backwards = Window.partitionBy(_KEY).orderBy(F.desc("year"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    months = sheets.select(*_KEY, "year", "n_days", "total")
     return (
         months.unionByName(steps, allowMissingColumns=True)
         .groupBy(*_KEY, "year")

@@ -2,26 +2,36 @@
 
 A month's anomaly at a place is the sum of patterns of shrinking size: one that the whole network
 shares, then those of the place's zone, region and district. Each is estimated from the stations
-inside it and falls back on the larger one as far as these are few or unreliable. A missing month
-is the station's normal plus that anomaly. The work is a few aggregations and joins on grid
-cubes, so it is linear in the number of stations, however closely they stand.
+inside it, and falls back on the larger one as far as these are few or unreliable. A missing month
+is the station's normal plus that anomaly. Normals borrow from the surroundings in the same way,
+which steadies those that rest on a few days and supplies those never observed.
+
+The work is aggregations and joins on grid cubes, linear in the number of stations however
+closely they stand. Variances are relative to that of a single day, whose size is measured last.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.functions.dates import MONTHS
 from isotherm.functions.sphere import cube_of
 from isotherm.operators.daily import SERIES_KEY, monthly_totals
 from isotherm.operators.proximity import located
 from isotherm.sources.scratch import materialize
 
-# Each pattern's size in kilometres (none for the whole network) and its variance. All variances
-# here are relative to that of a single day, whose actual size is measured from the data.
-PATTERNS = ((None, 0.005), (3200.0, 0.005), (800.0, 0.04), (200.0, 0.06))
+# The sides of zones, regions and districts, and how much the network and each of these adds to
+# the variance of a month's anomaly and of a normal.
+AREA_SIDES_KM = (3200.0, 800.0, 200.0)
+ANOMALY_VARIANCES = (0.005, 0.005, 0.04, 0.06)
+NORMAL_VARIANCES = (1000.0, 10.0, 2.5, 0.3)
+
+# What a station does not share with its district: its level, and a little in every month.
+_LEVEL_VARIANCE = 0.3
 _OWN_VARIANCE = 0.02
-_YEAR_TO_YEAR_VARIANCE = sum(variance for _, variance in PATTERNS)
 
-_PERIOD = ["element", "year", "month"]
+_KEY = list(SERIES_KEY)
 
 
 def reconstruct_months(observations: DataFrame, stations: DataFrame) -> DataFrame:
@@ -29,100 +39,114 @@ def reconstruct_months(observations: DataFrame, stations: DataFrame) -> DataFram
 
     ``uncertainty`` is the standard error of a filled month. It is scaled so that it matches the
     errors made when each observed month is predicted without itself. Months in which the whole
-    network was silent, and calendar months that a station has never observed, are not filled.
+    network was silent are a gap of the archive and are left out.
     """
-    observed = materialize(_anomalies(observations).join(_areas(stations), "station_id", "left"))
-    patterns = materialize(
-        observed.select("*", F.posexplode(_areas_of_row()).alias("scale", "area"))
-        .where(F.col("area").isNotNull())
-        .groupBy("scale", "area", *_PERIOD)
-        .agg(
-            F.sum("weight").alias("area_weight"),
-            F.sum(F.col("weight") * F.col("anomaly")).alias("area_total"),
-        )
-    )
-    months = materialize(_with_expected_anomaly(_with_gaps(observed), patterns))
-    filled = F.col("n_days") == 0
-    error = (F.col("anomaly") - F.col("expected")) ** 2 / (F.col("doubt") + 1 / F.col("weight"))
-    day_variance = months.where(F.col("weight") > 0).agg(F.avg(error)).scalar()
+    observed = materialize(monthly_totals(observations))
+    months = _with_gaps(_normals(observed, stations), observed)
+    other_years = F.col("normal_weight") - _year_weight()
+    anomaly = (F.col("month_mean") - F.col("normal")) * F.col("normal_weight") / other_years
+    months = months.withColumns({"value": anomaly, "weight": 1 / (_noise() + 1 / other_years)})
+    months = _with_expectation(months, ["element", "year", "month"], ANOMALY_VARIANCES)
+    filled = F.col("n_days").isNull()
+    error = (F.col("value") - F.col("expected")) ** 2 / (F.col("doubt") + 1 / F.col("weight"))
+    day_variance = months.where(~filled).agg(F.avg(error)).scalar()
     variance = F.col("doubt") + _OWN_VARIANCE + 1 / F.col("normal_weight")
     return months.select(
-        *SERIES_KEY,
+        *_KEY,
         "year",
         "month",
-        "n_days",
+        F.zeroifnull("n_days").alias("n_days"),
         F.coalesce("month_mean", F.col("normal") + F.col("expected")).alias("month_mean"),
         filled.alias("filled"),
         F.when(filled, F.sqrt(variance * day_variance)).alias("uncertainty"),
     )
 
 
-def _anomalies(observations: DataFrame) -> DataFrame:
-    """Monthly means with their ``anomaly`` from the station's other years, and its ``weight``."""
-    noise = 1 / F.col("n_days") - 1 / 31 + _OWN_VARIANCE
-    share = 1 / (noise + _YEAR_TO_YEAR_VARIANCE)
-    same_month = Window.partitionBy(*SERIES_KEY, "month")
-    others = F.nullif(F.col("normal_weight") - share, F.lit(0.0))
-    anomaly = (F.col("month_mean") - F.col("normal")) * F.col("normal_weight") / others
-    return (
-        monthly_totals(observations)
-        .withColumn("month_mean", F.col("total") / F.col("n_days"))
-        .withColumn("normal_weight", F.sum(share).over(same_month))
-        .withColumn("normal", F.sum(share * F.col("month_mean")).over(same_month) / F.col("normal_weight"))
-        .withColumns({"anomaly": anomaly, "weight": 1 / (noise + 1 / others)})
-        .fillna(0.0, ["anomaly", "weight"])
-        .drop("total")
-    )
+def _noise() -> Column:
+    """The variance of a month's mean around its district's, given how many days it rests on."""
+    return 1 / F.col("n_days") - 1 / 31 + _OWN_VARIANCE
 
 
-def _areas(stations: DataFrame) -> DataFrame:
-    cubes = (cube_of(F.col("point"), side_km) for side_km, _ in PATTERNS[1:])
-    return located(stations).select("station_id", F.array(*cubes).alias("cubes"))
+def _year_weight() -> Column:
+    """How much one year's month tells about the station's normal."""
+    return 1 / (_noise() + sum(ANOMALY_VARIANCES))
 
 
-def _areas_of_row() -> Column:
-    """The row's area at each scale. A station without a position is in the network's only."""
-    return F.coalesce(F.array_prepend("cubes", 0), F.array(F.lit(0)))
+def _normals(observed: DataFrame, stations: DataFrame) -> DataFrame:
+    """All twelve normals of each series, with their weights and the span of the series."""
+    cubes = F.array(*(cube_of(F.col("point"), side_km) for side_km in AREA_SIDES_KM))
+    own = observed.groupBy(*_KEY, "month").agg(
+        F.sum(_year_weight()).alias("own_weight"),
+        F.sum(_year_weight() * F.col("total") / F.col("n_days")).alias("own_total"),
+    )
+    own_variance, period = 1 / F.col("own_weight"), F.struct("year", "month")
+    calendar = (
+        observed.groupBy(_KEY)
+        .agg(F.min(period).alias("first"), F.max(period).alias("last"))
+        .join(located(stations).select("station_id", cubes.alias("areas")), "station_id", "left")
+        .withColumn("areas", F.coalesce("areas", F.array()))
+        .withColumn("month", F.explode(F.lit(list(MONTHS))))
+        .join(own, [*_KEY, "month"], "left")
+        .withColumn("value", F.col("own_total") * own_variance)
+        .withColumn("weight", 1 / (own_variance + _LEVEL_VARIANCE))
+    )
+    series = Window.partitionBy(_KEY)
+    trust = 1 / (own_variance + F.col("doubt") + _OWN_VARIANCE)
+    level_variance = 1 / F.sum(trust).over(series)
+    level = F.sum(trust * (F.col("value") - F.col("expected"))).over(series) * level_variance
+    borrowed = F.col("borrowed_weight")
+    normal_weight = F.zeroifnull("own_weight") + borrowed
+    normal = (F.zeroifnull("own_total") + F.col("borrowed_normal") * borrowed) / normal_weight
+    return (
+        _with_expectation(calendar, ["element", "month"], NORMAL_VARIANCES)
+        .withColumn("borrowed_normal", F.col("expected") + level)
+        .withColumn("borrowed_weight", 1 / (F.col("doubt") + _OWN_VARIANCE + level_variance))
+        .withColumns({"normal": normal, "normal_weight": normal_weight})
+        .select(*_KEY, "month", "areas", "first", "last", "normal", "normal_weight")
+    )
 
 
-def _with_gaps(observed: DataFrame) -> DataFrame:
-    """Add a row with no days for each missing month within a series' record."""
-    record = Window.partitionBy(*SERIES_KEY)
-    same_month = Window.partitionBy(*SERIES_KEY, "month").orderBy("year")
-    period = F.struct("year", "month")
-    # Each observed month brings the missing ones up to the next year that has that month.
-    since = F.when(F.lag("year").over(same_month).isNull(), F.col("first.year")).otherwise(F.col("year"))
-    until = F.coalesce(F.lead("year").over(same_month) - 1, "last.year")
-    is_observed = F.col("year") == F.col("observed_year")
+def _with_gaps(normals: DataFrame, observed: DataFrame) -> DataFrame:
+    """A row for each of the network's months within a series; ``n_days`` is null in a gap."""
+    network = observed.groupBy("element", "month").agg(F.collect_set("year").alias("years"))
+    # Two elements and twelve months make 24 rows to broadcast.
     return (
-        observed.withColumns({"first": F.min(period).over(record), "last": F.max(period).over(record)})
-        .withColumn("years", F.sequence(since, until))
-        .withColumnRenamed("year", "observed_year")
+        normals.join(F.broadcast(network), ["element", "month"])
         .withColumn("year", F.explode("years"))
-        .where(period.between(F.col("first"), F.col("last")))
-        .withColumn("month_mean", F.when(is_observed, F.col("month_mean")))
-        .withColumns({name: F.when(is_observed, F.col(name)).otherwise(0) for name in ("n_days", "weight")})
-        .drop("first", "last", "years", "observed_year")
+        .where(F.struct("year", "month").between(F.col("first"), F.col("last")))
+        .join(observed, [*_KEY, "year", "month"], "left")
+        .withColumn("month_mean", F.col("total") / F.col("n_days"))
+        .drop("first", "last", "years", "total")
     )
 
 
-def _with_expected_anomaly(months: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Add the anomaly ``expected`` from all other stations, and the variance left, ``doubt``."""
-    months = months.withColumns({"expected": F.lit(0.0), "doubt": F.lit(0.0)})
-    for scale, (_, variance) in enumerate(PATTERNS):
-        pattern = patterns.where(F.col("scale") == scale).drop("scale")
+def _with_expectation(rows: DataFrame, period: list[str], variances: Sequence[float]) -> DataFrame:
+    """Add the ``value`` that is ``expected`` from all other stations, and its variance, ``doubt``.
+
+    Rows without a value have no ``weight``. Larger areas are summed from the districts, of which
+    the Earth has some twenty thousand, so the stations' rows take part in one join only.
+    """
+    rows = materialize(rows)
+    own = {"weights": F.col("weight"), "totals": F.col("weight") * F.col("value")}
+    areas = [F.lit(0), *(F.get("areas", scale) for scale in range(len(AREA_SIDES_KM)))]
+
+    def by_scale(name: str) -> Column:
+        sums = ((area, F.sum(name).over(Window.partitionBy(*period, area))) for area in areas)
+        return F.array(*(F.when(area.isNotNull(), total) for area, total in sums)).alias(name)
+
+    districts = (
+        rows.groupBy("areas", *period)
+        .agg(*(F.sum(column).alias(name) for name, column in own.items()))
+        .repartition(*period)
+        .select("areas", *period, *map(by_scale, own))
+    )
+    rows = rows.join(districts, ["areas", *period])
+    rows = rows.withColumns({"expected": F.lit(0.0), "doubt": F.lit(0.0)})
+    for scale, variance in enumerate(variances):
+        weight, total = (F.zeroifnull(F.col(name)[scale] - F.zeroifnull(own[name])) for name in own)
         prior = 1 / (F.col("doubt") + variance)
-        weight = F.coalesce(F.col("area_weight") - F.col("weight"), F.lit(0.0))
-        total = F.coalesce(F.col("area_total") - F.col("weight") * F.col("anomaly"), F.lit(0.0))
-        months = (
-            months.withColumn("area", F.get(_areas_of_row(), scale))
-            .join(pattern, ["area", *_PERIOD], "left" if scale else "inner")
-            .withColumns(
-                {
-                    "expected": (total + F.col("expected") * prior) / (weight + prior),
-                    "doubt": 1 / (weight + prior),
-                }
-            )
-            .drop("area", "area_weight", "area_total")
+        doubt = 1 / (weight + prior)
+        rows = rows.withColumns(
+            {"expected": (total + F.col("expected") * prior) * doubt, "doubt": doubt}
         )
-    return months.drop("cubes")
+    return rows.drop(*own)

@@ -8,7 +8,7 @@ however many reports it filed; windows over a station's days are therefore safe
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.readings import TMAX, TMIN, only_for, severity
+from isotherm.functions.readings import TMAX, TMIN, only_for
 from isotherm.operators.records import screened
 
 SERIES_KEY = ("station_id", "element")
@@ -25,24 +25,41 @@ def monthly_sheets(observations: DataFrame) -> DataFrame:
     Aggregating into one row per month shuffles up to 31 times fewer rows than one per day, and
     it keeps a month's days together, so that later aggregations shrink before their shuffle too.
     """
-    worst = [f"max(if(day = {day}, severity, null))" for day in range(1, 32)]
-    days = ", ".join(f"if(element = '{TMAX}', {day}, ~{day})" for day in worst)
+    # Flipping all bits of a TMIN reverses its order, so one maximum per day serves both elements.
+    # The expression is kept this lean because the JVM does not compile very long methods.
+    days = ", ".join(f"max(if(day = {day}, value ^ flip, null)) ^ flip" for day in range(1, 32))
     return (
         dated(screened(observations))
-        .withColumns({"day": F.dayofmonth("obs_date"), "severity": severity()})
-        .groupBy(*SERIES_KEY, F.trunc("obs_date", "month").alias("month_start"))
+        .withColumns(
+            {
+                "month_start": F.trunc("obs_date", "month"),
+                "day": F.dayofmonth("obs_date"),
+                "flip": only_for(TMIN, F.lit(-1)).otherwise(0).cast("bigint"),
+            }
+        )
+        .groupBy(*SERIES_KEY, "month_start", "flip")
         .agg(F.expr(f"array({days})").alias("days"))
+        .drop("flip")
     )
 
 
+def sheet_days(sheets: DataFrame) -> DataFrame:
+    """Repeat each sheet for its days with a ``value``, at their ``offset`` from the first."""
+    days = sheets.select("*", F.posexplode("days").alias("offset", "value"))
+    return days.where(F.col("value").isNotNull())
+
+
+def with_sheet_totals(sheets: DataFrame) -> DataFrame:
+    """Add each sheet's number of values, ``n_days``, and their ``total``."""
+    values = F.array_compact("days")
+    total = F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
+    return sheets.withColumns({"n_days": F.size(values).cast("bigint"), "total": total})
+
+
 def daily_values(observations: DataFrame) -> DataFrame:
     """Daily values as ``station_id, element, obs_date, value``."""
-    return (
-        monthly_sheets(observations)
-        .select(*SERIES_KEY, "month_start", F.posexplode("days").alias("offset", "value"))
-        .where(F.col("value").isNotNull())
-        .select(*SERIES_KEY, F.date_add("month_start", "offset").alias("obs_date"), "value")
-    )
+    day = F.date_add("month_start", "offset").alias("obs_date")
+    return sheet_days(monthly_sheets(observations)).select(*SERIES_KEY, day, "value")
 
 
 def daily_maxima(observations: DataFrame) -> DataFrame:
@@ -58,25 +75,15 @@ def only_maxima(observations: DataFrame) -> DataFrame:
 
 def monthly_totals(observations: DataFrame) -> DataFrame:
     """The daily values' number and sum: ``station_id, element, year, month, n_days, total``."""
-    return monthly_sheets(observations).select(
+    return with_sheet_totals(monthly_sheets(observations)).select(
         *SERIES_KEY,
         F.year("month_start").alias("year"),
         F.month("month_start").alias("month"),
-        sheet_count().cast("bigint").alias("n_days"),
-        sheet_total().alias("total"),
+        "n_days",
+        "total",
     )
 
 
-def sheet_count() -> Column:
-    """The number of days on a monthly sheet that have a value."""
-    return F.expr(" + ".join(f"int(days[{offset}] IS NOT NULL)" for offset in range(31)))
-
-
-def sheet_total() -> Column:
-    """The sum of the values on a monthly sheet."""
-    return F.expr(" + ".join(f"coalesce(days[{offset}], 0)" for offset in range(31)))
-
-
 def daily_pairs(observations: DataFrame) -> DataFrame:
     """Daily values side by side: ``station_id, obs_date, tmin, tmax``, null where absent."""
     return (

@@ -4,18 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import sphere
-from isotherm.operators.daily import (
-    daily_maxima,
-    monthly_sheets,
-    only_maxima,
-    sheet_count,
-    sheet_total,
-)
+from isotherm.operators.daily import daily_maxima, monthly_sheets, only_maxima, with_sheet_totals
 from isotherm.operators.layout import with_group_totals
 from isotherm.operators.proximity import (
-    assign_tiles,
     chained_groups,
     located,
+    mutual_tiles,
     nearest,
     pairs_in_reach,
 )
@@ -67,12 +61,15 @@ def disagreeing_maxima(
     are first merely counted, in the task that joins them, and the median is taken for the few
     suspects that remain. In crowded places most maxima are cleared before even that join.
     """
-    places = _places(stations, radius_km)
-    visits, homes = _occupied_tiles(places)
+    places = located(stations).select("station_id", "point")
+    visits, homes = mutual_tiles(places, radius_km)
     days = materialize(daily_maxima(observations).join(homes, "station_id"))
+    # Tile and date as a single number, by which Spark can sort without comparing rows.
+    meeting = F.col("tile").bitwiseXOR(F.unix_date("obs_date")).alias("meeting")
     around = (
-        days.repartition("tile", "obs_date")
-        .groupBy("tile", "obs_date", F.col("point").alias("there"), F.col("tmax").alias("theirs"))
+        days.select(meeting, F.col("point").alias("there"), F.col("tmax").alias("theirs"))
+        .repartition("meeting")
+        .groupBy("meeting", "there", "theirs")
         .count()
     )
     is_own = (F.col("point") == F.col("there")) & (F.col("tmax") == F.col("theirs"))
@@ -81,7 +78,8 @@ def disagreeing_maxima(
     def neighbours_of(maxima: DataFrame) -> DataFrame:
         return (
             maxima.join(visits, "station_id")
-            .join(around, ["tile", "obs_date"])
+            .select(*day, "point", meeting)
+            .join(around, "meeting")
             .where(sphere.within_km(F.col("point"), F.col("there"), radius_km))
             .withColumn("n", F.col("count") - is_own.cast("int"))
         )
@@ -117,17 +115,17 @@ def neighbour_correlations(
     """
     same_month = Window.partitionBy("station_id", F.month("month_start"))
     sheets = materialize(
-        monthly_sheets(only_maxima(observations))
-        .withColumns({"n": sheet_count(), "total": sheet_total()})
-        .withColumn("record_days", F.sum("n").over(Window.partitionBy("station_id")))
+        with_sheet_totals(monthly_sheets(only_maxima(observations)))
+        .withColumn("record_days", F.sum("n_days").over(Window.partitionBy("station_id")))
         .where(F.col("record_days") >= min_days)
-        .withColumn("baseline", F.sum("total").over(same_month) / F.sum("n").over(same_month))
+        .withColumn("baseline", F.sum("total").over(same_month) / F.sum("n_days").over(same_month))
         .select("station_id", "month_start", "days", "baseline")
     )
     month = F.struct("station_id", "point", "days", "baseline")
+    places = located(stations).select("station_id", "point")
     first, second = (
         sheets.join(tiles, "station_id").select("tile", "month_start", month.alias(side))
-        for side, tiles in zip("ab", _occupied_tiles(_places(stations, radius_km)))
+        for side, tiles in zip("ab", mutual_tiles(places, radius_km))
     )
     varies = F.least(*(F.max(side) - F.min(side) for side in "xy")) > _CONSTANT_TOLERANCE
     correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
@@ -149,16 +147,6 @@ def neighbour_correlations(
     )
 
 
-def _places(stations: DataFrame, radius_km: float) -> DataFrame:
-    return located(stations).select("station_id", "point", F.lit(float(radius_km)).alias("reach_km"))
-
-
-def _occupied_tiles(places: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The places' tiles as visitors and as hosts, without visits to tiles that have no host."""
-    visits, homes = (side.drop("reach_km") for side in assign_tiles(places, places))
-    return visits.join(homes, "tile", "left_semi"), homes
-
-
 def _without_plainly_usual(
     days: DataFrame, places: DataFrame, radius_km: float, tolerance: int
 ) -> DataFrame:

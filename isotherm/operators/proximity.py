@@ -1,6 +1,6 @@
 """Which stations lie near each other, found by equi-joins on a grid and exact at any density."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import sphere
@@ -47,6 +47,18 @@ def assign_tiles(visitors: DataFrame, hosts: DataFrame) -> tuple[DataFrame, Data
     return visits.select(*visitors.columns, tile), homes.select(*hosts.columns, tile)
 
 
+def mutual_tiles(places: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
+    """The places' tiles as visitors and as hosts, for joins that carry each place's data.
+
+    Every visit copies that data, so a tile is visited only if the box around its hosts is in reach.
+    """
+    reaching = places.withColumn("reach_km", F.lit(float(radius_km)))
+    visits, homes = (side.drop("reach_km") for side in assign_tiles(reaching, reaching))
+    gap = sphere.box_gap_km(F.col("point"), F.col("low"), F.col("high"))
+    worthwhile = visits.join(homes.groupBy("tile").agg(*_corners()), "tile").where(gap <= radius_km)
+    return worthwhile.select(visits.columns), homes
+
+
 def pairs_in_reach(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
     """Each visitor with every ``host``, as a struct, within its reach, and the ``distance_km``."""
     visits, homes = assign_tiles(visitors, hosts)
@@ -116,6 +128,14 @@ def chained_groups(places: DataFrame, radius_km: float) -> DataFrame:
     return _with_group(cubed, roots).drop("node")
 
 
+def _corners() -> list[Column]:
+    """Aggregates for the ``low`` and the ``high`` corner of the box around a group's points."""
+    return [
+        F.struct(*(extreme(f"point.{axis}").alias(axis) for axis in sphere.AXES)).alias(name)
+        for name, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
 def _linked_cubes(spots: DataFrame) -> DataFrame:
     return pairs_in_reach(spots, spots).select("node", F.col("host.node").alias("other"))
 
@@ -128,11 +148,7 @@ def _with_group(cubed: DataFrame, roots: DataFrame) -> DataFrame:
 def _near_other_groups(spots: DataFrame, radius_km: float) -> DataFrame:
     """The spots within the radius of the box around the spots of a cube in another group."""
     wide_reach = F.lit(2.0 * radius_km)
-    corners = (
-        F.struct(*(extreme(f"point.{axis}").alias(axis) for axis in sphere.AXES)).alias(name)
-        for name, extreme in (("low", F.min), ("high", F.max))
-    )
-    boxes = spots.groupBy("node", "group").agg(F.min("point").alias("point"), *corners)
+    boxes = spots.groupBy("node", "group").agg(F.min("point").alias("point"), *_corners())
     gap = sphere.box_gap_km(F.col("point"), F.col("host.low"), F.col("host.high"))
     return (
         pairs_in_reach(*(side.withColumn("reach_km", wide_reach) for side in (spots, boxes)))

@@ -12,7 +12,7 @@ from isotherm.operators.daily import (
     only_maxima,
     run_extent,
     run_id,
-    sheet_count,
+    with_sheet_totals,
 )
 from isotherm.operators.layout import with_group_totals
 from isotherm.operators.records import temperatures
@@ -127,11 +127,8 @@ def copied_months(observations: DataFrame, min_days: int = 20) -> DataFrame:
 
     Months are grouped by their values, never compared in pairs.
     """
-    months = materialize(
-        monthly_sheets(only_maxima(observations))
-        .withColumn("n_days", sheet_count())
-        .where(F.col("n_days") >= min_days)
-    )
+    sheets = with_sheet_totals(monthly_sheets(only_maxima(observations)))
+    months = materialize(sheets.where(F.col("n_days") >= min_days).drop("element", "total"))
     identity = F.struct("month_start", "station_id")
     return (
         with_group_totals(
@@ -141,7 +138,7 @@ def copied_months(observations: DataFrame, min_days: int = 20) -> DataFrame:
         .select(
             "station_id",
             "month_start",
-            "n_days",
+            F.col("n_days").cast("int"),
             "n_copies",
             F.col("first.station_id").alias("first_station_id"),
             F.col("first.month_start").alias("first_month"),

@@ -6,6 +6,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotherm.functions.parsing import percent_decoded
 from isotherm.jobs import incremental, reports
 from isotherm.jobs.ingest import IngestedArchive
 from isotherm.operators import audit
@@ -196,7 +197,7 @@ def archive_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
     inputs, output = _unpacked(spark, tables)
     archive = IngestedArchive(spark, output)
     archive.ingest(read_numbered_lines(spark, inputs))
-    return archive.quarantine()
+    return archive.quarantine().withColumns({key: percent_decoded(F.col(key)) for key in FILE_KEY})
 
 
 ARCHIVE_QUARANTINE_JOB_SQL = f"""

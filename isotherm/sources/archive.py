@@ -13,7 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.parsing import year_of_file
+from isotherm.functions.parsing import percent_decoded, year_of_file
 from isotherm.operators.records import parse_lines, union_inputs, with_file_year
 from isotherm.sources.files import Files, literal
 
@@ -163,8 +163,8 @@ def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
     split = F.struct(F.concat(F.lit("0"), piece).cast("bigint"), "_metadata.file_block_start")
     return spark.read.text([literal(path) for path in paths], recursiveFileLookup=True).select(
         F.substring_index(path, PIECE_MARK, 1).alias("source_file"),
-        F.substring_index(F.substring_index(path, "/", -2), "/", 1).alias("folder"),
-        F.substring_index("_metadata.file_name", PIECE_MARK, 1).alias("file_name"),
+        percent_decoded(F.substring_index(F.substring_index(path, "/", -2), "/", 1)).alias("folder"),
+        percent_decoded(F.substring_index("_metadata.file_name", PIECE_MARK, 1)).alias("file_name"),
         split.alias("split"),
         F.col("value").alias("line"),
     )

@@ -30,6 +30,9 @@ def add_report_files(report: DataFrame, folder: str, split_by: tuple[str, ...] =
 
 def read_report(spark: SparkSession, path: str, by_year: bool = False) -> DataFrame:
     """A written report as ``station_id, line``; with ``by_year``, a folder of yearly reports."""
-    schema, years = ("line string, year int", ["year"]) if by_year else ("line string", [])
-    lines = spark.read.schema(schema).text(literal(path))
-    return lines.select(*years, F.substring_index("line", ",", 1).alias("station_id"), "line")
+    lines = spark.read.schema("line string").text(literal(path), recursiveFileLookup=True)
+    columns = [F.substring_index("line", ",", 1).alias("station_id"), "line"]
+    if by_year:
+        year = F.substring_index(F.substring_index("_metadata.file_path", "/year=", -1), "/", 1)
+        columns.insert(0, year.cast("int").alias("year"))
+    return lines.select(columns)

@@ -8,12 +8,110 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.sources.tables import SCHEMAS
 
 TOLERANCE = 1e-7
 
+# Made up for the tests, with the reports worked out by hand.
+GOLDEN_ARCHIVE = {
+    "1880.csv": [
+        "STA00000001,18800101,TMIN,-10,,,E,",
+        "STA00000001,18800101,TMAX,100,,,E,",
+        "STA00000001,18800102,TMIN,-15,,,E,",
+        "STA00000001,18800102,TMAX,105,,,E,",
+        "STA00000001,18800102,PRCP,30,,,E,",
+        "STA00000002,18800101,TMAX,50,,,E,",
+        "STA00000003,18800101,TMIN,-1,,,E,",
+        "STA00000003,18800102,TMIN,0,,,E,",
+        "STA00000004,18800101,SNOW,7,,,E,",
+    ],
+    "1881.csv.gz": [
+        "STA00000001,18810101,TMAX,200,,,E,",
+        "STA00000002,18810101,TMAX,70,,X,E,",
+        "STA00000002,18810101,TMIN,20,,,E,0700",
+    ],
+    "1883.csv": [
+        "STA00000001,18830101,TMIN,40,,,E,",
+        "STA00000005,18820101,TMAX,11,,,E,",
+        "STA00000005,18820101,TMAX,11,,,E,",
+        "STA00000005,18830102,TMAX,12,,,E,",
+    ],
+}
+GOLDEN_MEANS = [
+    "STA00000001,5.0,135.0",
+    "STA00000002,20.0,60.0",
+    "STA00000003,-0.5,NaN",
+    "STA00000005,NaN,11.333333333333334",
+]
+GOLDEN_SERIES = [
+    "STA00000001,[(1880,-12.0,102.0),(1881,NULL,200.0),(1883,40.0,0.0)]",
+    "STA00000002,[(1880,NULL,50.0),(1881,20.0,70.0)]",
+    "STA00000003,[(1880,0.0,0.0)]",
+    "STA00000005,[(1883,0.0,11.0)]",
+]
+GOLDEN_SUMMARIES = [
+    ("STA00000001", 15, 3, 405, 3),
+    ("STA00000002", 20, 1, 120, 2),
+    ("STA00000003", -1, 2, 0, 0),
+    ("STA00000005", 0, 0, 34, 3),
+]
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def day(text: str, plus: int = 0) -> dt.date:
+    """An ISO date, or the one so many days after it."""
+    return dt.date.fromisoformat(text) + dt.timedelta(plus)
+
+
+def instant(text: str, **plus: float) -> dt.datetime:
+    """An ISO time in UTC, or the one so much later."""
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc) + dt.timedelta(**plus)
+
+
+def observation(station, date, element, value, q_flag=None, s_flag="E", year=None) -> tuple:
+    """A row of ``observations``, filed under the year of its date unless another is given."""
+    return station, date, element, value, None, q_flag, s_flag, None, year or date.year
+
+
+def report(report_id, station, date, element, value, received_at, q_flag=None) -> tuple:
+    """A row of ``feed_reports``."""
+    return report_id, station, date, element, value, None, q_flag, "E", None, received_at
+
+
+def station(station_id, latitude, longitude, elevation=100.0) -> tuple:
+    """A row of ``stations``."""
+    return station_id, latitude, longitude, elevation, f"Name of {station_id}", None
+
+
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows in a flat schema, given as DDL or as the name of one of the archive's tables."""
+    columns = [column.split() for column in SCHEMAS.get(schema, schema).split(",")]
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Like :func:`arrow_table`, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write all of the archive's tables, empty unless given, and return the folder."""
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, ())), folder / f"{name}.parquet")
+    return str(folder)
+
 
 def write_files(folder: Path, files: Mapping[str, Iterable[str]]) -> str:
     """Write text files below a folder, compressed if so named, and return the folder."""
@@ -34,9 +132,9 @@ def report_lines(folder: Path) -> list[str]:
     return sorted(line for lines in report_files(folder) for line in lines)
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The frame's rows as sorted tuples."""
-    return sorted(map(tuple, frame.select(*columns or "*").collect()), key=_sort_key)
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result's rows as sorted tuples."""
+    return sorted(map(tuple, result.select(*columns or "*").collect()), key=_sort_key)
 
 
 def run_sql(statement: str, tables: str) -> pa.Table:
@@ -87,5 +185,6 @@ def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, dict) and isinstance(wanted, dict):
         return _close(list(got.items()), list(wanted.items()), tolerance)
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        pairs = zip(got, wanted)
+        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in pairs)
     return got == wanted
