@@ -8,22 +8,26 @@ PADDING = "".join(map(chr, range(0x21)))
 
 
 def split_fields(line: Column, n_fields: int) -> Column:
-    """The first ``n_fields`` comma-separated fields of a line, then the unsplit remainder.
+    """The first ``n_fields`` comma-separated fields, then the remainder. Quotes mean nothing."""
+    return F.split(line, ",", n_fields + 1)
 
-    Quotes have no meaning, and empty fields at the end of the line do not count as fields.
-    """
-    return F.split(F.rtrim(line, F.lit(",")), ",", n_fields + 1)
+
+def count_fields(line: Column) -> Column:
+    """The number of fields on a line, without the empty ones at its end."""
+    return F.size(F.split(F.rtrim(line, F.lit(",")), ","))
 
 
 def trimmed(field: Column) -> Column:
     """The field without its padding."""
-    return F.btrim(field, F.lit(PADDING))
+    # Hardly any field is padded, and looking at its ends takes half the time of trimming it.
+    is_bare = (field >= "!") & (field.substr(-1, 1) >= "!")
+    return F.when(is_bare | (field == ""), field).otherwise(F.btrim(field, F.lit(PADDING)))
 
 
 def to_int64(field: Column) -> Column:
     """A possibly padded field as a 64-bit integer (optional sign, ASCII digits), else null."""
-    # Spark's cast skips padding by itself, but would take DEL for padding as well.
-    return F.when(~field.contains("\x7f"), field.try_cast("bigint"))
+    is_integer = field.rlike(r"\A[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z")
+    return F.when(is_integer, field.try_cast("bigint"))
 
 
 def to_day(field: Column) -> Column:

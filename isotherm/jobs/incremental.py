@@ -62,7 +62,8 @@ def load_new_files(
     pending = [name for name in pieces if name not in loaded]
     steps = [pending[at : at + files_per_step] for at in range(0, len(pending), files_per_step)]
     for names in steps[:max_steps]:
-        archive = read_archive(spark, [literal(path) for name in names for path in pieces[name]])
+        paths = [literal(path) for name in names for path in pieces[name]]
+        archive = read_archive(spark, paths, temperatures_only=True)
         summaries = summarize(validate(archive, on_error), STATION_YEAR)
         table.merge(summaries, merge_station_years, note={"files": names})
     return len(pending) - sum(map(len, steps[:max_steps]))
@@ -82,11 +83,6 @@ def load_delivery(
     """
     if corrects is not None:
         lines = lines.withColumn("folder", F.lit(corrects))
-    readings = validate(with_file_year(parse_lines(lines)), on_error)
+    readings = validate(with_file_year(parse_lines(lines, temperatures_only=True)), on_error)
     summaries = summarize(readings, (*FILE_KEY, *STATION_YEAR))
-    files = delivered_files(lines)
-
-    def replace_files(stored: DataFrame) -> DataFrame:
-        return rebalanced(stored.join(files, FILE_KEY, "left_anti").unionByName(summaries), "year")
-
-    table.update(files, replace_files)
+    table.replace(delivered_files(lines), FILE_KEY, rebalanced(summaries, "year"))

@@ -34,14 +34,8 @@ class IngestedArchive:
         records = with_date_and_flags(with_file_year(parse_lines(lines))).withColumns(
             {"rejected": rejected, "line": F.when(rejected, F.col("line"))}
         )
-        files = delivered_files(lines)
-
-        def replace_files(stored: DataFrame) -> DataFrame:
-            other_files = stored.join(files, FILE_KEY, "left_anti")
-            return other_files.unionByName(records.select(stored.columns))
-
-        touched = files.withColumn("rejected", F.explode(F.lit([False, True])))
-        self._table.update(touched, replace_files)
+        files = delivered_files(lines).withColumn("rejected", F.explode(F.lit([False, True])))
+        self._table.replace(files, FILE_KEY, records)
 
     def observations(self) -> DataFrame:
         """The accepted lines of all elements as typed rows, with their file and line number."""

@@ -52,9 +52,9 @@ def run_station_means(
 ) -> None:
     """Report each station's mean TMIN and TMAX over all inputs, or over one year's files."""
     if year is None:
-        observations = read_observations(spark, inputs)
+        observations = read_observations(spark, inputs, temperatures_only=True)
     else:
-        observations = read_archive(spark, inputs, (year, year))
+        observations = read_archive(spark, inputs, (year, year), temperatures_only=True)
     write_report(means_report(station_means(validate(observations, on_error))), output, replace)
 
 
@@ -71,7 +71,7 @@ def run_summarized_means(
     The summaries stay in ``_summaries/by_file`` within the output folder, where readers of the
     report do not see them. Returns each station's number of files, totals and means.
     """
-    readings = validate(read_observations(spark, inputs), on_error)
+    readings = validate(read_observations(spark, inputs, temperatures_only=True), on_error)
     by_file = summarize(readings, ("source_file", "station_id"))
     with Files(spark).publishing(output, replace) as draft:
         stored = store_table(by_file, f"{draft}/{SUMMARIES_FOLDER}")
@@ -93,7 +93,8 @@ def run_station_series(
     replace: bool = False,
 ) -> None:
     """Report each station's annual means in year order, over all inputs or a span of years."""
-    yearly = yearly_means(validate(read_archive(spark, inputs, years), on_error), truncate)
+    archive = read_archive(spark, inputs, years, temperatures_only=True)
+    yearly = yearly_means(validate(archive, on_error), truncate)
     write_report(series_report(station_series(yearly), zero_fill_last), output, replace)
 
 

@@ -15,7 +15,7 @@ from isotherm.operators.revisions import (
     without_deleted,
 )
 from isotherm.operators.summaries import STATION_YEAR, summarize
-from isotherm.sources.scratch import materialize
+from isotherm.sources.scratch import as_lookup
 from isotherm.sources.snapshots import SnapshotTable
 from isotherm.sources.tables import SCHEMAS
 
@@ -45,7 +45,7 @@ class RevisedObservations:
     def apply(self, revisions: DataFrame) -> None:
         """Merge a batch of revisions, rewriting only the years that it touches."""
         self._set_aside.merge(unknown_revisions(revisions), DataFrame.distinct)
-        winners = materialize(latest_revisions(revisions))
+        winners = as_lookup(latest_revisions(revisions))
 
         def merge(stored: DataFrame) -> DataFrame:
             is_revised = F.col("revision_id").isNotNull()
@@ -71,14 +71,10 @@ def revise_summaries(observations: DataFrame, revisions: DataFrame, table: Snaps
     The summaries that the log touches are recomputed rather than adjusted by a difference, so
     applying a log again changes nothing. Those left without readings are dropped.
     """
-    winners = materialize(latest_revisions(revisions.where(is_temperature())))
+    winners = as_lookup(latest_revisions(revisions.where(is_temperature())))
     readings = temperatures(observations)
-    touched = materialize(by_file_year(touched_station_years(readings, winners)))
+    touched = as_lookup(by_file_year(touched_station_years(readings, winners)))
     revised = by_file_year(without_deleted(overlay(readings, winners)))
     key = list(STATION_YEAR)
     fresh = summarize(revised, key).join(touched, key, "left_semi")
-
-    def replace_touched(stored: DataFrame) -> DataFrame:
-        return rebalanced(stored.join(touched, key, "left_anti").unionByName(fresh), "year")
-
-    table.update(touched, replace_touched)
+    table.replace(touched, key, rebalanced(fresh, "year"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.operators.daily import SERIES_KEY, monthly_sheets, sheet_days, with_sheet_totals
+from isotherm.operators.layout import shuffled
 from isotherm.operators.proximity import located, nearest
 from isotherm.sources.scratch import materialize
 from isotherm.sources.tables import empty_table
@@ -77,7 +78,7 @@ def _yearly_differences(sheets: DataFrame, neighbours: DataFrame) -> DataFrame:
     # Half of a difference's noise is the station's own, and more neighbours do not average it out.
     redundancy = (1 + F.sum("n_days").over(year) / F.max("n_days").over(year)) / 2
     return (
-        sheet_days(ours.join(theirs, ["neighbour_id", *month]))
+        sheet_days(ours.join(shuffled(theirs), ["neighbour_id", *month]))
         .withColumn("gap", F.col("value").cast("double") - F.get("theirs", "offset"))
         .where(F.abs("gap") <= _GROSS_ERROR)
         .groupBy(*_KEY, "neighbour_id", "year")

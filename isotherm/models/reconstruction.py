@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from isotherm.functions.dates import MONTHS
 from isotherm.functions.sphere import cube_of
 from isotherm.operators.daily import SERIES_KEY, monthly_totals
+from isotherm.operators.layout import shuffled
 from isotherm.operators.proximity import located
 from isotherm.sources.scratch import materialize
 
@@ -114,7 +115,7 @@ def _with_gaps(normals: DataFrame, observed: DataFrame) -> DataFrame:
         normals.join(F.broadcast(network), ["element", "month"])
         .withColumn("year", F.explode("years"))
         .where(F.struct("year", "month").between(F.col("first"), F.col("last")))
-        .join(observed, [*_KEY, "year", "month"], "left")
+        .join(shuffled(observed), [*_KEY, "year", "month"], "left")
         .withColumn("month_mean", F.col("total") / F.col("n_days"))
         .drop("first", "last", "years", "total")
     )
@@ -140,7 +141,7 @@ def _with_expectation(rows: DataFrame, period: list[str], variances: Sequence[fl
         .repartition(*period)
         .select("areas", *period, *map(by_scale, own))
     )
-    rows = rows.join(districts, ["areas", *period])
+    rows = rows.join(shuffled(districts), ["areas", *period])
     rows = rows.withColumns({"expected": F.lit(0.0), "doubt": F.lit(0.0)})
     for scale, variance in enumerate(variances):
         weight, total = (F.zeroifnull(F.col(name)[scale] - F.zeroifnull(own[name])) for name in own)

@@ -12,6 +12,7 @@ from isotherm.operators.records import (
     parse_lines,
     temperatures,
 )
+from isotherm.sources.scratch import as_lookup
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -52,11 +53,11 @@ def diff_deliveries(lines: DataFrame, old_folder: str, new_folder: str) -> DataF
         .agg((F.bool_or(is_old) & F.bool_or(is_new)).alias("in_both"))
         .where("in_both")
     )
+    compared = delivered.join(as_lookup(in_both), "file_name", "left_semi")
     tallies = (
-        temperatures(parse_lines(delivered))
+        temperatures(parse_lines(compared, temperatures_only=True))
         .groupBy(*key, "value")
         .agg(F.count_if(is_old).alias("n_old"), F.count_if(is_new).alias("n_new"))
-        .join(in_both, "file_name", "left_semi")
         .groupBy(*key)
         .agg(
             F.sort_array(F.collect_list(F.struct("value", "n_old", "n_new"))).alias("tallies"),

@@ -30,6 +30,14 @@ def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join in which both sides grow with the data, so that neither is broadcast.
+
+    Spark would judge their size by the compressed files they stem from, and be far too low.
+    """
+    return rows.hint("merge")
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row in place as often as its column ``copies`` says, at least once.
 
@@ -63,4 +71,4 @@ def with_group_totals(
         .agg(*(merge(column).alias(name) for name, (merge, column) in totals.items()))
         .withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in totals.items()})
     )
-    return shares.join(merged, [*keys, "share"]).drop("share")
+    return shares.join(shuffled(merged), [*keys, "share"]).drop("share")

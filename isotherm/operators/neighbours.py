@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions import sphere
 from isotherm.operators.daily import daily_maxima, monthly_sheets, only_maxima, with_sheet_totals
-from isotherm.operators.layout import with_group_totals
+from isotherm.operators.layout import shuffled, with_group_totals
 from isotherm.operators.proximity import (
     chained_groups,
     located,
@@ -79,7 +79,7 @@ def disagreeing_maxima(
         return (
             maxima.join(visits, "station_id")
             .select(*day, "point", meeting)
-            .join(around, "meeting")
+            .join(shuffled(around), "meeting")
             .where(sphere.within_km(F.col("point"), F.col("there"), radius_km))
             .withColumn("n", F.col("count") - is_own.cast("int"))
         )
@@ -130,7 +130,7 @@ def neighbour_correlations(
     varies = F.least(*(F.max(side) - F.min(side) for side in "xy")) > _CONSTANT_TOLERANCE
     correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return (
-        first.join(second, ["tile", "month_start"])
+        first.join(shuffled(second), ["tile", "month_start"])
         .where(F.col("a.station_id") < F.col("b.station_id"))
         .where(sphere.within_km(F.col("a.point"), F.col("b.point"), radius_km))
         .select("a", "b", F.posexplode("a.days").alias("offset", "tmax"))
@@ -178,4 +178,5 @@ def _without_plainly_usual(
         .withColumn("is_usual", F.sum("n_inside").over(close) - 1 > n_far_around)
         .where("is_usual")
     )
-    return days.withColumn("crowd", own_cube).join(usual, ["crowd", "obs_date", "tmax"], "left_anti")
+    in_cubes = days.withColumn("crowd", own_cube)
+    return in_cubes.join(shuffled(usual), ["crowd", "obs_date", "tmax"], "left_anti")

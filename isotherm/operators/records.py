@@ -6,8 +6,15 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.functions.parsing import split_fields, to_day, to_int64, trimmed, year_of_file
-from isotherm.functions.readings import is_reading, is_screened, is_temperature
+from isotherm.functions.parsing import (
+    count_fields,
+    split_fields,
+    to_day,
+    to_int64,
+    trimmed,
+    year_of_file,
+)
+from isotherm.functions.readings import TMAX, TMIN, is_reading, is_screened, is_temperature
 
 OnError = Literal["fail", "drop"]
 
@@ -22,37 +29,44 @@ BAD_YEAR = "bad_year"
 FLAG_FIELDS = ("m_flag", "q_flag", "s_flag", "obs_time")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, temperatures_only: bool = False) -> DataFrame:
     """Add ``station_id, date_text, element, value, flag_text, error`` to rows with a ``line``.
 
     ``error`` is ``short_line`` for fewer than three fields. On a temperature line it is
     ``missing_value`` if there is no fourth field and ``bad_value`` if that is no integer.
     Dates, flags and the values of other elements never make a line malformed.
+
+    ``temperatures_only`` allows well-formed lines of other elements to be skipped unparsed.
     """
-    fields, n_fields = F.col("fields"), F.size("fields")
-    split = _evaluate_once(lines, fields=split_fields(F.col("line"), 4))
+    line, n_fields = F.col("line"), F.col("n_fields")
+    if temperatures_only:
+        three_fields = F.substring_index(line, ",", 3)
+        lines = lines.where(line.contains("TM") | three_fields.endswith(",") | (three_fields == line))
+    station_id, date, element, value, flags = (F.get("fields", index) for index in range(5))
     parsed = _evaluate_once(
-        split,
-        station_id=F.when(n_fields >= 3, trimmed(F.get(fields, 0))),
-        element=trimmed(F.get(fields, 2)),
-        value=to_int64(F.get(fields, 3)),
-    )
-    error = (
-        F.when(n_fields < 3, SHORT_LINE)
-        .when((n_fields < 4) & is_temperature(), MISSING_VALUE)
-        .when(F.col("value").isNull() & is_temperature(), BAD_VALUE)
+        _evaluate_once(lines, fields=split_fields(line, 4)),
+        n_fields=F.when(value != "", 4).otherwise(count_fields(line)),
+        station_id=trimmed(station_id),
+        element=F.when(element.isin(TMIN, TMAX), element).otherwise(trimmed(element)),
+        value=to_int64(value),
     )
+    value_error = F.when(n_fields < 4, MISSING_VALUE).otherwise(BAD_VALUE)
+    error = F.when(n_fields < 3, SHORT_LINE).when(F.isnull("value") & is_temperature(), value_error)
     return parsed.withColumns(
-        {"date_text": trimmed(F.get(fields, 1)), "flag_text": F.get(fields, 4), "error": error}
-    ).drop("fields")
+        {
+            "station_id": F.when(n_fields >= 3, F.col("station_id")),
+            "element": F.when(n_fields >= 3, F.col("element")),
+            "date_text": trimmed(date),
+            "flag_text": flags,
+            "error": error,
+        }
+    ).drop("fields", "n_fields")
 
 
 def with_file_year(parsed: DataFrame) -> DataFrame:
     """Add the ``year`` that starts ``file_name``. A temperature without one is a ``bad_year``."""
-    lacks_year = F.col("year").isNull() & is_temperature()
-    return parsed.withColumn("year", year_of_file(F.col("file_name"))).withColumn(
-        "error", F.coalesce("error", F.when(lacks_year, BAD_YEAR))
-    )
+    error = F.coalesce("error", F.when(F.isnull("year") & is_temperature(), BAD_YEAR))
+    return _evaluate_once(parsed, year=year_of_file(F.col("file_name"))).withColumn("error", error)
 
 
 def delivered_files(lines: DataFrame) -> DataFrame:

@@ -13,9 +13,11 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.parsing import percent_decoded, year_of_file
+from isotherm.functions.parsing import percent_decoded
 from isotherm.operators.records import parse_lines, union_inputs, with_file_year
 from isotherm.sources.files import Files, literal
+from isotherm.sources.scratch import as_lookup, scratch_folder
+from isotherm.sources.tables import store_table
 
 Paths = str | Sequence[str]
 YearSpan = tuple[int, int]
@@ -29,50 +31,54 @@ LINES_PER_PIECE = 2_000_000
 _UNSAFE_IN_NAME = re.compile(r"[^\w.-]|^[._]|_$|\.(?=(?:bz2|deflate|gzip|lz4|snappy|zstd?)$)", re.A)
 
 
-def read_observations(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One parsed row per line of the inputs, with the reason in ``error`` if it is malformed."""
-    return parse_lines(read_lines(spark, paths))
+def read_observations(
+    spark: SparkSession, paths: Paths, temperatures_only: bool = False
+) -> DataFrame:
+    """One parsed row per line of the inputs, with the reason in ``error`` if it is malformed.
 
+    ``temperatures_only`` allows well-formed lines of other elements to be skipped unparsed.
+    """
+    return parse_lines(read_lines(spark, paths), temperatures_only)
 
-def read_archive(spark: SparkSession, paths: Paths, years: YearSpan | None = None) -> DataFrame:
-    """Like :func:`read_observations`, with each row's ``year`` taken from its file's name.
 
-    With ``years``, a first and a last year, the files of all other years are never opened.
-    """
-    lines = read_lines(spark, paths)
-    if years is not None:
-        lines = lines.where(year_of_file(F.col("file_name")).between(*years))
-    return with_file_year(parse_lines(lines))
+def read_archive(
+    spark: SparkSession,
+    paths: Paths,
+    years: YearSpan | None = None,
+    temperatures_only: bool = False,
+) -> DataFrame:
+    """Like :func:`read_observations`, with each row's ``year`` taken from its file's name."""
+    return with_file_year(parse_lines(read_lines(spark, paths, years), temperatures_only))
 
 
-def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_lines(spark: SparkSession, paths: Paths, years: YearSpan | None = None) -> DataFrame:
     """The lines of files, folders and patterns: ``source_file, folder, file_name, line``.
 
-    The inputs form one bag: a file that is reached through two paths is read twice.
+    The inputs form one bag: a file that is reached through two paths is read twice. With
+    ``years``, a first and a last year, the files of all other years are never opened.
     """
-    scans = (_scan(spark, layer) for layer in _disjoint_layers(_resolve(spark, paths)))
-    return union_inputs(*scans).select("source_file", "folder", "file_name", "line")
+    scans = (_scan(spark, layer, years) for layer in _disjoint_layers(_resolve(spark, paths)))
+    return union_inputs(*scans).drop("split")
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each input file's lines, once, with their position: ``folder, file_name, line_no, line``.
 
     Splits of a file are read in parallel, so a line's number is its place in its split plus the
-    sizes of the splits before it. Those are counted in a first pass; no line is shuffled.
+    sizes of the splits before it. Two scans need not split alike, so the lines are stored first.
     """
-    lines = _scan(spark, _disjoint_layers(_resolve(spark, paths))[0])
-    lines = lines.withColumn("row_id", F.monotonically_increasing_id())
-    earlier_splits = (
-        Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    lines_before = F.coalesce(F.sum("n_lines").over(earlier_splits), F.lit(0))
+    scan = _scan(spark, _disjoint_layers(_resolve(spark, paths))[0])
+    scan = scan.withColumn("row_id", F.monotonically_increasing_id())
+    lines = store_table(scan, f"{scratch_folder(spark, 'numbering')}/lines")
+    splits = Window.partitionBy("source_file").orderBy("split")
+    lines_before = F.sum("n_lines").over(splits) - F.col("n_lines")
     offsets = (
         lines.groupBy("source_file", "split")
         .agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_row"))
         .select("source_file", "split", (lines_before + 1 - F.col("first_row")).alias("offset"))
     )
     line_no = F.col("row_id") + F.col("offset")
-    return lines.join(offsets, ["source_file", "split"]).select(
+    return lines.join(as_lookup(offsets), ["source_file", "split"]).select(
         "folder", "file_name", line_no.alias("line_no"), "line"
     )
 
@@ -157,14 +163,30 @@ def _disjoint_layers(paths: list[str]) -> list[list[str]]:
     return list(layers.values())
 
 
-def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    piece = F.regexp_extract(path, f"{PIECE_MARK}([0-9]+)", 1)
-    split = F.struct(F.concat(F.lit("0"), piece).cast("bigint"), "_metadata.file_block_start")
-    return spark.read.text([literal(path) for path in paths], recursiveFileLookup=True).select(
+def _scan(spark: SparkSession, paths: list[str], years: YearSpan | None = None) -> DataFrame:
+    lines = spark.read.text(
+        [literal(path) for path in paths],
+        recursiveFileLookup=True,
+        pathGlobFilter=None if years is None else _names_of_years(*years),
+    )
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    piece = F.concat(F.lit("0"), F.regexp_extract(name, f"{PIECE_MARK}([0-9]+)", 1)).cast("bigint")
+    return lines.select(
         F.substring_index(path, PIECE_MARK, 1).alias("source_file"),
-        percent_decoded(F.substring_index(F.substring_index(path, "/", -2), "/", 1)).alias("folder"),
-        percent_decoded(F.substring_index("_metadata.file_name", PIECE_MARK, 1)).alias("file_name"),
-        split.alias("split"),
+        percent_decoded(folder).alias("folder"),
+        percent_decoded(F.substring_index(name, PIECE_MARK, 1)).alias("file_name"),
+        F.struct(piece.alias("piece"), "_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),
     )
+
+
+def _names_of_years(first: int, last: int) -> str:
+    """A pattern for the names that start with one of the years, with a branch per decade."""
+    if not ALL_YEARS[0] <= first <= last <= ALL_YEARS[1]:
+        raise ValueError(f"Not a span of four-digit years: {first} to {last}")
+    decades = (
+        f"{start // 10:03d}[{max(first, start) % 10}-{min(last, start + 9) % 10}]"
+        for start in range(first - first % 10, last + 1, 10)
+    )
+    return "{" + ",".join(decades) + "}*"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,3 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage with a checkpoint on shared storage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare short rows, such as keys, for joins with a much larger table.
+
+    They are broadcast if a count shows them to be few. Otherwise the join shuffles, and because
+    both its sides are then plain shuffles, adaptive execution can split the hot keys.
+    """
+    stored = materialize(rows)
+    return stored.hint("broadcast" if stored.count() <= MAX_BROADCAST_ROWS else "merge")

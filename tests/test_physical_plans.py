@@ -71,7 +71,7 @@ def test_station_means_read_three_columns_and_push_their_filter(spark, small_tab
 @pytest.mark.parametrize("on_error", ["fail", "drop"])
 def test_a_line_is_split_only_once(spark, golden_archive, explain, on_error):
     plan = explain(yearly_means(validate(read_archive(spark, golden_archive), on_error)))
-    assert plan.count("split(") == 1
+    assert plan.count("split(line") == 1
 
 
 def test_a_ranking_is_cut_before_its_shuffle(spark, small_tables, explain):

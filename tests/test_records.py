@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from isotherm import read_archive, read_observations, station_means, temperatures, validate
 from isotherm.operators.records import parse_lines, union_inputs, with_file_year
+from tests.awkward import ODD_LINES
 from tests.support import frame, rows_of, write_files
 
 PARSED = {
@@ -38,8 +39,8 @@ PARSED = {
 MALFORMED = {line: parsed[-1] for line, parsed in PARSED.items() if parsed[-1]}
 
 
-def parse(spark, lines):
-    parsed = parse_lines(frame(spark, "line string", [(line,) for line in lines]))
+def parse(spark, lines, **options):
+    parsed = parse_lines(frame(spark, "line string", [(line,) for line in lines]), **options)
     columns = ("line", "station_id", "element", "value", "error")
     return {line: tuple(fields) for line, *fields in rows_of(parsed, *columns)}
 
@@ -67,7 +68,10 @@ ELEMENTS = st.sampled_from(["TMIN", " TMAX\t", "PRCP", ""])
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.tuples(NOISE, NOISE, ELEMENTS, NOISE).map(",".join) | NOISE, min_size=25))
 def test_any_line_parses_as_it_does_by_hand(spark, lines):
-    assert parse(spark, lines) == {line: parse_by_hand(line) for line in lines}
+    expected = {line: parse_by_hand(line) for line in [*lines, *ODD_LINES]}
+    assert parse(spark, expected) == expected
+    needed = {line for line, row in expected.items() if row[1] in ("TMIN", "TMAX") or row[3]}
+    assert needed <= parse(spark, expected, temperatures_only=True).keys() < expected.keys()
 
 
 def test_year_is_the_four_digits_that_start_the_name(spark):
