@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions.dates import MONTHS
+from isotherm.models.linear import constant
 from isotherm.operators.daily import monthly_totals, only_maxima
 from isotherm.sources.scratch import materialize
 
@@ -14,7 +15,8 @@ def yearly_cycles(observations: DataFrame) -> DataFrame:
     """The ``profile`` of mean daily TMAX, January to December, of stations that have all twelve."""
 
     def mean_in(month: int) -> Column:
-        return F.expr(f"sum(if(month = {month}, total, null)) / sum(if(month = {month}, n_days, null))")
+        in_month = F.col("month") == month
+        return F.sum(F.when(in_month, F.col("total"))) / F.sum(F.when(in_month, F.col("n_days")))
 
     return (
         monthly_totals(only_maxima(observations))
@@ -33,42 +35,38 @@ def climate_clusters(
     improve on. Unlike a random start, that gives the same clusters for any partitioning of the
     input. It ends when the squared distances shrink by less than the fraction ``tolerance``.
     """
-    profiles = materialize(yearly_cycles(observations).withColumn("warmth", _warmth()))
+    warmth = F.aggregate("profile", F.lit(0.0), lambda total, mean: total + mean)
+    profiles = materialize(yearly_cycles(observations).withColumn("warmth", warmth))
     limits = profiles.approxQuantile("warmth", [band / k for band in range(1, k)], 1e-5)
     band = sum(((F.col("warmth") > limit).cast("int") for limit in limits), F.lit(0))
-    centres, cost = _centres(profiles, band)
-    for _ in range(max_iterations if centres else 0):
+    centres, cost = _centres(profiles.withColumn("cluster", band))
+    for _ in range(max_iterations):
         previous_cost = cost
-        centres, cost = _centres(profiles, _nearest(centres))
+        centres, cost = _centres(_assigned(profiles, centres))
         if previous_cost - cost <= tolerance * previous_cost:
             break
-    return profiles.select("station_id", "profile", _nearest(centres).alias("cluster")).withColumn(
-        "centre", F.get(F.expr(_literal(centres)), "cluster")
-    )
-
+    return _assigned(profiles, centres)
 
-def _warmth() -> Column:
-    return F.aggregate("profile", F.lit(0.0), lambda total, mean: total + mean)
 
-
-def _centres(profiles: DataFrame, cluster: Column) -> tuple[Centres, float]:
+def _centres(assigned: DataFrame) -> tuple[Centres, float]:
     """The mean profile of each cluster, and the summed squared distances from these."""
     months = [f"profile[{month - 1}]" for month in MONTHS]
     # Rounding hides the order in which tasks added their profiles up.
     centre = ", ".join(f"round(avg({month}), 8)" for month in months)
     variance = " + ".join(f"var_pop({month})" for month in months)
-    clusters = profiles.groupBy(cluster.alias("cluster")).agg(
+    clusters = assigned.groupBy("cluster").agg(
         F.expr(f"array({centre})").alias("centre"), F.expr(f"({variance}) * count(*)").alias("cost")
     )
     rows = sorted(clusters.collect())
     return [row.centre for row in rows], sum(row.cost for row in rows)
 
 
-def _nearest(centres: Centres) -> Column:
+def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
+    """Add the ``cluster`` of the nearest of the centres, and that ``centre``."""
     squares = " + ".join(f"pow(profile[{month - 1}] - centre[{month - 1}], 2)" for month in MONTHS)
-    distances = f"transform({_literal(centres)}, (centre, cluster) -> struct({squares}, cluster))"
-    return F.expr(f"array_min({distances}).cluster")
-
-
-def _literal(centres: Centres) -> str:
-    return f"from_json('{centres}', 'array<array<double>>')"
+    distances = f"transform(centres, (centre, cluster) -> struct({squares}, cluster))"
+    return (
+        profiles.withColumn("centres", constant(centres, "array<array<double>>"))
+        .withColumn("cluster", F.expr(f"array_min({distances}).cluster"))
+        .select("station_id", "profile", "cluster", F.get("centres", "cluster").alias("centre"))
+    )

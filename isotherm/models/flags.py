@@ -1,4 +1,10 @@
-"""Which readings the supplier would flag, learnt from their values alone."""
+"""Which readings the supplier would flag, learnt from their values alone.
+
+A case is a distinct dated temperature, and it has four symptoms. ``departure`` is its distance
+from the station's mean for the calendar month and ``jump`` that from the nearer of the adjacent
+days, both in steps of two degrees. ``n_equal`` counts the same value within two days of it.
+``inverted`` says that it lies on the wrong side of the day's other element.
+"""
 
 import datetime as dt
 
@@ -6,95 +12,96 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.readings import TMAX, TMIN, is_measured, is_temperature, only_for
+from isotherm.functions.readings import TMAX, is_measured, is_temperature, only_for
 from isotherm.models.linear import clamp, feature_vector, linear_term
-from isotherm.operators.daily import dated
+from isotherm.operators.daily import SERIES_KEY, dated, monthly_sheets, with_sheet_totals
+from isotherm.operators.layout import shuffled
 from isotherm.sources.scratch import materialize
 
 _CASE = ("station_id", "obs_date", "element", "value")
-_SYMPTOMS = ("departure", "jump", "n_equal", "inverted")
-
 
-def cases_with_symptoms(observations: DataFrame) -> DataFrame:
-    """Each distinct dated temperature, whether it is ``flagged``, and what is odd about it.
-
-    ``departure`` is its distance from the station's mean for the calendar month and ``jump`` that
-    from the nearer of the adjacent days, both in steps of two degrees. ``n_equal`` counts the
-    same value on the two reports before and the two after. ``inverted`` says that it lies on the
-    wrong side of the day's other element. No flag plays a part in any of these.
-    """
-    cases = (
-        dated(observations.where(is_temperature() & is_measured()))
-        .groupBy(*_CASE)
-        .agg(F.bool_or(F.col("q_flag").isNotNull()).alias("flagged"))
-    )
-    days = (
-        cases.groupBy("station_id", "obs_date")
-        .agg(F.avg(only_for(TMIN)).alias("tmin"), F.avg(only_for(TMAX)).alias("tmax"))
-        .withColumns({"around_tmin": _surroundings("tmin"), "around_tmax": _surroundings("tmax")})
-    )
-    value, around = F.col("value").cast("double"), F.col("around")
-    jump = F.least(F.abs(value - around["day_before"]), F.abs(value - around["day_after"]))
-    inverted = only_for(TMAX, value < F.col("tmin")).otherwise(value > F.col("tmax"))
-    return (
-        cases.join(days, ["station_id", "obs_date"])
-        .withColumn("around", only_for(TMAX, "around_tmax").otherwise(F.col("around_tmin")))
-        .select(
-            *_CASE,
-            "flagged",
-            _in_steps(F.abs(value - around["usual"])).alias("departure"),
-            _in_steps(jump).alias("jump"),
-            (4 - F.size(F.array_remove(around["reports"], value))).alias("n_equal"),
-            inverted.eqNullSafe(True).alias("inverted"),
-        )
-    )
+# Where the effect of each graded symptom may change its slope.
+_BENDS = {"departure": (0, 2, 4, 6, 9, 13, 20), "jump": (0, 3, 6, 10, 20), "n_equal": (0, 1, 2, 4)}
 
 
 def score_readings(observations: DataFrame, test_from: dt.date) -> DataFrame:
     """Train on the flags before ``test_from`` and ``score`` every later case from 0 to 1.
 
     Symptoms take few values, so all training cases reduce to a few thousand weighted rows, and
-    the iterations of the logistic regression do not grow with the data.
+    the iterations of the logistic regression do not grow with the data. Without both flagged and
+    unflagged cases to learn from, every score is one half.
     """
-    cases = materialize(cases_with_symptoms(observations))
-    tallies = materialize(
-        cases.where(F.col("obs_date") < test_from).groupBy(*_SYMPTOMS, "flagged").count()
-    )
+    context = materialize(_context(observations))
+    is_training = F.col("obs_date") < test_from
+    training = _cases(observations.where(is_training), context)
+    tallies = materialize(training.groupBy(*_BENDS, "inverted", "flagged").count())
     score = F.lit(0.5)
     if tallies.select("flagged").distinct().count() == 2:
-        features = _features()
-        label = F.col("flagged").cast("double").alias("label")
+        features, label = _features(), F.col("flagged").cast("double").alias("label")
         regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30)
         model = regression.fit(tallies.select(feature_vector(features), label, "count"))
         score = 1 / (1 + F.exp(-linear_term(model, features)))
-    return cases.where(F.col("obs_date") >= test_from).select(*_CASE, "flagged", score.alias("score"))
+    testing = _cases(observations.where(~is_training), context)
+    return testing.select(*_CASE, "flagged", score.alias("score"))
+
 
+def _context(observations: DataFrame) -> DataFrame:
+    """Monthly sheets that ignore flags, widened by two days each way, with the other element's."""
+    months = Window.partitionBy(*SERIES_KEY).orderBy("month_start")
+    same_month = Window.partitionBy(*SERIES_KEY, "month")
+    both_elements = Window.partitionBy("station_id", "month_start").orderBy("element")
+    no_days = F.array_repeat(F.lit(None).cast("bigint"), 2)
 
-def _surroundings(element: str) -> Column:
-    days = Window.partitionBy("station_id").orderBy("obs_date")
+    def edge_of_month(offset: int, start: int) -> Column:
+        follows = F.lead("month_start", offset).over(months) == F.add_months("month_start", offset)
+        edge = F.slice(F.lead("days", offset).over(months), start, 2)
+        return F.when(follows, edge).otherwise(no_days)
+
+    return (
+        with_sheet_totals(monthly_sheets(observations.withColumn("q_flag", F.lit(None))))
+        .withColumn("days", F.slice("days", 1, F.dayofmonth(F.last_day("month_start"))))
+        .withColumn("month", F.month("month_start"))
+        .repartition("station_id")
+        .select(
+            *SERIES_KEY,
+            "month_start",
+            F.concat(edge_of_month(-1, -2), "days", edge_of_month(1, 1)).alias("widened"),
+            (F.sum("total").over(same_month) / F.sum("n_days").over(same_month)).alias("usual"),
+            F.coalesce(*(F.lead("days", by).over(both_elements) for by in (-1, 1))).alias("other"),
+        )
+    )
 
-    def adjacent(offset: int) -> Column:
-        is_adjacent = F.datediff(F.lead("obs_date", offset).over(days), "obs_date") == offset
-        return F.when(is_adjacent, F.lead(element, offset).over(days))
 
-    return F.struct(
-        adjacent(-1).alias("day_before"),
-        adjacent(1).alias("day_after"),
-        F.array(*(F.lead(element, offset).over(days) for offset in (-2, -1, 1, 2))).alias("reports"),
-        F.avg(element).over(Window.partitionBy("station_id", F.month("obs_date"))).alias("usual"),
+def _cases(observations: DataFrame, context: DataFrame) -> DataFrame:
+    value, offset = F.col("value").cast("double"), F.dayofmonth("obs_date") - 1
+    gaps = {by: F.abs(value - F.get("widened", offset + 2 + by)) for by in (-2, -1, 1, 2)}
+    other = F.get("other", offset)
+    inverted = only_for(TMAX, value < other).otherwise(value > other)
+    return (
+        dated(observations.where(is_temperature() & is_measured()))
+        .groupBy(*_CASE)
+        .agg(F.bool_or(F.col("q_flag").isNotNull()).alias("flagged"))
+        .withColumn("month_start", F.trunc("obs_date", "month"))
+        .join(shuffled(context), [*SERIES_KEY, "month_start"])
+        .select(
+            *_CASE,
+            "flagged",
+            _in_steps(F.abs(value - F.col("usual"))).alias("departure"),
+            _in_steps(F.least(gaps[-1], gaps[1])).alias("jump"),
+            sum(gap.eqNullSafe(0).cast("int") for gap in gaps.values()).alias("n_equal"),
+            inverted.eqNullSafe(True).alias("inverted"),
+        )
     )
 
 
 def _in_steps(distance: Column) -> Column:
-    return F.coalesce(F.floor(clamp(distance, 0, 400) / 20), F.lit(0))
+    return F.floor(F.least(F.zeroifnull(distance), F.lit(400)) / 20)
 
 
 def _features() -> list[Column]:
-    """Ramps over ranges of each symptom, so that the linear model can follow any bend."""
-    bends = {"departure": (0, 2, 4, 6, 9, 13, 20), "jump": (0, 3, 6, 10, 20), "n_equal": (0, 1, 2, 4)}
     ramps = [
         clamp(F.col(symptom), low, high)
-        for symptom, limits in bends.items()
-        for low, high in zip(limits, limits[1:])
+        for symptom, bends in _BENDS.items()
+        for low, high in zip(bends, bends[1:])
     ]
     return [*ramps, F.col("inverted")]

@@ -8,11 +8,11 @@ all differences, so one model serves every station, including those it has never
 import datetime as dt
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.models.linear import clamp, feature_vector, linear_term
-from isotherm.operators.daily import daily_maxima
+from isotherm.operators.daily import SERIES_KEY, daily_series, only_maxima
 from isotherm.sources.scratch import materialize
 
 MIN_TRAINING_PAIRS = 50
@@ -24,30 +24,30 @@ _PULLS = ("to_day_before", "to_recent", "to_season")
 
 def day_pairs(observations: DataFrame) -> DataFrame:
     """Each daily maximum, ``actual``, that follows another, with what was known on that day."""
-    today = F.col("tmax").cast("double")
-    days = Window.partitionBy("station_id").orderBy("day")
-    recent = days.rangeBetween(-20, -1)
-    season = Window.partitionBy("station_id", "month").orderBy("day")
-    season = season.rowsBetween(Window.unboundedPreceding, -1)
+    today, day = F.col("value").cast("double"), F.col("day")
+    days = Window.partitionBy(*SERIES_KEY).orderBy(day)
+    same_month = Window.partitionBy(*SERIES_KEY, "month").orderBy(day)
 
-    def pull(window):
+    def adjacent(offset: int) -> Column:
+        is_adjacent = F.lead(day, offset).over(days) == day + offset
+        return F.when(is_adjacent, F.lead("value", offset).over(days))
+
+    def pull(window: WindowSpec) -> Column:
         """The way to the window's mean, shortened if that rests on few days."""
         n_days = F.count("*").over(window)
-        return F.coalesce((F.sum(today).over(window) - n_days * today) / (n_days + 3), F.lit(0.0))
+        return F.zeroifnull((F.sum(today).over(window) - n_days * today) / (n_days + 3))
 
-    day_before = F.when(F.lag("day").over(days) == F.col("day") - 1, F.lag(today).over(days))
     return (
-        daily_maxima(observations)
+        daily_series(only_maxima(observations))
         .withColumns({"day": F.unix_date("obs_date"), "month": F.month("obs_date")})
-        .repartition("station_id")
         .select(
             "station_id",
             F.date_add("obs_date", 1).alias("obs_date"),
-            F.col("tmax").alias("previous"),
-            F.when(F.lead("day").over(days) == F.col("day") + 1, F.lead("tmax").over(days)).alias("actual"),
-            F.coalesce(day_before - today, F.lit(0.0)).alias("to_day_before"),
-            pull(recent).alias("to_recent"),
-            pull(season).alias("to_season"),
+            F.col("value").alias("previous"),
+            adjacent(1).alias("actual"),
+            F.zeroifnull(adjacent(-1) - today).alias("to_day_before"),
+            pull(days.rangeBetween(-20, -1)).alias("to_recent"),
+            pull(same_month.rowsBetween(Window.unboundedPreceding, -1)).alias("to_season"),
         )
         .where(F.col("actual").isNotNull())
     )
@@ -66,7 +66,8 @@ def forecast_maxima(observations: DataFrame, test_from: dt.date) -> DataFrame:
     if training.count() >= MIN_TRAINING_PAIRS:
         change = (F.col("actual") - predicted).alias("label")
         regression = LinearRegression(solver="normal", regParam=0.01)
-        predicted += linear_term(regression.fit(training.select(feature_vector(features), change)), features)
+        model = regression.fit(training.select(feature_vector(features), change))
+        predicted += linear_term(model, features)
     return pairs.where(F.col("obs_date") >= test_from).select(
         "station_id", "obs_date", "previous", "actual", predicted.alias("predicted")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from isotherm.operators.daily import SERIES_KEY, monthly_sheets, sheet_days, with_sheet_totals
 from isotherm.operators.layout import shuffled
 from isotherm.operators.proximity import located, nearest
-from isotherm.sources.scratch import materialize
+from isotherm.sources.scratch import as_lookup, materialize
 from isotherm.sources.tables import empty_table
 
 MIN_NEIGHBOUR_DAYS = 100
@@ -54,7 +54,7 @@ def homogenize(
     informative = record_days.where(F.col("n_days") >= MIN_NEIGHBOUR_DAYS)
     candidates = places.join(informative, "station_id", "left_semi")
     neighbours = nearest(places, candidates, n_neighbours, radius_km)
-    neighbours = materialize(neighbours.select("station_id", "neighbour_id"))
+    neighbours = as_lookup(neighbours.select("station_id", "neighbour_id"))
     unsettled = differences = materialize(_yearly_differences(sheets, neighbours))
     steps = empty_table(observations.sparkSession, _STEP_SCHEMA)
     for _ in range(max_passes):
@@ -160,12 +160,12 @@ def _without_steps(differences: DataFrame, steps: DataFrame) -> DataFrame:
 
         return F.zeroifnull(F.aggregate(side, F.lit(0.0), add))
 
-    is_concerned = F.bool_or(F.coalesce("ours", "theirs").isNotNull()).over(Window.partitionBy(_KEY))
+    has_steps = F.coalesce("ours", "theirs").isNotNull()
     after_step = F.exists("ours", lambda step: (step["year"] == year) & step["shift"].isNotNull())
     return (
         differences.join(lists.toDF(*_NEIGHBOUR, "theirs"), _NEIGHBOUR, "left")
         .join(lists.toDF(*_KEY, "ours"), _KEY, "left")
-        .withColumn("is_concerned", is_concerned)
+        .withColumn("is_concerned", F.bool_or(has_steps).over(Window.partitionBy(_KEY)))
         .where("is_concerned")
         .withColumn("difference", F.col("difference") + adjustment("ours") - adjustment("theirs"))
         .withColumn("after_step", after_step)

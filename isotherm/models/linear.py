@@ -1,5 +1,6 @@
-"""Linear models: fitted with MLlib, applied as plain column arithmetic."""
+"""Fitted models as plain column arithmetic, so that applying them needs no UDF."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -18,6 +19,11 @@ def linear_term(model, features: Iterable[Column]) -> Column:
     return sum(terms, F.lit(float(model.intercept)))
 
 
+def constant(parameters: list | dict, data_type: str) -> Column:
+    """Nested parameters as one literal, which is much quicker to build than one per number."""
+    return F.from_json(F.lit(json.dumps(parameters)), data_type)
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value limited to a range; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.dates import MONTHS
 from isotherm.functions.sphere import EARTH_RADIUS_KM
+from isotherm.models.linear import constant
 from isotherm.operators.daily import monthly_totals, only_maxima
 from isotherm.operators.proximity import located
 from isotherm.sources.scratch import materialize
@@ -13,7 +14,7 @@ from isotherm.sources.scratch import materialize
 # The Earth's surface lies between these, in metres. The register's -999.9 for unknown does not.
 PLAUSIBLE_ELEVATIONS = (-500, 9000)
 
-_RIDGE = 0.01
+_TYPICAL_ERROR = 30.0
 
 
 def site_temperatures(observations: DataFrame, stations: DataFrame, n_folds: int = 10) -> DataFrame:
@@ -28,7 +29,7 @@ def site_temperatures(observations: DataFrame, stations: DataFrame, n_folds: int
         .groupBy("station_id", "month")
         .agg((F.sum("total") / F.sum("n_days")).alias("observed"), F.sum("n_days").alias("n_days"))
     )
-    features = _features()
+    features, sizes = zip(*_features())
     sites = materialize(
         located(stations)
         .select(
@@ -39,32 +40,37 @@ def site_temperatures(observations: DataFrame, stations: DataFrame, n_folds: int
         )
         .join(normals, ["station_id", "month"], "left")
     )
-    weights = _fit_without_each_fold(sites, n_folds, len(features))
-    own_weights = F.from_json(F.lit(str(weights)), "array<array<array<double>>>")
-    terms = F.zip_with("features", own_weights[F.col("fold")][F.col("month") - 1], lambda x, w: x * w)
+    weights = _fit_without_each_fold(sites, n_folds, (_TYPICAL_ERROR / np.array(sizes)) ** 2)
+    by_month = F.get(constant(weights, "array<array<array<double>>>"), "fold")
+    own_weights = F.get(by_month, F.col("month") - 1)
+    terms = F.zip_with("features", own_weights, lambda feature, weight: feature * weight)
     predicted = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     return sites.select("station_id", "month", "observed", predicted.alias("predicted"))
 
 
-def _features() -> list[Column]:
-    """A constant, a curve in latitude for each hemisphere, a wave in longitude, and the height."""
+def _features() -> list[tuple[Column, float]]:
+    """Each feature with the size, in tenths of a degree, that its weight can plausibly have.
+
+    They are a constant, a curve in latitude per hemisphere, a wave in longitude, and the height.
+    """
     north = F.col("latitude") / 45
     height_km = F.when(F.col("elevation").between(*PLAUSIBLE_ELEVATIONS), F.col("elevation") / 1000)
     return [
-        F.lit(1.0),
-        north,
-        F.abs(north),
-        north * north,
-        north * F.abs(north),
-        F.col("point.x") / EARTH_RADIUS_KM,
-        F.col("point.y") / EARTH_RADIUS_KM,
-        F.coalesce(height_km, F.lit(0.0)),
-        height_km.isNull().cast("double"),
+        (F.lit(1.0), 1000),
+        (north, 300),
+        (F.abs(north), 300),
+        (north * north, 100),
+        (north * F.abs(north), 20),
+        (F.col("point.x") / EARTH_RADIUS_KM, 5),
+        (F.col("point.y") / EARTH_RADIUS_KM, 5),
+        (F.zeroifnull(height_km), 100),
+        (height_km.isNull().cast("double"), 30),
     ]
 
 
-def _fit_without_each_fold(sites: DataFrame, n_folds: int, n_features: int) -> list:
+def _fit_without_each_fold(sites: DataFrame, n_folds: int, penalties: np.ndarray) -> list:
     """Ridge regression weights by fold and month. Means of few days count for less."""
+    n_features = len(penalties)
     weighted = F.col("feature") * F.col("n_days") / (F.col("n_days") + 10)
     columns = [*(F.col("features")[index] for index in range(n_features)), F.col("observed")]
     sums = (
@@ -77,5 +83,5 @@ def _fit_without_each_fold(sites: DataFrame, n_folds: int, n_features: int) -> l
     for fold, month, equation, row in sums.collect():
         equations[fold, month - 1, equation] = row
     others = np.stack([np.delete(equations, fold, axis=0).sum(axis=0) for fold in range(n_folds)])
-    weights = np.linalg.solve(others[..., :-1] + _RIDGE * np.eye(n_features), others[..., -1:])
+    weights = np.linalg.solve(others[..., :-1] + np.diag(penalties), others[..., -1:])
     return weights[..., 0].tolist()

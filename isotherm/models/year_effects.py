@@ -5,14 +5,13 @@ offset follows from the levels, which leaves one linear equation per year. Spark
 equations over all stations; solving them is a matter of years by years, whatever the data's size.
 """
 
-import json
-
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from isotherm.models.linear import constant
 from isotherm.operators.daily import SERIES_KEY
 from isotherm.operators.trends import annual_series
 from isotherm.sources.scratch import materialize
@@ -30,7 +29,7 @@ def network_series(observations: DataFrame) -> DataFrame:
         element: _solve([row for row in equations if row.element == element], years)
         for element in {row.element for row in equations}
     }
-    level_of = F.from_json(F.lit(json.dumps(levels)), "map<string, map<string, double>>")
+    level_of = constant(levels, "map<string, map<string, double>>")
     return (
         yearly.groupBy("element", "year")
         .agg(F.count("*").alias("n_stations"), F.avg("mean").alias("plain_mean"))
@@ -41,9 +40,8 @@ def network_series(observations: DataFrame) -> DataFrame:
 def _equations(yearly: DataFrame, years: list[int]) -> DataFrame:
     """What the stations of each element and year contribute to that year's equation."""
     share = 1 / F.size("means")
-    shares = F.transform(
-        F.lit(years), lambda year: F.when(F.array_contains("means.year", year), share).otherwise(0.0)
-    )
+    own_years = F.col("means.year")
+    shares = F.transform(F.lit(years), lambda y: F.array_contains(own_years, y).cast("int") * share)
     return (
         yearly.groupBy(*SERIES_KEY)
         .agg(F.collect_list(F.struct("year", "mean")).alias("means"), F.avg("mean").alias("usual"))

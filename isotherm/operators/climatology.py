@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import dates
-from isotherm.operators.daily import SERIES_KEY, daily_pairs, daily_values, dated, monthly_totals
+from isotherm.operators.daily import (
+    SERIES_KEY,
+    daily_pairs,
+    daily_series,
+    daily_values,
+    dated,
+    monthly_totals,
+)
 from isotherm.operators.summaries import counted_means, summary_totals, to_summary_rows
 
 # Thresholds of the standard indices, in tenths of a degree Celsius.
@@ -50,21 +57,38 @@ def seasonal_means(observations: DataFrame) -> DataFrame:
 def daily_normals(observations: DataFrame, reach_days: int = 7, min_values: int = 10) -> DataFrame:
     """The mean daily value around each day of the year, pooled over all years.
 
-    The years are added up first, and the windows are formed within the partition that holds the
-    series, so the fan-out to neighbouring days is never shuffled.
+    A value is not copied into each of its windows. It is added on the day on which it enters the
+    sliding window and subtracted when it leaves, and a running sum gives the windows' totals.
     """
-    day = F.col("obs_date")
-    centre = F.pmod(F.col("day") + F.col("shift") - 1, F.lit(dates.DAYS_IN_COMMON_YEAR)) + 1
+    n_days = dates.DAYS_IN_COMMON_YEAR
+    enters = F.pmod(F.col("number") - reach_days - 1, n_days) + 1
+    leaves = F.pmod(F.col("number") + reach_days, n_days) + 1
+    wraps_around = F.when(enters >= leaves, 1)
+    sign = F.when(F.col("kind") == 0, -1).otherwise(1)
+    year = Window.partitionBy(*SERIES_KEY).orderBy("since")
+    so_far = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        daily_values(observations)
-        .where(~dates.is_leap_day(day))
-        .repartition(*SERIES_KEY)
-        .groupBy(*SERIES_KEY, dates.day_of_common_year(day).alias("day"))
-        .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
-        .withColumn("shift", F.explode(F.sequence(F.lit(-reach_days), F.lit(reach_days))))
-        .groupBy(*SERIES_KEY, centre.alias("day_of_year"))
-        .agg(F.sum("n").alias("n_values"), (F.sum("total") / F.sum("n")).alias("normal"))
-        .where(F.col("n_values") >= min_values)
+        daily_series(observations)
+        .where(~dates.is_leap_day(F.col("obs_date")))
+        .withColumn("number", dates.day_of_common_year(F.col("obs_date")))
+        .select("*", F.posexplode(F.array(leaves, enters, wraps_around)).alias("kind", "since"))
+        .where(F.col("since").isNotNull())
+        .groupBy(*SERIES_KEY, "since")
+        .agg(F.sum(sign).alias("n"), F.sum(sign * F.col("value")).alias("total"))
+        .withColumns(
+            {
+                "n_values": F.sum("n").over(so_far),
+                "total": F.sum("total").over(so_far),
+                "until": F.lead("since", default=n_days + 1).over(year) - 1,
+            }
+        )
+        .where(F.col("n_values") >= max(min_values, 1))
+        .select(
+            *SERIES_KEY,
+            F.explode(F.sequence("since", "until")).alias("day_of_year"),
+            "n_values",
+            (F.col("total") / F.col("n_values")).alias("normal"),
+        )
     )
 
 

@@ -5,10 +5,11 @@ rows change nothing. Once this is taken, a station has no more rows than the cal
 however many reports it filed; windows over a station's days are therefore safe under any skew.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.functions.readings import TMAX, TMIN, only_for
+from isotherm.operators.layout import cluster_sorted
 from isotherm.operators.records import screened
 
 SERIES_KEY = ("station_id", "element")
@@ -44,9 +45,12 @@ def monthly_sheets(observations: DataFrame) -> DataFrame:
 
 
 def sheet_days(sheets: DataFrame) -> DataFrame:
-    """Repeat each sheet for its days with a ``value``, at their ``offset`` from the first."""
-    days = sheets.select("*", F.posexplode("days").alias("offset", "value"))
-    return days.where(F.col("value").isNotNull())
+    """Repeat each sheet for its days with a ``value``, adding their ``offset`` and ``obs_date``."""
+    return (
+        sheets.select("*", F.posexplode("days").alias("offset", "value"))
+        .where(F.col("value").isNotNull())
+        .withColumn("obs_date", F.date_add("month_start", "offset"))
+    )
 
 
 def with_sheet_totals(sheets: DataFrame) -> DataFrame:
@@ -58,14 +62,16 @@ def with_sheet_totals(sheets: DataFrame) -> DataFrame:
 
 def daily_values(observations: DataFrame) -> DataFrame:
     """Daily values as ``station_id, element, obs_date, value``."""
-    day = F.date_add("month_start", "offset").alias("obs_date")
-    return sheet_days(monthly_sheets(observations)).select(*SERIES_KEY, day, "value")
+    return sheet_days(monthly_sheets(observations)).select(*SERIES_KEY, "obs_date", "value")
+
 
+def daily_series(observations: DataFrame) -> DataFrame:
+    """The same rows as :func:`daily_values`, laid out for windows over each series.
 
-def daily_maxima(observations: DataFrame) -> DataFrame:
-    """Daily TMAX as ``station_id, obs_date, tmax``."""
-    maxima = daily_values(only_maxima(observations))
-    return maxima.select("station_id", "obs_date", F.col("value").alias("tmax"))
+    They are shuffled and sorted as sheets, which leaves a window next to nothing to do.
+    """
+    sheets = cluster_sorted(monthly_sheets(observations), SERIES_KEY, ("month_start",))
+    return sheet_days(sheets).select(*SERIES_KEY, "obs_date", "value")
 
 
 def only_maxima(observations: DataFrame) -> DataFrame:
@@ -103,16 +109,15 @@ def daily_min_max(observations: DataFrame) -> DataFrame:
 
 def fill_short_gaps(observations: DataFrame, max_gap_days: int = 3) -> DataFrame:
     """Daily values, with gaps of up to ``max_gap_days`` filled along a straight line."""
-    series = Window.partitionBy(*SERIES_KEY).orderBy("obs_date")
     distance, step = F.col("distance"), F.col("step")
     n_filled = F.when(distance <= max_gap_days + 1, distance - 1).otherwise(0)
     rise = (F.col("next_value").cast("double") - F.col("value")) * step / distance
     return (
-        daily_values(observations)
+        daily_series(observations)
         .withColumns(
             {
-                "distance": F.datediff(F.lead("obs_date").over(series), "obs_date"),
-                "next_value": F.lead("value").over(series),
+                "distance": F.datediff(F.lead("obs_date").over(by_date()), "obs_date"),
+                "next_value": F.lead("value").over(by_date()),
             }
         )
         .withColumn("step", F.explode(F.sequence(F.lit(0), n_filled)))
@@ -125,10 +130,14 @@ def fill_short_gaps(observations: DataFrame, max_gap_days: int = 3) -> DataFrame
     )
 
 
-def run_id(*keys: str) -> Column:
-    """A number that rows of a key share exactly when they lie on consecutive ``obs_date``."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy("obs_date"))
-    return F.unix_date("obs_date") - position
+def by_date() -> WindowSpec:
+    """The window over a series' days in order."""
+    return Window.partitionBy(*SERIES_KEY).orderBy("obs_date")
+
+
+def run_id() -> Column:
+    """A number that rows of a series share exactly when they lie on consecutive dates."""
+    return F.unix_date("obs_date") - F.row_number().over(by_date())
 
 
 def run_extent() -> list[Column]:

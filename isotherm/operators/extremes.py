@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.readings import TMAX, TMIN, beats, most_extreme, only_for, severity
+from isotherm.functions.readings import TMAX, TMIN, most_extreme, only_for, severity
 from isotherm.operators.daily import (
     SERIES_KEY,
-    daily_maxima,
-    daily_values,
+    daily_series,
     dated,
     monthly_totals,
+    only_maxima,
     run_extent,
     run_id,
 )
@@ -43,26 +43,22 @@ def monthly_records(observations: DataFrame) -> DataFrame:
 
 def record_breaking_days(observations: DataFrame, min_earlier: int = 2) -> DataFrame:
     """The daily values that beat all of at least ``min_earlier`` years on that calendar day."""
-    earlier = (
-        Window.partitionBy(*SERIES_KEY, "calendar_day")
-        .orderBy("obs_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    years = Window.partitionBy(*SERIES_KEY, "calendar_day").orderBy("obs_date")
+    best_before = F.max(severity()).over(years.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        daily_values(observations)
+        daily_series(observations)
         .withColumn("calendar_day", F.month("obs_date") * 100 + F.dayofmonth("obs_date"))
-        .withColumns(
-            {"record": F.max(_standing()).over(earlier), "n_earlier": F.count("*").over(earlier)}
-        )
-        .where((F.col("n_earlier") >= min_earlier) & beats(F.col("record.value")))
+        .withColumns({"to_beat": best_before, "n_earlier": F.row_number().over(years) - 1})
+        .where(F.col("to_beat").isNull() | (severity() > F.col("to_beat")))
         .select(
             *SERIES_KEY,
             "obs_date",
             "value",
-            F.col("record.value").alias("old_record"),
-            F.col("record.obs_date").alias("old_record_date"),
-            F.col("n_earlier").cast("int"),
+            F.lag("value").over(years).alias("old_record"),
+            F.lag("obs_date").over(years).alias("old_record_date"),
+            "n_earlier",
         )
+        .where(F.col("n_earlier") >= min_earlier)
     )
 
 
@@ -95,25 +91,25 @@ def heat_waves(
     observations: DataFrame, percentile: int = 90, min_days: int = 3, min_record_days: int = 365
 ) -> DataFrame:
     """Runs of at least ``min_days`` days above the station's own percentile of daily maxima."""
-    station = Window.partitionBy("station_id")
+    series = Window.partitionBy(*SERIES_KEY)
     reached = F.col("n_up_to") * 100 >= F.col("n_values") * percentile
     return (
-        daily_maxima(observations)
-        .withColumn("n_up_to", F.row_number().over(station.orderBy("tmax")).cast("bigint"))
-        .withColumn("n_values", F.count("*").over(station))
+        daily_series(only_maxima(observations))
+        .withColumn("n_up_to", F.row_number().over(series.orderBy("value")).cast("bigint"))
+        .withColumn("n_values", F.count("*").over(series))
         .where((F.col("n_values") >= min_record_days) & reached)
-        .withColumn("threshold", F.min("tmax").over(station))
-        .where(F.col("tmax") > F.col("threshold"))
-        .withColumn("run", run_id("station_id"))
-        .groupBy("station_id", "run")
+        .withColumn("threshold", F.min("value").over(series))
+        .where(F.col("value") > F.col("threshold"))
+        .withColumn("run", run_id())
+        .groupBy(*SERIES_KEY, "run")
         .agg(
             *run_extent(),
             F.max("threshold").alias("threshold"),
-            F.max("tmax").alias("peak_tmax"),
-            F.sum(F.col("tmax") - F.col("threshold")).alias("excess"),
+            F.max("value").alias("peak_tmax"),
+            F.sum(F.col("value") - F.col("threshold")).alias("excess"),
         )
         .where(F.col("n_days") >= min_days)
-        .drop("run")
+        .drop("element", "run")
     )
 
 

@@ -61,6 +61,7 @@ def check_register(observations: DataFrame, stations: DataFrame) -> DataFrame:
     spellings = stations.groupBy(canonical.alias("canonical")).agg(
         F.min("station_id").alias("likely_id")
     )
+    listed = stations.select("station_id", F.lit(True).alias("listed"))
     unlisted = F.col("listed").isNull()
     status = (
         F.when(unlisted, "unlisted")
@@ -69,7 +70,7 @@ def check_register(observations: DataFrame, stations: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        reporting.join(stations.select("station_id", F.lit(True).alias("listed")), "station_id", "full")
+        reporting.join(listed, "station_id", "full")
         .fillna(0, ["n_rows", "n_readings"])
         .withColumn("canonical", canonical)
         .join(spellings, "canonical", "left")

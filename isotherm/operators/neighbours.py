@@ -1,23 +1,15 @@
-"""Stations seen beside their neighbours: stand-ins, cross-checks, correlations and shared sites."""
+"""Stations seen beside their neighbours: stand-ins, correlations and shared sites."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import sphere
-from isotherm.operators.daily import daily_maxima, monthly_sheets, only_maxima, with_sheet_totals
+from isotherm.operators.daily import monthly_sheets, only_maxima, with_sheet_totals
 from isotherm.operators.layout import shuffled, with_group_totals
-from isotherm.operators.proximity import (
-    chained_groups,
-    located,
-    mutual_tiles,
-    nearest,
-    pairs_in_reach,
-)
+from isotherm.operators.proximity import chained_groups, located, mutual_tiles, nearest
 from isotherm.operators.records import screened
 from isotherm.operators.summaries import SUMMARY_COLUMNS, summarize, with_means
-from isotherm.sources.scratch import materialize
-
-CROWD_SIZE = 200
+from isotherm.sources.scratch import as_lookup, materialize
 
 _CONSTANT_TOLERANCE = 1e-9
 
@@ -34,7 +26,7 @@ def nearest_reporting_stations(
 def site_means(observations: DataFrame, stations: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Each located station with its site, a chain of nearby ids, and the site's pooled means."""
     members = chained_groups(located(stations).select("station_id", "point"), radius_km)
-    summaries = materialize(members.drop("point").join(summarize(observations), "station_id", "left"))
+    summaries = materialize(members.join(summarize(observations), "station_id", "left"))
     sites = with_group_totals(
         summaries.withColumnsRenamed({name: f"own_{name}" for name in SUMMARY_COLUMNS}),
         ["group"],
@@ -48,63 +40,6 @@ def site_means(observations: DataFrame, stations: DataFrame, radius_km: float =
     )
 
 
-def disagreeing_maxima(
-    observations: DataFrame,
-    stations: DataFrame,
-    radius_km: float = 50.0,
-    tolerance: int = 100,
-    min_neighbours: int = 2,
-) -> DataFrame:
-    """Daily maxima more than ``tolerance`` from the median of their neighbours' on that day.
-
-    A maximum can be that far from the median only if half of its neighbours are. So neighbours
-    are first merely counted, in the task that joins them, and the median is taken for the few
-    suspects that remain. In crowded places most maxima are cleared before even that join.
-    """
-    places = located(stations).select("station_id", "point")
-    visits, homes = mutual_tiles(places, radius_km)
-    days = materialize(daily_maxima(observations).join(homes, "station_id"))
-    # Tile and date as a single number, by which Spark can sort without comparing rows.
-    meeting = F.col("tile").bitwiseXOR(F.unix_date("obs_date")).alias("meeting")
-    around = (
-        days.select(meeting, F.col("point").alias("there"), F.col("tmax").alias("theirs"))
-        .repartition("meeting")
-        .groupBy("meeting", "there", "theirs")
-        .count()
-    )
-    is_own = (F.col("point") == F.col("there")) & (F.col("tmax") == F.col("theirs"))
-    day = ["station_id", "obs_date", "tmax"]
-
-    def neighbours_of(maxima: DataFrame) -> DataFrame:
-        return (
-            maxima.join(visits, "station_id")
-            .select(*day, "point", meeting)
-            .join(shuffled(around), "meeting")
-            .where(sphere.within_km(F.col("point"), F.col("there"), radius_km))
-            .withColumn("n", F.col("count") - is_own.cast("int"))
-        )
-
-    tmax = F.col("tmax").cast("double")
-    far = F.when(F.abs(tmax - F.col("theirs")) > tolerance, F.col("n"))
-    suspects = (
-        neighbours_of(_without_plainly_usual(days, places, radius_km, tolerance).select(day))
-        .groupBy(day)
-        .agg(F.sum("n").alias("n_neighbours"), F.sum(far).alias("n_far"))
-        .where(F.col("n_neighbours").between(min_neighbours, F.col("n_far") * 2))
-    )
-    return (
-        neighbours_of(suspects)
-        .groupBy(*day, "theirs")
-        .agg(F.sum("n").alias("n"))
-        .groupBy(day)
-        .agg(
-            F.sum("n").cast("int").alias("n_neighbours"),
-            F.percentile("theirs", 0.5, F.col("n")).alias("neighbour_median"),
-        )
-        .where(F.abs(tmax - F.col("neighbour_median")) > tolerance)
-    )
-
-
 def neighbour_correlations(
     observations: DataFrame, stations: DataFrame, radius_km: float = 50.0, min_days: int = 100
 ) -> DataFrame:
@@ -124,7 +59,7 @@ def neighbour_correlations(
     month = F.struct("station_id", "point", "days", "baseline")
     places = located(stations).select("station_id", "point")
     first, second = (
-        sheets.join(tiles, "station_id").select("tile", "month_start", month.alias(side))
+        sheets.join(as_lookup(tiles), "station_id").select("tile", "month_start", month.alias(side))
         for side, tiles in zip("ab", mutual_tiles(places, radius_km))
     )
     varies = F.least(*(F.max(side) - F.min(side) for side in "xy")) > _CONSTANT_TOLERANCE
@@ -145,38 +80,3 @@ def neighbour_correlations(
         .agg(F.count("*").alias("n_days"), F.when(varies, correlation).alias("correlation"))
         .where(F.col("n_days") >= min_days)
     )
-
-
-def _without_plainly_usual(
-    days: DataFrame, places: DataFrame, radius_km: float, tolerance: int
-) -> DataFrame:
-    """Drop the maxima in crowded cubes that histograms alone prove to be near their median.
-
-    Everything in a maximum's own cube is a neighbour, and nothing outside the cube's surroundings
-    is. If more values in the cube are close to it than are far from it in all the surroundings,
-    then fewer than half of its neighbours are far.
-    """
-    own_cube = sphere.close_cube_of(F.col("point"), radius_km)
-    crowds = (
-        places.groupBy(own_cube.alias("crowd"))
-        .agg(F.min("point").alias("point"), F.count("*").alias("size"))
-        .where(F.col("size") >= CROWD_SIZE)
-    )
-    if crowds.isEmpty():
-        return days
-    widened = (side.withColumn("reach_km", F.lit(2.0 * radius_km)) for side in (places, crowds))
-    surroundings = pairs_in_reach(*widened).select(
-        "station_id", "host.crowd", (own_cube == F.col("host.crowd")).alias("inside")
-    )
-    that_day = Window.partitionBy("crowd", "obs_date")
-    close = that_day.orderBy(F.col("tmax").cast("double")).rangeBetween(-tolerance, tolerance)
-    n_far_around = F.sum("n_around").over(that_day) - F.sum("n_around").over(close)
-    usual = (
-        days.join(surroundings, "station_id")
-        .groupBy("crowd", "obs_date", "tmax")
-        .agg(F.count("*").alias("n_around"), F.count_if("inside").alias("n_inside"))
-        .withColumn("is_usual", F.sum("n_inside").over(close) - 1 > n_far_around)
-        .where("is_usual")
-    )
-    in_cubes = days.withColumn("crowd", own_cube)
-    return in_cubes.join(shuffled(usual), ["crowd", "obs_date", "tmax"], "left_anti")

@@ -30,20 +30,21 @@ def assign_tiles(visitors: DataFrame, hosts: DataFrame) -> tuple[DataFrame, Data
     meet hosts that are too far away, which the join has to filter out.
     """
     point, reach = F.col("point"), F.col("reach_km")
-    side, cell = reach * 2.001, ["reach_km", "cube"]
-    housed = hosts.withColumn("cube", sphere.cube_of(point, side))
+    side, cell = reach * 2.001, ["reach_km", "tile_cube"]
+    housed = hosts.withColumn("tile_cube", sphere.cube_of(point, side))
     crowded = materialize(
         housed.groupBy(cell)
         .agg(F.least(F.ceil(F.count("*") / POINTS_PER_TILE), F.lit(MAX_SHARES)).alias("n_tiles"))
         .where(F.col("n_tiles") > 1)
     )
-    n_tiles, tile = F.coalesce("n_tiles", F.lit(1)), F.xxhash64(*cell, "part").alias("tile")
+    n_tiles, tile = F.coalesce("n_tiles", F.lit(1)), F.xxhash64(*cell, "tile_part").alias("tile")
     visits = (
-        visitors.withColumn("cube", F.explode(sphere.cubes_near(point, side, reach)))
+        visitors.withColumn("tile_cube", F.explode(sphere.cubes_near(point, side, reach)))
         .join(crowded, cell, "left")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        .withColumn("tile_part", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     )
-    homes = housed.join(crowded, cell, "left").withColumn("part", F.pmod(F.xxhash64(point), n_tiles))
+    own_part = F.pmod(F.xxhash64(point), n_tiles)
+    homes = housed.join(crowded, cell, "left").withColumn("tile_part", own_part)
     return visits.select(*visitors.columns, tile), homes.select(*hosts.columns, tile)
 
 
@@ -52,11 +53,11 @@ def mutual_tiles(places: DataFrame, radius_km: float) -> tuple[DataFrame, DataFr
 
     Every visit copies that data, so a tile is visited only if the box around its hosts is in reach.
     """
-    reaching = places.withColumn("reach_km", F.lit(float(radius_km)))
+    reaching = _reaching(places, radius_km)
     visits, homes = (side.drop("reach_km") for side in assign_tiles(reaching, reaching))
     gap = sphere.box_gap_km(F.col("point"), F.col("low"), F.col("high"))
-    worthwhile = visits.join(homes.groupBy("tile").agg(*_corners()), "tile").where(gap <= radius_km)
-    return worthwhile.select(visits.columns), homes
+    boxes = homes.groupBy("tile").agg(*box_corners())
+    return visits.join(boxes, "tile").where(gap <= radius_km).select(visits.columns), homes
 
 
 def pairs_in_reach(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -70,6 +71,11 @@ def pairs_in_reach(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
     )
 
 
+def pairs_within(visitors: DataFrame, hosts: DataFrame, radius_km: float) -> DataFrame:
+    """:func:`pairs_in_reach` with the same reach for all."""
+    return pairs_in_reach(_reaching(visitors, radius_km), _reaching(hosts, radius_km))
+
+
 def nearest(places: DataFrame, candidates: DataFrame, k: int, radius_km: float) -> DataFrame:
     """For each of the located ``places``, its ``k`` nearest other candidates within the radius.
 
@@ -98,14 +104,13 @@ def nearest(places: DataFrame, candidates: DataFrame, k: int, radius_km: float)
         .groupBy("station_id", "point")
         .agg(F.min(enough).alias("reach_km"))
     )
-    order = Window.partitionBy("station_id").orderBy("metres", "neighbour_id")
+    metres = F.round(F.col("distance_km") * 1000)
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy(metres, "neighbour_id"))
     return (
         pairs_in_reach(visitors, hosts)
-        .withColumns(
-            {"neighbour_id": F.col("host.station_id"), "metres": F.round(F.col("distance_km") * 1000)}
-        )
+        .withColumn("neighbour_id", F.col("host.station_id"))
         .where(F.col("station_id") != F.col("neighbour_id"))
-        .select("station_id", F.row_number().over(order).alias("place"), "neighbour_id", "distance_km")
+        .select("station_id", place.alias("place"), "neighbour_id", "distance_km")
         .where(F.col("place") <= k)
     )
 
@@ -118,17 +123,17 @@ def chained_groups(places: DataFrame, radius_km: float) -> DataFrame:
     cube that is still in another group, which makes the result exact.
     """
     cubed = places.withColumn("node", sphere.close_cube_of(F.col("point"), radius_km))
-    spots = cubed.select("node", "point", F.lit(float(radius_km)).alias("reach_km")).distinct()
+    spots = cubed.select("node", "point").distinct()
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.xxhash64("point")))
     probes = materialize(spots.withColumn("rank", rank).where(F.col("rank") <= PROBES_PER_CUBE))
-    roots = connected_components(_linked_cubes(probes))
+    roots = connected_components(_linked_cubes(probes, radius_km))
     if not probes.where(F.col("rank") == PROBES_PER_CUBE).isEmpty():
         border = materialize(_near_other_groups(_with_group(spots, roots), radius_km))
-        roots = connected_components(roots.union(_linked_cubes(border)))
+        roots = connected_components(roots.union(_linked_cubes(border, radius_km)))
     return _with_group(cubed, roots).drop("node")
 
 
-def _corners() -> list[Column]:
+def box_corners() -> list[Column]:
     """Aggregates for the ``low`` and the ``high`` corner of the box around a group's points."""
     return [
         F.struct(*(extreme(f"point.{axis}").alias(axis) for axis in sphere.AXES)).alias(name)
@@ -136,8 +141,12 @@ def _corners() -> list[Column]:
     ]
 
 
-def _linked_cubes(spots: DataFrame) -> DataFrame:
-    return pairs_in_reach(spots, spots).select("node", F.col("host.node").alias("other"))
+def _reaching(places: DataFrame, radius_km: float) -> DataFrame:
+    return places.withColumn("reach_km", F.lit(float(radius_km)))
+
+
+def _linked_cubes(spots: DataFrame, radius_km: float) -> DataFrame:
+    return pairs_within(spots, spots, radius_km).select("node", F.col("host.node").alias("other"))
 
 
 def _with_group(cubed: DataFrame, roots: DataFrame) -> DataFrame:
@@ -147,12 +156,11 @@ def _with_group(cubed: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _near_other_groups(spots: DataFrame, radius_km: float) -> DataFrame:
     """The spots within the radius of the box around the spots of a cube in another group."""
-    wide_reach = F.lit(2.0 * radius_km)
-    boxes = spots.groupBy("node", "group").agg(F.min("point").alias("point"), *_corners())
+    boxes = spots.groupBy("node", "group").agg(F.min("point").alias("point"), *box_corners())
     gap = sphere.box_gap_km(F.col("point"), F.col("host.low"), F.col("host.high"))
     return (
-        pairs_in_reach(*(side.withColumn("reach_km", wide_reach) for side in (spots, boxes)))
+        pairs_within(spots, boxes, 2 * radius_km)
         .where((F.col("group") != F.col("host.group")) & (gap <= radius_km))
-        .select("node", "point", F.lit(float(radius_km)).alias("reach_km"))
+        .select("node", "point")
         .distinct()
     )

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from isotherm.functions.readings import is_measured, is_screened
 from isotherm.operators.daily import (
     SERIES_KEY,
-    daily_values,
+    by_date,
+    daily_series,
     dated,
     monthly_sheets,
     only_maxima,
     run_extent,
     run_id,
+    sheet_days,
     with_sheet_totals,
 )
 from isotherm.operators.layout import with_group_totals
@@ -27,7 +29,8 @@ def deduplicate(observations: DataFrame) -> DataFrame:
     value and flags, so the choice never depends on row order.
     """
     flags = F.struct(F.col("q_flag").isNotNull().alias("flagged"), "q_flag", "s_flag")
-    preference = F.struct("flags.flagged", -F.col("n_rows"), "value", "flags.q_flag", "flags.s_flag")
+    rarity = -F.col("n_rows")
+    preference = F.struct("flags.flagged", rarity, "value", "flags.q_flag", "flags.s_flag")
     return (
         dated(observations)
         .where(F.col("element").isNotNull() & is_measured())
@@ -67,12 +70,16 @@ def screened_means(observations: DataFrame) -> DataFrame:
 
 
 def stuck_runs(observations: DataFrame, min_days: int = 5) -> DataFrame:
-    """Runs of at least ``min_days`` consecutive days on which an element keeps the same value."""
+    """Runs of at least ``min_days`` consecutive days, two or more, with the very same value."""
+    day_before = F.lag("obs_date").over(by_date()) == F.date_sub("obs_date", 1)
     return (
-        daily_values(observations)
-        .withColumn("run", run_id(*SERIES_KEY, "value"))
-        .groupBy(*SERIES_KEY, "value", "run")
+        daily_series(observations)
+        .withColumn("repeats", day_before & (F.lag("value").over(by_date()) == F.col("value")))
+        .where("repeats")
+        .withColumn("run", run_id())
+        .groupBy(*SERIES_KEY, "run", "value")
         .agg(*run_extent())
+        .withColumns({"start_date": F.date_sub("start_date", 1), "n_days": F.col("n_days") + 1})
         .where(F.col("n_days") >= min_days)
         .select(*SERIES_KEY, "start_date", "end_date", "n_days", "value")
     )
@@ -80,23 +87,20 @@ def stuck_runs(observations: DataFrame, min_days: int = 5) -> DataFrame:
 
 def spikes(observations: DataFrame, min_jump: int = 250) -> DataFrame:
     """Days at least ``min_jump`` above both adjacent days (a spike) or below both (a dip)."""
-    series = Window.partitionBy(*SERIES_KEY).orderBy("obs_date")
+    series = by_date()
     enclosed = F.datediff(F.lead("obs_date").over(series), F.lag("obs_date").over(series)) == 2
-    value, adjacent = F.col("value").cast("double"), ("previous_value", "next_value")
-    kind = F.when(value - F.greatest(*adjacent) >= min_jump, "spike").when(
-        F.least(*adjacent) - value >= min_jump, "dip"
-    )
+    adjacent = {
+        "previous_value": F.lag("value").over(series),
+        "next_value": F.lead("value").over(series),
+    }
+    value = F.col("value").cast("double")
+    is_spike = value - F.greatest(*adjacent) >= min_jump
+    is_dip = F.least(*adjacent) - value >= min_jump
     return (
-        daily_values(observations)
-        .withColumns(
-            {
-                "previous_value": F.lag("value").over(series),
-                "next_value": F.lead("value").over(series),
-                "enclosed": enclosed,
-            }
-        )
-        .withColumn("kind", kind)
-        .where(F.col("enclosed") & F.col("kind").isNotNull())
+        daily_series(observations)
+        .withColumns({**adjacent, "enclosed": enclosed})
+        .where(F.col("enclosed") & (is_spike | is_dip))
+        .withColumn("kind", F.when(is_spike, "spike").otherwise("dip"))
         .drop("enclosed")
     )
 
@@ -106,19 +110,21 @@ def climatological_outliers(
 ) -> DataFrame:
     """Daily values beyond ``max_z_score`` for their station, element and calendar month."""
     peers = Window.partitionBy(*SERIES_KEY, "month")
+    n_values, mean = F.col("n_values"), F.col("month_mean")
+    squares = F.aggregate(F.array_compact("days"), F.lit(0.0), lambda sq, x: sq + (x - mean) ** 2)
+    sheets = (
+        with_sheet_totals(monthly_sheets(observations))
+        .withColumn("month", F.month("month_start"))
+        .withColumn("n_values", F.sum("n_days").over(peers))
+        .withColumn("month_mean", F.sum("total").over(peers) / n_values)
+        .where(n_values >= min_values)
+        .withColumn("deviation", F.sqrt(F.try_divide(F.sum(squares).over(peers), n_values - 1)))
+    )
+    z_score = F.try_divide(F.col("value") - mean, "deviation")
     return (
-        daily_values(observations)
-        .withColumn("month", F.month("obs_date"))
-        .withColumns(
-            {
-                "n_values": F.count("*").over(peers),
-                "month_mean": F.avg("value").over(peers),
-                "deviation": F.stddev_samp("value").over(peers),
-            }
-        )
-        .withColumn("z_score", F.try_divide(F.col("value") - F.col("month_mean"), "deviation"))
-        .where((F.col("n_values") >= min_values) & (F.abs("z_score") > max_z_score))
-        .drop("month", "n_values", "deviation")
+        sheet_days(sheets)
+        .select(*SERIES_KEY, "obs_date", "value", "month_mean", z_score.alias("z_score"))
+        .where(F.abs("z_score") > max_z_score)
     )
 
 

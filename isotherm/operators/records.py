@@ -41,7 +41,8 @@ def parse_lines(lines: DataFrame, temperatures_only: bool = False) -> DataFrame:
     line, n_fields = F.col("line"), F.col("n_fields")
     if temperatures_only:
         three_fields = F.substring_index(line, ",", 3)
-        lines = lines.where(line.contains("TM") | three_fields.endswith(",") | (three_fields == line))
+        may_be_short = three_fields.endswith(",") | (three_fields == line)
+        lines = lines.where(line.contains("TM") | may_be_short)
     station_id, date, element, value, flags = (F.get("fields", index) for index in range(5))
     parsed = _evaluate_once(
         _evaluate_once(lines, fields=split_fields(line, 4)),

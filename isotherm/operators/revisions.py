@@ -46,7 +46,8 @@ def overlay(observations: DataFrame, winners: DataFrame) -> DataFrame:
 
 def without_deleted(revised: DataFrame) -> DataFrame:
     """The observations in force, each with the ``revision_id`` that it stems from, if any."""
-    return revised.where(~F.col("change_kind").eqNullSafe("delete")).drop("change_kind", "issued_at")
+    is_deleted = F.col("change_kind").eqNullSafe("delete")
+    return revised.where(~is_deleted).drop("change_kind", "issued_at")
 
 
 def touched_station_years(observations: DataFrame, winners: DataFrame) -> DataFrame:

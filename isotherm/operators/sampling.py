@@ -22,8 +22,9 @@ def sample_readings(observations: DataFrame, size: int = 200, seed: int = 0) ->
     sample = (
         readings.groupBy(*_READING)
         .agg(F.count("*").alias("copies"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), *_READING))
-        .select(*_READING, F.explode(_earliest_waits(size)).alias("wait"))
+        .withColumn("lot", F.xxhash64(F.lit(seed), *_READING))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
+        .select(*_READING, _wait(size).alias("wait"))
         .withColumn("place", F.row_number().over(earliest))
         .where(F.col("place") <= size)
         .select(*_READING)
@@ -39,17 +40,18 @@ def sample_means(sample: DataFrame) -> DataFrame:
     )
 
 
-def _earliest_waits(size: int) -> Column:
-    """The lowest of ``copies`` independent exponential draws, without making all of them.
+def _wait(size: int) -> Column:
+    """The waiting time of a row's ``copy``: an exponential draw of its own.
 
-    The step to the next lowest is itself exponential, divided by the number of draws left.
+    Of more than ``size`` copies only the earliest matter. The step from one of those to the next
+    is itself exponential, divided by the number of copies that are still waiting.
     """
 
-    def step(rank: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64("draw", rank), 11) + 1) / float(2**53)
-        return -F.ln(uniform) / (F.col("copies") - rank + 1)
+    def draw(copy: Column) -> Column:
+        return -F.ln((F.shiftrightunsigned(F.xxhash64("lot", copy), 11) + 1) / 2.0**53)
 
-    def wait(rank: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(1), rank), F.lit(0.0), lambda sum, at: sum + step(at))
+    def next_earliest(wait: Column, copy: Column) -> Column:
+        return wait + draw(copy) / (F.col("copies") - copy + 1)
 
-    return F.transform(F.sequence(F.lit(1), F.least("copies", F.lit(size))), wait)
+    in_order = F.aggregate(F.sequence(F.lit(1), "copy"), F.lit(0.0), next_earliest)
+    return F.when(F.col("copies") <= size, draw(F.col("copy"))).otherwise(in_order)

@@ -16,7 +16,7 @@ def annual_series(observations: DataFrame) -> DataFrame:
 
 
 def moving_means(observations: DataFrame, window_years: int = 5) -> DataFrame:
-    """Yearly means with a trailing mean over calendar years, and the change from the year before."""
+    """Yearly means with a trailing mean over calendar years and the change on the year before."""
     years = Window.partitionBy(*SERIES_KEY).orderBy("year")
     trailing = years.rangeBetween(1 - window_years, 0)
     year_before = years.rangeBetween(-1, -1)

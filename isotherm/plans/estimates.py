@@ -16,7 +16,8 @@ def approx_temperature_percentiles(spark: SparkSession, tables: str) -> DataFram
 def approx_active_stations(spark: SparkSession, tables: str) -> DataFrame:
     """The size of the reporting network per period, from one stored sketch per year."""
     yearly = sketches.network_sketches(load_table(spark, tables, "observations"))
-    return sketches.network_size(store_table(yearly, f"{scratch_folder(spark, 'network')}/sketches"))
+    stored = store_table(yearly, f"{scratch_folder(spark, 'network')}/sketches")
+    return sketches.network_size(stored)
 
 
 def sampled_station_means(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import neighbours, regions
+from isotherm.operators import cross_check, neighbours, regions
 from isotherm.plans import sql
 from isotherm.sources.tables import load_tables
 
@@ -59,7 +59,7 @@ QUALIFY place <= 5"""
 
 def neighbour_check(spark: SparkSession, tables: str) -> DataFrame:
     """Daily maxima more than ten degrees from the median of the stations within 50 km."""
-    return neighbours.disagreeing_maxima(*load_tables(spark, tables, "observations", "stations"))
+    return cross_check.disagreeing_maxima(*load_tables(spark, tables, "observations", "stations"))
 
 
 NEIGHBOUR_CHECK_SQL = f"""

@@ -120,6 +120,7 @@ SELECT station_id, station_id || ',[' || string_agg(
                        || ',' || coalesce({printed("mean_tmax")}, missing) || ')',
            ',' ORDER BY year) || ']' AS line
 FROM (SELECT station_id, year, {means(truncate=truncate)},
-             if(year = max(year) OVER (PARTITION BY station_id), '{last_missing}', 'NULL') AS missing
+             if(year = max(year) OVER (PARTITION BY station_id),
+                '{last_missing}', 'NULL') AS missing
       FROM {readings} GROUP BY station_id, year)
 GROUP BY station_id"""

@@ -59,5 +59,5 @@ class FeedLanding(StreamJob):
         return self.result().where(~F.col("quarantined")).drop("quarantined")
 
     def quarantine(self) -> DataFrame:
-        """The unusable reports, with the reason ``incomplete`` or ``future`` as their ``status``."""
+        """The unusable reports, whose ``status`` is the reason: ``incomplete`` or ``future``."""
         return self.result().where("quarantined").drop("quarantined")

@@ -71,7 +71,9 @@ class ContactSessions(TableJob):
 
     SILENCE_HOURS = 48
 
-    schema = "station_id string, week bigint, first_at timestamp, last_at timestamp, n_reports bigint"
+    schema = (
+        "station_id string, week bigint, first_at timestamp, last_at timestamp, n_reports bigint"
+    )
     partition_by = ("week",)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
@@ -128,12 +130,13 @@ class RecordAlerts(TableJob):
         self.records = SnapshotTable(spark, f"{folder}/records", f"{columns}, old_record bigint")
 
     def seed(self, observations: DataFrame, stations: DataFrame) -> None:
-        """Store the archive's records unless they are stored, so that no batch reads the archive."""
+        """Store the archive's records once, so that no batch has to read the archive."""
         self.records.seed(monthly_records(observations).join(stations, "station_id", "left"))
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         day = F.col("obs_date")
-        return dated(screened(arrivals)).withColumns({"month": F.month(day), "week": week_number(day)})
+        reports = dated(screened(arrivals))
+        return reports.withColumns({"month": F.month(day), "week": week_number(day)})
 
     def apply(self, batch: DataFrame, note: Note) -> None:
         compared = self.records.read().join(batch, [*SERIES_KEY, "month"])

@@ -51,7 +51,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
 
 
 def test_unpacking_restores_files_byte_for_byte(spark, tmp_path):
-    lines = [("main", "1880.csv", 2, ""), ("main", "1880.csv", 3, " é "), ("main", "1880.csv", 1, "a")]
+    lines = [("main", "1880.csv", *line) for line in ((2, ""), (3, " é "), (1, "a"))]
     lines.append(("resent", "1880.csv.gz", 1, "b"))
     folders = unpack_archive(frame(spark, "archive_lines", lines), f"{tmp_path}/out")
     assert folders == {name: f"{tmp_path}/out/{name}" for name in ("main", "resent")}

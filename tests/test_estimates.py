@@ -13,23 +13,20 @@ from isotherm.plans import estimates, sql
 from isotherm.sources.tables import load_table
 from tests.support import assert_same_rows, day, frame, observation, rows_of, run_sql
 
-both_datasets = pytest.mark.parametrize("tables", ["awkward_tables", "medium_tables"], indirect=True)
 
-
-@pytest.fixture
+@pytest.fixture(params=["awkward_tables", "medium_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)
 
 
-def screened_values(tables, *keys):
-    statement = f"WITH {sql.SCREENED} SELECT {', '.join(keys)}, list(value) FROM screened GROUP BY ALL"
+def screened_values(tables, keys):
+    statement = f"WITH {sql.SCREENED} SELECT {keys}, list(value) FROM screened GROUP BY ALL"
     groups = (tuple(row.values()) for row in run_sql(statement, tables).to_pylist())
     return {group[:-1]: np.array(group[-1]) for group in groups}
 
 
-@both_datasets
 def test_percentiles_are_close_in_rank(spark, tables):
-    groups = screened_values(tables, "year", "element")
+    groups = screened_values(tables, "year, element")
     rows = rows_of(estimates.approx_temperature_percentiles(spark, tables))
     assert {row[:2]: row[2] for row in rows} == {key: len(values) for key, values in groups.items()}
     for row in rows:
@@ -40,7 +37,6 @@ def test_percentiles_are_close_in_rank(spark, tables):
             assert np.mean(values <= estimate) >= fraction - 0.002
 
 
-@both_datasets
 def test_network_size_is_within_five_percent(spark, tables):
     statement = f"""
         WITH {sql.READINGS}
@@ -55,9 +51,8 @@ def test_network_size_is_within_five_percent(spark, tables):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
-@both_datasets
 def test_sample_means_are_exact_for_small_series_and_close_for_large_ones(spark, tables):
-    groups = screened_values(tables, "station_id", "element")
+    groups = screened_values(tables, "station_id, element")
     rows = rows_of(estimates.sampled_station_means(spark, tables))
     assert [row[:2] for row in rows] == sorted(groups)
     for *key, n_values, n_sampled, mean in rows:

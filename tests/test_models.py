@@ -25,7 +25,8 @@ FIXED_PARTS = {
     "climate_clusters": f"""
         WITH {sql.DAILY_MAXIMA}
         SELECT station_id, list(mean ORDER BY month) AS profile
-        FROM (SELECT station_id, month(obs_date) AS month, avg(tmax) AS mean FROM maxima GROUP BY ALL)
+        FROM (SELECT station_id, month(obs_date) AS month, avg(tmax) AS mean
+              FROM maxima GROUP BY ALL)
         GROUP BY ALL HAVING count(*) = 12""",
     "next_day_tmax_forecast": f"""
         WITH {sql.DAILY_MAXIMA}
@@ -175,7 +176,7 @@ def test_homogenizing_finds_planted_steps_and_no_others(spark):
         for offset in range(0, 360, 4):
             weather = rng.normal(8 * (year - 1980), 40)
             for number, (name, *_) in enumerate(stations):
-                shift = sum(size for (at, since), size in steps.items() if at == name and year >= since)
+                shift = sum(steps.get((name, since), 0) for since in range(1980, year + 1))
                 value = round(weather + 7 * number + shift + rng.normal(0, 10))
                 rows.append(observation(name, day(f"{year}-01-01", offset), "TMAX", value))
     result = homogenization.homogenize(
@@ -186,7 +187,8 @@ def test_homogenizing_finds_planted_steps_and_no_others(spark):
     assert found == pytest.approx(steps, abs=3)
     adjusted = {(row.station_id, row.year): row.adjusted_mean for row in result}
     for name in ("S0", "S1"):
-        assert np.ptp([adjusted[name, year] - adjusted["S5", year] for year in range(1980, 1992)]) < 8
+        gaps = [adjusted[name, year] - adjusted["S5", year] for year in range(1980, 1992)]
+        assert np.ptp(gaps) < 8
     assert all(row.adjustment == 0 for row in result if row.year == 1991)
 
 
@@ -196,13 +198,15 @@ def test_withheld_months_are_filled_better_than_by_normals_and_honestly(spark, m
     kept, key = observations.where(~withheld), ["station_id", "element", "year", "month"]
     mean = F.sum("total") / F.sum("n_days")
     full_months = monthly_totals(observations.where(withheld)).where(F.col("n_days") >= 25)
-    normals = monthly_totals(kept).groupBy("station_id", "element", "month").agg(mean.alias("normal"))
+    calendar_month = ["station_id", "element", "month"]
+    normals = monthly_totals(kept).groupBy(calendar_month).agg(mean.alias("normal"))
     compared = (
         reconstruction.reconstruct_months(kept, stations)
         .join(full_months.groupBy(key).agg(mean.alias("truth")), key)
-        .join(normals, ["station_id", "element", "month"])
+        .join(normals, calendar_month)
+        .select("month_mean", "uncertainty", "normal", "truth")
     )
-    filled, sigma, normal, truth = columns_of(compared, "month_mean", "uncertainty", "normal", "truth")
+    filled, sigma, normal, truth = columns_of(compared, "*")
     assert len(truth) >= 100 and rmse(filled, truth) <= 0.85 * rmse(normal, truth)
     assert 0.55 <= np.mean(abs(filled - truth) <= sigma) <= 0.85
     assert np.mean(abs(filled - truth) <= 2 * sigma) >= 0.9
@@ -218,7 +222,8 @@ def test_reconstruction_keeps_what_was_observed_and_fills_every_gap(spark, awkwa
         )
         SELECT station_id, element, year(start)::INT AS year, month(start)::INT AS month,
                coalesce(n_days, 0) AS n_days, month_mean, month_mean IS NULL AS filled
-        FROM (SELECT station_id, element, min(start) AS lo, max(start) AS hi FROM months GROUP BY ALL)
+        FROM (SELECT station_id, element, min(start) AS lo, max(start) AS hi
+              FROM months GROUP BY ALL)
         JOIN (SELECT DISTINCT element, start FROM months) USING (element)
         LEFT JOIN months USING (station_id, element, start) WHERE start BETWEEN lo AND hi"""
     as_observed = result.withColumn("month_mean", F.when(~F.col("filled"), F.col("month_mean")))

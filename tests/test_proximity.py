@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm.operators import neighbours, proximity
+from isotherm.functions.sphere import position, within_km
+from isotherm.operators import crowds, neighbours, proximity
 from isotherm.operators.components import connected_components
 from isotherm.plans import network
 from isotherm.plans.catalog import all_queries
@@ -67,7 +68,9 @@ def places(spark, crowded_tables):
     return proximity.located(stations).select("station_id", "point")
 
 
-@pytest.mark.parametrize("name", ["nearest_stations", "neighbour_check", "colocated_station_groups"])
+@pytest.mark.parametrize(
+    "name", ["nearest_stations", "neighbour_check", "colocated_station_groups"]
+)
 def test_results_are_exact_in_a_crowd(spark, crowded_tables, name):
     query = all_queries()[name]
     assert_matches_sql(query.run(spark, crowded_tables), query.sql, crowded_tables)
@@ -79,6 +82,32 @@ def test_sites_are_exact_when_the_probes_miss_links(spark, crowded_tables, monke
     assert_matches_sql(sites, network.COLOCATED_STATION_GROUPS_SQL, crowded_tables)
 
 
+@pytest.mark.parametrize("to_merge, to_screen", [(2, 10**6), (10**6, 2), (2, 2)])
+def test_each_shortcut_is_exact(spark, crowded_tables, monkeypatch, to_merge, to_screen):
+    monkeypatch.setattr(crowds, "MIN_SPOTS_TO_MERGE", to_merge)
+    monkeypatch.setattr(crowds, "MIN_SPOTS_TO_SCREEN", to_screen)
+    found = network.neighbour_check(spark, crowded_tables)
+    assert_matches_sql(found, network.NEIGHBOUR_CHECK_SQL, crowded_tables)
+
+
+def test_merging_twins_shrinks_a_crowd_and_keeps_all_neighbours(places):
+    def neighbourhoods(rows):
+        pairs = proximity.pairs_within(rows, rows, 50)
+        return rows_of(pairs.groupBy("station_id").agg(F.bit_xor(F.xxhash64("host.station_id"))))
+
+    merged = crowds.merge_twins(places, 50)
+    assert neighbourhoods(merged) == neighbourhoods(places)
+    assert len(set(rows_of(merged, "point"))) < len(set(rows_of(places, "point"))) / 2
+
+
+def test_screening_leaves_only_the_odd_one_of_a_crowd(places):
+    crowd = places.where(within_km(F.col("point"), position(F.lit(10.0), F.lit(20.0)), 3))
+    odd_one = rows_of(crowd, "station_id")[0]
+    tmax = F.when(F.col("station_id") == odd_one[0], 500).otherwise(0)
+    days = crowd.withColumns({"obs_date": F.lit(day("1990-01-01")), "tmax": tmax})
+    assert rows_of(crowds.without_plainly_usual(days, crowd, 50, 100), "station_id") == [odd_one]
+
+
 def test_nearest_search_in_a_crowd_does_not_pair_everyone(places, monkeypatch):
     pairs_in_reach, n_pairs = proximity.pairs_in_reach, []
 
