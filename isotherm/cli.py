@@ -78,6 +78,11 @@ def _span_series(spark: SparkSession, first_year: int, last_year: int, **options
     reports.run_station_series(spark, years=(first_year, last_year), **options)
 
 
+def _table_series(spark: SparkSession, observations: str, **options) -> None:
+    """Report each station's annual means from a typed table instead of text files."""
+    reports.publish_table_series(_observations(spark, observations), **options)
+
+
 def _yearly_reports(spark: SparkSession, **options) -> None:
     """Write one report per year. A malformed line fails its year; the others are still written."""
     if failures := reports.run_yearly_reports(spark, **options):
@@ -163,6 +168,7 @@ COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
     "year-means": (_year_means, f"inputs year output {_REPORT}"),
     "station-series": (reports.run_station_series, f"inputs output {_SERIES}"),
     "span-series": (_span_series, f"inputs first_year last_year output {_SERIES}"),
+    "table-series": (_table_series, "observations output --replace --exact --no-zero-fill"),
     "yearly-reports": (_yearly_reports, "inputs output --replace"),
     "audit": (_audit, "inputs output"),
     "ingest": (_ingest, "inputs store"),

@@ -1,7 +1,5 @@
 """Write typed observations out for other consumers."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from isotherm.sources.tables import read_table
 SET_ASIDE_FOLDER = "_set_aside"
 
 _SORTED_SCHEMA = "station_id string, year int, element string, value bigint"
-_RENAME_THREADS = 16
 
 
 def export_by_station(observations: DataFrame, path: str, num_files: int | None = None) -> None:
@@ -72,10 +69,8 @@ def export_yearly_files(observations: DataFrame, path: str) -> None:
     with files.publishing(path) as draft:
         rebalanced(rows, "year").write.partitionBy("year").text(f"{draft}/_parts")
         files.make_folder(f"{draft}/{SET_ASIDE_FOLDER}")
-        parts = files.glob(f"{literal(draft)}/_parts/year=*/part-*")
-        names = [f"{draft}/{_exported_name(part, number)}" for number, part in enumerate(parts)]
-        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
-            list(pool.map(files.rename, parts, names))
+        parts = enumerate(files.glob(f"{literal(draft)}/_parts/year=*/part-*"))
+        files.rename_all({part: f"{draft}/{_exported_name(part, n)}" for n, part in parts})
 
 
 def _exported_name(part: str, number: int) -> str:

@@ -15,11 +15,12 @@ from isotherm.operators.revisions import (
     without_deleted,
 )
 from isotherm.operators.summaries import STATION_YEAR, summarize
-from isotherm.sources.scratch import as_lookup
+from isotherm.sources.scratch import as_lookup, materialize
 from isotherm.sources.snapshots import SnapshotTable
-from isotherm.sources.tables import SCHEMAS
+from isotherm.sources.tables import SCHEMAS, empty_table
 
 _SCHEMA = f"{SCHEMAS['observations']}, revision_id bigint, issued_at timestamp, change_kind string"
+_CONTENT = ("value", "q_flag")
 
 
 class RevisedObservations:
@@ -35,26 +36,18 @@ class RevisedObservations:
 
     def seed(self, observations: DataFrame) -> None:
         """Start the table from unrevised observations, unless it has been started."""
-        unrevised = {
-            "revision_id": F.lit(None).cast("bigint"),
-            "issued_at": F.lit(None).cast("timestamp"),
-            "change_kind": F.lit(None).cast("string"),
-        }
-        self._rows.seed(observations.withColumns(unrevised))
+        self._rows.seed(_in_table_layout(observations))
 
     def apply(self, revisions: DataFrame) -> None:
         """Merge a batch of revisions, rewriting only the years that it touches."""
         self._set_aside.merge(unknown_revisions(revisions), DataFrame.distinct)
-        winners = as_lookup(latest_revisions(revisions))
-
-        def merge(stored: DataFrame) -> DataFrame:
-            is_revised = F.col("revision_id").isNotNull()
-            originals = stored.where(~is_revised).join(winners, READING_KEY, "left_anti")
-            contenders = stored.where(is_revised).select(winners.columns).unionByName(winners)
-            merged = originals.unionByName(latest_revisions(contenders), allowMissingColumns=True)
-            return rebalanced(merged, "file_year")
-
-        self._rows.update(touched_station_years(self._rows.read(), winners), merge)
+        incoming = as_lookup(latest_revisions(revisions))
+        # An unrevised row is bound to lose, so its content is blanked and its like count as one.
+        content = {name: F.when(F.isnotnull("revision_id"), F.col(name)) for name in _CONTENT}
+        stored = self._rows.read().withColumns(content).select(incoming.columns).distinct()
+        contenders = materialize(stored.join(incoming, READING_KEY, "left_semi").union(incoming))
+        outdated = contenders.select(*READING_KEY, "file_year").distinct()
+        self._rows.replace(outdated, READING_KEY, _in_table_layout(latest_revisions(contenders)))
 
     def current(self) -> DataFrame:
         """The observations in force, each with the id of the revision it stems from, if any."""
@@ -78,3 +71,9 @@ def revise_summaries(observations: DataFrame, revisions: DataFrame, table: Snaps
     key = list(STATION_YEAR)
     fresh = summarize(revised, key).join(touched, key, "left_semi")
     table.replace(touched, key, rebalanced(fresh, "year"))
+
+
+def _in_table_layout(rows: DataFrame) -> DataFrame:
+    """Observations or revisions with nulls for the other's columns, gathered by year."""
+    widened = rows.unionByName(empty_table(rows.sparkSession, _SCHEMA), allowMissingColumns=True)
+    return rebalanced(widened, "file_year")

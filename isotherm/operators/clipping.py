@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from isotherm.operators.daily import SERIES_KEY
 from isotherm.operators.layout import with_group_totals
 from isotherm.operators.records import temperatures, union_inputs
-from isotherm.sources.scratch import materialize
+from isotherm.sources.scratch import as_lookup, materialize
 
 MAX_VALUES_IN_ROW = 20_000
 
@@ -32,7 +32,7 @@ def clipped_means(
     wide = tallies.groupBy(key).count().where(F.col("count") > max_values_in_row)
     if wide.isEmpty():
         return _clip_within_rows(tallies, sigmas)
-    wide = materialize(wide)
+    wide = as_lookup(wide)
     return union_inputs(
         _clip_within_rows(tallies.join(wide, key, "left_anti"), sigmas),
         _clip_across_tasks(tallies.join(wide, key, "left_semi"), sigmas),

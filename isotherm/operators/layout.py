@@ -62,7 +62,8 @@ def with_group_totals(
 
     A total is a function that can merge its own results (``sum``, ``min`` or ``max``) and the
     column to apply it to. Each group is split into shares by a hash of ``spread_by``. Shares are
-    aggregated and joined separately, and only their partial totals meet in one task.
+    aggregated and joined separately, and only their partial totals meet in one task. The rows
+    must not come straight from a shuffle on the keys, which has already gathered each group.
     """
     shares = rows.withColumn("share", F.pmod(F.xxhash64(spread_by), F.lit(MAX_SHARES)))
     group = Window.partitionBy(*keys)

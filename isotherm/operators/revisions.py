@@ -56,7 +56,8 @@ def touched_station_years(observations: DataFrame, winners: DataFrame) -> DataFr
     A late report is filed under a later year than its date, so the log alone cannot tell.
     """
     columns = ("station_id", "file_year")
-    replaced = observations.join(winners, READING_KEY, "left_semi")
+    filed = observations.select(*READING_KEY, "file_year").distinct()
+    replaced = filed.join(winners, READING_KEY, "left_semi")
     return replaced.select(*columns).union(winners.select(*columns)).distinct()
 
 

@@ -80,8 +80,18 @@ def counted_means(summaries: DataFrame, truncate: bool = False) -> DataFrame:
 
 
 def station_means(observations: DataFrame) -> DataFrame:
-    """Each station's mean daily minimum and maximum over all its readings."""
-    return finalize_means(summarize(observations))
+    """Each station's mean daily minimum and maximum over all its readings.
+
+    These equal the means of its summary. As no sum is kept, one beyond 64 bits is no error here;
+    such a mean is taken in floating point.
+    """
+
+    def mean(element: str) -> Column:
+        values = only_for(element)
+        return F.coalesce(exact_mean(F.try_sum(values), F.count(values)), F.avg(values))
+
+    stations = temperatures(observations).groupBy("station_id")
+    return stations.agg(mean(TMIN).alias("mean_tmin"), mean(TMAX).alias("mean_tmax"))
 
 
 def yearly_means(observations: DataFrame, truncate: bool = True) -> DataFrame:

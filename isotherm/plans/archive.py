@@ -13,16 +13,12 @@ from isotherm.operators import audit
 from isotherm.operators.records import FILE_KEY, parse_lines, with_file_year
 from isotherm.operators.summaries import counted_means, merge_station_years, summarize
 from isotherm.plans import sql
-from isotherm.sources.archive import (
-    list_files,
-    read_numbered_lines,
-    read_observations,
-    unpack_archive,
-)
+from isotherm.sources.archive import list_files, read_numbered_lines, read_observations
 from isotherm.sources.files import literal
 from isotherm.sources.reports import read_report
 from isotherm.sources.scratch import scratch_folder
 from isotherm.sources.tables import load_table
+from isotherm.sources.unpacking import unpack_archive
 
 # The folders of first and of second deliveries, and the years that the reports are set up for.
 MAIN_FOLDER = "main"
@@ -164,8 +160,8 @@ def union_inputs_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Station summaries over every folder, with the second deliveries given twice."""
     archive = f"{scratch_folder(spark, 'job')}/archive"
     folders = unpack_archive(load_table(spark, tables, "archive_lines"), archive)
-    inputs = [archive, *(path for name, path in folders.items() if name == RESENT_FOLDER)]
-    return summarize(read_observations(spark, [literal(path) for path in inputs]))
+    inputs = [folders[name] for name in (*folders, RESENT_FOLDER) if name in folders] or [archive]
+    return summarize(read_observations(spark, list(map(literal, inputs)), temperatures_only=True))
 
 
 UNION_INPUTS_SUMMARY_SQL = f"""

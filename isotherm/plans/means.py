@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.jobs.reports import publish_table_series
 from isotherm.operators import rendering, summaries
 from isotherm.operators.records import by_file_year, parse_lines, temperatures
 from isotherm.operators.summaries import STATION_YEAR
 from isotherm.plans import sql
-from isotherm.sources.reports import write_report
-from isotherm.sources.scratch import materialize, scratch_folder
+from isotherm.sources.scratch import scratch_folder
 from isotherm.sources.tables import load_table, store_table
 
 
@@ -106,11 +106,11 @@ SERIES_REPORT_SQL = f"WITH {sql.READINGS} {sql.series_lines('readings')}"
 
 def exact_series_report(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the series report with exact means and ``NULL`` for every missing one."""
-    yearly = summaries.yearly_means(_observations(spark, tables), truncate=False)
-    lines = rendering.series_report(summaries.station_series(yearly), zero_fill_last=False)
-    report = materialize(lines)
-    write_report(report, f"{scratch_folder(spark, 'exact-series')}/report", replace=True)
-    return report
+    observations = load_table(spark, tables, "observations")
+    output = f"{scratch_folder(spark, 'exact-series')}/report"
+    return publish_table_series(
+        observations, output, truncate=False, zero_fill_last=False, replace=True
+    )
 
 
 EXACT_SERIES_REPORT_SQL = f"""

@@ -4,11 +4,9 @@ A file's name starts with its year. A large file may be continued in further pie
 ``NAME~piece1``, ``NAME~piece2`` and so on, which all count as the file ``NAME``.
 """
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,11 +22,6 @@ YearSpan = tuple[int, int]
 
 ALL_YEARS = (0, 9999)
 PIECE_MARK = "~piece"
-LINES_PER_PIECE = 2_000_000
-
-# Parts of a name that a file system would misread, that would hide the file from Spark, or that
-# would announce a compression which was not applied.
-_UNSAFE_IN_NAME = re.compile(r"[^\w.-]|^[._]|_$|\.(?=(?:bz2|deflate|gzip|lz4|snappy|zstd?)$)", re.A)
 
 
 def read_observations(
@@ -92,50 +85,6 @@ def list_files(spark: SparkSession, paths: Paths) -> dict[str, list[str]]:
     return dict(pieces)
 
 
-def unpack_archive(
-    lines: DataFrame, target: str, lines_per_piece: int = LINES_PER_PIECE
-) -> dict[str, str]:
-    """Restore the text files of a table of numbered lines as ``target/folder/file_name``.
-
-    Names that end in ``.gz`` are compressed, and names unfit for a file system are
-    percent-encoded. A file of more than ``lines_per_piece`` lines is written in pieces, so that
-    neither writing nor reading it falls to a single task. Returns the path of each folder.
-    """
-    files = Files(lines.sparkSession)
-    piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
-    slots = lines.select(
-        F.concat_ws("_", F.hex("folder"), F.hex("file_name"), piece).alias("slot"), "*"
-    )
-    folders = {}
-    with files.publishing(target) as draft:
-        for codec, suffix in (("none", ""), ("gzip", ".gz")):
-            parts = f"{draft}/_{codec}"
-            (
-                slots.where(F.col("file_name").endswith(".gz") == bool(suffix))
-                .repartition("slot")
-                .sortWithinPartitions("slot", "line_no")
-                .select("slot", "line")
-                .write.partitionBy("slot")
-                .text(parts, compression=codec)
-            )
-            for part in files.glob(f"{literal(parts)}/slot=*/part-*"):
-                *names, number = part.split("/")[-2].removeprefix("slot=").split("_")
-                folder, name = (_storable(bytes.fromhex(text).decode()) for text in names)
-                if folder not in folders:
-                    files.make_folder(f"{draft}/{folder}")
-                    folders[folder] = f"{target}/{folder}"
-                continuation = "" if number == "0" else f"{PIECE_MARK}{number}{suffix}"
-                files.rename(part, f"{draft}/{folder}/{name}{continuation}")
-    return {unquote(folder): path for folder, path in sorted(folders.items())}
-
-
-def _storable(name: str) -> str:
-    def encode(match: re.Match) -> str:
-        return "".join(f"%{byte:02X}" for byte in match.group().encode())
-
-    return _UNSAFE_IN_NAME.sub(encode, name) or "%"
-
-
 def _resolve(spark: SparkSession, paths: Paths) -> list[str]:
     files = Files(spark)
     resolved = []

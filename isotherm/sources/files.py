@@ -2,11 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_RENAME_THREADS = 8
+
 
 def literal(path: str) -> str:
     """The path with its wildcard characters escaped, for readers that expand patterns."""
@@ -69,6 +72,11 @@ class Files:
         if not system.rename(self._path_class(source), location):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def rename_all(self, targets: Mapping[str, str]) -> None:
+        """Give many files new paths, several at a time because each waits on the file system."""
+        with ThreadPoolExecutor(_RENAME_THREADS) as pool:
+            list(pool.map(self.rename, targets.keys(), targets.values()))
+
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
         system, location = self._locate(path)

@@ -43,6 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether stored, short rows are few enough to be copied to every executor."""
+    return stored.count() <= MAX_BROADCAST_ROWS
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare short rows, such as keys, for joins with a much larger table.
 
@@ -50,4 +55,4 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     both its sides are then plain shuffles, adaptive execution can split the hot keys.
     """
     stored = materialize(rows)
-    return stored.hint("broadcast" if stored.count() <= MAX_BROADCAST_ROWS else "merge")
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")

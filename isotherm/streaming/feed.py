@@ -13,7 +13,11 @@ MAX_DELAY_DAYS = 3
 
 
 def each_report_once(reports: DataFrame) -> DataFrame:
-    """Drop redelivered messages. A copy can come at any time, so ids are never forgotten."""
+    """Drop redelivered messages. A copy can come at any time, so ids are never forgotten.
+
+    The state is spread by id, whatever the station. A batch's copies of one message pass through
+    one task, one at a time.
+    """
     return reports.dropDuplicates(["report_id"])
 
 

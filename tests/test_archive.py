@@ -5,7 +5,8 @@ import gzip
 import pytest
 
 from isotherm import read_archive, read_observations, summarize
-from isotherm.sources.archive import list_files, read_lines, read_numbered_lines, unpack_archive
+from isotherm.sources.archive import list_files, read_lines, read_numbered_lines
+from isotherm.sources.unpacking import unpack_archive
 from tests.support import GOLDEN_ARCHIVE, GOLDEN_SUMMARIES, frame, rows_of, write_files
 
 

@@ -20,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     report_lines,
     rows_of,
+    run_sql,
     write_files,
 )
 
@@ -68,6 +69,16 @@ def test_a_span_of_years(run, golden_archive, out):
     ]
 
 
+def test_a_series_report_from_a_table_can_be_replaced(run, small_tables, out):
+    command = ["table-series", f"{small_tables}/observations.parquet", out]
+    assert run(*command) == 0
+    earlier_files = set(out.glob("part-*"))
+    assert run(*command, "--exact", "--no-zero-fill", "--replace") == 0
+    assert earlier_files.isdisjoint(out.iterdir())
+    expected = run_sql(means.EXACT_SERIES_REPORT_SQL, small_tables)["line"].to_pylist()
+    assert report_lines(out) == sorted(expected)
+
+
 def test_a_failing_year_is_named_and_fails_the_command(run, golden_archive, tmp_path, out, capsys):
     broken = write_files(tmp_path / "broken", {"1881.txt": ["cut off"]})
     assert run("yearly-reports", golden_archive, broken, out) == 1
@@ -124,6 +135,17 @@ def test_a_stream_that_starts_from_the_archive(spark, run, awkward_tables, out):
     assert_matches_sql(series, streams.STREAM_SERIES_UPSERT_SQL, awkward_tables)
 
 
+def test_paths_on_another_file_system(spark, run, configure, golden_archive, tmp_path):
+    configure("fs.viewfs.mounttable.cluster.link./archive", f"file:{golden_archive}")
+    configure("fs.viewfs.mounttable.cluster.link./results", f"file:{tmp_path}")
+    archive, results = "viewfs://cluster/archive", "viewfs://cluster/results"
+    assert run("summarized-means", archive, f"{results}/report") == 0
+    assert run("load-summaries", f"{archive}/188*", f"{results}/table") == 0
+    assert report_lines(tmp_path / "report") == GOLDEN_MEANS
+    stored = station_year_table(spark, f"{results}/table").read()
+    assert rows_of(isotherm.merge_summaries(stored)) == GOLDEN_SUMMARIES
+
+
 def test_a_named_query(spark, run, awkward_tables, out):
     assert run("query", "no_such_query", awkward_tables, out) == 2
     assert run("query", "station_means", awkward_tables, out) == 0

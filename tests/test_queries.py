@@ -3,10 +3,20 @@
 import pytest
 
 from isotherm.plans.catalog import all_queries
+from isotherm.sources import scratch
 from tests.support import assert_matches_sql, run_sql
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if query.sql]
+WITH_LOOKUPS = [
+    "apply_revisions",
+    "archive_quarantine_job",
+    "neighbour_check",
+    "neighbour_correlations",
+    "replace_resent_files_job",
+    "resent_file_diff",
+    "revised_summaries",
+]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -16,6 +26,12 @@ def test_query_matches_its_sql(spark, request, dataset, name):
     assert_matches_sql(QUERIES[name].run(spark, tables), QUERIES[name].sql, tables)
 
 
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_query_matches_when_nothing_fits_a_broadcast(spark, awkward_tables, monkeypatch, name):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", -1)
+    assert_matches_sql(QUERIES[name].run(spark, awkward_tables), QUERIES[name].sql, awkward_tables)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_awkward_tables_give_every_query_something_to_find(awkward_tables, name):
     assert run_sql(QUERIES[name].sql, awkward_tables).num_rows > 0

@@ -52,7 +52,7 @@ def test_data_without_a_commit_is_never_seen(spark, table, crash):
     additions = frame(spark, SCHEMA, [(1880, 10)])
     with crash():
         table.merge(additions, add_up)
-    assert rows_of(table.read()) == FIRST_ROWS
+    assert rows_of(table.read()) == FIRST_ROWS and table.superseded() == []
     table.merge(additions, add_up)
     assert (1880, 12) in rows_of(table.read())
 

@@ -71,6 +71,8 @@ def test_truncation_is_toward_zero_and_never_gives_a_negative_zero(spark):
     assert [mean for _, mean in exact] == [-12.5, -0.5, 12.5]
 
 
-def test_a_sum_beyond_64_bits_fails_instead_of_wrapping(spark):
+def test_a_sum_beyond_64_bits_never_wraps_around(spark):
+    readings = frame(spark, SCHEMA, [("A", 1880, "TMAX", 2**62)] * 20)
+    assert rows_of(station_means(readings)) == [("A", None, 2.0**62)]
     with pytest.raises(ArithmeticException):
-        summarize(frame(spark, SCHEMA, [("A", 1880, "TMAX", 2**62)] * 2)).collect()
+        summarize(readings).collect()
