@@ -11,10 +11,13 @@ from isotherm.jobs import exports, incremental, reports
 from isotherm.jobs.ingest import IngestedArchive
 from isotherm.jobs.revisions import RevisedObservations, revise_summaries
 from isotherm.operators.audit import audit_files
+from isotherm.operators.comparison import report_changes
 from isotherm.operators.records import by_file_year
+from isotherm.operators.summaries import STATION_YEAR, to_summary_rows
 from isotherm.plans.catalog import all_queries
 from isotherm.session import build_session
 from isotherm.sources.archive import Paths, read_lines, read_numbered_lines
+from isotherm.sources.reports import read_report
 from isotherm.sources.tables import SCHEMAS, load_tables, read_table
 from isotherm.streaming.arrivals import arriving_lines, arriving_reports
 from isotherm.streaming.feed import FeedLanding
@@ -37,6 +40,9 @@ ARGUMENTS = {
     "inputs": dict(nargs="+", help="text files, folders or patterns; plain or gzip"),
     "output": dict(help="the folder to write, which must not exist"),
     "store": dict(help="the folder of the stored table, which is created if it is new"),
+    "summaries": dict(help="a store of summaries that another command has written"),
+    "old": dict(help="the folder of the earlier report"),
+    "new": dict(help="the folder of the later report"),
     "year": dict(type=int),
     "first_year": dict(type=int),
     "last_year": dict(type=int),
@@ -80,7 +86,21 @@ def _span_series(spark: SparkSession, first_year: int, last_year: int, **options
 
 def _table_series(spark: SparkSession, observations: str, **options) -> None:
     """Report each station's annual means from a typed table instead of text files."""
-    reports.publish_table_series(_observations(spark, observations), **options)
+    readings = to_summary_rows(by_file_year(_observations(spark, observations)), STATION_YEAR)
+    reports.publish_series(readings, **options)
+
+
+def _stored_series(spark: SparkSession, summaries: str, **options) -> None:
+    """Report each station's annual means from stored summaries, without reading the archive."""
+    table = incremental.station_year_table(spark, summaries)
+    if not table.exists():
+        raise FileNotFoundError(f"No summaries are stored in {summaries}")
+    reports.publish_series(table.read(), **options)
+
+
+def _compare_reports(spark: SparkSession, old: str, new: str, output: str) -> None:
+    """Write a table of the means that differ between two reports of the same kind."""
+    report_changes(read_report(spark, old), read_report(spark, new)).write.parquet(output)
 
 
 def _yearly_reports(spark: SparkSession, **options) -> None:
@@ -169,6 +189,8 @@ COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
     "station-series": (reports.run_station_series, f"inputs output {_SERIES}"),
     "span-series": (_span_series, f"inputs first_year last_year output {_SERIES}"),
     "table-series": (_table_series, "observations output --replace --exact --no-zero-fill"),
+    "stored-series": (_stored_series, "summaries output --replace --exact --no-zero-fill"),
+    "compare-reports": (_compare_reports, "old new output"),
     "yearly-reports": (_yearly_reports, "inputs output --replace"),
     "audit": (_audit, "inputs output"),
     "ingest": (_ingest, "inputs store"),

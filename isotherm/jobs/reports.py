@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.readings import is_reading
-from isotherm.operators.records import OnError, by_file_year, validate
+from isotherm.operators.records import OnError, validate
 from isotherm.operators.rendering import means_report, series_report
 from isotherm.operators.summaries import (
     finalize_means,
+    merge_station_years,
     merge_summaries,
     station_means,
     station_series,
@@ -98,19 +99,19 @@ def run_station_series(
     write_report(series_report(station_series(yearly), zero_fill_last), output, replace)
 
 
-def publish_table_series(
-    observations: DataFrame,
+def publish_series(
+    summaries: DataFrame,
     output: str,
     *,
     truncate: bool = True,
     zero_fill_last: bool = True,
     replace: bool = False,
 ) -> DataFrame:
-    """Write the series report of a typed table, by ``file_year``, and return its lines.
+    """Write the series report of any summaries that have a station and a year; return its lines.
 
     A table's ids may hold commas or line breaks, so the lines are not taken from the files.
     """
-    yearly = yearly_means(by_file_year(observations), truncate)
+    yearly = finalize_means(merge_station_years(summaries), truncate)
     report = materialize(series_report(station_series(yearly), zero_fill_last))
     write_report(report, output, replace)
     return report

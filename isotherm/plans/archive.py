@@ -10,6 +10,7 @@ from isotherm.functions.parsing import percent_decoded
 from isotherm.jobs import incremental, reports
 from isotherm.jobs.ingest import IngestedArchive
 from isotherm.operators import audit
+from isotherm.operators.comparison import report_changes
 from isotherm.operators.records import FILE_KEY, parse_lines, with_file_year
 from isotherm.operators.summaries import counted_means, merge_station_years, summarize
 from isotherm.plans import sql
@@ -238,6 +239,33 @@ WHERE year IS NOT NULL AND NOT (
 GROUP BY ALL"""
 
 
+def series_report_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """What readers of the series report see change when second deliveries replace their files."""
+    lines, folder = load_table(spark, tables, "archive_lines"), scratch_folder(spark, "changes")
+    is_resent = F.col("folder") == RESENT_FOLDER
+    table = incremental.station_file_table(spark, f"{folder}/summaries")
+    incremental.load_delivery(lines.where(~is_resent), table, on_error="drop")
+    reports.publish_series(table.read(), f"{folder}/old", zero_fill_last=False)
+    incremental.load_delivery(lines.where(is_resent), table, corrects=MAIN_FOLDER, on_error="drop")
+    reports.publish_series(table.read(), f"{folder}/new", zero_fill_last=False)
+    return report_changes(read_report(spark, f"{folder}/old"), read_report(spark, f"{folder}/new"))
+
+
+SERIES_REPORT_CHANGES_SQL = f"""
+WITH {sql.PARSED_LINES},
+old AS (
+    SELECT station_id, year, {sql.means(truncate=True)} FROM line_readings
+    WHERE year IS NOT NULL AND folder <> 'resent' GROUP BY ALL
+)
+SELECT station_id, year,
+       CASE WHEN old.year IS NULL THEN 'added' WHEN new.year IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       old.mean_tmin AS old_tmin, new.mean_tmin AS new_tmin,
+       old.mean_tmax AS old_tmax, new.mean_tmax AS new_tmax
+FROM old FULL JOIN ({REPLACE_RESENT_FILES_JOB_SQL}) new USING (station_id, year)
+WHERE old_tmin IS DISTINCT FROM new_tmin OR old_tmax IS DISTINCT FROM new_tmax"""
+
+
 def _unpacked(spark: SparkSession, tables: str) -> tuple[str, str]:
     """Unpack the archive into a scratch folder; return it as a job's input, and a free path."""
     folder = scratch_folder(spark, "job")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.jobs.reports import publish_table_series
+from isotherm.jobs.reports import publish_series
 from isotherm.operators import rendering, summaries
 from isotherm.operators.records import by_file_year, parse_lines, temperatures
 from isotherm.operators.summaries import STATION_YEAR
@@ -106,11 +106,9 @@ SERIES_REPORT_SQL = f"WITH {sql.READINGS} {sql.series_lines('readings')}"
 
 def exact_series_report(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the series report with exact means and ``NULL`` for every missing one."""
-    observations = load_table(spark, tables, "observations")
+    readings = temperature_summary_rows(spark, tables)
     output = f"{scratch_folder(spark, 'exact-series')}/report"
-    return publish_table_series(
-        observations, output, truncate=False, zero_fill_last=False, replace=True
-    )
+    return publish_series(readings, output, truncate=False, zero_fill_last=False, replace=True)
 
 
 EXACT_SERIES_REPORT_SQL = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.operators import daily, inventory, quality
+from isotherm.operators import cleaning, daily, inventory, quality
 from isotherm.plans import sql
 from isotherm.sources.scratch import scratch_folder
 from isotherm.sources.tables import load_table, store_table
@@ -201,3 +201,36 @@ SELECT station_id, month_start, n_days, count(*) OVER (PARTITION BY pattern) AS
        first_value(month_start) OVER copies AS first_month
 FROM months WINDOW copies AS (PARTITION BY pattern ORDER BY month_start, station_id)
 QUALIFY n_copies > 1"""
+
+
+def cleaned_station_means(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each station's days fail the checks above, and its means without those days."""
+    return cleaning.cleaned_means(cleaning.checked_days(load_table(spark, tables, "observations")))
+
+
+CLEANED_STATION_MEANS_SQL = f"""
+WITH {sql.DAILY},
+checked AS (
+    SELECT *,
+        EXISTS (FROM ({DAILY_MIN_MAX_SQL}) x
+                WHERE (x.station_id, x.obs_date) = (d.station_id, d.obs_date) AND x.inverted
+        ) AS inverted,
+        EXISTS (FROM ({STUCK_SENSOR_RUNS_SQL}) x
+                WHERE (x.station_id, x.element) = (d.station_id, d.element)
+                  AND d.obs_date BETWEEN start_date AND end_date) AS stuck,
+        (station_id, element, obs_date) IN (
+            SELECT (station_id, element, obs_date) FROM ({TEMPERATURE_SPIKES_SQL})) AS spike,
+        (station_id, element, obs_date) IN (
+            SELECT (station_id, element, obs_date) FROM ({CLIMATOLOGICAL_OUTLIERS_SQL})) AS outlier,
+        element = 'TMAX' AND (station_id, date_trunc('month', obs_date)::DATE) IN (
+            SELECT (station_id, month_start) FROM ({COPIED_MONTHS_SQL})
+            WHERE (station_id, month_start) <> (first_station_id, first_month)) AS copied
+    FROM daily d
+)
+SELECT station_id, element, count(*) AS n_days, count(*) FILTER (inverted) AS n_inverted,
+       count(*) FILTER (stuck) AS n_stuck, count(*) FILTER (spike) AS n_spike,
+       count(*) FILTER (outlier) AS n_outlier, count(*) FILTER (copied) AS n_copied,
+       count(*) FILTER (clean) AS n_clean, avg(value) AS daily_mean,
+       avg(value) FILTER (clean) AS clean_mean
+FROM (SELECT *, NOT (inverted OR stuck OR spike OR outlier OR copied) AS clean FROM checked)
+GROUP BY ALL"""

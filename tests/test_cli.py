@@ -86,6 +86,25 @@ def test_a_failing_year_is_named_and_fails_the_command(run, golden_archive, tmp_
     assert sorted(path.name for path in out.glob("year=*")) == ["year=1880", "year=1883"]
 
 
+def test_comparing_two_reports(spark, run, golden_archive, tmp_path, out):
+    assert run("year-means", golden_archive, 1881, tmp_path / "old") == 0
+    assert run("year-means", golden_archive, 1883, tmp_path / "new") == 0
+    assert run("compare-reports", tmp_path / "old", tmp_path / "new", out) == 0
+    assert rows_of(spark.read.parquet(str(out))) == [
+        ("STA00000001", None, "changed", None, 40.0, 200.0, None),
+        ("STA00000002", None, "removed", 20.0, None, 70.0, None),
+        ("STA00000005", None, "added", None, None, None, 34 / 3),
+    ]
+
+
+@pytest.mark.parametrize("load", ["load-summaries", "load-delivery"])
+def test_a_series_report_from_stored_summaries(run, golden_archive, tmp_path, out, load):
+    assert run("stored-series", tmp_path / "store", out) == 1
+    assert run(load, golden_archive, tmp_path / "store") == 0
+    assert run("stored-series", tmp_path / "store", out) == 0
+    assert report_lines(out) == GOLDEN_SERIES
+
+
 def test_audit_and_ingest(spark, run, golden_archive, tmp_path, out):
     assert run("audit", golden_archive, out) == run("ingest", golden_archive, tmp_path / "t") == 0
     audit = rows_of(spark.read.parquet(str(out)), "n_lines", "passes")

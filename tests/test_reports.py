@@ -8,9 +8,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from isotherm import cluster_sorted, read_report, write_report
+from isotherm import (
+    cluster_sorted,
+    means_report,
+    read_report,
+    series_report,
+    station_series,
+    write_report,
+)
 from isotherm.functions.formatting import format_double
 from isotherm.jobs import reports
+from isotherm.operators.comparison import parse_report
 from tests.support import (
     GOLDEN_ARCHIVE,
     GOLDEN_MEANS,
@@ -134,6 +142,17 @@ def test_clustering_keeps_a_station_in_one_partition_in_year_order(spark):
     assert len({row[:2] for row in placed}) == 8
 
 
+def test_report_lines_parse_back_to_their_numbers(spark):
+    schema = "station_id string, year int, mean_tmin double, mean_tmax double"
+    ids = ["", "A", "A,1.0,2.0", "B,[(1,2.0,3.0)]"]
+    rows = [(name, *entry) for name in ids for entry in ((0, None, -5e-4), (1881, 1.25e7, None))]
+    yearly = frame(spark, schema, rows)
+    series = series_report(station_series(yearly), zero_fill_last=False)
+    assert rows_of(parse_report(series)) == rows
+    means = means_report(yearly.where("year = 0").drop("year"))
+    assert rows_of(parse_report(means)) == [(name, None, None, -5e-4) for name in ids]
+
+
 def test_number_format(spark):
     expected = {
         0.0: "0.0",
