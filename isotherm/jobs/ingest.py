@@ -26,7 +26,7 @@ class IngestedArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path, _SCHEMA, partition_by=["rejected", "year"])
+        self.table = SnapshotTable(spark, path, _SCHEMA, partition_by=["rejected", "year"])
 
     def ingest(self, lines: DataFrame) -> None:
         """Load numbered lines. A file that was loaded before is replaced, not added again."""
@@ -35,12 +35,12 @@ class IngestedArchive:
             {"rejected": rejected, "line": F.when(rejected, F.col("line"))}
         )
         files = delivered_files(lines).withColumn("rejected", F.explode(F.lit([False, True])))
-        self._table.replace(files, FILE_KEY, records)
+        self.table.replace(files, FILE_KEY, records)
 
     def observations(self) -> DataFrame:
         """The accepted lines of all elements as typed rows, with their file and line number."""
-        return self._table.read().where(~F.col("rejected")).drop("rejected", "line", "error")
+        return self.table.read().where(~F.col("rejected")).drop("rejected", "line", "error")
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their file, line number, raw text and reason."""
-        return self._table.read().where("rejected").select(*FILE_KEY, "line_no", "line", "error")
+        return self.table.read().where("rejected").select(*FILE_KEY, "line_no", "line", "error")

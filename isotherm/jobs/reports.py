@@ -9,13 +9,13 @@ from isotherm.functions.readings import is_reading
 from isotherm.operators.records import OnError, validate
 from isotherm.operators.rendering import means_report, series_report
 from isotherm.operators.summaries import (
+    direct_means,
     finalize_means,
     merge_station_years,
     merge_summaries,
     station_means,
     station_series,
     summarize,
-    summary_of_row,
     summary_totals,
     with_means,
     yearly_means,
@@ -126,19 +126,18 @@ def run_yearly_reports(
     the readings, each under a key of its own. Files without a year are not read. Returns the
     years that failed, which leave nothing in the output.
     """
-    rows = read_archive(spark, inputs, ALL_YEARS).select(
+    groups = read_archive(spark, inputs, ALL_YEARS).groupBy(
         "year",
         F.when(is_reading(), F.col("station_id")).alias("station_id"),
         F.when(F.isnotnull("error"), F.struct("source_file", "error", "line")).alias("offence"),
-        *summary_of_row(),
     )
     files = Files(spark)
     with files.publishing(output, replace) as draft:
-        summaries = materialize(merge_summaries(rows, ("year", "station_id", "offence")))
-        offences = dict(summaries.groupBy("year").agg(F.min("offence")).collect())
+        means = materialize(groups.agg(*direct_means()))
+        offences = dict(means.groupBy("year").agg(F.min("offence")).collect())
         passed = [year for year, offence in offences.items() if offence is None]
         for year in passed:
             files.make_folder(f"{draft}/year={year}")
-        stations = summaries.where(F.col("year").isin(passed) & F.isnotnull("station_id"))
-        add_report_files(means_report(finalize_means(stations)), draft, split_by=("year",))
+        stations = means.where(F.col("year").isin(passed) & F.isnotnull("station_id"))
+        add_report_files(means_report(stations), draft, split_by=("year",))
     return sorted(FailedYear(year, *offence) for year, offence in offences.items() if offence)

@@ -31,27 +31,27 @@ class RevisedObservations:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._rows = SnapshotTable(spark, f"{path}/observations", _SCHEMA, ["file_year"])
+        self.table = SnapshotTable(spark, f"{path}/observations", _SCHEMA, ["file_year"])
         self._set_aside = SnapshotTable(spark, f"{path}/set_aside", SCHEMAS["obs_revisions"])
 
     def seed(self, observations: DataFrame) -> None:
         """Start the table from unrevised observations, unless it has been started."""
-        self._rows.seed(_in_table_layout(observations))
+        self.table.seed(_in_table_layout(observations))
 
     def apply(self, revisions: DataFrame) -> None:
         """Merge a batch of revisions, rewriting only the years that it touches."""
         self._set_aside.merge(unknown_revisions(revisions), DataFrame.distinct)
         incoming = as_lookup(latest_revisions(revisions))
-        # An unrevised row is bound to lose, so its content is blanked and its like count as one.
+        # Unrevised rows always lose. Without their content, a reading's many rows collapse to one.
         content = {name: F.when(F.isnotnull("revision_id"), F.col(name)) for name in _CONTENT}
-        stored = self._rows.read().withColumns(content).select(incoming.columns).distinct()
+        stored = self.table.read().withColumns(content).select(incoming.columns).distinct()
         contenders = materialize(stored.join(incoming, READING_KEY, "left_semi").union(incoming))
         outdated = contenders.select(*READING_KEY, "file_year").distinct()
-        self._rows.replace(outdated, READING_KEY, _in_table_layout(latest_revisions(contenders)))
+        self.table.replace(outdated, READING_KEY, _in_table_layout(latest_revisions(contenders)))
 
     def current(self) -> DataFrame:
         """The observations in force, each with the id of the revision it stems from, if any."""
-        return without_deleted(self._rows.read())
+        return without_deleted(self.table.read())
 
     def set_aside(self) -> DataFrame:
         """The revisions that were not applied because their kind is unknown."""

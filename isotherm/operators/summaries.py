@@ -22,20 +22,16 @@ SUMMARY_COLUMNS = ("tmin_sum", "tmin_count", "tmax_sum", "tmax_count")
 SUMMARY_SCHEMA = ", ".join(f"{name} bigint" for name in SUMMARY_COLUMNS)
 
 
-def summary_of_row() -> list[Column]:
-    """The summary columns of a single reading: its value and 1, and zeros for the other element."""
+def to_summary_rows(observations: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """Each reading as a summary of its own, ready to be merged with stored summaries."""
     one = F.lit(1).cast("bigint")
-    return [
+    return temperatures(observations).select(
+        *keys,
         only_for(TMIN).otherwise(0).alias("tmin_sum"),
         only_for(TMIN, one).otherwise(0).alias("tmin_count"),
         only_for(TMAX).otherwise(0).alias("tmax_sum"),
         only_for(TMAX, one).otherwise(0).alias("tmax_count"),
-    ]
-
-
-def to_summary_rows(observations: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
-    """Each reading as a summary of its own, ready to be merged with stored summaries."""
-    return temperatures(observations).select(*keys, *summary_of_row())
+    )
 
 
 def summary_totals() -> list[Column]:
@@ -79,19 +75,23 @@ def counted_means(summaries: DataFrame, truncate: bool = False) -> DataFrame:
     return with_means(summaries, truncate).drop("tmin_sum", "tmax_sum")
 
 
-def station_means(observations: DataFrame) -> DataFrame:
-    """Each station's mean daily minimum and maximum over all its readings.
+def direct_means() -> list[Column]:
+    """The aggregates ``mean_tmin`` and ``mean_tmax`` over readings, for when no sum is kept.
 
-    These equal the means of its summary. As no sum is kept, one beyond 64 bits is no error here;
-    such a mean is taken in floating point.
+    They equal the means of a summary, but a sum beyond 64 bits is no error here; such a mean is
+    taken in floating point.
     """
 
     def mean(element: str) -> Column:
         values = only_for(element)
         return F.coalesce(exact_mean(F.try_sum(values), F.count(values)), F.avg(values))
 
-    stations = temperatures(observations).groupBy("station_id")
-    return stations.agg(mean(TMIN).alias("mean_tmin"), mean(TMAX).alias("mean_tmax"))
+    return [mean(TMIN).alias("mean_tmin"), mean(TMAX).alias("mean_tmax")]
+
+
+def station_means(observations: DataFrame) -> DataFrame:
+    """Each station's mean daily minimum and maximum over all its readings."""
+    return temperatures(observations).groupBy("station_id").agg(*direct_means())
 
 
 def yearly_means(observations: DataFrame, truncate: bool = True) -> DataFrame:

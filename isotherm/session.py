@@ -1,16 +1,22 @@
 """The Spark session of the command line. Library functions work with any session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "isotherm") -> SparkSession:
-    """A session that takes its master, resources and shared folder from ``spark-submit``."""
+def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that takes its master, resources and shared folder from ``spark-submit``.
+
+    ``options`` are further settings, for callers that are not started that way.
+    """
     return (
-        SparkSession.builder.appName(app_name)
+        SparkSession.builder.appName("isotherm")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
+        .config(map=dict(options or {}))
         .getOrCreate()
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.parsing import percent_decoded
 from isotherm.operators.records import parse_lines, union_inputs, with_file_year
-from isotherm.sources.files import Files, literal
+from isotherm.sources.files import Files, is_hidden, literal
 from isotherm.sources.scratch import as_lookup, scratch_folder
 from isotherm.sources.tables import store_table
 
@@ -90,6 +90,8 @@ def _resolve(spark: SparkSession, paths: Paths) -> list[str]:
     resolved = []
     for pattern in [paths] if isinstance(paths, str) else paths:
         matches = files.glob(pattern)
+        if not is_hidden(pattern):
+            matches = [path for path in matches if not is_hidden(path)]
         if not matches:
             raise FileNotFoundError(f"Input path does not exist: {pattern}")
         resolved += matches

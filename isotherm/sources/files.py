@@ -21,6 +21,11 @@ def name_of(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def is_hidden(path: str) -> bool:
+    """Whether Spark would skip the file or folder when it lists the folder around it."""
+    return name_of(path).startswith((".", "_"))
+
+
 class Files:
     """The few things that jobs do to files besides reading and writing DataFrames."""
 
@@ -48,11 +53,11 @@ class Files:
         return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
     def walk(self, path: str) -> Iterator[str]:
-        """The files at or below a path, without those that Spark treats as hidden."""
+        """The files at or below a path, without the hidden ones."""
         system, location = self._locate(path)
         for status in system.listStatus(location):
             child = status.getPath().toString()
-            if not name_of(child).startswith((".", "_")):
+            if not is_hidden(child):
                 yield from self.walk(child) if status.isDirectory() else (child,)
 
     def make_folder(self, path: str, temporary: bool = False) -> None:

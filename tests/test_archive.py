@@ -28,6 +28,12 @@ def test_names_are_read_as_they_are_on_disk(spark, tmp_path):
     ]
 
 
+def test_a_hidden_folder_is_read_only_if_it_is_named(spark, tmp_path):
+    root = write_files(tmp_path, {"1880.csv": ["shown"], "_set_aside/1": ["hidden"]})
+    assert rows_of(read_lines(spark, [root, f"{root}/*"]), "line") == [("shown",)] * 2
+    assert rows_of(read_lines(spark, f"{root}/_set_aside"), "line") == [("hidden",)]
+
+
 @pytest.mark.parametrize("missing", ["nothing", "19*.csv"])
 def test_a_missing_path_fails_even_beside_a_good_one(spark, golden_archive, missing):
     with pytest.raises(FileNotFoundError):
