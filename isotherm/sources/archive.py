@@ -8,11 +8,11 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.parsing import percent_decoded
-from isotherm.operators.records import parse_lines, union_inputs, with_file_year
+from isotherm.operators.records import FILE_KEY, parse_lines, union_inputs, with_file_year
 from isotherm.sources.files import Files, is_hidden, literal
 from isotherm.sources.scratch import as_lookup, scratch_folder
 from isotherm.sources.tables import store_table
@@ -51,7 +51,7 @@ def read_lines(spark: SparkSession, paths: Paths, years: YearSpan | None = None)
     ``years``, a first and a last year, the files of all other years are never opened.
     """
     scans = (_scan(spark, layer, years) for layer in _disjoint_layers(_resolve(spark, paths)))
-    return union_inputs(*scans).drop("split")
+    return union_inputs(*scans).select(*_file_columns(), "line")
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -63,17 +63,17 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     scan = _scan(spark, _disjoint_layers(_resolve(spark, paths))[0])
     scan = scan.withColumn("row_id", F.monotonically_increasing_id())
     lines = store_table(scan, f"{scratch_folder(spark, 'numbering')}/lines")
-    splits = Window.partitionBy("source_file").orderBy("split")
+    piece = F.concat(F.lit("0"), F.regexp_extract("name", f"{PIECE_MARK}([0-9]+)", 1))
+    splits = Window.partitionBy("source_file").orderBy(piece.cast("bigint"), "start")
     lines_before = F.sum("n_lines").over(splits) - F.col("n_lines")
     offsets = (
-        lines.groupBy("source_file", "split")
+        lines.groupBy("path", "name", "start")
         .agg(F.count("*").alias("n_lines"), F.min("row_id").alias("first_row"))
-        .select("source_file", "split", (lines_before + 1 - F.col("first_row")).alias("offset"))
-    )
-    line_no = F.col("row_id") + F.col("offset")
-    return lines.join(as_lookup(offsets), ["source_file", "split"]).select(
-        "folder", "file_name", line_no.alias("line_no"), "line"
+        .select("*", *_file_columns())
+        .select("path", "start", *FILE_KEY, (lines_before + 1 - F.col("first_row")).alias("offset"))
     )
+    line_no = (F.col("row_id") + F.col("offset")).alias("line_no")
+    return lines.join(as_lookup(offsets), ["path", "start"]).select(*FILE_KEY, line_no, "line")
 
 
 def list_files(spark: SparkSession, paths: Paths) -> dict[str, list[str]]:
@@ -120,18 +120,24 @@ def _scan(spark: SparkSession, paths: list[str], years: YearSpan | None = None)
         recursiveFileLookup=True,
         pathGlobFilter=None if years is None else _names_of_years(*years),
     )
-    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    piece = F.concat(F.lit("0"), F.regexp_extract(name, f"{PIECE_MARK}([0-9]+)", 1)).cast("bigint")
     return lines.select(
-        F.substring_index(path, PIECE_MARK, 1).alias("source_file"),
-        percent_decoded(folder).alias("folder"),
-        percent_decoded(F.substring_index(name, PIECE_MARK, 1)).alias("file_name"),
-        F.struct(piece.alias("piece"), "_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_name").alias("name"),
+        F.col("_metadata.file_block_start").alias("start"),
         F.col("value").alias("line"),
     )
 
 
+def _file_columns() -> list[Column]:
+    """The file that a piece belongs to, from the piece's URI-encoded ``path`` and ``name``."""
+    folder = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+    return [
+        F.substring_index("path", PIECE_MARK, 1).alias("source_file"),
+        percent_decoded(folder).alias("folder"),
+        percent_decoded(F.substring_index("name", PIECE_MARK, 1)).alias("file_name"),
+    ]
+
+
 def _names_of_years(first: int, last: int) -> str:
     """A pattern for the names that start with one of the years, with a branch per decade."""
     if not ALL_YEARS[0] <= first <= last <= ALL_YEARS[1]:

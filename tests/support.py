@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -137,6 +138,16 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, result.select(*columns or "*").collect()), key=_sort_key)
 
 
+def columns_of(result: DataFrame, *columns: str) -> list[np.ndarray]:
+    """The result's columns as arrays."""
+    return [np.array(column.to_pylist()) for column in result.select(*columns).toArrow().columns]
+
+
+def rmse(predicted: np.ndarray, actual: np.ndarray | float) -> float:
+    """The root mean squared error."""
+    return np.sqrt(np.mean((predicted - actual) ** 2))
+
+
 def run_sql(statement: str, tables: str) -> pa.Table:
     """The result of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as database:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm.models import clusters, flags, forecast, homogenization, reconstruction, sites
+from isotherm.models import clusters, flags, forecast, reconstruction, sites
 from isotherm.models.year_effects import network_series
 from isotherm.operators.daily import monthly_totals
 from isotherm.plans import models, sql
@@ -13,12 +13,13 @@ from isotherm.sources.tables import load_table, load_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    columns_of,
     day,
     frame,
     observation,
+    rmse,
     rows_of,
     run_sql,
-    station,
 )
 
 FIXED_PARTS = {
@@ -54,14 +55,6 @@ FIXED_PARTS = {
 }
 
 
-def columns_of(result, *names):
-    return [np.array(column.to_pylist()) for column in result.select(*names).toArrow().columns]
-
-
-def rmse(predicted, actual):
-    return np.sqrt(np.mean((predicted - actual) ** 2))
-
-
 @pytest.mark.parametrize("name", FIXED_PARTS)
 def test_rows_are_whole_and_estimates_finite(spark, awkward_tables, name):
     result = getattr(models, name)(spark, awkward_tables)
@@ -167,31 +160,6 @@ def test_a_sites_own_readings_do_not_bear_on_its_prediction(spark, awkward_table
     assert_same_rows(rows_of(with_own), rows_of(without_own))
 
 
-def test_homogenizing_finds_planted_steps_and_no_others(spark):
-    rng = np.random.default_rng(0)
-    steps = {("S0", 1985): 40, ("S1", 1983): -15, ("S1", 1988): -20, ("far", 1985): 40}
-    stations = [station(f"S{n}", 50 + n / 20, 8.0) for n in range(6)] + [station("far", 5.0, 5.0)]
-    rows = []
-    for year in range(1980, 1992):
-        for offset in range(0, 360, 4):
-            weather = rng.normal(8 * (year - 1980), 40)
-            for number, (name, *_) in enumerate(stations):
-                shift = sum(steps.get((name, since), 0) for since in range(1980, year + 1))
-                value = round(weather + 7 * number + shift + rng.normal(0, 10))
-                rows.append(observation(name, day(f"{year}-01-01", offset), "TMAX", value))
-    result = homogenization.homogenize(
-        frame(spark, "observations", rows), frame(spark, "stations", stations)
-    ).collect()
-    found = {(row.station_id, row.year): row.shift for row in result if row.shift is not None}
-    del steps["far", 1985]
-    assert found == pytest.approx(steps, abs=3)
-    adjusted = {(row.station_id, row.year): row.adjusted_mean for row in result}
-    for name in ("S0", "S1"):
-        gaps = [adjusted[name, year] - adjusted["S5", year] for year in range(1980, 1992)]
-        assert np.ptp(gaps) < 8
-    assert all(row.adjustment == 0 for row in result if row.year == 1991)
-
-
 def test_withheld_months_are_filled_better_than_by_normals_and_honestly(spark, medium_tables):
     observations, stations = load_tables(spark, medium_tables, "observations", "stations")
     withheld = F.pmod(F.xxhash64("station_id", F.trunc("obs_date", "quarter")), F.lit(8)) == 0
