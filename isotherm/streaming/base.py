@@ -1,11 +1,11 @@
-"""What the streaming jobs share: a folder for results and progress, and exactly-once upserts."""
+"""What the streaming jobs share: a folder for results and progress, and exactly-once writes."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.sources.snapshots import Note, SnapshotTable
 
@@ -26,6 +26,7 @@ class StreamJob(ABC):
     """
 
     seed_tables: Sequence[str] = ()
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -34,52 +35,61 @@ class StreamJob(ABC):
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take in a batch every ``interval``; without one, take in what is there and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(arrivals).trigger(**trigger)
+        writer = (
+            self.transform(arrivals)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.folder}/progress")
+            .trigger(**trigger)
+            .foreachBatch(self._store_once)
+        )
         with _session_defaults(self.spark, STATE_DEFAULTS):
-            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+            return writer.start()
 
     @abstractmethod
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """The job's transformations and sink."""
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        """The steps that run on the stream itself, with any state that they need."""
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Add one batch of the transformed stream to the results, in one atomic step."""
+
+    @abstractmethod
+    def is_stored(self, batch_id: int) -> bool:
+        """Whether the results hold the batch already, as when Spark replays it after a failure."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def _store_once(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.is_stored(batch_id):
+            self.store(batch, batch_id)
+        elif self.is_stored(batch_id + 1):
+            raise RuntimeError(f"The results in {self.folder} are ahead of the saved progress")
+        else:
+            # The stream's state advances only if the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
 
-class TableJob(StreamJob):
-    """A streaming job that applies each batch to a stored table exactly once.
 
-    The table records the number of the batch in the same atomic step as its data, so a batch
-    that Spark replays after a failure is recognised.
-    """
+class TableJob(StreamJob):
+    """A streaming job that upserts into a table, which notes the batch along with its data."""
 
     schema: str
     partition_by: Sequence[str] = ()
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = SnapshotTable(spark, f"{folder}/table", self.schema, self.partition_by)
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        writer = self.transform(arrivals).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(self._apply_once)
-
-    @abstractmethod
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself, with any state that they need."""
-
     @abstractmethod
     def apply(self, batch: DataFrame, note: Note) -> None:
         """Change the table by one batch of the transformed stream, in one update with the note."""
 
-    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id > self.table.last_note().get("batch_id", -1):
-            self.apply(batch, {"batch_id": batch_id})
-        else:
-            # The stream's state advances only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, {"batch_id": batch_id})
+
+    def is_stored(self, batch_id: int) -> bool:
+        return batch_id <= self.table.last_note().get("batch_id", -1)
 
 
 @contextmanager

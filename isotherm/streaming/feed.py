@@ -1,8 +1,7 @@
 """The live feed: redelivered and late reports, and landing it in a stored table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from isotherm.functions.dates import utc_date
 from isotherm.sources.files import Files
@@ -12,13 +11,20 @@ from isotherm.streaming.base import StreamJob
 MAX_DELAY_DAYS = 3
 
 
-def each_report_once(reports: DataFrame) -> DataFrame:
-    """Drop redelivered messages. A copy can come at any time, so ids are never forgotten.
+def each_report_once(reports: DataFrame, *columns: str) -> DataFrame:
+    """The ``report_id`` and the given columns of each message, in the batch that first brings it.
 
-    The state is spread by id, whatever the station. A batch's copies of one message pass through
-    one task, one at a time.
+    ``dropDuplicates`` would send all copies of a message to one task. An aggregation merges them
+    before the shuffle, and a message is new if it has been seen at only one batch's time. A copy
+    can come however late, so messages are never forgotten. Needs the output mode ``update``.
     """
-    return reports.dropDuplicates(["report_id"])
+    return (
+        reports.withColumn("batch_time", F.current_timestamp())
+        .groupBy("report_id", *columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def delay_days() -> Column:
@@ -29,12 +35,18 @@ def delay_days() -> Column:
 class FeedLanding(StreamJob):
     """Append every report of the feed once, to the table or to its quarantine.
 
-    Both are partitions of one file sink, so Spark commits a batch to both or to neither.
+    Both are partitions of one plain Parquet table with a folder per batch, so a batch appears in
+    both or in neither.
     """
 
     schema = f"{SCHEMAS['feed_reports']}, delay_days int, status string, quarantined boolean"
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._files = Files(spark)
+        self._path = f"{folder}/table"
+
+    def transform(self, arrivals: DataFrame) -> DataFrame:
         incomplete = F.isnull("obs_date") | F.isnull("element") | F.isnull("value")
         status = (
             F.when(incomplete, "incomplete")
@@ -43,20 +55,23 @@ class FeedLanding(StreamJob):
             .otherwise("on_time")
         )
         return (
-            each_report_once(arrivals)
+            each_report_once(arrivals, *arrivals.drop("report_id").columns)
             .withColumn("delay_days", delay_days())
             .withColumn("status", status)
             .withColumn("quarantined", F.col("status").isin("incomplete", "future"))
-            .writeStream.format("parquet")
-            .partitionBy("quarantined")
-            .option("path", f"{self.folder}/table")
         )
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with self._files.publishing(f"{self._path}/batch={batch_id}") as draft:
+            batch.write.mode("append").partitionBy("quarantined").parquet(draft)
+
+    def is_stored(self, batch_id: int) -> bool:
+        return self._files.exists(f"{self._path}/batch={batch_id}")
+
     def result(self) -> DataFrame:
-        path = f"{self.folder}/table"
-        if not Files(self.spark).exists(path):
+        if not self.is_stored(0):
             return empty_table(self.spark, self.schema)
-        return read_table(self.spark, path, self.schema)
+        return read_table(self.spark, self._path, self.schema).drop("batch")
 
     def accepted(self) -> DataFrame:
         """The usable reports, with the ``status`` ``on_time`` or ``late``."""

@@ -77,7 +77,7 @@ class ContactSessions(TableJob):
     partition_by = ("week",)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return each_report_once(arrivals.select("report_id", "station_id", "received_at"))
+        return each_report_once(arrivals, "station_id", "received_at")
 
     def apply(self, batch: DataFrame, note: Note) -> None:
         # Reports within one slot are in one session, so a busy station shrinks to a row per slot.
