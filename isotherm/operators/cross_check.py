@@ -70,7 +70,9 @@ def _tile_on_day() -> Column:
 def _placed_maxima(observations: DataFrame, homes: DataFrame) -> DataFrame:
     sheets = monthly_sheets(only_maxima(observations)).join(as_lookup(homes), "station_id")
     home, tmax = _tile_on_day().alias("home"), F.col("value").alias("tmax")
-    return sheet_days(sheets).select("station_id", home, "point.*", "obs_date", tmax).dropna()
+    days = sheet_days(sheets).select("station_id", home, "point.*", "obs_date", tmax)
+    # Nothing is null. Saying so keeps later joins from adding filters that defeat shuffle reuse.
+    return days.where(" AND ".join(f"{column} IS NOT NULL" for column in days.columns))
 
 
 def _tallied(days: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The typed tables of a weather archive, each stored as ``NAME.parquet`` in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isotherm.sources.files import literal
@@ -43,7 +44,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().limit(0)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:

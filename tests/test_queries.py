@@ -32,6 +32,17 @@ def test_query_matches_when_nothing_fits_a_broadcast(spark, awkward_tables, monk
     assert_matches_sql(QUERIES[name].run(spark, awkward_tables), QUERIES[name].sql, awkward_tables)
 
 
+@pytest.mark.parametrize("name", ["colocated_station_groups", "revision_history"])
+def test_a_result_outlives_all_that_executors_hold(spark, awkward_tables, name):
+    result = QUERIES[name].run(spark, awkward_tables)
+    before = set(result.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert set(result.collect()) == before
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_awkward_tables_give_every_query_something_to_find(awkward_tables, name):
     assert run_sql(QUERIES[name].sql, awkward_tables).num_rows > 0
