@@ -93,11 +93,15 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small text file, which appears whole or not at all."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, which appears whole or not at all."""
         draft = self._beside(path, "draft")
         system, location = self._locate(draft)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)
