@@ -1,11 +1,6 @@
 """Running array code inside Spark's tasks, on a bounded amount of text at a time."""
 
-import io
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,34 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import bounded_slices
-from isotherm.sources.files import Files
-from isotherm.sources.scratch import scratch_folder
+from isotherm.sources.shipping import ship_package
 
 CHUNK_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
-_PACKAGE = Path(__file__).resolve().parent.parent
-_supplied = weakref.WeakSet()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once for each application.
-
-    A library that was itself loaded from an archive has come to them through ``--py-files``.
-    """
-    context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(module, module.relative_to(_PACKAGE.parent))
-    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
-    Files(spark).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
-    _supplied.add(context)
-
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
