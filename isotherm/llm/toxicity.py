@@ -49,10 +49,11 @@ class Training(NamedTuple):
     """How a model is fitted.
 
     The fit sees at most ``max_examples`` labelled documents, those with the smallest hash of their
-    id, and the ``max_features`` features that most point to toxicity, if their G statistic is at
-    least ``min_evidence``. These two bound what the fit holds in one process. ``fairness`` weighs
+    id, and the ``max_features`` features that most point to toxicity, if their G statistic is
+    above ``min_evidence``. These two bound what the fit holds in one process. ``fairness`` weighs
     the squared change of a sentence's logit, averaged over its ``swaps`` counterfactuals, against
-    one document's log loss. ``l1`` and ``l2`` weigh the weights themselves.
+    one document's log loss. ``ridge`` holds a weight near its feature's own log-count ratio, so
+    that an insult counts in full even if the examples never have it alone.
     """
 
     max_examples: int = 20_000
@@ -61,8 +62,15 @@ class Training(NamedTuple):
     fairness: float = 1.0
     swaps: int = 3
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
-    l1: float = 0.1
-    l2: float = 0.02
+    ridge: float = 0.05
+
+
+class Candidates(NamedTuple):
+    """Sorted feature hashes, their log-count ratios, and how far these are trusted, from 0 to 1."""
+
+    features: np.ndarray
+    ratios: np.ndarray
+    trust: np.ndarray
 
 
 class ToxicityModel(NamedTuple):
@@ -87,7 +95,8 @@ def fit_toxicity(
     if any of their labels says so. Without examples, every text scores 0.5.
     """
     examples = stored(_examples(docs, labels, training.max_examples), "examples")
-    features = _telling_features(examples, training)
+    candidates = _candidates(examples, training)
+    features = candidates.features
 
     def describe(batches: Batches) -> Batches:
         for chunk in chunks(batches):
@@ -103,7 +112,7 @@ def fit_toxicity(
     described = stored(map_batches(examples, describe, schema), "features")
     rows = sorted(described.groupBy("toxic", "has").count().collect())
     pairs = sorted(described.select(F.explode("changes")).groupBy("col").count().collect())
-    weights, bias = _descend(rows, pairs, len(features), training)
+    weights, bias = _descend(rows, pairs, candidates, training)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
 
@@ -190,8 +199,8 @@ def _present_lists(batch: pa.Array, features: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(batch) + 1)), feature)
 
 
-def _telling_features(examples: DataFrame, training: Training) -> np.ndarray:
-    """The sorted features that toxic examples have significantly more often than the others."""
+def _candidates(examples: DataFrame, training: Training) -> Candidates:
+    """The features that toxic examples have significantly more often than the others."""
 
     def count(batches: Batches) -> Batches:
         for chunk in chunks(batches):
@@ -212,9 +221,16 @@ def _telling_features(examples: DataFrame, training: Training) -> np.ndarray:
     toxic, n = F.col("toxic"), F.col("n")
     apart = log_likelihood(toxic, n) + log_likelihood(n_toxic - toxic, total - n)
     evidence = 2 * (apart - log_likelihood(n_toxic, total))
-    telling = counts.where((toxic * total > n * n_toxic) & (evidence >= training.min_evidence))
-    best = telling.orderBy(evidence.desc(), "feature").limit(training.max_features)
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64).view(np.uint64))
+    ratio = F.log((toxic + 0.5) / (n_toxic + 1)) - F.log((n - toxic + 0.5) / (total - n_toxic + 1))
+    best = (
+        counts.where((toxic * total > n * n_toxic) & (evidence > training.min_evidence))
+        .orderBy(evidence.desc(), "feature")
+        .limit(training.max_features)
+        .select("feature", ratio.alias("ratio"), evidence.alias("evidence"))
+    )
+    features, ratios, evidence = (column.to_numpy() for column in best.toArrow().columns)
+    order = np.argsort(features := features.view(np.uint64))
+    return Candidates(features[order], ratios[order], 1 - training.min_evidence / evidence[order])
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -236,17 +252,20 @@ def _changes(text: str, features: np.ndarray, training: Training) -> Iterator[li
 
 
 def _descend(
-    rows: list[tuple], pairs: list[tuple], n_features: int, training: Training
+    rows: list[tuple], pairs: list[tuple], candidates: Candidates, training: Training
 ) -> tuple[np.ndarray, float]:
     """Minimize the penalized log loss by Newton steps on one weight at a time, until it settles.
 
     ``rows`` are ``toxic, features, count`` and ``pairs`` are ``change, count``. Half an example of
     each kind without features keeps the bias finite.
     """
+    n_features = len(candidates.features)
     toxic, features, counts = zip(*rows, (True, [], 0.5), (False, [], 0.5))
     toxic, counts = np.array(toxic, float), np.array(counts, float)
     # The bias is one more weight, which every example has and no penalty touches.
     holders = [*_by_feature(features, n_features), np.arange(len(toxic))]
+    priors = np.append(candidates.ratios * candidates.trust, 0)
+    ridges = np.append(training.ridge / candidates.trust, 0)
     changes = [change for change, _ in pairs]
     gains = _by_feature([[f for f in change if f >= 0] for change in changes], n_features + 1)
     losses = _by_feature([[~f for f in change if f < 0] for change in changes], n_features + 1)
@@ -258,17 +277,17 @@ def _descend(
         held, old = holders[feature], weights[feature]
         changed = np.append(gains[feature], losses[feature])
         signs = np.repeat([1, -1], [len(gains[feature]), len(losses[feature])])
-        l1, l2, floor = (training.l1, training.l2, 0) if feature < n_features else (0, 0, -np.inf)
+        ridge, excess = ridges[feature], old - priors[feature]
+        floor = 0 if feature < n_features else -np.inf
         z, y, n, gap, stake = logits[held], toxic[held], counts[held], gaps[changed], stakes[changed]
 
         def loss(step: float) -> float:
             fit = n @ (np.logaddexp(0, z + step) - y * (z + step))
-            size = l1 * (old + step) + l2 * (old + step) ** 2 / 2
-            return fit + size + stake @ (gap + signs * step) ** 2
+            return fit + ridge * (excess + step) ** 2 / 2 + stake @ (gap + signs * step) ** 2
 
         p = _sigmoid(z)
-        slope = n @ (p - y) + l1 + l2 * old + 2 * stake @ (signs * gap)
-        curve = n @ (p * (1 - p)) + l2 + 2 * stake.sum() + 1e-12
+        slope = n @ (p - y) + ridge * excess + 2 * stake @ (signs * gap)
+        curve = n @ (p * (1 - p)) + ridge + 2 * stake.sum() + 1e-12
         step = max(np.clip(-slope / curve, -1, 1), floor - old)
         while abs(step) > 1e-6:
             if (gain := loss(0) - loss(step)) > 0:
