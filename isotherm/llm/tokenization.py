@@ -8,32 +8,26 @@ library. The ids are the same as those of the whole text.
 import json
 import os
 import uuid
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Iterable
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from isotherm.llm.arrays import (
-    binary_array,
-    bounded_slices,
-    byte_class,
-    flat_bytes,
-    offsets_of,
-    ranges,
-)
+from isotherm.llm.arrays import binary_array, byte_class, flat_bytes, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
 CHUNK_BYTES = 3 << 20
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 200 << 20
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-_CALL_BYTES = 2048
+_WORDS_PER_CALL = 64
+# What Python needs for a remembered word besides its bytes and its ids.
+_ENTRY_BYTES = 120
 
 # The steps under which a token never depends on text beyond the cuts of ``word_starts``.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -79,16 +73,26 @@ def word_starts(content: bytes, offsets: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of words, in at most about ``REMEMBERED_BYTES``."""
+    """A tokenizer that remembers the ids of words, in about ``REMEMBERED_BYTES`` at most."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.by_word = _works_by_word(json.loads(definition))
-        self._words = pa.array([], pa.binary())
+        settings = json.loads(definition)
+        self.by_word = _works_by_word(settings)
+        # A vocabulary marks either a word's last token, or its first by the blank that it holds.
+        self._suffix = settings["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab()
+        self._is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_marked[list(vocabulary.values())] = [
+            token.endswith(self._suffix) if self._suffix else token.startswith(("Ġ", "Ċ"))
+            for token in vocabulary
+        ]
+        self._numbers: dict[bytes, int] = {}
         self._ids = np.empty(0, ID_TYPE)
         self._offsets = np.zeros(1, np.int64)
+        self._sizes: list[tuple[int, int]] = [(0, 0)]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the texts' offsets in them."""
@@ -96,72 +100,78 @@ class Encoder:
         if self.by_word:
             cuts = word_starts(content, offsets)
             words = binary_array(content, cuts).dictionary_encode()
-            numbers = self._recall(words.dictionary)
+            numbers = self._recall(words.dictionary.to_numpy(zero_copy_only=False))
             starts, indices = self._offsets[numbers], words.indices.to_numpy()
             lengths = (self._offsets[numbers + 1] - starts).take(indices)
             ids = self._ids.take(ranges(starts.take(indices), lengths))
             offsets = offsets_of(lengths)[np.searchsorted(cuts, offsets)]
         else:
-            ids, lengths = self._encode_apart(binary_array(content, offsets))
+            ids, lengths = self._encode_apart(_strings(binary_array(content, offsets).to_pylist()))
             offsets = offsets_of(lengths)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _recall(self, words: pa.Array) -> np.ndarray:
+    def _recall(self, words: np.ndarray) -> np.ndarray:
         """The numbers under which distinct words are remembered, after learning the new ones."""
-        while self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > REMEMBERED_BYTES:
-            # The words that came first are mostly the frequent ones.
-            self._words = self._words[: len(self._words) * 3 // 4]
-            self._offsets = self._offsets[: len(self._words) + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-        numbers = np.full(len(words) + 1, -1)
-        places = pc.index_in(self._words, value_set=words).fill_null(len(words))
-        numbers[places.to_numpy()] = np.arange(len(self._words))
-        new = np.flatnonzero(numbers[:-1] < 0)
-        content, offsets = flat_bytes(words.take(new))
-        seconds = np.minimum(offsets[:-1] + 1, offsets[1:] - 1)
-        joinable = _is_blank(content)[offsets[:-1]] & _starts_visible(content)[seconds]
-        parts = [
-            self._encode_joined(words.take(new[joinable])),
-            self._encode_apart(words.take(new[~joinable])),
-        ]
-        new = np.concatenate([new[joinable], new[~joinable]])
-        numbers[new] = len(self._words) + np.arange(len(new))
+        self._make_room()
+        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(numbers < 0)
+        strings = np.array(_strings(words[new]), object)
+        plain = np.array([word[0] in " \n" and word[1:].isalpha() for word in strings], bool)
+        calls = np.split(strings[plain], range(_WORDS_PER_CALL, plain.sum(), _WORDS_PER_CALL))
+        parts = [*map(self._encode_joined, calls), self._encode_apart(strings[~plain])]
         ids, lengths = map(np.concatenate, zip(*parts))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
+
+        new = np.concatenate([new[plain], new[~plain]])
+        numbers[new] = len(self._numbers) + np.arange(len(new))
+        self._numbers.update(zip(words[new], numbers[new].tolist()))
         self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
         self._ids = np.concatenate([self._ids, ids])
-        return numbers[:-1]
+        added = _ENTRY_BYTES * len(new) + sum(map(len, words[new])) + ids.nbytes
+        if added:
+            self._sizes.append((len(self._numbers), self._sizes[-1][1] + added))
+        return numbers
+
+    def _make_room(self) -> None:
+        """When memory is full, forget the latest words; the frequent ones mostly came first."""
+        if self._sizes[-1][1] > REMEMBERED_BYTES:
+            while self._sizes[-1][1] > REMEMBERED_BYTES * 3 / 4:
+                self._sizes.pop()
+            kept = self._sizes[-1][0]
+            while len(self._numbers) > kept:
+                self._numbers.popitem()
+            self._offsets = self._offsets[: kept + 1]
+            self._ids = self._ids[: self._offsets[-1]]
 
-    def _encode_apart(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._run(text).ids for text in _strings(texts)]
-        return np.fromiter(chain(*encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
+    def _encode_apart(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = list(map(self._run, texts))
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        return ids, np.fromiter(map(len, encoded), np.int64)
 
-    def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words that start at a cut, whatever precedes them, many in one call."""
-        ids, lengths = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
-        strings = _strings(words)
-        sizes = np.fromiter(map(len, strings), np.int64)
-        for part in bounded_slices(sizes, _CALL_BYTES):
-            encoding = self._run("".join(strings[part]))
-            starts = [start for start, _ in encoding.offsets]
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            lengths.append(np.diff(np.searchsorted(starts, offsets_of(sizes[part]))))
-        return np.concatenate(ids), np.concatenate(lengths)
+    def _encode_joined(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of a blank and letters in one call, if each then has one marked token."""
+        ids = np.array(self._run("".join(words)), ID_TYPE)
+        marked = np.flatnonzero(self._is_marked[ids])
+        if len(marked) != len(words):
+            return self._encode_apart(words)
+        bounds = np.append(0, marked + 1) if self._suffix else np.append(marked, len(ids))
+        return ids, bounds[1:] - bounds[:-1]
 
-    def _run(self, text: str):
-        return self._tokenizer.encode(text, add_special_tokens=False)
+    def _run(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _encoder_of(job: str, definition: str) -> Encoder:
     """A worker keeps one encoder, for as long as its tasks belong to the same job."""
     if job not in _current:
+        # Spark runs a task on each core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _current.clear()
         _current[job] = Encoder(definition)
     return _current[job]
 
 
-def _strings(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+def _strings(texts: Iterable[bytes]) -> list[str]:
+    return [text.decode(errors="replace") for text in texts]
 
 
 def _works_by_word(definition: dict) -> bool:
