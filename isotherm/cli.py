@@ -16,7 +16,8 @@ from isotherm.operators.records import by_file_year
 from isotherm.operators.summaries import STATION_YEAR, to_summary_rows
 from isotherm.plans.catalog import all_queries
 from isotherm.session import build_session
-from isotherm.sources.archive import Paths, read_lines, read_numbered_lines
+from isotherm.sources.archive import Paths, read_numbered_lines, require_apart
+from isotherm.sources.files import literal
 from isotherm.sources.reports import read_report
 from isotherm.sources.tables import SCHEMAS, load_tables, read_table
 from isotherm.streaming.arrivals import arriving_lines, arriving_reports
@@ -68,7 +69,7 @@ ARGUMENTS = {
     ),
     "--files-per-step": dict(type=int, default=argparse.SUPPRESS, help="files to store at a time"),
     "--max-steps": dict(type=int, help="stop after so many steps; a later run resumes"),
-    "--corrects": dict(metavar="FOLDER", help="replace the namesakes in the folder of this name"),
+    "--corrects": dict(metavar="FOLDER", help="replace the namesakes loaded from this folder"),
     "--tables": dict(help="the archive's tables, for the streams that start from them"),
     "--every": dict(metavar="INTERVAL", help="keep running with a batch every, say, '5 minutes'"),
 }
@@ -84,18 +85,20 @@ def _span_series(spark: SparkSession, first_year: int, last_year: int, **options
     reports.run_station_series(spark, years=(first_year, last_year), **options)
 
 
-def _table_series(spark: SparkSession, observations: str, **options) -> None:
+def _table_series(spark: SparkSession, observations: str, output: str, **options) -> None:
     """Report each station's annual means from a typed table instead of text files."""
+    require_apart(spark, literal(observations), output)
     readings = to_summary_rows(by_file_year(_observations(spark, observations)), STATION_YEAR)
-    reports.publish_series(readings, **options)
+    reports.publish_series(readings, output, **options)
 
 
-def _stored_series(spark: SparkSession, summaries: str, **options) -> None:
+def _stored_series(spark: SparkSession, summaries: str, output: str, **options) -> None:
     """Report each station's annual means from stored summaries, without reading the archive."""
     table = incremental.station_year_table(spark, summaries)
     if not table.exists():
         raise FileNotFoundError(f"No summaries are stored in {summaries}")
-    reports.publish_series(table.read(), **options)
+    require_apart(spark, literal(summaries), output)
+    reports.publish_series(table.read(), output, **options)
 
 
 def _compare_reports(spark: SparkSession, old: str, new: str, output: str) -> None:
@@ -116,7 +119,7 @@ def _audit(spark: SparkSession, inputs: Paths, output: str) -> None:
 
 def _ingest(spark: SparkSession, inputs: Paths, store: str) -> None:
     """Load text files into a typed table divided by year, and quarantine malformed lines."""
-    IngestedArchive(spark, store).ingest(read_numbered_lines(spark, inputs))
+    IngestedArchive(spark, store).ingest_files(inputs)
 
 
 def _load_summaries(spark: SparkSession, inputs: Paths, store: str, **options) -> None:
@@ -128,7 +131,7 @@ def _load_summaries(spark: SparkSession, inputs: Paths, store: str, **options) -
 def _load_delivery(spark: SparkSession, inputs: Paths, store: str, **options) -> None:
     """Put files' summaries into a table in place of those of their earlier versions."""
     table = incremental.station_file_table(spark, store)
-    incremental.load_delivery(read_lines(spark, inputs), table, **options)
+    incremental.load_archives(spark, inputs, table, **options)
 
 
 def _revise(spark: SparkSession, observations: str, revisions: str, store: str) -> None:

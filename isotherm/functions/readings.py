@@ -55,7 +55,7 @@ def beats(record: Column) -> Column:
 
 def exact_mean(total: Column, count: Column) -> Column:
     """Total over count, null at a count of zero."""
-    return F.try_divide(total, count)
+    return F.try_divide(total.cast("double"), count)
 
 
 def truncated_mean(total: Column, count: Column) -> Column:

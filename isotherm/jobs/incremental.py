@@ -19,8 +19,15 @@ from isotherm.operators.summaries import (
     merge_station_years,
     summarize,
 )
-from isotherm.sources.archive import Paths, list_files, read_archive
-from isotherm.sources.files import literal
+from isotherm.sources.archive import (
+    Paths,
+    incomplete_files,
+    list_files,
+    read_archive,
+    read_lines,
+    whole_files,
+)
+from isotherm.sources.files import Files, literal
 from isotherm.sources.snapshots import SnapshotTable
 
 STATION_YEAR_SCHEMA = f"station_id string, year int, {SUMMARY_SCHEMA}"
@@ -53,36 +60,72 @@ def load_new_files(
 ) -> int:
     """Merge the files that a station-year table has not seen yet into it, step by step.
 
-    Each step stores its summaries and the names of its files in one atomic update, so a run
-    that is stopped anywhere, by ``max_steps`` or by a failure, is resumed by running it again.
-    Returns the number of files that are still to be loaded.
+    Each step stores its summaries and the paths that they stem from in one atomic update, so a
+    run that is stopped anywhere, by ``max_steps`` or by a failure, is resumed by running it again.
+    A file that is seen to lack a piece waits for it, and a piece that continues a loaded file is
+    added when it comes. Returns the number of files that are still to be loaded.
     """
-    loaded = {name for note in table.notes() for name in note.get("files", ())}
-    pieces = list_files(spark, inputs)
-    pending = [name for name in pieces if name not in loaded]
-    steps = [pending[at : at + files_per_step] for at in range(0, len(pending), files_per_step)]
+    loaded = {path for note in table.notes() for path in note.get("files", ())}
+    listing = list_files(spark, inputs)
+    pending = [name for name, pieces in listing.items() if not loaded.issuperset(pieces)]
+    waiting = incomplete_files(spark, {name: listing[name] for name in pending})
+    ready = [name for name in pending if name not in waiting]
+    steps = [ready[at : at + files_per_step] for at in range(0, len(ready), files_per_step)]
     for names in steps[:max_steps]:
-        paths = [literal(path) for name in names for path in pieces[name]]
-        archive = read_archive(spark, paths, temperatures_only=True)
+        paths = [path for name in names for path in listing[name] if path not in loaded]
+        archive = read_archive(spark, list(map(literal, paths)), temperatures_only=True)
         summaries = summarize(validate(archive, on_error), STATION_YEAR)
-        table.merge(summaries, merge_station_years, note={"files": names})
+        table.merge(summaries, merge_station_years, note={"files": paths})
     return len(pending) - sum(map(len, steps[:max_steps]))
 
 
+def load_archives(
+    spark: SparkSession,
+    inputs: Paths,
+    table: SnapshotTable,
+    *,
+    corrects: str | None = None,
+    on_error: OnError = "fail",
+) -> None:
+    """:func:`load_delivery` for text files, each known by its full path and given in full.
+
+    ``corrects`` is the path of a folder in the table, or an ending that only one of them has.
+    """
+    load_delivery(
+        read_lines(spark, inputs),
+        table,
+        listing=whole_files(spark, inputs),
+        corrects=corrects and _stored_folder(table.read(), corrects),
+        on_error=on_error,
+    )
+
+
 def load_delivery(
     lines: DataFrame,
     table: SnapshotTable,
     *,
+    listing: DataFrame | None = None,
     corrects: str | None = None,
     on_error: OnError = "fail",
 ) -> None:
     """Put a delivery's summaries into a station-file table, in place of those of the same files.
 
-    With ``corrects``, the files count as new versions of their namesakes in that folder. A file
-    replaces its earlier version even if it has no reading left. Other years are not touched.
+    The files are those of the ``listing``, which may name empty ones, or else of the lines. With
+    ``corrects``, they count as new versions of their namesakes in that folder. A file replaces
+    its earlier version even if it has no reading left. Other years are not touched.
     """
+    files = lines if listing is None else listing
     if corrects is not None:
-        lines = lines.withColumn("folder", F.lit(corrects))
+        lines, files = (rows.withColumn("folder", F.lit(corrects)) for rows in (lines, files))
     readings = validate(with_file_year(parse_lines(lines, temperatures_only=True)), on_error)
     summaries = summarize(readings, (*FILE_KEY, *STATION_YEAR))
-    table.replace(delivered_files(lines), FILE_KEY, rebalanced(summaries, "year"))
+    table.replace(delivered_files(files), FILE_KEY, rebalanced(summaries, "year"))
+
+
+def _stored_folder(stored: DataFrame, name: str) -> str:
+    path, folder = Files(stored.sparkSession).qualified(name), F.col("folder")
+    named = stored.where((folder == path) | folder.endswith(f"/{name.rstrip('/')}"))
+    folders = sorted(row.folder for row in named.select(folder).distinct().collect())
+    if path not in folders and len(folders) != 1:
+        raise ValueError(f"{name} must name one folder of the table, but it names {folders}")
+    return path if path in folders else folders[0]

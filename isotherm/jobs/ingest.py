@@ -10,6 +10,7 @@ from isotherm.operators.records import (
     with_date_and_flags,
     with_file_year,
 )
+from isotherm.sources.archive import Paths, read_numbered_lines, whole_files
 from isotherm.sources.snapshots import SnapshotTable
 from isotherm.sources.tables import RECORD_SCHEMA
 
@@ -26,16 +27,26 @@ class IngestedArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.table = SnapshotTable(spark, path, _SCHEMA, partition_by=["rejected", "year"])
 
-    def ingest(self, lines: DataFrame) -> None:
-        """Load numbered lines. A file that was loaded before is replaced, not added again."""
+    def ingest_files(self, inputs: Paths) -> None:
+        """Load text files, each known by its full path and given with all of its pieces."""
+        listing = whole_files(self._spark, inputs)
+        self.ingest(read_numbered_lines(self._spark, inputs), listing)
+
+    def ingest(self, lines: DataFrame, listing: DataFrame | None = None) -> None:
+        """Load numbered lines. A file that was loaded before is replaced, not added again.
+
+        The files are those of the ``listing``, which may name empty ones, or else of the lines.
+        """
         rejected = F.col("error").isNotNull()
         records = with_date_and_flags(with_file_year(parse_lines(lines))).withColumns(
             {"rejected": rejected, "line": F.when(rejected, F.col("line"))}
         )
-        files = delivered_files(lines).withColumn("rejected", F.explode(F.lit([False, True])))
-        self.table.replace(files, FILE_KEY, records)
+        files = delivered_files(lines if listing is None else listing)
+        outdated = files.withColumn("rejected", F.explode(F.lit([False, True])))
+        self.table.replace(outdated, FILE_KEY, records)
 
     def observations(self) -> DataFrame:
         """The accepted lines of all elements as typed rows, with their file and line number."""

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.readings import is_reading
-from isotherm.operators.records import OnError, validate
+from isotherm.operators.records import OnError, parse_lines, validate, with_file_year
 from isotherm.operators.rendering import means_report, series_report
 from isotherm.operators.summaries import (
     direct_means,
     finalize_means,
-    merge_station_years,
     merge_summaries,
     station_means,
     station_series,
@@ -19,8 +18,17 @@ from isotherm.operators.summaries import (
     summary_totals,
     with_means,
     yearly_means,
+    yearly_totals,
+)
+from isotherm.sources.archive import (
+    ALL_YEARS,
+    Paths,
+    YearSpan,
+    read_archive,
+    read_lines,
+    read_observations,
+    require_apart,
 )
-from isotherm.sources.archive import ALL_YEARS, Paths, YearSpan, read_archive, read_observations
 from isotherm.sources.files import Files
 from isotherm.sources.reports import add_report_files, write_report
 from isotherm.sources.scratch import materialize
@@ -52,6 +60,7 @@ def run_station_means(
     replace: bool = False,
 ) -> None:
     """Report each station's mean TMIN and TMAX over all inputs, or over one year's files."""
+    require_apart(spark, inputs, output)
     if year is None:
         observations = read_observations(spark, inputs, temperatures_only=True)
     else:
@@ -72,6 +81,7 @@ def run_summarized_means(
     The summaries stay in ``_summaries/by_file`` within the output folder, where readers of the
     report do not see them. Returns each station's number of files, totals and means.
     """
+    require_apart(spark, inputs, output)
     readings = validate(read_observations(spark, inputs, temperatures_only=True), on_error)
     by_file = summarize(readings, ("source_file", "station_id"))
     with Files(spark).publishing(output, replace) as draft:
@@ -94,6 +104,7 @@ def run_station_series(
     replace: bool = False,
 ) -> None:
     """Report each station's annual means in year order, over all inputs or a span of years."""
+    require_apart(spark, inputs, output)
     archive = read_archive(spark, inputs, years, temperatures_only=True)
     yearly = yearly_means(validate(archive, on_error), truncate)
     write_report(series_report(station_series(yearly), zero_fill_last), output, replace)
@@ -106,15 +117,16 @@ def publish_series(
     truncate: bool = True,
     zero_fill_last: bool = True,
     replace: bool = False,
-) -> DataFrame:
-    """Write the series report of any summaries that have a station and a year; return its lines.
+) -> None:
+    """Write the series report of any summaries that have a station and a year."""
+    write_report(series_lines(yearly_totals(summaries), truncate, zero_fill_last), output, replace)
 
-    A table's ids may hold commas or line breaks, so the lines are not taken from the files.
-    """
-    yearly = finalize_means(merge_station_years(summaries), truncate)
-    report = materialize(series_report(station_series(yearly), zero_fill_last))
-    write_report(report, output, replace)
-    return report
+
+def series_lines(
+    totals: DataFrame, truncate: bool = True, zero_fill_last: bool = True
+) -> DataFrame:
+    """The lines of the series report, from one summary for each station and year."""
+    return series_report(station_series(finalize_means(totals, truncate)), zero_fill_last)
 
 
 def run_yearly_reports(
@@ -122,22 +134,30 @@ def run_yearly_reports(
 ) -> list[FailedYear]:
     """Write a station means report to ``output/year=YYYY`` for each year with no malformed line.
 
-    The archive is read once for all years: malformed lines pass through the same aggregation as
-    the readings, each under a key of its own. Files without a year are not read. Returns the
-    years that failed, which leave nothing in the output.
+    One pass over the archive serves all years. A year's malformed lines, however many, leave one
+    row in it, which points to a file; only that file is read again to name a line. Files without a
+    year are not read. Returns the years that failed, which leave nothing in the output.
     """
-    groups = read_archive(spark, inputs, ALL_YEARS).groupBy(
-        "year",
-        F.when(is_reading(), F.col("station_id")).alias("station_id"),
-        F.when(F.isnotnull("error"), F.struct("source_file", "error", "line")).alias("offence"),
-    )
+    require_apart(spark, inputs, output)
+    station = F.when(is_reading(), F.col("station_id")).alias("station_id")
+    blamed = F.min(F.when(F.isnotnull("error"), F.xxhash64("source_file"))).alias("blamed")
+    groups = read_archive(spark, inputs, ALL_YEARS).groupBy("year", station)
     files = Files(spark)
     with files.publishing(output, replace) as draft:
-        means = materialize(groups.agg(*direct_means()))
-        offences = dict(means.groupBy("year").agg(F.min("offence")).collect())
-        passed = [year for year, offence in offences.items() if offence is None]
+        means = materialize(groups.agg(*direct_means(), blamed))
+        verdicts = dict(means.groupBy("year").agg(F.min("blamed")).collect())
+        passed = [year for year, file in verdicts.items() if file is None]
         for year in passed:
             files.make_folder(f"{draft}/year={year}")
         stations = means.where(F.col("year").isin(passed) & F.isnotnull("station_id"))
         add_report_files(means_report(stations), draft, split_by=("year",))
-    return sorted(FailedYear(year, *offence) for year, offence in offences.items() if offence)
+    return _offences(spark, inputs, [file for file in verdicts.values() if file is not None])
+
+
+def _offences(spark: SparkSession, inputs: Paths, file_hashes: list[int]) -> list[FailedYear]:
+    if not file_hashes:
+        return []
+    lines = read_lines(spark, inputs, ALL_YEARS).where(F.xxhash64("source_file").isin(file_hashes))
+    malformed = with_file_year(parse_lines(lines)).where(F.isnotnull("error"))
+    offences = malformed.groupBy("year").agg(F.min(F.struct("source_file", "error", "line")))
+    return sorted(FailedYear(year, *offence) for year, offence in offences.collect())

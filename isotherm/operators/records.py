@@ -70,9 +70,9 @@ def with_file_year(parsed: DataFrame) -> DataFrame:
     return _evaluate_once(parsed, year=year_of_file(F.col("file_name"))).withColumn("error", error)
 
 
-def delivered_files(lines: DataFrame) -> DataFrame:
-    """The ``folder, file_name, year`` of each file that the lines come from."""
-    return lines.select(FILE_KEY).distinct().withColumn("year", year_of_file(F.col("file_name")))
+def delivered_files(rows: DataFrame) -> DataFrame:
+    """The ``folder, file_name, year`` of each file that lines come from or a listing names."""
+    return rows.select(FILE_KEY).distinct().withColumn("year", year_of_file(F.col("file_name")))
 
 
 def with_date_and_flags(parsed: DataFrame) -> DataFrame:

@@ -24,14 +24,18 @@ SUMMARY_SCHEMA = ", ".join(f"{name} bigint" for name in SUMMARY_COLUMNS)
 
 def to_summary_rows(observations: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     """Each reading as a summary of its own, ready to be merged with stored summaries."""
+    return temperatures(observations).select(*keys, *summary_of_row())
+
+
+def summary_of_row() -> list[Column]:
+    """The summary columns of one row with a value; all zero unless it is a temperature."""
     one = F.lit(1).cast("bigint")
-    return temperatures(observations).select(
-        *keys,
+    return [
         only_for(TMIN).otherwise(0).alias("tmin_sum"),
         only_for(TMIN, one).otherwise(0).alias("tmin_count"),
         only_for(TMAX).otherwise(0).alias("tmax_sum"),
         only_for(TMAX, one).otherwise(0).alias("tmax_count"),
-    )
+    ]
 
 
 def summary_totals() -> list[Column]:
@@ -39,6 +43,19 @@ def summary_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in SUMMARY_COLUMNS]
 
 
+def wide_totals() -> list[Column]:
+    """Like :func:`summary_totals`, with decimal sums, for when only their means are returned.
+
+    A sum's high and low half are added up apart, as integers, which is exact and stays fast.
+    """
+
+    def total(name: str) -> Column:
+        high, low = f"sum({name} div {2**32})", f"sum({name} % {2**32})"
+        return F.expr(f"cast({high} AS decimal(19, 0)) * {2**32} + {low}")
+
+    return [(total(n) if n.endswith("_sum") else F.sum(n)).alias(n) for n in SUMMARY_COLUMNS]
+
+
 def merge_summaries(summaries: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     """One summary per key. Under Spark's ANSI mode, a sum beyond 64 bits fails the job."""
     return summaries.groupBy(*keys).agg(*summary_totals())
@@ -96,7 +113,12 @@ def station_means(observations: DataFrame) -> DataFrame:
 
 def yearly_means(observations: DataFrame, truncate: bool = True) -> DataFrame:
     """The means per station and ``year``, in whole units unless ``truncate`` is off."""
-    return finalize_means(summarize(observations, STATION_YEAR), truncate)
+    return finalize_means(yearly_totals(to_summary_rows(observations, STATION_YEAR)), truncate)
+
+
+def yearly_totals(summaries: DataFrame) -> DataFrame:
+    """The :func:`wide_totals` of each station and year, which no sum beyond 64 bits can fail."""
+    return summaries.groupBy(*STATION_YEAR).agg(*wide_totals())
 
 
 def station_series(yearly: DataFrame) -> DataFrame:
@@ -117,4 +139,4 @@ def pooled_means(sources: Mapping[str, DataFrame]) -> DataFrame:
         *(to_summary_rows(rows).withColumn("source", F.lit(name)) for name, rows in sources.items())
     )
     shares = (F.count_if(F.col("source") == name).alias(f"n_{name}") for name in sources)
-    return finalize_means(readings.groupBy("station_id").agg(*shares, *summary_totals()))
+    return finalize_means(readings.groupBy("station_id").agg(*shares, *wide_totals()))

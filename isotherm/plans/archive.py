@@ -12,18 +12,25 @@ from isotherm.jobs.ingest import IngestedArchive
 from isotherm.operators import audit
 from isotherm.operators.comparison import report_changes
 from isotherm.operators.records import FILE_KEY, parse_lines, with_file_year
-from isotherm.operators.summaries import counted_means, merge_station_years, summarize
+from isotherm.operators.summaries import (
+    STATION_YEAR,
+    counted_means,
+    merge_station_years,
+    merge_summaries,
+    summarize,
+)
 from isotherm.plans import sql
-from isotherm.sources.archive import list_files, read_numbered_lines, read_observations
+from isotherm.sources.archive import list_files, read_observations
 from isotherm.sources.files import literal
 from isotherm.sources.reports import read_report
 from isotherm.sources.scratch import scratch_folder
 from isotherm.sources.tables import load_table
 from isotherm.sources.unpacking import unpack_archive
 
-# The folders of first and of second deliveries, and the years that the reports are set up for.
+# The folders of first deliveries, second ones and ledgers, and the years of the reports.
 MAIN_FOLDER = "main"
 RESENT_FOLDER = "resent"
+KEYED_FOLDER = "keyed"
 REPORT_YEAR = 1991
 SERIES_YEARS = (1880, 1889)
 
@@ -193,8 +200,9 @@ def archive_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
     """The lines that ingesting the text files rejects, with their place in the file and why."""
     inputs, output = _unpacked(spark, tables)
     archive = IngestedArchive(spark, output)
-    archive.ingest(read_numbered_lines(spark, inputs))
-    return archive.quarantine().withColumns({key: percent_decoded(F.col(key)) for key in FILE_KEY})
+    archive.ingest_files(inputs)
+    rejected = archive.quarantine().withColumn("folder", F.substring_index("folder", "/", -1))
+    return rejected.withColumns({key: percent_decoded(F.col(key)) for key in FILE_KEY})
 
 
 ARCHIVE_QUARANTINE_JOB_SQL = f"""
@@ -239,6 +247,27 @@ WHERE year IS NOT NULL AND NOT (
 GROUP BY ALL"""
 
 
+def multi_archive_load_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Station-year summaries per archive, after two runs over ``by_year`` folders of equal names.
+
+    One archive is in both runs, so the second replaces its rows and leaves the others' alone.
+    """
+    lines, folder = load_table(spark, tables, "archive_lines"), scratch_folder(spark, "archives")
+    archives = unpack_archive(lines, f"{folder}/archives", subfolder="by_year")
+    table = incremental.station_file_table(spark, f"{folder}/summaries")
+    for absent in (KEYED_FOLDER, MAIN_FOLDER):
+        if inputs := [literal(path) for name, path in archives.items() if name != absent]:
+            incremental.load_archives(spark, inputs, table, on_error="drop")
+    archive = percent_decoded(F.split_part("folder", F.lit("/"), F.lit(-2)))
+    return merge_summaries(table.read().withColumn("archive", archive), ("archive", *STATION_YEAR))
+
+
+MULTI_ARCHIVE_LOAD_JOB_SQL = f"""
+WITH {sql.PARSED_LINES}
+SELECT folder AS archive, station_id, year, {sql.SUMMARY}
+FROM line_readings WHERE year IS NOT NULL GROUP BY ALL"""
+
+
 def series_report_changes(spark: SparkSession, tables: str) -> DataFrame:
     """What readers of the series report see change when second deliveries replace their files."""
     lines, folder = load_table(spark, tables, "archive_lines"), scratch_folder(spark, "changes")

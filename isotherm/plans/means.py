@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.jobs.reports import publish_series
+from isotherm.jobs.reports import series_lines
 from isotherm.operators import rendering, summaries
 from isotherm.operators.records import by_file_year, parse_lines, temperatures
 from isotherm.operators.summaries import STATION_YEAR
 from isotherm.plans import sql
-from isotherm.sources.scratch import scratch_folder
+from isotherm.sources.reports import write_report
+from isotherm.sources.scratch import materialize, scratch_folder
 from isotherm.sources.tables import load_table, store_table
 
 
@@ -66,7 +67,8 @@ GROUP BY ALL"""
 
 def yearly_means(spark: SparkSession, tables: str) -> DataFrame:
     """Means per station and year, truncated as the series report has them and exact."""
-    yearly = summaries.with_means(station_year_summaries(spark, tables), truncate=True)
+    totals = summaries.yearly_totals(temperature_summary_rows(spark, tables))
+    yearly = summaries.with_means(totals, truncate=True)
     return summaries.with_means(yearly, prefix="exact").drop(*summaries.SUMMARY_COLUMNS)
 
 
@@ -105,10 +107,14 @@ SERIES_REPORT_SQL = f"WITH {sql.READINGS} {sql.series_lines('readings')}"
 
 
 def exact_series_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Publish the series report with exact means and ``NULL`` for every missing one."""
-    readings = temperature_summary_rows(spark, tables)
+    """Replace the published series report by one with exact means and ``NULL`` for missing ones."""
+    totals = materialize(summaries.yearly_totals(temperature_summary_rows(spark, tables)))
     output = f"{scratch_folder(spark, 'exact-series')}/report"
-    return publish_series(readings, output, truncate=False, zero_fill_last=False, replace=True)
+    write_report(series_lines(totals), output)
+    exact = series_lines(totals, truncate=False, zero_fill_last=False)
+    write_report(exact, output, replace=True)
+    # A table's ids may hold commas or line breaks, so the lines are not taken from the files.
+    return exact
 
 
 EXACT_SERIES_REPORT_SQL = f"""

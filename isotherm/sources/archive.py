@@ -1,13 +1,17 @@
 """Yearly text files: ``station,yyyyMMdd,element,value,m_flag,q_flag,s_flag,obs_time``.
 
-A file's name starts with its year. A large file may be continued in further pieces named
-``NAME~piece1``, ``NAME~piece2`` and so on, which all count as the file ``NAME``.
+A file's name starts with its year, and a file is known by its full path. A large file may be
+continued in further pieces named ``NAME~piece1``, ``NAME~piece2`` and so on, which all count as
+the file ``NAME``. If its pieces arrive over time, naming them ``NAME~piece1of3`` to
+``NAME~piece3of3`` tells the loaders when it is complete.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +27,8 @@ YearSpan = tuple[int, int]
 ALL_YEARS = (0, 9999)
 PIECE_MARK = "~piece"
 
+_PIECE = re.compile(rf"{PIECE_MARK}([0-9]+)(?:of([0-9]+))?(?:\.gz)?$")
+
 
 def read_observations(
     spark: SparkSession, paths: Paths, temperatures_only: bool = False
@@ -47,8 +53,8 @@ def read_archive(
 def read_lines(spark: SparkSession, paths: Paths, years: YearSpan | None = None) -> DataFrame:
     """The lines of files, folders and patterns: ``source_file, folder, file_name, line``.
 
-    The inputs form one bag: a file that is reached through two paths is read twice. With
-    ``years``, a first and a last year, the files of all other years are never opened.
+    ``folder`` is a full path. The inputs form one bag: a file that is reached through two paths is
+    read twice. With ``years``, a first and a last year, the files of other years are never opened.
     """
     scans = (_scan(spark, layer, years) for layer in _disjoint_layers(_resolve(spark, paths)))
     return union_inputs(*scans).select(*_file_columns(), "line")
@@ -63,7 +69,7 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     scan = _scan(spark, _disjoint_layers(_resolve(spark, paths))[0])
     scan = scan.withColumn("row_id", F.monotonically_increasing_id())
     lines = store_table(scan, f"{scratch_folder(spark, 'numbering')}/lines")
-    piece = F.concat(F.lit("0"), F.regexp_extract("name", f"{PIECE_MARK}([0-9]+)", 1))
+    piece = F.concat(F.lit("0"), F.regexp_extract("name", _PIECE.pattern, 1))
     splits = Window.partitionBy("source_file").orderBy(piece.cast("bigint"), "start")
     lines_before = F.sum("n_lines").over(splits) - F.col("n_lines")
     offsets = (
@@ -81,10 +87,48 @@ def list_files(spark: SparkSession, paths: Paths) -> dict[str, list[str]]:
     files = Files(spark)
     pieces = defaultdict(list)
     for piece in sorted({found for path in _resolve(spark, paths) for found in files.walk(path)}):
-        pieces[piece.partition(PIECE_MARK)[0]].append(piece)
+        pieces[_PIECE.sub("", piece)].append(piece)
     return dict(pieces)
 
 
+def incomplete_files(spark: SparkSession, listing: dict[str, list[str]]) -> set[str]:
+    """The listed files that lack a piece, be it undelivered or only left out of the inputs."""
+    files = Files(spark)
+    folders = {name.rpartition("/")[0] for name in listing}
+    patterns = (f"{literal(folder)}/*{PIECE_MARK}*" for folder in folders)
+    beside = {path for pattern in patterns for path in files.glob(pattern)}
+    left_out = {_PIECE.sub("", path) for path in beside.difference(*listing.values())}
+    return {name for name, pieces in listing.items() if name in left_out or not _is_whole(pieces)}
+
+
+def whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``folder, file_name`` of each input file, even an empty one. None may lack a piece."""
+    listing = list_files(spark, paths)
+    if incomplete := incomplete_files(spark, listing):
+        raise ValueError(f"Not all pieces of {min(incomplete)} are among the inputs")
+    rows = [dict(zip(FILE_KEY, name.rsplit("/", 1))) for name in listing]
+    schema = pa.schema((column, pa.string()) for column in FILE_KEY)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+
+
+def require_apart(spark: SparkSession, inputs: Paths, output: str) -> None:
+    """Fail if replacing the output would take away an input or a part of one."""
+    files = Files(spark)
+    if files.exists(output):
+        target = files.qualified(output)
+        for path in _resolve(spark, inputs):
+            if f"{path}/".startswith(f"{target}/") or target.startswith(f"{path}/"):
+                raise ValueError(f"The output {output} overlaps the input {path}")
+
+
+def _is_whole(pieces: list[str]) -> bool:
+    marks = [_PIECE.search(piece) for piece in pieces]
+    numbers = sorted(int(mark[1]) if mark else 0 for mark in marks)
+    totals = {int(mark[2]) for mark in marks if mark and mark[2]}
+    expected = range(1, max(totals) + 1) if totals else range(len(pieces))
+    return len(totals) <= 1 and numbers == list(expected)
+
+
 def _resolve(spark: SparkSession, paths: Paths) -> list[str]:
     files = Files(spark)
     resolved = []
@@ -130,11 +174,16 @@ def _scan(spark: SparkSession, paths: list[str], years: YearSpan | None = None)
 
 def _file_columns() -> list[Column]:
     """The file that a piece belongs to, from the piece's URI-encoded ``path`` and ``name``."""
-    folder = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+
+    def unmarked(column: str) -> Column:
+        whole = F.regexp_replace(column, _PIECE.pattern, "")
+        return F.when(F.col("name").contains(PIECE_MARK), whole).otherwise(F.col(column))
+
+    folder = F.left("path", F.length("path") - F.length("name") - 1)
     return [
-        F.substring_index("path", PIECE_MARK, 1).alias("source_file"),
+        unmarked("path").alias("source_file"),
         percent_decoded(folder).alias("folder"),
-        percent_decoded(F.substring_index("name", PIECE_MARK, 1)).alias("file_name"),
+        percent_decoded(unmarked("name")).alias("file_name"),
     ]
 
 

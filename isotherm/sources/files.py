@@ -42,6 +42,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its file system, as listings spell it."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def require_absent(self, path: str) -> None:
         """Fail before any work is done if an output path is taken."""
         if self.exists(path):

@@ -17,14 +17,15 @@ _UNSAFE_IN_NAME = re.compile(r"[^\w.-]|^[._]|_$|\.(?=(?:bz2|deflate|gzip|lz4|sna
 
 
 def unpack_archive(
-    lines: DataFrame, target: str, lines_per_piece: int | None = None
+    lines: DataFrame, target: str, lines_per_piece: int | None = None, subfolder: str = ""
 ) -> dict[str, str]:
     """Write numbered lines, unchanged and in order, to the files ``target/folder/file_name``.
 
     Names that end in ``.gz`` are compressed, and names unfit for a file system are
     percent-encoded. A file of more than ``lines_per_piece`` lines is written in pieces, so that
     neither writing nor reading it falls to a single task; by default a piece is a quarter of a
-    shuffle partition. Returns the path of each folder.
+    shuffle partition. With ``subfolder``, each folder holds its files in one of that name.
+    Returns, for each folder, the path at which its files lie.
     """
     spark = lines.sparkSession
     if lines_per_piece is None:
@@ -39,11 +40,13 @@ def unpack_archive(
         _write_slots(slots.where(is_compressed), f"{draft}/_parts/compressed", "gzip")
         parts = files.glob(f"{literal(draft)}/_parts/*/slot=*/part-*")
         names = {part: _name_for(part) for part in parts}
-        folders = sorted({name.partition("/")[0] for name in names.values()})
-        for folder in folders:
-            files.make_folder(f"{draft}/{folder}")
-        files.rename_all({part: f"{draft}/{name}" for part, name in names.items()})
-    return {unquote(folder): f"{target}/{folder}" for folder in folders}
+        folders = {folder: f"{folder}/{subfolder}".rstrip("/") for folder, _ in names.values()}
+        for path in folders.values():
+            files.make_folder(f"{draft}/{path}")
+        files.rename_all(
+            {part: f"{draft}/{folders[folder]}/{name}" for part, (folder, name) in names.items()}
+        )
+    return {unquote(folder): f"{target}/{path}" for folder, path in sorted(folders.items())}
 
 
 def _write_slots(slots: DataFrame, path: str, compression: str) -> None:
@@ -52,12 +55,12 @@ def _write_slots(slots: DataFrame, path: str, compression: str) -> None:
     ordered.select("slot", "line").write.partitionBy("slot").text(path, compression=compression)
 
 
-def _name_for(part: str) -> str:
+def _name_for(part: str) -> tuple[str, str]:
     *names, piece = part.split("/")[-2].removeprefix("slot=").split("_")
     folder, name = (_storable(bytes.fromhex(text).decode()) for text in names)
     if piece != "0":
         name += f"{PIECE_MARK}{piece}{'.gz' if part.endswith('.gz') else ''}"
-    return f"{folder}/{name}"
+    return folder, name
 
 
 def _storable(name: str) -> str:

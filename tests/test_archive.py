@@ -24,7 +24,7 @@ def test_a_file_counts_once_for_every_path_that_leads_to_it(spark, tmp_path):
 def test_names_are_read_as_they_are_on_disk(spark, tmp_path):
     root = write_files(tmp_path, {"year=1 a/1880 [x]+5%.csv": ["line"], "_skipped": ["hidden"]})
     assert rows_of(read_lines(spark, root), "folder", "file_name", "line") == [
-        ("year=1 a", "1880 [x]+5%.csv", "line")
+        (f"file:{root}/year=1 a", "1880 [x]+5%.csv", "line")
     ]
 
 
@@ -54,7 +54,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     files = {"1880.csv": range(1, 901), "1881.csv.gz": range(1, 301), "1882.csv": range(1, 4)}
     root = write_files(tmp_path / "main", files)
     numbered = rows_of(read_numbered_lines(spark, [root, root, f"{root}/1880.csv"]))
-    assert numbered == [("main", name, n, str(n)) for name, lines in files.items() for n in lines]
+    assert numbered == [(f"file:{root}", name, n, str(n)) for name in files for n in files[name]]
 
 
 def test_unpacking_restores_files_byte_for_byte(spark, tmp_path):
@@ -72,7 +72,8 @@ def test_a_large_file_is_unpacked_in_pieces_that_read_as_one_file(spark, tmp_pat
     target = f"{tmp_path}/out"
     unpack_archive(frame(spark, "archive_lines", lines), target, lines_per_piece=2)
     assert [len(pieces) for pieces in list_files(spark, target).values()] == [12, 12]
-    assert rows_of(read_numbered_lines(spark, target)) == lines
+    folder = f"file:{target}/main"
+    assert rows_of(read_numbered_lines(spark, target)) == [(folder, *line[1:]) for line in lines]
 
 
 def test_names_from_the_data_cannot_lead_out_of_the_target(spark, tmp_path):

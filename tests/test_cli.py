@@ -127,6 +127,85 @@ def test_loading_a_corrected_delivery(spark, run, tmp_path, out):
     assert rows_of(station_file_table(spark, str(out)).read(), "station_id") == [("B",)]
 
 
+def stored_sums(spark, command, store):
+    if command == "ingest":
+        return rows_of(IngestedArchive(spark, str(store)).observations(), "value")
+    return rows_of(station_year_table(spark, str(store)).read(), "tmax_sum")
+
+
+def test_a_late_piece_is_loaded_once(spark, run, tmp_path, out):
+    for name, value in (("1880.csv", 1), ("1880.csv~piece1", 2), ("1880.csv~piece1", 2)):
+        archive = write_files(tmp_path / "in", {name: [f"A,x,TMAX,{value}"]})
+        assert run("load-summaries", archive, out) == 0
+    assert stored_sums(spark, "load-summaries", out) == [(3,)]
+
+
+def test_a_file_waits_for_the_pieces_that_it_is_known_to_have(spark, run, tmp_path, out, capsys):
+    early = {"1880.csv~piece1of2": ["A,x,TMAX,1"], "1881.csv~piece1": ["A,x,TMAX,4"]}
+    late = {"1880.csv~piece2of2": ["A,x,TMAX,2"], "1881.csv": ["A,x,TMAX,8"]}
+    assert run("load-summaries", write_files(tmp_path / "in", early), out) == 0
+    assert stored_sums(spark, "load-summaries", out) == []
+    assert run("load-summaries", write_files(tmp_path / "in", late), out) == 0
+    assert stored_sums(spark, "load-summaries", out) == [(3,), (12,)]
+    assert [line[0] for line in capsys.readouterr().out.splitlines()] == ["2", "0"]
+
+
+@pytest.mark.parametrize("command", ["ingest", "load-delivery"])
+def test_a_piece_without_its_siblings_is_refused(spark, run, tmp_path, out, command):
+    files = {"1880.csv": ["A,x,TMAX,1"], "1880.csv~piece1": ["B,x,TMAX,2"]}
+    archive = write_files(tmp_path / "a~piece1 [é]", files).replace("[", "\\[")
+    assert run(command, archive, out) == 0
+    assert [run(command, f"{archive}/{name}", out) for name in files] == [1, 1]
+    assert run(command, f"{archive}/1880*", out) == 0
+    assert stored_sums(spark, command, out) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("command", ["ingest", "load-delivery"])
+@pytest.mark.parametrize("runs", [[["us", "de"], ["de"]], [["us"], ["de"]]])
+def test_equally_named_folders_stay_apart(spark, run, tmp_path, out, command, runs):
+    files = {"us/by_year/1880.csv": ["A,x,TMAX,1"], "de/by_year/1880.csv": ["A,x,TMAX,2"]}
+    write_files(tmp_path, files)
+    for archives in runs:
+        assert run(command, *(tmp_path / name / "by_year" for name in archives), out) == 0
+    assert run(command, tmp_path / "fr/by_year", out) == 1
+    assert stored_sums(spark, command, out) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("command", ["ingest", "load-delivery"])
+def test_an_emptied_file_takes_its_rows_along(spark, run, tmp_path, out, command):
+    for lines in (["A,x,TMAX,1"], []):
+        archive = write_files(tmp_path / "in", {"1880.csv": lines, "1880b": ["A,x,TMAX,2"]})
+        assert run(command, archive, out) == 0
+    assert stored_sums(spark, command, out) == [(2,)]
+
+
+def test_an_empty_correction_replaces_the_file_of_the_one_folder_named(spark, run, tmp_path, out):
+    files = {"us/main/1880.csv": ["A,x,TMAX,1"], "de/main/1880.csv": ["A,x,TMAX,2"]}
+    write_files(tmp_path, files | {"resent/1880.csv": []})
+    assert run("load-delivery", tmp_path / "*/main", out) == 0
+    assert run("load-delivery", tmp_path / "resent", out, "--corrects", "main") == 1
+    assert run("load-delivery", tmp_path / "resent", out, "--corrects", tmp_path / "us/main") == 0
+    assert stored_sums(spark, "load-delivery", out) == [(2,)]
+
+
+@pytest.mark.parametrize(
+    "command",
+    ["station-means", "summarized-means", "station-series", "yearly-reports", "table-series"],
+)
+def test_a_report_never_replaces_an_input(run, tmp_path, capsys, command):
+    archive = write_files(tmp_path / "data/in", {"1880.csv": ["A,x,TMAX,1"]})
+    for output in (archive, f"file://{archive}/", f"{archive}/..", f"{archive}/1880.csv"):
+        assert run(command, archive, output, "--replace") == 1
+        assert "overlaps the input" in capsys.readouterr().err
+    assert Path(archive, "1880.csv").read_text() == "A,x,TMAX,1\n"
+
+
+def test_a_series_survives_a_sum_beyond_64_bits(run, tmp_path, out):
+    lines = [f"A,x,TMAX,{9 * 10**18}", f"A,x,TMIN,{-9 * 10**18}"] * 2
+    assert run("station-series", write_files(tmp_path / "in", {"1880.csv": lines}), out) == 0
+    assert report_lines(out) == ["A,[(1880,-9.0E18,9.0E18)]"]
+
+
 def test_revising(spark, run, awkward_tables, tmp_path, out):
     inputs = [f"{awkward_tables}/{name}.parquet" for name in ("observations", "obs_revisions")]
     assert run("revise", *inputs, out) == run("revise-summaries", *inputs, tmp_path / "sums") == 0

@@ -104,6 +104,19 @@ def test_a_malformed_line_fails_only_its_own_year(spark, tmp_path):
     }
 
 
+def test_a_wholly_malformed_year_is_one_stored_row(spark, tmp_path, monkeypatch):
+    materialize, stored = reports.materialize, []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(reports, "materialize", recording)
+    archive = write_files(tmp_path / "in", {"1880.csv": (f"A;x;TMAX;{n}" for n in range(5000))})
+    (failure,) = reports.run_yearly_reports(spark, archive, f"{tmp_path}/out")
+    assert failure.line == "A;x;TMAX;0" and [rows.count() for rows in stored] == [1]
+
+
 @pytest.mark.parametrize("job", [*JOBS, reports.run_yearly_reports])
 def test_each_file_is_sorted_by_the_bytes_of_the_id(spark, configure, tmp_path, job):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
