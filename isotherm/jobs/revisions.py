@@ -5,33 +5,38 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.readings import is_temperature
 from isotherm.operators.layout import rebalanced
-from isotherm.operators.records import by_file_year, temperatures
+from isotherm.operators.membership import without_keys
+from isotherm.operators.records import temperatures
 from isotherm.operators.revisions import (
     READING_KEY,
     latest_revisions,
-    overlay,
-    touched_station_years,
+    touched_summaries,
     unknown_revisions,
     without_deleted,
 )
-from isotherm.operators.summaries import STATION_YEAR, summarize
+from isotherm.operators.summaries import STATION_YEAR
 from isotherm.sources.scratch import as_lookup, materialize
 from isotherm.sources.snapshots import SnapshotTable
 from isotherm.sources.tables import SCHEMAS, empty_table
 
-_SCHEMA = f"{SCHEMAS['observations']}, revision_id bigint, issued_at timestamp, change_kind string"
-_CONTENT = ("value", "q_flag")
+_SCHEMA = (
+    f"{SCHEMAS['observations']}, "
+    "revision_id bigint, issued_at timestamp, change_kind string, origin int"
+)
+# The origins of rows: filed under the year of their date, filed under another, or from the log.
+_ON_TIME, _MISFILED, _REVISED = range(3)
 
 
 class RevisedObservations:
     """A stored observation table, divided by year, into which revisions are merged.
 
     A revised row remembers when its revision was issued, and a deleted one stays as a marker.
-    So batches of the log can be applied in any order and any number of times.
+    So batches of the log can be applied in any order and any number of times. Within a year, rows
+    are stored apart by their origin, so that a batch can tell which partitions hold its readings.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = SnapshotTable(spark, f"{path}/observations", _SCHEMA, ["file_year"])
+        self.table = SnapshotTable(spark, f"{path}/observations", _SCHEMA, ["file_year", "origin"])
         self._set_aside = SnapshotTable(spark, f"{path}/set_aside", SCHEMAS["obs_revisions"])
 
     def seed(self, observations: DataFrame) -> None:
@@ -39,19 +44,26 @@ class RevisedObservations:
         self.table.seed(_in_table_layout(observations))
 
     def apply(self, revisions: DataFrame) -> None:
-        """Merge a batch of revisions, rewriting only the years that it touches."""
+        """Merge a batch of revisions. Of other years, it reads only the dates of misfiled rows."""
         self._set_aside.merge(unknown_revisions(revisions), DataFrame.distinct)
-        incoming = as_lookup(latest_revisions(revisions))
-        # Unrevised rows always lose. Without their content, a reading's many rows collapse to one.
-        content = {name: F.when(F.isnotnull("revision_id"), F.col(name)) for name in _CONTENT}
-        stored = self.table.read().withColumns(content).select(incoming.columns).distinct()
-        contenders = materialize(stored.join(incoming, READING_KEY, "left_semi").union(incoming))
-        outdated = contenders.select(*READING_KEY, "file_year").distinct()
-        self.table.replace(outdated, READING_KEY, _in_table_layout(latest_revisions(contenders)))
+        incoming = materialize(latest_revisions(revisions))
+        years, origin = incoming.select("file_year").distinct(), F.col("origin")
+        is_dated_so = F.year("obs_date").isin([year for (year,) in years.collect()])
+        misfiled = self.table.read().where((origin == _MISFILED) & is_dated_so)
+        own = years.withColumn("origin", F.explode(F.lit([_ON_TIME, _REVISED])))
+
+        def rewrite(stored: DataFrame) -> DataFrame:
+            # Unrevised rows always lose, so only earlier revisions contend with the new ones.
+            earlier = stored.where(origin == _REVISED).select(incoming.columns)
+            winners = _in_table_layout(latest_revisions(earlier.union(incoming)))
+            unrevised = without_keys(stored.where(origin != _REVISED), incoming, READING_KEY)
+            return unrevised.unionByName(winners)
+
+        self.table.update(own.union(misfiled.select(own.columns)), rewrite)
 
     def current(self) -> DataFrame:
         """The observations in force, each with the id of the revision it stems from, if any."""
-        return without_deleted(self.table.read())
+        return without_deleted(self.table.read()).drop("origin")
 
     def set_aside(self) -> DataFrame:
         """The revisions that were not applied because their kind is unknown."""
@@ -65,15 +77,17 @@ def revise_summaries(observations: DataFrame, revisions: DataFrame, table: Snaps
     applying a log again changes nothing. Those left without readings are dropped.
     """
     winners = as_lookup(latest_revisions(revisions.where(is_temperature())))
-    readings = temperatures(observations)
-    touched = as_lookup(by_file_year(touched_station_years(readings, winners)))
-    revised = by_file_year(without_deleted(overlay(readings, winners)))
-    key = list(STATION_YEAR)
-    fresh = summarize(revised, key).join(touched, key, "left_semi")
-    table.replace(touched, key, rebalanced(fresh, "year"))
+    touched = materialize(touched_summaries(temperatures(observations), winners))
+    fresh = touched.where(F.col("tmin_count") + F.col("tmax_count") > 0)
+    table.replace(touched.select(*STATION_YEAR), STATION_YEAR, rebalanced(fresh, "year"))
 
 
 def _in_table_layout(rows: DataFrame) -> DataFrame:
-    """Observations or revisions with nulls for the other's columns, gathered by year."""
+    """Observations or revisions with nulls for the other's columns, gathered by partition."""
     widened = rows.unionByName(empty_table(rows.sparkSession, _SCHEMA), allowMissingColumns=True)
-    return rebalanced(widened, "file_year")
+    origin = (
+        F.when(F.isnotnull("revision_id"), _REVISED)
+        .when(~F.year("obs_date").eqNullSafe(F.col("file_year")), _MISFILED)
+        .otherwise(_ON_TIME)
+    )
+    return rebalanced(widened.withColumn("origin", origin), "file_year", "origin")

@@ -1,8 +1,11 @@
 """The supplier's change log: which change wins, what it does to a table, and its history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.operators.membership import KeyFilter
+from isotherm.operators.records import by_file_year
+from isotherm.operators.summaries import STATION_YEAR, summary_of_row, summary_totals
 from isotherm.sources.scratch import materialize
 
 READING_KEY = ["station_id", "obs_date", "element"]
@@ -35,30 +38,38 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
-def overlay(observations: DataFrame, winners: DataFrame) -> DataFrame:
-    """Put each winning revision in the place of all rows of its reading.
-
-    Deletes stay in the result as markers, which :func:`without_deleted` takes out.
-    """
-    untouched = observations.join(winners, READING_KEY, "left_anti")
-    return untouched.unionByName(winners, allowMissingColumns=True)
-
-
 def without_deleted(revised: DataFrame) -> DataFrame:
     """The observations in force, each with the ``revision_id`` that it stems from, if any."""
     is_deleted = F.col("change_kind").eqNullSafe("delete")
     return revised.where(~is_deleted).drop("change_kind", "issued_at")
 
 
-def touched_station_years(observations: DataFrame, winners: DataFrame) -> DataFrame:
-    """The ``station_id, file_year`` pairs in which revisions remove or add a row.
+def touched_summaries(readings: DataFrame, winners: DataFrame) -> DataFrame:
+    """The new summary of each station-year in which winning revisions remove or add a row.
 
-    A late report is filed under a later year than its date, so the log alone cannot tell.
+    A late report is filed under a later year than its date, so the log alone cannot tell which
+    these are. One join of the log's stations' readings finds them and yields their sums too. A
+    station-year that is left without readings has counts of zero.
     """
-    columns = ("station_id", "file_year")
-    filed = observations.select(*READING_KEY, "file_year").distinct()
-    replaced = filed.join(winners, READING_KEY, "left_semi")
-    return replaced.select(*columns).union(winners.select(*columns)).distinct()
+    stations = materialize(winners.select("station_id").distinct())
+    marks = winners.select(*READING_KEY, F.lit(True).alias("touched"))
+    filed = KeyFilter(stations, ["station_id"]).passing(readings).join(marks, READING_KEY, "left")
+
+    def counting_if(rows: DataFrame, counts: Column) -> DataFrame:
+        element = F.when(counts & F.isnotnull("value"), F.col("element")).alias("element")
+        return by_file_year(rows).select(*STATION_YEAR, "touched", element, "value")
+
+    adds_row = F.col("change_kind") != "delete"
+    added = counting_if(winners.withColumn("touched", F.lit(True)), adds_row)
+    return (
+        counting_if(filed, F.isnull("touched"))
+        .union(added)
+        .select(*STATION_YEAR, "touched", *summary_of_row())
+        .groupBy(*STATION_YEAR)
+        .agg(F.bool_or("touched").alias("touched"), *summary_totals())
+        .where("touched")
+        .drop("touched")
+    )
 
 
 def validity_periods(revisions: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The change log gives the same tables however it is divided, ordered, repeated or interrupted."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from isotherm.jobs.incremental import seed_station_years, station_year_table
 from isotherm.jobs.revisions import RevisedObservations, revise_summaries
 from isotherm.operators.revisions import validity_periods
 from isotherm.plans.maintenance import APPLY_REVISIONS_SQL, REVISED_SUMMARIES_SQL
-from isotherm.sources.tables import load_tables
+from isotherm.sources import scratch
+from isotherm.sources.tables import load_tables, store_table
 from tests.support import assert_matches_sql, day, frame, instant, observation, rows_of
 
 MONDAY = instant("1992-01-06")
@@ -56,6 +59,44 @@ def test_only_touched_summaries_change(spark, tmp_path):
     assert untouched and untouched <= set(table.read().inputFiles())
 
 
+@pytest.fixture
+def shuffled_rows(spark, configure, monkeypatch):
+    """With broadcasts of keys off, a function that tells how many rows an action shuffles."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", -1)
+    context = spark.sparkContext
+
+    def measure(action):
+        group, tracker = uuid.uuid4().hex, context.statusTracker()
+        context.setJobGroup(group, "measured")
+        action()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        store = context._jsc.sc().statusStore()
+        return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    return measure
+
+
+def test_a_small_log_shuffles_little_of_a_large_table(spark, tmp_path, shuffled_rows):
+    rows = [observation(f"S{n % 50}", day("1880-01-01", n // 50), "TMAX", n) for n in range(50_000)]
+    observations = store_table(frame(spark, "observations", rows), f"{tmp_path}/observations")
+    changes = [(n, "update", *rows[n][:3], 7, None, MONDAY) for n in range(0, 5000, 50)]
+    log = frame(spark, "obs_revisions", changes)
+    store = RevisedObservations(spark, f"{tmp_path}/store")
+    summaries = station_year_table(spark, f"{tmp_path}/summaries")
+    store.seed(observations)
+    seed_station_years(observations, summaries)
+    later_years = {path for path in store.table.read().inputFiles() if "=1880" not in path}
+    assert 0 < shuffled_rows(lambda: store.apply(log)) < len(rows) / 50
+    for_summaries = shuffled_rows(lambda: revise_summaries(observations, log, summaries))
+    assert 0 < for_summaries < len(rows) / 20
+    assert later_years and later_years <= set(store.table.read().inputFiles())
+    assert store.current().count() == len(rows)
+
+
 def test_history_of_a_reading_with_most_of_the_log(spark):
     def revision(number, station):
         issued_at = instant("1992-01-06", days=number // 150)
