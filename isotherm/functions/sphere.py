@@ -5,6 +5,7 @@ grid is one of cubes. So neither the date line nor the poles need any special tr
 """
 
 import math
+from collections.abc import Iterable
 from itertools import product
 
 from pyspark.sql import Column
@@ -14,6 +15,8 @@ EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 MIN_CUBE_KM = 0.01
 
+Box = tuple[Column, Column]
+
 
 def position(latitude: Column, longitude: Column) -> Column:
     """The point at the coordinates, given in degrees."""
@@ -27,14 +30,18 @@ def position(latitude: Column, longitude: Column) -> Column:
 
 def chord_km(start: Column, end: Column) -> Column:
     """The straight distance between two points, which is never more than that along the surface."""
-    dx, dy, dz = (start[axis] - end[axis] for axis in AXES)
-    return F.sqrt(dx * dx + dy * dy + dz * dz)
+    return _length(start[axis] - end[axis] for axis in AXES)
 
 
 def distance_km(start: Column, end: Column) -> Column:
     """The great-circle distance between two points."""
+    return arc_km(chord_km(start, end))
+
+
+def arc_km(straight_km: Column) -> Column:
+    """The great-circle distance between two points that are so far apart in a straight line."""
     diameter = 2 * EARTH_RADIUS_KM
-    return F.asin(F.least(chord_km(start, end) / diameter, F.lit(1.0))) * diameter
+    return F.asin(F.least(straight_km / diameter, F.lit(1.0))) * diameter
 
 
 def chord_of(surface_km: float) -> float:
@@ -48,10 +55,26 @@ def within_km(start: Column, end: Column, radius_km: float) -> Column:
     return chord_km(start, end) <= chord_of(radius_km)
 
 
-def box_gap_km(point: Column, low: Column, high: Column) -> Column:
-    """The straight distance from a point to the box between two corners; zero inside it."""
-    nearest = (F.least(F.greatest(point[axis], low[axis]), high[axis]).alias(axis) for axis in AXES)
-    return chord_km(point, F.struct(*nearest))
+def box(owner: str | None = None) -> Box:
+    """The box between the columns ``low`` and ``high``, or between those fields of a struct."""
+    prefix = f"{owner}." if owner else ""
+    return F.col(f"{prefix}low"), F.col(f"{prefix}high")
+
+
+def spot(point: str = "point") -> Box:
+    """A point as a box."""
+    return F.col(point), F.col(point)
+
+
+def gap_km(one: Box, other: Box) -> Column:
+    """The least straight distance between points of two boxes; zero if they overlap."""
+    gaps = (F.greatest(one[0][a] - other[1][a], other[0][a] - one[1][a], F.lit(0)) for a in AXES)
+    return _length(gaps)
+
+
+def span_km(one: Box, other: Box) -> Column:
+    """The greatest straight distance between points of two boxes."""
+    return _length(F.greatest(one[1][a] - other[0][a], other[1][a] - one[0][a]) for a in AXES)
 
 
 def cube_of(point: Column, side_km: Column | float) -> Column:
@@ -77,5 +100,10 @@ def close_cube_of(point: Column, radius_km: float) -> Column:
     return cube_of(point, side_km)
 
 
+def _length(parts: Iterable[Column]) -> Column:
+    dx, dy, dz = parts
+    return F.sqrt(dx * dx + dy * dy + dz * dz)
+
+
 def _axis_part(coordinate: Column, side_km: Column | float, axis: str) -> Column:
     return F.floor(coordinate / side_km) * 2 ** (21 * AXES.index(axis))

@@ -1,16 +1,23 @@
-"""Check every daily maximum against the stations around it on the same day."""
+"""Check every daily maximum against the stations around it on the same day.
+
+Stations meet a month at a time, in cells. A crowded cell that lies wholly within a station's
+radius is met as one histogram of its values, and one that the radius cuts is met part by part, so
+only the stations in sparse cells and along the edge of the radius are met singly.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.sphere import AXES, within_km
-from isotherm.operators.crowds import merge_twins, without_plainly_usual
+from isotherm.functions import sphere
+from isotherm.operators.cells import Level, subdivide
+from isotherm.operators.crowds import without_plainly_usual
 from isotherm.operators.daily import monthly_sheets, only_maxima, sheet_days
 from isotherm.operators.layout import shuffled
-from isotherm.operators.proximity import located, mutual_tiles
+from isotherm.operators.proximity import located
+from isotherm.operators.records import union_inputs
 from isotherm.sources.scratch import as_lookup, materialize
 
-_SPOT_DAY = ["home", *AXES, "obs_date"]
+_DAY = ["station_id", "month_start", "offset", "tmax"]
 
 
 def disagreeing_maxima(
@@ -22,81 +29,98 @@ def disagreeing_maxima(
 ) -> DataFrame:
     """Daily maxima more than ``tolerance`` from the median of their neighbours' on that day.
 
-    The unit of work is a spot on a day, however many stations share it. A maximum can be that far
-    from the median only if half of its neighbours are. So neighbours are first merely counted,
-    in the task that joins them, and the median is found for the few suspects that remain.
+    A maximum can be that far from the median only if half of its neighbours are. So neighbours are
+    first merely counted, in the task that joins them, and the median is found for the few suspects
+    that remain. A station meets itself too, and is taken out of the counts.
     """
-    places = merge_twins(located(stations).select("station_id", "point"), radius_km)
-    visits, homes = mutual_tiles(places.select("point").distinct(), radius_km)
-    visits = as_lookup(visits.select("point.*", "tile"))
-    days = materialize(_placed_maxima(observations, places.join(homes, "point")))
-    around = _tallied(days).select(
-        F.col("home").alias("meeting"), F.struct(*AXES).alias("there"), "tmax", "count"
-    )
-
-    def values_around(spot_days: DataFrame) -> DataFrame:
-        visiting = spot_days.join(visits, list(AXES)).withColumn("meeting", _tile_on_day())
-        is_near = within_km(F.struct(*AXES), F.col("there"), radius_km)
-        return visiting.join(shuffled(around), "meeting").where(is_near)
-
+    places, side_km = located(stations).select("station_id", "point"), 2.001 * radius_km
+    levels = list(subdivide(places.withColumn("cell", sphere.cube_of(F.col("point"), side_km))))
+    sheets = materialize(monthly_sheets(only_maxima(observations)).drop("element"))
+    visits, hosts = as_lookup(_visits(places, levels, side_km, radius_km)), _hosts(sheets, levels)
+
+    def values_around(visitors: DataFrame) -> DataFrame:
+        is_near = sphere.within_km(F.col("point"), F.col("there"), radius_km)
+        met = visitors.join(visits, "station_id").join(shuffled(hosts), ["tile", "month_start"])
+        return met.where(F.isnull("there") | is_near).select("*", F.inline("tally"))
+
+    visitors = sheets
+    if levels[0].has_crowds:
+        placed = sheets.join(as_lookup(places), "station_id")
+        visitors = without_plainly_usual(placed, places, radius_km, tolerance).drop("point")
     tmax = F.col("tmax").cast("double")
-    is_far = ~tmax.between(F.col("highest") - tolerance, F.col("lowest") + tolerance)
-    spot_days = (
-        _tallied(without_plainly_usual(days, places, radius_km, tolerance))
-        .groupBy(_SPOT_DAY)
-        .agg(F.min(tmax).alias("lowest"), F.max(tmax).alias("highest"))
-    )
+    n_far = F.sum(F.when(F.abs(F.col("value") - tmax) > tolerance, F.col("count")))
     suspects = (
-        values_around(spot_days)
-        .groupBy(_SPOT_DAY)
-        .agg(
-            (F.sum("count") - 1).cast("int").alias("n_neighbours"),
-            F.sum(F.when(is_far, F.col("count"))).alias("n_far"),
-        )
+        values_around(visitors)
+        .withColumns({"offset": F.col("at"), "tmax": F.get("days", "at")})
+        .where(F.isnotnull("tmax"))
+        .groupBy(_DAY)
+        .agg((F.sum("count") - 1).cast("int").alias("n_neighbours"), n_far.alias("n_far"))
         .where(F.col("n_neighbours").between(min_neighbours, F.col("n_far") * 2))
     )
+    obs_date = F.date_add("month_start", "offset").alias("obs_date")
     return (
-        _with_median_of_others(days, values_around(suspects))
+        _medians_of_others(values_around(suspects).where(F.col("at") == F.col("offset")))
         .where(F.abs(tmax - F.col("neighbour_median")) > tolerance)
-        .select("station_id", "obs_date", "tmax", "n_neighbours", "neighbour_median")
+        .select("station_id", obs_date, "tmax", "n_neighbours", "neighbour_median")
     )
 
 
-def _tile_on_day() -> Column:
-    """Tile and date as a single number, by which Spark can sort without comparing rows."""
-    return F.col("tile").bitwiseXOR(F.unix_date("obs_date"))
+def _tile(as_whole: Column) -> Column:
+    return F.xxhash64("cell", as_whole).alias("tile")
 
 
-def _placed_maxima(observations: DataFrame, homes: DataFrame) -> DataFrame:
-    sheets = monthly_sheets(only_maxima(observations)).join(as_lookup(homes), "station_id")
-    home, tmax = _tile_on_day().alias("home"), F.col("value").alias("tmax")
-    days = sheet_days(sheets).select("station_id", home, "point.*", "obs_date", tmax)
-    # Nothing is null. Saying so keeps later joins from adding filters that defeat shuffle reuse.
-    return days.where(" AND ".join(f"{column} IS NOT NULL" for column in days.columns))
+def _visits(places: DataFrame, levels: list[Level], side_km: float, radius_km: float) -> DataFrame:
+    """The tiles on which each station meets everything within its radius exactly once."""
+    cubes = sphere.cubes_near(F.col("point"), side_km, radius_km)
+    boxes, reach = (sphere.spot(), sphere.box()), sphere.chord_of(radius_km)
+    as_whole = F.col("crowded") & (sphere.span_km(*boxes) <= reach)
+    goes_deeper = F.col("split") & ~as_whole
+    arriving, visits = places.withColumn("parent", F.explode(cubes)), []
+    for level in levels:
+        reached = arriving.join(level.cells, "parent").where(sphere.gap_km(*boxes) <= reach)
+        reached = materialize(reached) if level.has_crowds else reached
+        visits.append(reached.where(~goes_deeper).select(*places.columns, _tile(as_whole)))
+        arriving = reached.where(goes_deeper).select(*places.columns, F.col("cell").alias("parent"))
+    return union_inputs(*visits)
 
 
-def _tallied(days: DataFrame) -> DataFrame:
-    """Count equal maxima per spot and day, in the partitions where their visitors will arrive."""
-    return days.repartition("home").groupBy(*_SPOT_DAY, "tmax").count()
+def _hosts(sheets: DataFrame, levels: list[Level]) -> DataFrame:
+    """Each tile's months as a ``tally`` of values, of the station ``there`` or a whole cell."""
 
+    def sheets_in(cells: Column, as_whole: bool) -> DataFrame:
+        members = (one.members.join(one.cells.where(cells), "cell", "left_semi") for one in levels)
+        homes = union_inputs(*members).select("station_id", "point", _tile(F.lit(as_whole)))
+        return sheets.join(as_lookup(homes), "station_id")
 
-def _with_median_of_others(days: DataFrame, values: DataFrame) -> DataFrame:
-    """Give each maximum the median of its spot's counted values, less the maximum itself.
+    def entry(at: Column, value: Column, count: Column) -> Column:
+        return F.struct(at.alias("at"), value.alias("value"), count.cast("bigint").alias("count"))
 
-    Taking one value out moves those above it down a rank, so the ranks at and just above the
-    middle serve every station on the spot.
-    """
-    n, tmax = F.col("n_neighbours"), F.col("tmax")
+    days = F.transform("days", lambda x, at: F.when(F.isnotnull(x), entry(at, x, F.lit(1))))
+    hosts = sheets_in(~F.col("split"), as_whole=False).select(
+        "tile", "month_start", F.col("point").alias("there"), F.array_compact(days).alias("tally")
+    )
+    if not levels[0].has_crowds:
+        return hosts
+    crowds = (
+        sheet_days(sheets_in(F.col("crowded"), as_whole=True))
+        .groupBy("tile", "month_start", "offset", "value")
+        .count()
+        .groupBy("tile", "month_start")
+        .agg(F.collect_list(entry(*map(F.col, ("offset", "value", "count")))).alias("tally"))
+    )
+    return hosts.unionByName(crowds, allowMissingColumns=True)
+
+
+def _medians_of_others(values: DataFrame) -> DataFrame:
+    """Give each maximum the median of its counted values, less the maximum itself."""
+    n, value = F.col("n_neighbours"), F.col("value")
+    others = F.sum("count") - (value == F.col("tmax")).cast("int")
     middle = (F.shiftright(n + 1, 1), F.shiftright(n, 1) + 1)
-    ranked = (F.min(F.when(F.col("rank") >= at + above, tmax)) for at in middle for above in (0, 1))
-    middles = (
-        values.groupBy(*_SPOT_DAY, n, tmax)
-        .agg(F.sum("count").alias("count"))
-        .withColumn("rank", F.sum("count").over(Window.partitionBy(_SPOT_DAY).orderBy(tmax)))
-        .groupBy(*_SPOT_DAY, n)
-        .agg(F.array(*ranked).alias("middles"))
+    low, high = (F.min(F.when(F.col("rank") >= rank, value)) for rank in middle)
+    return (
+        values.groupBy(*_DAY, n, value)
+        .agg(others.alias("count"))
+        .withColumn("rank", F.sum("count").over(Window.partitionBy(_DAY).orderBy(value)))
+        .groupBy(*_DAY, n)
+        .agg((low / 2 + high / 2).alias("neighbour_median"))
     )
-    at = F.col("middles")
-    low, high = (F.when(at[index] < tmax, at[index]).otherwise(at[index + 1]) for index in (0, 2))
-    median = low / 2 + high / 2
-    return days.join(as_lookup(middles), _SPOT_DAY).withColumn("neighbour_median", median)

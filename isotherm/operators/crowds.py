@@ -1,86 +1,66 @@
-"""Exact shortcuts for places where so many stations stand together that pairing them is too dear.
-
-Both look at the register first and do nothing if it has no crowd.
-"""
+"""An exact shortcut for regions where so many stations stand that pairing them is too dear."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import sphere
-from isotherm.operators.layout import shuffled, with_group_totals
-from isotherm.operators.proximity import box_corners, pairs_within
-from isotherm.sources.scratch import materialize
-
-MIN_SPOTS_TO_MERGE = 16
-MIN_SPOTS_TO_SCREEN = 200
+from isotherm.operators.cells import box_corners
+from isotherm.operators.daily import sheet_days
+from isotherm.operators.layout import shuffled
+from isotherm.operators.proximity import pairs_within
+from isotherm.sources.scratch import as_lookup, materialize
 
-
-def merge_twins(places: DataFrame, radius_km: float) -> DataFrame:
-    """Move close places that have the very same neighbours onto one ``point``.
-
-    This changes nobody's neighbours, and a tight crowd shrinks to a few points. The spots of a
-    small cube can differ only in the places whose circle runs through the cube, so only those
-    are tested, and the ones in reach are folded into a signature.
-    """
-    cube = sphere.cube_of(F.col("point"), radius_km / 16).alias("cube")
-    spots = places.select(cube, "point").distinct()
-    boxes = (
-        spots.groupBy("cube")
-        .agg(F.min("point").alias("point"), F.count("*").alias("n_spots"), *box_corners())
-        .where(F.col("n_spots") >= MIN_SPOTS_TO_MERGE)
-    )
-    if boxes.isEmpty():
-        return places
-    to_box = sphere.chord_km(F.col("point"), F.col("host.point"))
-    diagonal = sphere.chord_km(F.col("host.low"), F.col("host.high"))
-    # A box's own first spot is kept among its borderline places so that every box has one.
-    is_borderline = (F.abs(to_box - sphere.chord_of(radius_km)) <= diagonal * 1.001) | (to_box == 0)
-    borderline = (
-        pairs_within(spots, boxes, 1.125 * radius_km)
-        .where(is_borderline)
-        .select("host.cube", F.col("point").alias("other"))
-    )
-    in_reach = sphere.within_km(F.col("point"), F.col("other"), radius_km)
-    signed = materialize(
-        spots.join(borderline, "cube")
-        .groupBy("cube", "point")
-        .agg(F.bit_xor(F.when(in_reach, F.xxhash64("other")).otherwise(0)).alias("signature"))
-    )
-    twins = with_group_totals(signed, ["cube", "signature"], "point", twin=(F.min, F.col("point")))
-    moved = places.join(twins, "point", "left").withColumn("point", F.coalesce("twin", "point"))
-    return materialize(moved.select(places.columns))
+MIN_STATIONS_TO_SCREEN = 16
 
 
 def without_plainly_usual(
-    days: DataFrame, places: DataFrame, radius_km: float, tolerance: int
+    sheets: DataFrame, places: DataFrame, radius_km: float, tolerance: int
 ) -> DataFrame:
-    """Drop the daily ``tmax`` in crowded cubes that histograms prove to be near their median.
+    """Blank the days in sheets with a ``point`` that histograms prove to be near their median.
 
-    Everything in a maximum's own cube is a neighbour, and nothing outside the cube's surroundings
-    is. If more values in the cube are close to it than are far from it in all the surroundings,
-    then fewer than half of its neighbours are far. This thins out crowds too wide to merge.
+    Stations are gathered in small cubes. Cubes wholly within the radius of all of a cube hold sure
+    neighbours of its stations, and cubes partly within it possible ones. If more sure values are
+    close to a day's than possible values are far from it, fewer than half of its neighbours are
+    far. Only the cubes with many stations are worth this test.
     """
-    own_cube = sphere.close_cube_of(F.col("point"), radius_km)
-    crowds = (
-        places.groupBy(own_cube.alias("crowd"))
-        .agg(F.min("point").alias("point"), F.count_distinct("point").alias("n_spots"))
-        .where(F.col("n_spots") >= MIN_SPOTS_TO_SCREEN)
+    cube = sphere.cube_of(F.col("point"), radius_km / 4)
+    cubes = places.groupBy(cube.alias("cube")).agg(
+        F.min("point").alias("point"), F.count("*").alias("n_stations"), *box_corners()
     )
+    crowds = materialize(cubes.where(F.col("n_stations") >= MIN_STATIONS_TO_SCREEN))
     if crowds.isEmpty():
-        return days
-    surroundings = pairs_within(places, crowds, 2 * radius_km).select(
-        "station_id", "host.crowd", (own_cube == F.col("host.crowd")).alias("inside")
+        return sheets
+    boxes, reach = (sphere.box(), sphere.box("host")), sphere.chord_of(radius_km)
+    surroundings = (
+        pairs_within(cubes, crowds, 2 * radius_km)
+        .where(sphere.gap_km(*boxes) <= reach)
+        .withColumns({"crowd": F.col("host.cube"), "sure": sphere.span_km(*boxes) <= reach})
+        .select("cube", "crowd", "sure")
     )
-    key = ["crowd", "obs_date", "tmax"]
-    that_day = Window.partitionBy("crowd", "obs_date")
-    close = that_day.orderBy(F.col("tmax").cast("double")).rangeBetween(-tolerance, tolerance)
-    n_far_around = F.sum("n_around").over(that_day) - F.sum("n_around").over(close)
+    cubed, key = sheets.withColumn("cube", cube), ["cube", "obs_date", "value"]
+    that_day = Window.partitionBy("cube", "obs_date")
+    close = that_day.orderBy(F.col("value").cast("double")).rangeBetween(-tolerance, tolerance)
+    n_far = F.sum("possible").over(that_day) - F.sum("possible").over(close)
+    n_sure = F.sum(F.when(F.col("sure"), F.col("count")))
     usual = (
-        days.join(surroundings, "station_id")
+        sheet_days(cubed)
         .groupBy(key)
-        .agg(F.count("*").alias("n_around"), F.count_if("inside").alias("n_inside"))
-        .withColumn("is_usual", F.sum("n_inside").over(close) - 1 > n_far_around)
+        .count()
+        .join(as_lookup(surroundings), "cube")
+        .groupBy(F.col("crowd").alias("cube"), "obs_date", "value")
+        .agg(F.sum("count").alias("possible"), n_sure.alias("sure"))
+        .withColumn("is_usual", F.sum("sure").over(close) - 1 > n_far)
         .where("is_usual")
     )
-    in_cubes = days.join(places.select("station_id", own_cube.alias("crowd")), "station_id")
-    return in_cubes.join(shuffled(usual), key, "left_anti").select(days.columns)
+    doubtful = F.map_from_entries(F.collect_list(F.struct("offset", "value"))).alias("doubtful")
+    days = F.transform(F.lit(list(range(31))), lambda offset: F.try_element_at("doubtful", offset))
+    screened = (
+        sheet_days(cubed.join(crowds, "cube", "left_semi"))
+        .drop("days")
+        .join(shuffled(usual), key, "left_anti")
+        .groupBy(sheets.drop("days").columns)
+        .agg(doubtful)
+        .withColumn("days", days)
+    )
+    others = cubed.join(crowds, "cube", "left_anti")
+    return others.select(sheets.columns).union(screened.select(sheets.columns))

@@ -1,11 +1,15 @@
 """Which stations lie near each other, found by equi-joins on a grid and exact at any density."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import sphere
+from isotherm.operators.cells import Level, box_corners, subdivide
 from isotherm.operators.components import connected_components
 from isotherm.operators.layout import MAX_SHARES
+from isotherm.operators.records import union_inputs
 from isotherm.sources.scratch import materialize
 
 POINTS_PER_TILE = 256
@@ -55,7 +59,7 @@ def mutual_tiles(places: DataFrame, radius_km: float) -> tuple[DataFrame, DataFr
     """
     reaching = _reaching(places, radius_km)
     visits, homes = (side.drop("reach_km") for side in assign_tiles(reaching, reaching))
-    gap = sphere.box_gap_km(F.col("point"), F.col("low"), F.col("high"))
+    gap = sphere.gap_km(sphere.spot(), sphere.box())
     boxes = homes.groupBy("tile").agg(*box_corners())
     return visits.join(boxes, "tile").where(gap <= radius_km).select(visits.columns), homes
 
@@ -81,7 +85,8 @@ def nearest(places: DataFrame, candidates: DataFrame, k: int, radius_km: float)
 
     Order is by distance in whole metres, then by id. Each place searches only as far as it must:
     if a cube around it holds more than ``k`` candidates, none beyond twice that cube's side can
-    be among the nearest. So a place in a dense cluster meets as few candidates as any other.
+    be among the nearest. Places that crowd in one cube search together, and narrow a shared
+    shortlist down as they are divided. So a place in a crowd meets as few candidates as any other.
     """
     reaches = [float(radius_km)]
     while reaches[-1] / 4 >= sphere.MIN_CUBE_KM:
@@ -104,14 +109,16 @@ def nearest(places: DataFrame, candidates: DataFrame, k: int, radius_km: float)
         .groupBy("station_id", "point")
         .agg(F.min(enough).alias("reach_km"))
     )
-    metres = F.round(F.col("distance_km") * 1000)
-    place = F.row_number().over(Window.partitionBy("station_id").orderBy(metres, "neighbour_id"))
+    levels = subdivide(visitors.withColumn("cell", F.xxhash64("reach_km", cube)))
+    pairs = union_inputs(*_contenders(levels, hosts, k + 1))
+    too_far = F.col("distance_km") > radius_km
+    order = too_far, _metres(F.col("distance_km")), "neighbour_id"
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy(*order))
     return (
-        pairs_in_reach(visitors, hosts)
-        .withColumn("neighbour_id", F.col("host.station_id"))
+        pairs.withColumn("neighbour_id", F.col("host.station_id"))
         .where(F.col("station_id") != F.col("neighbour_id"))
         .select("station_id", place.alias("place"), "neighbour_id", "distance_km")
-        .where(F.col("place") <= k)
+        .where((F.col("place") <= k) & ~too_far)
     )
 
 
@@ -119,8 +126,8 @@ def chained_groups(places: DataFrame, radius_km: float) -> DataFrame:
     """Add a ``group`` that places share if a chain of steps within the radius leads between them.
 
     All places in a small enough cube are linked anyway, so the graph is one of cubes. A few spots
-    of each cube find nearly all links. The others are compared only where they come close to a
-    cube that is still in another group, which makes the result exact.
+    of each cube find nearly all links. The others are compared only across two cubes that are
+    still in different groups, and only if each is close to the other's cube. The result is exact.
     """
     cubed = places.withColumn("node", sphere.close_cube_of(F.col("point"), radius_km))
     spots = cubed.select("node", "point").distinct()
@@ -128,17 +135,59 @@ def chained_groups(places: DataFrame, radius_km: float) -> DataFrame:
     probes = materialize(spots.withColumn("rank", rank).where(F.col("rank") <= PROBES_PER_CUBE))
     roots = connected_components(_linked_cubes(probes, radius_km))
     if not probes.where(F.col("rank") == PROBES_PER_CUBE).isEmpty():
-        border = materialize(_near_other_groups(_with_group(spots, roots), radius_km))
-        roots = connected_components(roots.union(_linked_cubes(border, radius_km)))
+        missed = _links_between_groups(_with_group(spots, roots), radius_km)
+        roots = connected_components(roots.union(missed))
     return _with_group(cubed, roots).drop("node")
 
 
-def box_corners() -> list[Column]:
-    """Aggregates for the ``low`` and the ``high`` corner of the box around a group's points."""
-    return [
-        F.struct(*(extreme(f"point.{axis}").alias(axis) for axis in sphere.AXES)).alias(name)
-        for name, extreme in (("low", F.min), ("high", F.max))
-    ]
+def _metres(distance_km: Column) -> Column:
+    return F.round(distance_km * 1000)
+
+
+def _contenders(levels: Iterator[Level], hosts: DataFrame, n: int) -> Iterator[DataFrame]:
+    """Each visitor with some hosts, among which are the ``n`` nearest in its reach."""
+    visitors, cells, has_crowds = top = next(levels)
+    columns = ["station_id", F.col("host").dropFields("reach_km").alias("host"), "distance_km"]
+    crowds = cells.where("crowded")
+    yield pairs_in_reach(visitors.join(crowds, "cell", "left_anti"), hosts).select(columns)
+    if not has_crowds:
+        return
+    # A crowd is smaller than its reach, so twice that reach from any member serves them all.
+    member = F.min(F.struct("point", "reach_km")).alias("member")
+    delegates = visitors.join(crowds, "cell", "left_semi").groupBy("cell").agg(member)
+    doubled = (
+        rows.withColumn("reach_km", F.col("reach_km") * 2)
+        for rows in (delegates.select("cell", "member.*"), hosts)
+    )
+    shortlist = pairs_in_reach(*doubled).withColumn("reach_km", F.col("reach_km") / 2)
+    distance = sphere.distance_km(F.col("point"), F.col("host.point"))
+    for visitors, cells, _ in (top, *levels):
+        inherited = shortlist.select(F.col("cell").alias("parent"), "reach_km", "host")
+        shortlist = materialize(_pruned(inherited.join(cells, "parent"), n))
+        met = visitors.join(shortlist.where(~F.col("split")), "cell")
+        yield met.withColumn("distance_km", distance).select(columns)
+
+
+def _pruned(shortlist: DataFrame, n: int) -> DataFrame:
+    """Drop the hosts that ``n`` others in reach precede, by metres and id, from all of the cell."""
+    boxes, reach = (sphere.box(), sphere.spot("host.point")), _metres(F.col("reach_km"))
+    best, worst = (
+        F.struct(_metres(sphere.arc_km(bound(*boxes))).alias("metres"), "host.station_id")
+        for bound in (sphere.gap_km, sphere.span_km)
+    )
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy("bar"))
+    bars = (
+        shortlist.select("cell", "reach_km", worst.alias("bar"))
+        .withColumn("rank", rank)
+        .where((F.col("rank") == n) & (F.col("bar.metres") < reach))
+        .select("cell", "bar")
+    )
+    out_of_reach = F.struct((reach + 1).alias("metres"), F.lit("").alias("station_id"))
+    return (
+        shortlist.join(bars, "cell", "left")
+        .where(best <= F.coalesce("bar", out_of_reach))
+        .select("cell", "split", "reach_km", "host")
+    )
 
 
 def _reaching(places: DataFrame, radius_km: float) -> DataFrame:
@@ -154,13 +203,22 @@ def _with_group(cubed: DataFrame, roots: DataFrame) -> DataFrame:
     return grouped.withColumn("group", F.coalesce("root", "node")).drop("root")
 
 
-def _near_other_groups(spots: DataFrame, radius_km: float) -> DataFrame:
-    """The spots within the radius of the box around the spots of a cube in another group."""
-    boxes = spots.groupBy("node", "group").agg(F.min("point").alias("point"), *box_corners())
-    gap = sphere.box_gap_km(F.col("point"), F.col("host.low"), F.col("host.high"))
+def _links_between_groups(spots: DataFrame, radius_km: float) -> DataFrame:
+    """The pairs of cubes in different groups that have spots within the radius of each other."""
+    cubes = spots.groupBy("node", "group").agg(F.min("point").alias("point"), *box_corners())
+    adjacent = (
+        pairs_within(cubes, cubes, 3 * radius_km)
+        .where(F.col("group") != F.col("host.group"))
+        .where(sphere.gap_km(sphere.box(), sphere.box("host")) <= radius_km)
+    )
+    facing = materialize(
+        spots.join(adjacent.select("node", "host"), "node")
+        .where(sphere.gap_km(sphere.spot(), sphere.box("host")) <= radius_km)
+        .select("node", F.col("host.node").alias("other"), "point")
+    )
     return (
-        pairs_within(spots, boxes, 2 * radius_km)
-        .where((F.col("group") != F.col("host.group")) & (gap <= radius_km))
-        .select("node", "point")
-        .distinct()
+        facing.where(F.col("node") < F.col("other"))
+        .join(facing.toDF("other", "node", "there"), ["node", "other"])
+        .where(sphere.distance_km(F.col("point"), F.col("there")) <= radius_km)
+        .select("node", "other")
     )

@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.functions import sphere
 from isotherm.functions.sphere import position, within_km
-from isotherm.operators import crowds, neighbours, proximity
+from isotherm.operators import cells, cross_check, crowds, neighbours, proximity
 from isotherm.operators.components import connected_components
 from isotherm.plans import network
 from isotherm.plans.catalog import all_queries
@@ -23,6 +25,7 @@ from tests.support import (
 )
 
 KM_PER_DEGREE = 111.195
+CROWD = 4000
 
 
 def crowded_spots(rng):
@@ -82,42 +85,82 @@ def test_sites_are_exact_when_the_probes_miss_links(spark, crowded_tables, monke
     assert_matches_sql(sites, network.COLOCATED_STATION_GROUPS_SQL, crowded_tables)
 
 
-@pytest.mark.parametrize("to_merge, to_screen", [(2, 10**6), (10**6, 2), (2, 2)])
-def test_each_shortcut_is_exact(spark, crowded_tables, monkeypatch, to_merge, to_screen):
-    monkeypatch.setattr(crowds, "MIN_SPOTS_TO_MERGE", to_merge)
-    monkeypatch.setattr(crowds, "MIN_SPOTS_TO_SCREEN", to_screen)
+@pytest.mark.parametrize("per_cell, to_screen", [(40, 10**6), (500, 2)])
+def test_each_shortcut_is_exact(spark, crowded_tables, monkeypatch, per_cell, to_screen):
+    monkeypatch.setattr(cells, "POINTS_PER_CELL", per_cell)
+    monkeypatch.setattr(crowds, "MIN_STATIONS_TO_SCREEN", to_screen)
     found = network.neighbour_check(spark, crowded_tables)
     assert_matches_sql(found, network.NEIGHBOUR_CHECK_SQL, crowded_tables)
 
 
-def test_merging_twins_shrinks_a_crowd_and_keeps_all_neighbours(places):
-    def neighbourhoods(rows):
-        pairs = proximity.pairs_within(rows, rows, 50)
-        return rows_of(pairs.groupBy("station_id").agg(F.bit_xor(F.xxhash64("host.station_id"))))
-
-    merged = crowds.merge_twins(places, 50)
-    assert neighbourhoods(merged) == neighbourhoods(places)
-    assert len(set(rows_of(merged, "point"))) < len(set(rows_of(places, "point"))) / 2
-
-
 def test_screening_leaves_only_the_odd_one_of_a_crowd(places):
     crowd = places.where(within_km(F.col("point"), position(F.lit(10.0), F.lit(20.0)), 3))
     odd_one = rows_of(crowd, "station_id")[0]
-    tmax = F.when(F.col("station_id") == odd_one[0], 500).otherwise(0)
-    days = crowd.withColumns({"obs_date": F.lit(day("1990-01-01")), "tmax": tmax})
-    assert rows_of(crowds.without_plainly_usual(days, crowd, 50, 100), "station_id") == [odd_one]
+    days = F.array(F.when(F.col("station_id") == odd_one[0], 500).otherwise(0))
+    sheets = crowd.withColumns({"month_start": F.lit(day("1990-01-01")), "days": days})
+    assert rows_of(crowds.without_plainly_usual(sheets, crowd, 50, 100), "station_id") == [odd_one]
+
 
+@pytest.fixture
+def distances_taken(spark, monkeypatch):
+    """Counts every distance that is computed, between points or boxes, before any filter."""
+    counter, length = spark.sparkContext.accumulator(0), sphere._length
+
+    @F.arrow_udf("double")
+    def counted(values: pa.Array) -> pa.Array:
+        counter.add(len(values))
+        return values
 
-def test_nearest_search_in_a_crowd_does_not_pair_everyone(places, monkeypatch):
-    pairs_in_reach, n_pairs = proximity.pairs_in_reach, []
+    monkeypatch.setattr(sphere, "_length", lambda parts: counted(length(parts)))
+    return counter
 
-    def counting(visitors, hosts):
-        n_pairs.append(pairs_in_reach(visitors, hosts).count())
-        return pairs_in_reach(visitors, hosts)
 
-    monkeypatch.setattr(proximity, "pairs_in_reach", counting)
-    proximity.nearest(places, places, k=5, radius_km=100)
-    assert 0 < sum(n_pairs) < places.count() ** 2 / 10
+def register(spark, offsets_km):
+    """Stations so many kilometres north and east of a spot on the equator, and their distances."""
+    coordinates = offsets_km / KM_PER_DEGREE + (0, 20)
+    north, east = np.radians(coordinates).T
+    sines = np.sin((north[:, None] - north) / 2) ** 2
+    sines += np.outer(np.cos(north), np.cos(north)) * np.sin((east[:, None] - east) / 2) ** 2
+    rows = [station(f"{number:04d}", *spot) for number, spot in enumerate(coordinates)]
+    return frame(spark, "stations", rows), 2 * 6371 * np.arcsin(np.sqrt(sines))
+
+
+def test_the_nearest_in_a_ten_metre_square_are_found_without_pairing(spark, distances_taken):
+    stations, distances = register(spark, np.random.default_rng(0).uniform(0, 0.01, (CROWD, 2)))
+    places = proximity.located(stations)
+    found = rows_of(proximity.nearest(places, places, k=5, radius_km=100))
+    np.fill_diagonal(distances, np.inf)
+    expected = np.argsort(np.round(distances * 1000), axis=1, kind="stable")[:, :5]
+    assert [int(row[2]) for row in found] == expected.ravel().tolist()
+    assert 0 < distances_taken.value < CROWD**2 / 10
+
+
+def test_a_crowd_in_a_ring_just_out_of_reach_is_not_paired(spark, distances_taken):
+    angles = np.linspace(0, 2 * np.pi, 400)
+    ring = 1.02 * np.stack([np.sin(angles), np.cos(angles)], axis=1)
+    crowd = np.random.default_rng(0).uniform(-0.005, 0.005, (CROWD, 2))
+    stations, _ = register(spark, np.concatenate([crowd, ring]))
+    groups = proximity.chained_groups(proximity.located(stations), 1.0).groupBy("group").count()
+    assert rows_of(groups, "count") == [(400,), (CROWD,)]
+    assert 0 < distances_taken.value < CROWD**2 / 10
+
+
+@pytest.mark.parametrize("side_km, odd_share", [(0.01, 0.4), (100, 0.01)])
+def test_a_tight_or_wide_crowd_is_not_paired(spark, distances_taken, side_km, odd_share):
+    rng = np.random.default_rng(0)
+    stations, distances = register(spark, rng.uniform(0, side_km, (CROWD, 2)))
+    values = rng.integers(0, 60, CROWD) + 200 * (rng.random(CROWD) < odd_share)
+    date = day("1990-01-01")
+    rows = [observation(f"{n:04d}", date, "TMAX", int(value)) for n, value in enumerate(values)]
+    found = cross_check.disagreeing_maxima(frame(spark, "observations", rows), stations)
+    np.fill_diagonal(distances, np.inf)
+    around = [values[near] for near in distances <= 50]
+    assert rows_of(found, "station_id", "n_neighbours", "neighbour_median") == [
+        (f"{n:04d}", len(others), np.median(others))
+        for n, others in enumerate(around)
+        if abs(values[n] - np.median(others)) > 100
+    ]
+    assert 0 < distances_taken.value < CROWD**2 / 10
 
 
 @pytest.mark.parametrize("radius_km", [300.0, 5000.0, 30_000.0])
