@@ -1,45 +1,35 @@
 """All single-station checks at once, and the means that remain without what they object to."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.functions.readings import TMAX, TMIN
+from isotherm.functions.readings import TMAX, TMIN, only_for
 from isotherm.operators import quality
-from isotherm.operators.daily import SERIES_KEY, daily_min_max, daily_values
-from isotherm.operators.records import union_inputs
-from isotherm.sources.scratch import materialize
+from isotherm.operators.daily import SERIES_KEY, by_date, monthly_sheets, only_maxima, sheet_days
+from isotherm.sources.scratch import as_lookup, materialize
 
 CHECKS = ("inverted", "stuck", "spike", "outlier", "copied")
 
-_DAY = (*SERIES_KEY, "obs_date")
-
 
 def checked_days(observations: DataFrame) -> DataFrame:
     """Every daily value, with a column for each of ``CHECKS`` that says whether it failed it.
 
-    An inverted day fails in both elements. Of equal months, all but the earliest are copied. The
-    table is read once; the checks run on its daily values.
+    An inverted day fails in both elements. Of equal months, all but the earliest are copied. Only
+    that check looks beyond a station; the others share one shuffle of the monthly sheets.
     """
-    days = materialize(daily_values(observations)).withColumn("q_flag", F.lit(None).cast("string"))
-    inverted = daily_min_max(days).where("inverted")
-    month = F.col("month_start")
-    is_copy = (month != F.col("first_month")) | (F.col("station_id") != F.col("first_station_id"))
-    copies = quality.copied_months(days).where(is_copy).withColumn("element", F.lit(TMAX))
-    findings = {
-        "inverted": inverted.withColumn("element", F.explode(F.lit([TMIN, TMAX]))),
-        "stuck": _each_day(quality.stuck_runs(days), F.col("start_date"), F.col("end_date")),
-        "spike": quality.spikes(days),
-        "outlier": quality.climatological_outliers(days),
-        "copied": _each_day(copies, month, F.last_day(month)),
-    }
-    marks = (rows.select(*_DAY, F.lit(check).alias("check")) for check, rows in findings.items())
-    failed = (F.bool_or(F.col("check").eqNullSafe(check)).alias(check) for check in CHECKS)
-    return (
-        days.unionByName(union_inputs(*marks), allowMissingColumns=True)
-        .groupBy(*_DAY)
-        .agg(F.max("value").alias("value"), *failed)
-        .where(F.col("value").isNotNull())
+    sheets = _with_copied(materialize(monthly_sheets(observations))).repartition("station_id")
+    month = Window.partitionBy("station_id", "month_start")
+    both = {name: F.max(only_for(name, "days")).over(month) for name in (TMIN, TMAX)}
+    days = sheet_days(quality.with_month_spread(sheets).withColumns(both)).select(
+        *SERIES_KEY,
+        "obs_date",
+        "value",
+        "copied",
+        (F.get(TMIN, "offset") > F.get(TMAX, "offset")).alias("inverted"),
+        (F.abs(quality.z_score()) > quality.OUTLIER_Z_SCORE).alias("outlier"),
     )
+    days = _with_stuck(quality.with_spike_kind(days)).withColumn("spike", F.isnotnull("kind"))
+    return days.select(*SERIES_KEY, "obs_date", "value", *CHECKS).fillna(False, list(CHECKS))
 
 
 def cleaned_means(checked: DataFrame) -> DataFrame:
@@ -54,5 +44,24 @@ def cleaned_means(checked: DataFrame) -> DataFrame:
     )
 
 
-def _each_day(spans: DataFrame, first: Column, last: Column) -> DataFrame:
-    return spans.withColumn("obs_date", F.explode(F.sequence(first, last)))
+def _with_copied(sheets: DataFrame) -> DataFrame:
+    identity, pattern = F.struct("month_start", "station_id"), ["element", "days"]
+    originals = (
+        only_maxima(sheets)
+        .where(F.size(F.array_compact("days")) >= quality.COPIED_DAYS)
+        .groupBy(pattern)
+        .agg(F.min(identity).alias("original"), F.count("*").alias("n_copies"))
+        .where(F.col("n_copies") > 1)
+    )
+    matched = sheets.join(as_lookup(originals), pattern, "left")
+    return matched.select(*sheets.columns, (identity != F.col("original")).alias("copied"))
+
+
+def _with_stuck(days: DataFrame) -> DataFrame:
+    """A day is stuck if it or one of the next few ends a long enough run of one value."""
+    series, reach = by_date(), quality.STUCK_DAYS - 1
+    ends_run = F.datediff("obs_date", F.lag("obs_date", reach).over(series)) == reach
+    for back in range(1, reach + 1):
+        ends_run &= F.lag("value", back).over(series) == F.col("value")
+    stuck = F.bool_or("ends_run").over(series.rowsBetween(0, reach))
+    return days.withColumn("ends_run", ends_run).withColumn("stuck", stuck)

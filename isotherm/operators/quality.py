@@ -1,6 +1,6 @@
 """Finding the readings that should not be trusted, and measuring what they do to the means."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.readings import is_measured, is_screened
@@ -21,6 +21,12 @@ from isotherm.operators.records import temperatures
 from isotherm.operators.revisions import READING_KEY
 from isotherm.sources.scratch import materialize
 
+STUCK_DAYS = 5
+SPIKE_JUMP = 250
+OUTLIER_Z_SCORE = 4.0
+OUTLIER_VALUES = 30
+COPIED_DAYS = 20
+
 
 def deduplicate(observations: DataFrame) -> DataFrame:
     """One measured observation per station, day and element, with what it was chosen from.
@@ -69,7 +75,7 @@ def screened_means(observations: DataFrame) -> DataFrame:
     )
 
 
-def stuck_runs(observations: DataFrame, min_days: int = 5) -> DataFrame:
+def stuck_runs(observations: DataFrame, min_days: int = STUCK_DAYS) -> DataFrame:
     """Runs of at least ``min_days`` consecutive days, two or more, with the very same value."""
     day_before = F.lag("obs_date").over(by_date()) == F.date_sub("obs_date", 1)
     return (
@@ -85,8 +91,13 @@ def stuck_runs(observations: DataFrame, min_days: int = 5) -> DataFrame:
     )
 
 
-def spikes(observations: DataFrame, min_jump: int = 250) -> DataFrame:
+def spikes(observations: DataFrame, min_jump: int = SPIKE_JUMP) -> DataFrame:
     """Days at least ``min_jump`` above both adjacent days (a spike) or below both (a dip)."""
+    return with_spike_kind(daily_series(observations), min_jump).where(F.isnotnull("kind"))
+
+
+def with_spike_kind(days: DataFrame, min_jump: int = SPIKE_JUMP) -> DataFrame:
+    """Add the ``previous_value``, the ``next_value``, and a ``kind`` for spikes and dips."""
     series = by_date()
     enclosed = F.datediff(F.lead("obs_date").over(series), F.lag("obs_date").over(series)) == 2
     adjacent = {
@@ -96,39 +107,45 @@ def spikes(observations: DataFrame, min_jump: int = 250) -> DataFrame:
     value = F.col("value").cast("double")
     is_spike = value - F.greatest(*adjacent) >= min_jump
     is_dip = F.least(*adjacent) - value >= min_jump
-    return (
-        daily_series(observations)
-        .withColumns({**adjacent, "enclosed": enclosed})
-        .where(F.col("enclosed") & (is_spike | is_dip))
-        .withColumn("kind", F.when(is_spike, "spike").otherwise("dip"))
-        .drop("enclosed")
-    )
+    kind = F.when(F.col("enclosed"), F.when(is_spike, "spike").when(is_dip, "dip"))
+    beside = days.withColumns({**adjacent, "enclosed": enclosed})
+    return beside.withColumn("kind", kind).drop("enclosed")
 
 
 def climatological_outliers(
-    observations: DataFrame, max_z_score: float = 4.0, min_values: int = 30
+    observations: DataFrame, max_z_score: float = OUTLIER_Z_SCORE, min_values: int = OUTLIER_VALUES
 ) -> DataFrame:
     """Daily values beyond ``max_z_score`` for their station, element and calendar month."""
+    sheets = with_month_spread(monthly_sheets(observations), min_values)
+    return (
+        sheet_days(sheets.where(F.isnotnull("deviation")))
+        .select(*SERIES_KEY, "obs_date", "value", "month_mean", z_score().alias("z_score"))
+        .where(F.abs("z_score") > max_z_score)
+    )
+
+
+def with_month_spread(sheets: DataFrame, min_values: int = OUTLIER_VALUES) -> DataFrame:
+    """Add the calendar month's ``month_mean`` and, if it has enough values, its ``deviation``."""
     peers = Window.partitionBy(*SERIES_KEY, "month")
     n_values, mean = F.col("n_values"), F.col("month_mean")
     squares = F.aggregate(F.array_compact("days"), F.lit(0.0), lambda sq, x: sq + (x - mean) ** 2)
-    sheets = (
-        with_sheet_totals(monthly_sheets(observations))
+    spread = F.sum(F.when(n_values >= min_values, squares)).over(peers)
+    variance = F.try_divide(spread, n_values - 1)
+    return (
+        with_sheet_totals(sheets)
         .withColumn("month", F.month("month_start"))
         .withColumn("n_values", F.sum("n_days").over(peers))
         .withColumn("month_mean", F.sum("total").over(peers) / n_values)
-        .where(n_values >= min_values)
-        .withColumn("deviation", F.sqrt(F.try_divide(F.sum(squares).over(peers), n_values - 1)))
-    )
-    z_score = F.try_divide(F.col("value") - mean, "deviation")
-    return (
-        sheet_days(sheets)
-        .select(*SERIES_KEY, "obs_date", "value", "month_mean", z_score.alias("z_score"))
-        .where(F.abs("z_score") > max_z_score)
+        .withColumn("deviation", F.sqrt(variance))
     )
 
 
-def copied_months(observations: DataFrame, min_days: int = 20) -> DataFrame:
+def z_score() -> Column:
+    """How many deviations a day's value lies from the mean of :func:`with_month_spread`."""
+    return F.try_divide(F.col("value") - F.col("month_mean"), "deviation")
+
+
+def copied_months(observations: DataFrame, min_days: int = COPIED_DAYS) -> DataFrame:
     """Months of daily maxima that occur more than once, each with the earliest of its kind.
 
     Months are grouped by their values, never compared in pairs.

@@ -6,6 +6,7 @@ import pytest
 
 from isotherm import read_archive, validate, yearly_means
 from isotherm.plans.catalog import all_queries
+from isotherm.sources import scratch
 
 QUERIES = all_queries()
 SHUFFLES = {
@@ -74,6 +75,12 @@ def test_a_line_is_split_only_once(spark, golden_archive, explain, on_error):
     assert plan.count("split(line") == 1
 
 
+def test_the_checks_of_a_station_share_one_shuffle(spark, small_tables, explain, monkeypatch):
+    assert explain(QUERIES["cleaned_station_means"].run(spark, small_tables)).count("Exchange") == 2
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", -1)
+    assert explain(QUERIES["cleaned_station_means"].run(spark, small_tables)).count("Exchange") <= 3
+
+
 def test_a_ranking_is_cut_before_its_shuffle(spark, small_tables, explain):
     plan = explain(QUERIES["warmest_coldest_stations"].run(spark, small_tables))
     assert re.search("WindowGroupLimit .* Partial", plan)
