@@ -1,5 +1,7 @@
 """Climate types: k-means over the stations' yearly cycles of maximum temperature."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from isotherm.sources.scratch import materialize
 
 Centres = list[list[float]]
 
+_SQUARES = " + ".join(f"pow(profile[{month - 1}] - centre[{month - 1}], 2)" for month in MONTHS)
+
 
 def yearly_cycles(observations: DataFrame) -> DataFrame:
     """The ``profile`` of mean daily TMAX, January to December, of stations that have all twelve."""
@@ -26,28 +30,45 @@ def yearly_cycles(observations: DataFrame) -> DataFrame:
     )
 
 
-def climate_clusters(
-    observations: DataFrame, k: int = 5, max_iterations: int = 50, tolerance: float = 1e-3
-) -> DataFrame:
+def climate_clusters(observations: DataFrame, k: int = 5, tolerance: float = 1e-3) -> DataFrame:
     """Each station's profile with its ``cluster`` among at most ``k``, and that one's ``centre``.
 
     Lloyd's iteration starts from equal bands of stations, coldest to warmest, which it can only
     improve on. Unlike a random start, that gives the same clusters for any partitioning of the
-    input. It ends when the squared distances shrink by less than the fraction ``tolerance``.
+    input. A cluster that runs empty starts anew at the profile farthest from its centre. The
+    iteration ends when the squared distances shrink by less than the fraction ``tolerance``.
     """
-    warmth = F.aggregate("profile", F.lit(0.0), lambda total, mean: total + mean)
-    profiles = materialize(yearly_cycles(observations).withColumn("warmth", warmth))
-    limits = profiles.approxQuantile("warmth", [band / k for band in range(1, k)], 1e-5)
-    band = sum(((F.col("warmth") > limit).cast("int") for limit in limits), F.lit(0))
-    centres, cost = _centres(profiles.withColumn("cluster", band))
-    for _ in range(max_iterations):
+    profiles = _in_bands(materialize(yearly_cycles(observations)), k)
+    centres, cost = _centres(profiles)
+    while centres:
         previous_cost = cost
         centres, cost = _centres(_assigned(profiles, centres))
-        if previous_cost - cost <= tolerance * previous_cost:
+        if len(centres) < k and (outlier := _farthest(_assigned(profiles, centres))):
+            centres.append(outlier)
+        elif previous_cost - cost <= tolerance * previous_cost:
             break
     return _assigned(profiles, centres)
 
 
+def _in_bands(profiles: DataFrame, k: int) -> DataFrame:
+    """Add a ``cluster`` by rank of warmth and id. Sorted slices number their own rows."""
+    warmth = F.aggregate("profile", F.lit(0.0), lambda total, mean: total + mean)
+    places = {"slice": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    ordered = materialize(profiles.orderBy(warmth, "station_id").withColumns(places))
+    slices = sorted(ordered.groupBy("slice").agg(F.min("row"), F.count("*")).collect())
+    *before, total = accumulate((size for _, _, size in slices), initial=0)
+    shifts = {number: start - first for (number, first, _), start in zip(slices, before)}
+    rank = F.col("row") + constant(shifts, "map<string, bigint>")[F.col("slice").cast("string")]
+    starts = (band * (total // k) + min(band, total % k) for band in range(1, k))
+    return ordered.withColumn("cluster", sum(((rank >= at).cast("int") for at in starts), F.lit(0)))
+
+
+def _farthest(assigned: DataFrame) -> list[float] | None:
+    """The profile farthest from its centre, unless all lie on theirs."""
+    apart = assigned.withColumn("distance", F.expr(_SQUARES)).where(F.col("distance") > 1e-6)
+    return apart.agg(F.max(F.struct("distance", "profile"))["profile"]).first()[0]
+
+
 def _centres(assigned: DataFrame) -> tuple[Centres, float]:
     """The mean profile of each cluster, and the summed squared distances from these."""
     months = [f"profile[{month - 1}]" for month in MONTHS]
@@ -63,8 +84,7 @@ def _centres(assigned: DataFrame) -> tuple[Centres, float]:
 
 def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
     """Add the ``cluster`` of the nearest of the centres, and that ``centre``."""
-    squares = " + ".join(f"pow(profile[{month - 1}] - centre[{month - 1}], 2)" for month in MONTHS)
-    distances = f"transform(centres, (centre, cluster) -> struct({squares}, cluster))"
+    distances = f"transform(centres, (centre, cluster) -> struct({_SQUARES}, cluster))"
     return (
         profiles.withColumn("centres", constant(centres, "array<array<double>>"))
         .withColumn("cluster", F.expr(f"array_min({distances}).cluster"))

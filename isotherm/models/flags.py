@@ -38,7 +38,9 @@ def score_readings(observations: DataFrame, test_from: dt.date) -> DataFrame:
     score = F.lit(0.5)
     if tallies.select("flagged").distinct().count() == 2:
         features, label = _features(), F.col("flagged").cast("double").alias("label")
-        regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=30)
+        # Only the tolerance ends the fit.
+        settings = {"regParam": 1e-4, "tol": 1e-4, "maxIter": 2**31 - 1}
+        regression = LogisticRegression(weightCol="count", **settings)
         model = regression.fit(tallies.select(feature_vector(features), label, "count"))
         score = 1 / (1 + F.exp(-linear_term(model, features)))
     testing = _cases(observations.where(~is_training), context)

@@ -15,8 +15,8 @@ from isotherm.models.linear import clamp, feature_vector, linear_term
 from isotherm.operators.daily import SERIES_KEY, daily_series, only_maxima
 from isotherm.sources.scratch import materialize
 
-MIN_TRAINING_PAIRS = 50
-
+# The ridge penalty, which weighs like some ten pairs of days on which nothing changed.
+_PENALTY = 300.0
 # A difference beyond twelve degrees is more often a faulty reading than weather.
 _ORDINARY = 120.0
 _PULLS = ("to_day_before", "to_recent", "to_season")
@@ -56,16 +56,16 @@ def day_pairs(observations: DataFrame) -> DataFrame:
 def forecast_maxima(observations: DataFrame, test_from: dt.date) -> DataFrame:
     """Train on the days before ``test_from`` and give a ``predicted`` maximum for all later ones.
 
-    With too little to train on, the forecast is the previous day's maximum.
+    The fewer days there are to train on, the closer the forecast stays to the previous maximum.
     """
     pairs = materialize(day_pairs(observations))
     features = [F.col(pull) for pull in _PULLS]
     features += [clamp(pull, -_ORDINARY, _ORDINARY) for pull in features]
     predicted = F.col("previous").cast("double")
     training = pairs.where(F.col("obs_date") < test_from)
-    if training.count() >= MIN_TRAINING_PAIRS:
+    if n_pairs := training.count():
         change = (F.col("actual") - predicted).alias("label")
-        regression = LinearRegression(solver="normal", regParam=0.01)
+        regression = LinearRegression(solver="normal", regParam=_PENALTY / n_pairs)
         model = regression.fit(training.select(feature_vector(features), change))
         predicted += linear_term(model, features)
     return pairs.where(F.col("obs_date") >= test_from).select(

@@ -2,35 +2,28 @@
 
 In the spirit of Menne and Williams, "Homogenization of Temperature Series via Pairwise
 Comparisons" (2009). Weather is shared between neighbours and cancels in their difference on the
-same day, while a change of site does not. A step is blamed on the station that shows it most
-clearly, against two neighbours at least. The step is then taken out of all the differences that
-the station is part of, and the comparison is repeated. That uncovers the steps it had hidden, and
-corrects the sizes of those that were measured against it.
+same day, while a change of site does not. Each series is gathered with its differences from a few
+neighbours, which the calendar bounds, and all its steps are found and sized there in one go.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.operators.daily import SERIES_KEY, monthly_sheets, sheet_days, with_sheet_totals
+from isotherm.models.steps import own_steps, pair_years
+from isotherm.operators.daily import SERIES_KEY, monthly_sheets, with_sheet_totals
 from isotherm.operators.layout import shuffled
 from isotherm.operators.proximity import located, nearest
 from isotherm.sources.scratch import as_lookup, materialize
-from isotherm.sources.tables import empty_table
-
-MIN_NEIGHBOUR_DAYS = 100
-
-# In tenths of a degree: the least scatter assumed for a pair's difference from day to day and
-# from year to year, and the difference beyond which a day is an error rather than a shift.
-_DAILY_NOISE = 15.0
-_YEARLY_NOISE = 1.5
-_GROSS_ERROR = 150.0
-
-# A step that is known to exist is corrected on much weaker evidence than it takes to find one.
-_MIN_Z_TO_CORRECT = 2.0
+from isotherm.sources.shipping import ship_package
 
 _KEY = list(SERIES_KEY)
-_NEIGHBOUR = ["neighbour_id", "element"]
-_STEP_SCHEMA = "station_id string, element string, year int, shift double"
+_STEPS = pa.schema(
+    {"station_id": pa.string(), "element": pa.string(), "year": pa.int32(), "shift": pa.float64()}
+)
+_CANDIDATES_PER_NEIGHBOUR = 4
 
 
 def homogenize(
@@ -39,136 +32,56 @@ def homogenize(
     n_neighbours: int = 10,
     radius_km: float = 150.0,
     min_z_score: float = 4.0,
-    max_passes: int = 6,
 ) -> DataFrame:
     """Every annual mean of daily values, adjusted to the level of the station's latest site.
 
     ``shift`` is the size of the step found at the start of that year, null in most years.
-    ``adjustment`` is the sum of all later steps. A pass finds one step per series at most.
-    Stations without a position or without neighbours are returned unadjusted.
+    ``adjustment`` is the sum of all later steps, of which a series may have any number. A
+    station's neighbours are those with the longest records among the nearest ones. Stations
+    without a position or without two neighbours are returned unadjusted.
     """
     sheets = with_sheet_totals(monthly_sheets(observations))
     sheets = materialize(sheets.withColumn("year", F.year("month_start")))
-    places = located(stations)
-    record_days = sheets.groupBy("station_id").agg(F.sum("n_days").alias("n_days"))
-    informative = record_days.where(F.col("n_days") >= MIN_NEIGHBOUR_DAYS)
-    candidates = places.join(informative, "station_id", "left_semi")
-    neighbours = nearest(places, candidates, n_neighbours, radius_km)
-    neighbours = as_lookup(neighbours.select("station_id", "neighbour_id"))
-    unsettled = differences = materialize(_yearly_differences(sheets, neighbours))
-    steps = empty_table(observations.sparkSession, _STEP_SCHEMA)
-    for _ in range(max_passes):
-        found = materialize(_clearest_steps(unsettled, min_z_score))
-        if found.isEmpty():
-            break
-        steps = materialize(steps.unionByName(_with_blame(found, neighbours)))
-        unsettled = _without_steps(differences, steps)
-    return _adjusted(sheets, steps)
+    neighbours = _neighbours(sheets, located(stations), n_neighbours, radius_km)
+
+    def find_steps(key: tuple, months: pa.Table) -> pa.Table:
+        month = np.asarray(pc.list_parent_indices(months["gaps"].combine_chunks()))
+        pair = np.unique(months["neighbour_id"].to_numpy(), return_inverse=True)[1]
+        gaps = np.asarray(pc.list_flatten(months["gaps"]))
+        yearly = pair_years(pair[month], months["year"].to_numpy()[month], gaps)
+        found = own_steps(yearly, min_z_score)
+        series = ([part.as_py()] * len(found) for part in key)
+        return pa.table([*series, list(found), list(found.values())], schema=_STEPS)
+
+    ship_package(observations.sparkSession)
+    by_series = _daily_gaps(sheets, as_lookup(neighbours)).groupBy(_KEY)
+    schema = "station_id string, element string, year int, shift double"
+    return _adjusted(sheets, by_series.applyInArrow(find_steps, schema))
+
+
+def _neighbours(sheets: DataFrame, places: DataFrame, n: int, radius_km: float) -> DataFrame:
+    records = sheets.groupBy("station_id").agg(F.sum("n_days").alias("n_days"))
+    reporting = places.join(records, "station_id", "left_semi")
+    rank = F.row_number().over(Window.partitionBy("station_id").orderBy(F.desc("n_days"), "place"))
+    return (
+        nearest(places, reporting, _CANDIDATES_PER_NEIGHBOUR * n, radius_km)
+        .join(records.withColumnRenamed("station_id", "neighbour_id"), "neighbour_id")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= n)
+        .select("station_id", "neighbour_id")
+    )
 
 
-def _yearly_differences(sheets: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """A station's mean same-day ``difference`` from each neighbour per year, with a ``weight``."""
+def _daily_gaps(sheets: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """A station's ``gaps`` from each neighbour on the days of a month that both have."""
     month = ["element", "month_start"]
     ours = sheets.select("station_id", *month, "year", "days").join(neighbours, "station_id")
     theirs = sheets.select("station_id", *month, "days").toDF("neighbour_id", *month, "theirs")
-    pair = Window.partitionBy(*_KEY, "neighbour_id")
-    year = Window.partitionBy(*_KEY, "year")
-    scatter = F.try_divide(F.sum("squares").over(pair), F.sum(F.col("n_days") - 1).over(pair))
-    variance = F.greatest(scatter, F.lit(_DAILY_NOISE**2)) / F.col("n_days") + _YEARLY_NOISE**2
-    # Half of a difference's noise is the station's own, and more neighbours do not average it out.
-    redundancy = (1 + F.sum("n_days").over(year) / F.max("n_days").over(year)) / 2
-    return (
-        sheet_days(ours.join(shuffled(theirs), ["neighbour_id", *month]))
-        .withColumn("gap", F.col("value").cast("double") - F.get("theirs", "offset"))
-        .where(F.abs("gap") <= _GROSS_ERROR)
-        .groupBy(*_KEY, "neighbour_id", "year")
-        .agg(
-            F.count("*").alias("n_days"),
-            F.avg("gap").alias("difference"),
-            (F.var_pop("gap") * F.count("*")).alias("squares"),
-        )
-        .repartition(*_KEY)
-        .withColumns({"weight": 1 / (variance * redundancy), "after_step": F.lit(False)})
-        .drop("n_days", "squares")
-    )
-
-
-def _clearest_steps(differences: DataFrame, min_z_score: float) -> DataFrame:
-    """Each series' most significant step: the ``year`` after it, its ``shift`` and ``z_score``.
-
-    A pair's evidence for a step after some year changes only in the years that the pair shares.
-    Those changes are added up over the pairs and then over time, which weighs all cuts at once.
-    """
-    pair = Window.partitionBy(*_KEY, "neighbour_id")
-    weight, before, total = F.col("weight"), F.col("weight_so_far"), F.col("pair_weight")
-    level = F.sum(F.col("difference") * weight).over(pair) / F.sum(weight).over(pair)
-    opens, closes = (F.col("year") == end("year").over(pair) for end in (F.min, F.max))
-    so_far = Window.partitionBy(_KEY).orderBy("year")
-    changes = ("evidence", "precision", "witnesses")
-    return (
-        differences.repartition(*_KEY)
-        .withColumns(
-            {
-                "weight_so_far": F.sum(weight).over(pair.orderBy("year")),
-                "pair_weight": F.sum(weight).over(pair),
-                "evidence": (level - F.col("difference")) * weight,
-                "witnesses": opens.cast("int") - closes.cast("int"),
-            }
-        )
-        .withColumn("precision", weight * (total - 2 * before + weight) / total)
-        .groupBy(*_KEY, "year")
-        .agg(F.bool_or("after_step").alias("known"), *(F.sum(name).alias(name) for name in changes))
-        .select(
-            *_KEY,
-            *(F.lead(name).over(so_far).alias(name) for name in ("year", "known")),
-            *(F.sum(name).over(so_far).alias(name) for name in changes),
-        )
-        .where(F.col("witnesses") >= 2)
-        .withColumn("shift", F.try_divide("evidence", "precision"))
-        .withColumn("z_score", F.round(F.abs("shift") * F.sqrt("precision"), 6))
-        .where(F.col("z_score") >= F.when(F.col("known"), _MIN_Z_TO_CORRECT).otherwise(min_z_score))
-        .groupBy(_KEY)
-        .agg(F.max(F.struct("z_score", "year", "shift")).alias("step"))
-        .select(*_KEY, "step.*")
-    )
-
-
-def _with_blame(found: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The steps found, with a null ``shift`` where a neighbour's clearer step may explain one."""
-    rivals = found.select(*_KEY, "z_score").toDF(*_NEIGHBOUR, "rival_score")
-    is_to_blame = F.col("z_score") >= F.zeroifnull(F.max("rival_score"))
-    return (
-        found.join(neighbours, "station_id")
-        .join(rivals, _NEIGHBOUR, "left")
-        .groupBy(*_KEY, "year", "shift", "z_score")
-        .agg(F.when(is_to_blame, F.col("shift")).alias("own_shift"))
-        .select(*_KEY, "year", F.col("own_shift").alias("shift"))
-    )
-
-
-def _without_steps(differences: DataFrame, steps: DataFrame) -> DataFrame:
-    """The differences with the steps taken out, for the series that any step bears on.
-
-    All other series showed nothing before and would show nothing again.
-    """
-    lists = steps.groupBy(_KEY).agg(F.collect_list(F.struct("year", "shift")))
-    year = F.col("year")
-
-    def adjustment(side: str) -> Column:
-        def add(total: Column, step: Column) -> Column:
-            return total + F.zeroifnull(F.when(step["year"] > year, step["shift"]))
-
-        return F.zeroifnull(F.aggregate(side, F.lit(0.0), add))
-
-    has_steps = F.coalesce("ours", "theirs").isNotNull()
-    after_step = F.exists("ours", lambda step: (step["year"] == year) & step["shift"].isNotNull())
+    gaps = F.array_compact(F.zip_with("days", "theirs", lambda x, y: x.cast("double") - y))
     return (
-        differences.join(lists.toDF(*_NEIGHBOUR, "theirs"), _NEIGHBOUR, "left")
-        .join(lists.toDF(*_KEY, "ours"), _KEY, "left")
-        .withColumn("is_concerned", F.bool_or(has_steps).over(Window.partitionBy(_KEY)))
-        .where("is_concerned")
-        .withColumn("difference", F.col("difference") + adjustment("ours") - adjustment("theirs"))
-        .withColumn("after_step", after_step)
+        ours.join(shuffled(theirs), ["neighbour_id", *month])
+        .select(*_KEY, "neighbour_id", "year", gaps.alias("gaps"))
+        .where(F.size("gaps") > 0)
     )
 
 

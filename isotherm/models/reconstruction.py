@@ -1,153 +1,181 @@
 """Fill the gaps in monthly series from the anomalies that the rest of the network saw.
 
-A month's anomaly at a place is the sum of patterns of shrinking size: one that the whole network
-shares, then those of the place's zone, region and district. Each is estimated from the stations
-inside it, and falls back on the larger one as far as these are few or unreliable. A missing month
-is the station's normal plus that anomaly. Normals borrow from the surroundings in the same way,
-which steadies those that rest on a few days and supplies those never observed.
-
-The work is aggregations and joins on grid cubes, linear in the number of stations however
-closely they stand. Variances are relative to that of a single day, whose size is measured last.
+A missing month is the station's normal plus the anomaly that the areas around it lead one to
+expect. Normals borrow from the surroundings in the same way, which steadies those that rest on a
+few days and supplies those never observed. How much each size of area shares is measured first.
+Values are taken in units of the scatter of single days within a month.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.dates import MONTHS
-from isotherm.functions.sphere import cube_of
-from isotherm.operators.daily import SERIES_KEY, monthly_totals
+from isotherm.models.areas import Variances, fit_variances, grid_columns, with_expectation
+from isotherm.operators.daily import SERIES_KEY, monthly_sheets, with_sheet_totals
 from isotherm.operators.layout import shuffled
 from isotherm.operators.proximity import located
-from isotherm.sources.scratch import materialize
-
-# The sides of zones, regions and districts, and how much the network and each of these adds to
-# the variance of a month's anomaly and of a normal.
-AREA_SIDES_KM = (3200.0, 800.0, 200.0)
-ANOMALY_VARIANCES = (0.005, 0.005, 0.04, 0.06)
-NORMAL_VARIANCES = (1000.0, 10.0, 2.5, 0.3)
+from isotherm.sources.scratch import as_lookup, materialize
 
-# What a station does not share with its district: its level, and a little in every month.
-_LEVEL_VARIANCE = 0.3
-_OWN_VARIANCE = 0.02
+# What is assumed of a month's anomalies and of normals until the data say otherwise.
+ANOMALY_PRIOR = Variances(shared=(0.005, 0.005, 0.04, 0.06), own=0.02)
+NORMAL_PRIOR = Variances(shared=(1000.0, 10.0, 2.5, 0.3), own=0.3)
 
 _KEY = list(SERIES_KEY)
+_PERIOD = ["element", "year", "month"]
+_SEASON = ["element", "month"]
 
 
 def reconstruct_months(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """Each series' monthly means from its first to its last, the missing ones ``filled``.
 
-    ``uncertainty`` is the standard error of a filled month. It is scaled so that it matches the
-    errors made when each observed month is predicted without itself. Months in which the whole
-    network was silent are a gap of the archive and are left out.
+    ``uncertainty`` is the standard error of a filled month. It is scaled so that twice it covers
+    95% of the errors made when observed months, above all full ones, are predicted without
+    themselves. Months in which the whole network was silent are left out.
     """
-    observed = materialize(monthly_totals(observations))
-    months = _with_gaps(_normals(observed, stations), observed)
-    other_years = F.col("normal_weight") - _year_weight()
-    anomaly = (F.col("month_mean") - F.col("normal")) * F.col("normal_weight") / other_years
-    months = months.withColumns({"value": anomaly, "weight": 1 / (_noise() + 1 / other_years)})
-    months = _with_expectation(months, ["element", "year", "month"], ANOMALY_VARIANCES)
+    observed, unit = _observed(observations)
+    points = observed.select("station_id").distinct().join(located(stations), "station_id", "left")
+    places = as_lookup(points.withColumns(grid_columns()).select("station_id", "grids", "own_grid"))
+    anomalies = _plain_anomalies(observed).join(places, "station_id")
+    weather = fit_variances(anomalies, _PERIOD, ANOMALY_PRIOR)
+
+    other_years = F.col("normal_weight") - _year_weight(weather)
+    anomaly = (F.col("level") - F.col("normal")) * F.col("normal_weight") / other_years
+    weight = 1 / (_sampling() + weather.own + 1 / other_years)
+    months = _with_gaps(_normals(observed, places, weather), observed)
+    months = materialize(months.withColumns({"value": anomaly, "weight": weight}))
+    months = with_expectation(months.join(places, "station_id"), _PERIOD, weather.shared)
+
     filled = F.col("n_days").isNull()
-    error = (F.col("value") - F.col("expected")) ** 2 / (F.col("doubt") + 1 / F.col("weight"))
-    day_variance = months.where(~filled).agg(F.avg(error)).scalar()
-    variance = F.col("doubt") + _OWN_VARIANCE + 1 / F.col("normal_weight")
-    return months.select(
-        *_KEY,
-        "year",
-        "month",
-        F.zeroifnull("n_days").alias("n_days"),
-        F.coalesce("month_mean", F.col("normal") + F.col("expected")).alias("month_mean"),
-        filled.alias("filled"),
-        F.when(filled, F.sqrt(variance * day_variance)).alias("uncertainty"),
+    months = _with_own_offset(months, weather)
+    doubt = F.col("doubt") + weather.own + F.col("normal_doubt")
+    error = (F.col("value") - F.col("expected")) ** 2 / (doubt + _sampling())
+    estimates = materialize(
+        months.select(
+            *_KEY,
+            "year",
+            "month",
+            F.zeroifnull("n_days").alias("n_days"),
+            F.coalesce("mean", (F.col("normal") + F.col("expected")) * unit).alias("month_mean"),
+            filled.alias("filled"),
+            F.when(filled, doubt).alias("variance"),
+            error.alias("error"),
+        )
+    )
+    # Rounded logarithms take few values, which is all that the percentile has to hold.
+    size = F.round(F.log(F.col("error") + 1e-9), 2)
+    covered = estimates.agg(F.percentile(size, 0.95, F.col("n_days") * F.col("n_days"))).scalar()
+    uncertainty = F.sqrt(F.col("variance") * F.exp(covered)) / 2 * unit
+    return estimates.withColumn("uncertainty", uncertainty).drop("variance", "error")
+
+
+def _observed(observations: DataFrame) -> tuple[DataFrame, float]:
+    """The observed months with their ``mean`` and, in the unit returned too, their ``level``."""
+    mean = F.col("mean")
+    squares = F.aggregate(F.array_compact("days"), F.lit(0.0), lambda sq, x: sq + (x - mean) ** 2)
+    observed = materialize(
+        with_sheet_totals(monthly_sheets(observations))
+        .withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
+        .withColumn("mean", F.col("total") / F.col("n_days"))
+        .select(*_KEY, "year", "month", "n_days", "mean", squares.alias("squares"))
     )
+    scatter = F.sqrt(F.try_divide(F.sum("squares"), F.sum(F.col("n_days") - 1)))
+    unit = observed.agg(scatter).first()[0] or 1.0
+    return observed.withColumn("level", mean / unit).drop("squares"), unit
 
 
-def _noise() -> Column:
-    """The variance of a month's mean around its district's, given how many days it rests on."""
-    return 1 / F.col("n_days") - 1 / 31 + _OWN_VARIANCE
+def _sampling() -> Column:
+    """The variance of a month's mean that comes from its missing days."""
+    return 1 / F.col("n_days") - 1 / 31
 
 
-def _year_weight() -> Column:
+def _year_weight(weather: Variances) -> Column:
     """How much one year's month tells about the station's normal."""
-    return 1 / (_noise() + sum(ANOMALY_VARIANCES))
+    return 1 / (_sampling() + weather.own + sum(weather.shared))
+
 
+def _plain_anomalies(observed: DataFrame) -> DataFrame:
+    """Departures from the station's own other years, scaled to the spread of true anomalies."""
+    years, n_days = Window.partitionBy(*_KEY, "month"), F.col("n_days")
 
-def _normals(observed: DataFrame, stations: DataFrame) -> DataFrame:
+    def of_others(column: Column) -> Column:
+        return F.sum(column).over(years) - column
+
+    others = observed.withColumns(
+        {
+            "other_days": of_others(n_days),
+            "other_total": of_others(n_days * F.col("level")),
+            "other_weather": of_others(n_days**2),
+            "other_noise": of_others(n_days**2 * _sampling()),
+        }
+    )
+    days = F.col("other_days")
+    inflation = 1 + F.col("other_weather") / days**2
+    departure = (F.col("level") - F.col("other_total") / days) / F.sqrt(inflation)
+    noise = (_sampling() + F.col("other_noise") / days**2) / inflation
+    return others.where(days > 0).withColumns({"value": departure, "noise": noise})
+
+
+def _normals(observed: DataFrame, places: DataFrame, weather: Variances) -> DataFrame:
     """All twelve normals of each series, with their weights and the span of the series."""
-    cubes = F.array(*(cube_of(F.col("point"), side_km) for side_km in AREA_SIDES_KM))
     own = observed.groupBy(*_KEY, "month").agg(
-        F.sum(_year_weight()).alias("own_weight"),
-        F.sum(_year_weight() * F.col("total") / F.col("n_days")).alias("own_total"),
+        F.sum(_year_weight(weather)).alias("own_weight"),
+        F.sum(_year_weight(weather) * F.col("level")).alias("own_total"),
     )
-    own_variance, period = 1 / F.col("own_weight"), F.struct("year", "month")
-    calendar = (
+    noise, period = F.col("noise"), F.struct("year", "month")
+    calendar = materialize(
         observed.groupBy(_KEY)
         .agg(F.min(period).alias("first"), F.max(period).alias("last"))
-        .join(located(stations).select("station_id", cubes.alias("areas")), "station_id", "left")
-        .withColumn("areas", F.coalesce("areas", F.array()))
         .withColumn("month", F.explode(F.lit(list(MONTHS))))
         .join(own, [*_KEY, "month"], "left")
-        .withColumn("value", F.col("own_total") * own_variance)
-        .withColumn("weight", 1 / (own_variance + _LEVEL_VARIANCE))
-    )
+        .withColumn("noise", 1 / F.col("own_weight"))
+        .withColumn("value", F.col("own_total") * noise)
+    ).join(places, "station_id")
+    climate = fit_variances(calendar, _SEASON, NORMAL_PRIOR)
     series = Window.partitionBy(_KEY)
-    trust = 1 / (own_variance + F.col("doubt") + _OWN_VARIANCE)
+    trust = 1 / (noise + F.col("doubt") + weather.own)
     level_variance = 1 / F.sum(trust).over(series)
     level = F.sum(trust * (F.col("value") - F.col("expected"))).over(series) * level_variance
     borrowed = F.col("borrowed_weight")
     normal_weight = F.zeroifnull("own_weight") + borrowed
     normal = (F.zeroifnull("own_total") + F.col("borrowed_normal") * borrowed) / normal_weight
+    weighed = calendar.withColumn("weight", 1 / (noise + climate.own))
     return (
-        _with_expectation(calendar, ["element", "month"], NORMAL_VARIANCES)
+        with_expectation(weighed, _SEASON, climate.shared)
         .withColumn("borrowed_normal", F.col("expected") + level)
-        .withColumn("borrowed_weight", 1 / (F.col("doubt") + _OWN_VARIANCE + level_variance))
+        .withColumn("borrowed_weight", 1 / (F.col("doubt") + weather.own + level_variance))
         .withColumns({"normal": normal, "normal_weight": normal_weight})
-        .select(*_KEY, "month", "areas", "first", "last", "normal", "normal_weight")
+        .select(*_KEY, "month", "first", "last", "normal", "normal_weight")
+    )
+
+
+def _with_own_offset(months: DataFrame, weather: Variances) -> DataFrame:
+    """Move what is ``expected`` by how the station stood to it in this month of other years.
+
+    A station with a long gap has its normals from other years than its neighbours have theirs.
+    ``normal_doubt`` is the variance that is left of that.
+    """
+    years = Window.partitionBy(*_KEY, "month")
+    departure = F.col("level") - F.col("normal")
+    weight = 1 / (_sampling() + weather.own + F.col("doubt"))
+    sums = {"weights": weight, "misses": weight * (departure - F.col("expected"))}
+    others = {name: F.sum(x).over(years) - F.zeroifnull(x) for name, x in sums.items()}
+    weights, misses = map(F.zeroifnull, sums)
+    # An observed month is judged against the normal that the station would have without it.
+    prior = F.col("normal_weight") - F.zeroifnull(_year_weight(weather))
+    offset = (misses + weights * F.zeroifnull(F.col("value") - departure)) / (weights + prior)
+    return months.withColumns(others).withColumns(
+        {"expected": F.col("expected") + offset, "normal_doubt": 1 / F.greatest(weights, prior)}
     )
 
 
 def _with_gaps(normals: DataFrame, observed: DataFrame) -> DataFrame:
     """A row for each of the network's months within a series; ``n_days`` is null in a gap."""
-    network = observed.groupBy("element", "month").agg(F.collect_set("year").alias("years"))
+    network = observed.groupBy(_SEASON).agg(F.collect_set("year").alias("years"))
     # Two elements and twelve months make 24 rows to broadcast.
     return (
-        normals.join(F.broadcast(network), ["element", "month"])
+        normals.join(F.broadcast(network), _SEASON)
         .withColumn("year", F.explode("years"))
         .where(F.struct("year", "month").between(F.col("first"), F.col("last")))
         .join(shuffled(observed), [*_KEY, "year", "month"], "left")
-        .withColumn("month_mean", F.col("total") / F.col("n_days"))
-        .drop("first", "last", "years", "total")
+        .drop("first", "last", "years")
     )
-
-
-def _with_expectation(rows: DataFrame, period: list[str], variances: Sequence[float]) -> DataFrame:
-    """Add the ``value`` that is ``expected`` from all other stations, and its variance, ``doubt``.
-
-    Rows without a value have no ``weight``. Larger areas are summed from the districts, of which
-    the Earth has some twenty thousand, so the stations' rows take part in one join only.
-    """
-    rows = materialize(rows)
-    own = {"weights": F.col("weight"), "totals": F.col("weight") * F.col("value")}
-    areas = [F.lit(0), *(F.get("areas", scale) for scale in range(len(AREA_SIDES_KM)))]
-
-    def by_scale(name: str) -> Column:
-        sums = ((area, F.sum(name).over(Window.partitionBy(*period, area))) for area in areas)
-        return F.array(*(F.when(area.isNotNull(), total) for area, total in sums)).alias(name)
-
-    districts = (
-        rows.groupBy("areas", *period)
-        .agg(*(F.sum(column).alias(name) for name, column in own.items()))
-        .repartition(*period)
-        .select("areas", *period, *map(by_scale, own))
-    )
-    rows = rows.join(shuffled(districts), ["areas", *period])
-    rows = rows.withColumns({"expected": F.lit(0.0), "doubt": F.lit(0.0)})
-    for scale, variance in enumerate(variances):
-        weight, total = (F.zeroifnull(F.col(name)[scale] - F.zeroifnull(own[name])) for name in own)
-        prior = 1 / (F.col("doubt") + variance)
-        doubt = 1 / (weight + prior)
-        rows = rows.withColumns(
-            {"expected": (total + F.col("expected") * prior) * doubt, "doubt": doubt}
-        )
-    return rows.drop(*own)
