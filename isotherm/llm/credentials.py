@@ -66,13 +66,14 @@ KINDS = (
     Kind("break", "break", r"\n[ \t\r]*+(?:\[[^\]\n]*+\]|-{3,}+)?[ \t\r]*+(?=\n)", ("\n",)),
 )
 
-_SPANS = "array<struct<start: bigint, end: bigint, kind: string, linked: boolean>>"
+_SPANS = "array<struct<start: bigint, end: bigint, kind: string, value: bigint, linked: boolean>>"
 
 
 def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
-    """``doc_id, spans`` for each row. A span is ``start, end, kind, linked``.
+    """``doc_id, spans`` for each row. A span is ``start, end, kind, value, linked``.
 
-    Positions count code points from 0, with the end excluded, and cover the whole match. Spans are
+    Positions count code points from 0, with the end excluded. A span covers the whole match, and
+    ``value`` is where the part to redact starts: after the name, in an assignment. Spans are
     ordered by start and then as in ``KINDS``; those of one kind never overlap. One is ``linked``
     if at most ``reach`` code points separate it from a complementary part in its scope. An
     assignment of fewer than six characters is a weak ``passphrase``.
@@ -85,11 +86,12 @@ def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
     rows = texts(docs)
     parts = stored(_scoped(_matches(rows)), "credential-parts")
     order = F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind")).alias("order")
+    span = F.struct("start", order, "end", "kind", "value", "linked")
     found = (
         _linked(parts, reach)
         .where(F.col("linked") | F.col("kind").isin(*BASE_KINDS))
         .groupBy(ROW_KEY)
-        .agg(F.collect_list(F.struct("start", order, "end", "kind", "linked")).alias("spans"))
+        .agg(F.collect_list(span).alias("spans"))
     )
     spans = F.transform(F.sort_array("spans"), lambda span: span.dropFields("order"))
     return rows.join(shuffled(found), ROW_KEY, "left").select(
@@ -129,13 +131,21 @@ def _matches(rows: DataFrame) -> DataFrame:
             _kind_of(F.col("scan"), F.col("col.match")).alias("kind"),
             F.length("col.match").alias("length"),
             F.length("col.gap").alias("gap"),
+            _name_length(F.col("scan"), F.col("col.match")).alias("name"),
         )
         .distinct()
     )
     so_far = Window.partitionBy(ROW_KEY, "scan").orderBy("pos")
     ended = pieces.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
-    start = (F.col("end") - F.col("length")).alias("start")
-    return ended.where(F.col("kind").isNotNull()).select(ROW_KEY, "kind", "role", start, "end")
+    start = F.col("end") - F.col("length")
+    placed = ended.withColumns({"start": start, "value": start + F.col("name")})
+    return placed.dropna(subset="kind").select(ROW_KEY, "kind", "role", "start", "value", "end")
+
+
+def _name_length(scan: Column, match: Column) -> Column:
+    """How much of a match comes before its value."""
+    assigns = scan.isin([kind.name for kind in KINDS if _IS in kind.pattern])
+    return F.when(assigns, F.length(F.regexp_extract(match, rf"\w+{_IS}", 0))).otherwise(0)
 
 
 def _kind_of(scan: Column, match: Column) -> Column:

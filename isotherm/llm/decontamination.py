@@ -50,7 +50,7 @@ def benchmark_overlap(
     benchmark: DataFrame,
     window: int = 13,
     min_percent: float = 5,
-    block_bytes: int = 2 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """``doc_id, n_words, n_hit, items, contaminated, row_key`` for each row.
 
@@ -58,7 +58,8 @@ def benchmark_overlap(
     case. A word is hit if it lies in an occurrence of ``window`` consecutive words of an item of
     ``benchmark`` (``item_id, text``), or of all the words of a shorter item. ``items`` lists the
     ids of those items as sorted strings. A row is contaminated if it has hits and they are at
-    least ``min_percent`` of its words.
+    least ``min_percent`` of its words. Each ``block_bytes`` of the benchmark take two passes over
+    the documents, and some ten times their size in a task's memory.
 
     Null and empty texts have no words, on either side. Each row gets the result of its own text,
     whether its id is null, unique or repeated. An item's id is listed once however often it
@@ -214,7 +215,8 @@ class Block:
     def _numbered(self, texts: pa.Array) -> Words:
         words, counts = _split(texts)
         numbers = pc.index_in(words, value_set=self._vocabulary).fill_null(-1).to_numpy() + 1
-        return Words(np.insert(numbers.view(np.uint32), np.cumsum(counts), 0), offsets_of(counts + 1))
+        walled = np.insert(numbers.view(np.uint32), np.cumsum(counts), 0)
+        return Words(walled, offsets_of(counts + 1))
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -223,7 +225,8 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     content = content.lower()
     in_word = _in_word(content)
     starts, ends, counts = marked_runs(in_word, offsets)
-    return binary_array(np.frombuffer(content, np.uint8)[in_word], offsets_of(ends - starts)), counts
+    letters = np.frombuffer(content, np.uint8)[in_word]
+    return binary_array(letters, offsets_of(ends - starts)), counts
 
 
 def _spelled(words: Words, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:

@@ -56,7 +56,8 @@ def fit_profiles(examples: DataFrame, size: int = 1000) -> Profiles:
     languages = sorted(table["lang"].unique().to_pylist())
     language = pc.index_in(table["lang"], value_set=pa.array(languages, pa.string())).to_numpy()
     grams, counts = np.unique(table["gram"].to_numpy(), return_counts=True)
-    return Profiles(languages, size, grams, offsets_of(counts), language, table["rank"].to_numpy() - 1)
+    ranks = table["rank"].to_numpy() - 1
+    return Profiles(languages, size, grams, offsets_of(counts), language, ranks)
 
 
 def identify_languages(docs: DataFrame, profiles: Profiles, text_grams: int = 400) -> DataFrame:
@@ -71,7 +72,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text_grams: int = 40
 
     def identify(batch: pa.Array) -> pa.Array:
         letters, offsets = flat_letters(batch)
-        guesses = [_guess(text, shared.value, text_grams) for text in np.split(letters, offsets[1:-1])]
+        by_text = np.split(letters, offsets[1:-1])
+        guesses = [_guess(text, shared.value, text_grams) for text in by_text]
         return pa.array(guesses, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
     guess = per_text(docs.sparkSession, identify, "lang_pred string, score double")
@@ -99,12 +101,14 @@ def _guess(letters: np.ndarray, profiles: Profiles, text_grams: int) -> tuple[st
 
 
 def _counted(batches: Batches) -> Batches:
+    columns = ["lang", "gram", "n"]
+
     def by_chunk() -> Batches:
         for chunk in chunks(batches):
             for lang in chunk["lang"].unique():
                 letters, _ = flat_letters(chunk["text"].filter(pc.equal(chunk["lang"], lang)))
                 grams, counts = count_grams(letters)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
+                yield pa.record_batch([pa.repeat(lang, len(grams)), grams, counts], columns)
 
     for held in gathered(by_chunk(), _COUNTS_PER_BATCH):
         groups = pa.Table.from_batches(held).group_by(["lang", "gram"], use_threads=False)

@@ -59,7 +59,7 @@ def encode(values: np.ndarray, percentile: float = 90) -> bytes:
 
 
 def decode(frame: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
-    """The values from ``start`` up to ``stop``. The index leads to just the blocks that hold them."""
+    """The values from ``start`` up to ``stop``. The index leads to just their blocks."""
     magic, count, high_bytes = _HEADER.unpack_from(frame)
     if magic != _MAGIC:
         raise ValueError("These bytes are not a frame of token ids")

@@ -208,7 +208,7 @@ class Parsing:
     def _dictionary_ranks(
         self, found: Occurrences, occurrence: np.ndarray, column: np.ndarray
     ) -> np.ndarray:
-        """For each window, the rank of its phrase suffix in the suffix array of distinct phrases."""
+        """For each window, its phrase suffix's rank in the suffix array of distinct phrases."""
         phrases = found.rows.view(np.uint8)[:, : self.length]
         _, firsts, phrase = np.unique(_strings(phrases), return_index=True, return_inverse=True)
         dictionary = np.pad(phrases[firsts], ((0, 0), (0, self._lead + 2)))
@@ -223,7 +223,7 @@ class Parsing:
         return ranks[phrase[occurrence], column]
 
     def _parse_ranks(self, found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
-        """The inverse suffix array of the parse, and the bytes that each rank shares with the last."""
+        """The parse's inverse suffix array, and the bytes that each rank shares with the last."""
         suffixes = found.rows.view(np.uint8)[:, self._lead : self._lead + self.length]
         order = np.argsort(_strings(suffixes))
         differs = _differs(suffixes[order])

@@ -4,6 +4,8 @@
 operator returns texts or token ids, its query returns their digests, which are cheap to compare.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ SEQUENCE_TOKENS = 2048
 STREAM_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
+_LETTERS = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+
 
 def corpus_table(spark: SparkSession, tables: str, name: str = "documents") -> DataFrame:
     """One of the corpus's tables, with whatever columns it has."""
@@ -46,6 +50,22 @@ def common_lines(spark: SparkSession, tables: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+COMMON_LINES_SQL = rf"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
+lines AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), {_LETTERS}) AS key
+    FROM (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM split)
+),
+common AS (
+    SELECT key, max(doc_id) AS keeper FROM lines WHERE length(key) >= 40
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 5
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (keeper <> doc_id) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place)
+                       FILTER (keeper IS NULL OR keeper = doc_id), '')) AS kept_sha256
+FROM lines LEFT JOIN common USING (key) GROUP BY doc_id"""
+
+
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's toxicity, and whether it is in the third whose labels the model never saw."""
     scored = score_toxicity(corpus_table(spark, tables), toxicity_model(spark, tables))
@@ -67,6 +87,13 @@ def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     return copies.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+EXACT_COPIES_SQL = f"""
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = keep_id AS kept, sha256(lowered) AS text_sha256
+FROM (SELECT doc_id, translate(coalesce(text, ''), {_LETTERS}) AS lowered FROM documents)
+WINDOW copies AS (PARTITION BY lowered)"""
+
+
 def repeated_spans(spark: SparkSession, tables: str) -> DataFrame:
     """What each document loses of the 50-byte strings that an earlier document has too."""
     removed = F.reduce("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
@@ -105,7 +132,10 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def credential_spans(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's secrets by kind, and their spans with those of the parts linked to them."""
+    """Each document's secrets by kind, and their spans with those of the parts linked to them.
+
+    ``values_sha256`` is like ``base_sha256``, with each assignment narrowed to its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -114,14 +144,34 @@ def credential_spans(spark: SparkSession, tables: str) -> DataFrame:
         texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.concat_ws(",", texts)
 
+    def narrowed(span: Column) -> Column:
+        order = F.array_position(F.lit(list(BASE_KINDS)), span.kind)
+        return F.struct(span.value.alias("start"), order, span.end, span.kind)
+
+    values = F.sort_array(F.transform(of_kinds(*BASE_KINDS), narrowed))
     return find_credentials(corpus_table(spark, tables)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.sha2(listed(values), 256).alias("values_sha256"),
     )
 
 
+QUERIES = (
+    simhash_components,
+    common_lines,
+    toxicity_scores,
+    token_stream,
+    exact_copies,
+    repeated_spans,
+    packed_sequences,
+    benchmark_contamination,
+    document_languages,
+    credential_spans,
+)
+
+
 def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
     """The classifier of the corpus, from two thirds of its labels."""
     labels = corpus_table(spark, tables, "labels").where(~_in_fold(1, of=3))

@@ -25,7 +25,9 @@ from isotherm.sources.tables import read_table
 
 FRAME_TOKENS = 1 << 16
 
-_FRAMES = "part long, offset long, size long, doc_ids array<long>, lengths array<long>, frame binary"
+_FRAMES = (
+    "part long, offset long, size long, doc_ids array<long>, lengths array<long>, frame binary"
+)
 _INDEX = "part long, part_start long"
 _ENVELOPE = {
     "compression": "none",

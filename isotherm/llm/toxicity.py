@@ -245,7 +245,8 @@ def _changes(text: str, features: np.ndarray, training: Training) -> Iterator[li
         return
     for sentence in _SENTENCE.findall(text):
         if versions := counterfactuals(sentence, groups, training.swaps):
-            own, *others = map(set, _present_lists(pa.array([sentence, *versions]), features).tolist())
+            present = _present_lists(pa.array([sentence, *versions]), features)
+            own, *others = map(set, present.to_pylist())
             for other in others:
                 if other != own:
                     yield sorted([*(other - own), *(~feature for feature in own - other)])
@@ -279,7 +280,8 @@ def _descend(
         signs = np.repeat([1, -1], [len(gains[feature]), len(losses[feature])])
         ridge, excess = ridges[feature], old - priors[feature]
         floor = 0 if feature < n_features else -np.inf
-        z, y, n, gap, stake = logits[held], toxic[held], counts[held], gaps[changed], stakes[changed]
+        z, y, n = logits[held], toxic[held], counts[held]
+        gap, stake = gaps[changed], stakes[changed]
 
         def loss(step: float) -> float:
             fit = n @ (np.logaddexp(0, z + step) - y * (z + step))

@@ -44,7 +44,8 @@ def awkward_rows():
         (21, "a" * 3000),
         (22, "b" + "a" * 70_000 + "b" + "a" * 49),
     ]
-    return rows + [(30 + n, f"{prose(n + 10, 20)}\n {notice}\t\n{notice.upper()}") for n in range(6)]
+    notices = f"\n {notice}\t\n{notice.upper()}"
+    return rows + [(30 + n, prose(n + 10, 20) + notices) for n in range(6)]
 
 
 def documents(spark, rows):

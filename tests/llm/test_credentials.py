@@ -49,17 +49,24 @@ def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(spark):
 
 def test_base_spans_of_awkward_rows_are_those_of_brute_force(spark):
     rng = random.Random(0)
-    parts = ["token", "API_KEY", "passwd", "toKen", "=", ": ", " ", '"', "\n", "é😀", "AKIA", "A1B2C3D4", "0123456789ab", "x"]
+    parts = ["token", "API_KEY", "passwd", "to\N{KELVIN SIGN}en", "=", ": ", " ", '"', "\n", "é😀"]
+    parts += ["AKIA", "A1B2C3D4", "0123456789ab", "x"]
     rows = [(n, "".join(rng.choices(parts, k=60))) for n in range(100, 500)]
     rows += [*awkward_rows(), rows[0], (100, rows[1][1]), (None, rows[2][1])]
     rows.append((1000, f"{ACCESS} user=ada secret=madeup " * 3000))
     found = [
-        (row.doc_id, [(span.kind, span.start, span.end) for span in row.spans if span.kind in BASE_KINDS])
+        (row.doc_id, [(s.kind, s.start, s.end) for s in row.spans if s.kind in BASE_KINDS])
         for row in find_credentials(documents(spark, rows)).collect()
     ]
     assert bag(found) == bag((doc_id, brute_force.base_secrets(text)) for doc_id, text in rows)
 
 
+def test_the_value_of_an_assignment_starts_after_its_name(spark):
+    text = f"é \"ApiKey\" : '==made.up' user=ada {ACCESS}"
+    (row,) = find_credentials(documents(spark, [(1, text)])).collect()
+    assert [text[span.value : span.end] for span in row.spans] == ["==made.up", "ada", ACCESS]
+
+
 def test_a_reach_must_be_positive(spark):
     with pytest.raises(ValueError):
         find_credentials(documents(spark, []), reach=0)

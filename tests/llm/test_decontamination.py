@@ -44,7 +44,8 @@ def test_awkward_rows_and_items(spark, block_bytes):
         (7, "?!"),
     ]
     rows = awkward_rows()
-    assert overlap(spark, rows, items, block_bytes=block_bytes) == bag(brute_force.overlap(rows, items))
+    expected = bag(brute_force.overlap(rows, items))
+    assert overlap(spark, rows, items, block_bytes=block_bytes) == expected
 
 
 @pytest.mark.parametrize("window", [2, 9])
@@ -54,7 +55,8 @@ def test_texts_of_two_words_in_which_every_shingle_is_common(spark, window):
         [(n, " ".join(rng.choices("ab", k=rng.randint(least, 25)))) for n in range(count)]
         for least, count in ((0, 200), (6, 12))
     )
-    assert overlap(spark, rows, items, window=window) == bag(brute_force.overlap(rows, items, window))
+    expected = bag(brute_force.overlap(rows, items, window))
+    assert overlap(spark, rows, items, window=window) == expected
 
 
 def test_an_empty_benchmark_hits_nothing(spark):

@@ -18,7 +18,8 @@ SYLLABLES = {
 
 
 def sentence(rng, lang, n_words):
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 3))) for _ in range(n_words))
+    words = ("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 3))) for _ in range(n_words))
+    return " ".join(words)
 
 
 @pytest.fixture(scope="module")
@@ -33,12 +34,14 @@ def ranked_grams(texts, size):
     for text in texts:
         for word in "".join(c.lower()[0] if c.isalpha() else " " for c in text or "").split():
             counts.update(word)
-            counts.update(f" {word} "[at : at + n] for n in (2, 3) for at in range(len(word) + 3 - n))
+            for n in (2, 3):
+                counts.update(f" {word} "[at : at + n] for at in range(len(word) + 3 - n))
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
 
 
 def test_held_out_texts_get_their_language(spark, examples):
-    profiles, rng = fit_profiles(frame(spark, "lang string, text string", examples)), random.Random(1)
+    profiles = fit_profiles(frame(spark, "lang string, text string", examples))
+    rng = random.Random(1)
     truth = list(SYLLABLES) * 25
     rows = [(n, sentence(rng, lang, 12).upper()) for n, lang in enumerate(truth)]
     result = identify_languages(documents(spark, rows), profiles)
@@ -46,7 +49,10 @@ def test_held_out_texts_get_their_language(spark, examples):
 
 
 def test_distances_of_awkward_rows_are_those_of_brute_force(spark, examples):
-    profiles = {lang: ranked_grams([t for own, t in examples if own == lang], 90) for lang in SYLLABLES}
+    profiles = {
+        lang: ranked_grams([text for own, text in examples if own == lang], 90)
+        for lang in SYLLABLES
+    }
     expected = []
     for doc_id, text in awkward_rows():
         own = ranked_grams([text], 40)
@@ -54,7 +60,8 @@ def test_distances_of_awkward_rows_are_those_of_brute_force(spark, examples):
             (sum(abs(known.index(g) - n) if g in known else 90 for n, g in enumerate(own)), lang)
             for lang, known in profiles.items()
         )
-        expected.append((doc_id, lang, 1 - distance / (90 * len(own))) if own else (doc_id, "und", 0.0))
+        guess = (lang, 1 - distance / (90 * len(own))) if own else ("und", 0.0)
+        expected.append((doc_id, *guess))
     fitted = fit_profiles(frame(spark, "lang string, text string", examples), size=90)
     result = identify_languages(documents(spark, awkward_rows()), fitted, text_grams=40)
     assert_same_rows(map(tuple, result.collect()), expected)
@@ -62,4 +69,5 @@ def test_distances_of_awkward_rows_are_those_of_brute_force(spark, examples):
 
 def test_without_examples_nothing_is_determined(spark):
     profiles = fit_profiles(frame(spark, "lang string, text string", []))
-    assert bag(identify_languages(documents(spark, [(1, "words")]), profiles).collect()) == [(1, "und", 0.0)]
+    result = identify_languages(documents(spark, [(1, "words")]), profiles)
+    assert bag(result.collect()) == [(1, "und", 0.0)]

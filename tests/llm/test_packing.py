@@ -59,9 +59,10 @@ def test_sequences_hold_every_token_of_awkward_rows(spark):
     rows, vocabulary = awkward_rows(), tokenizer_file(PACKING_VOCABULARY)
     packed = pack_pieces(cut_pieces(documents(spark, rows), vocabulary, 128), 128)
     pieces = packed.collect()
+    encoded = brute_force.token_ids([text for _, text in rows], vocabulary)
     expected = [
         (doc_id, start // 128, start, len(piece), brute_force.packed(piece))
-        for (doc_id, _), ids in zip(rows, brute_force.token_ids([row[1] for row in rows], vocabulary))
+        for (doc_id, _), ids in zip(rows, encoded)
         for start in range(0, len(ids), 128)
         for piece in [ids[start : start + 128]]
     ]

@@ -55,7 +55,8 @@ def test_links_across_many_shards_connect_what_all_pairs_do(spark):
     nodes = frame(spark, "fingerprint bigint", zip(signed))
     links = [(a % 2**64, b % 2**64) for a, b in simhash.spanning_links(nodes, 4, 80).collect()]
     pairs = brute_force.close_pairs(points, 4)
-    assert brute_force.lowest_connected(points, links) == brute_force.lowest_connected(points, pairs)
+    found, expected = (brute_force.lowest_connected(points, edges) for edges in (links, pairs))
+    assert found == expected
     assert len(links) < len(pairs) / 3
 
 

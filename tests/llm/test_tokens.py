@@ -17,7 +17,10 @@ from isotherm.llm.tokenization import Encoder, tokenizer_file
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_rows, bag, documents, prose
 
-TRICKY = [*" \n\t\r\x1c\x85\xa0 　.,;:!?'’-_09aZéΣİ中́;\U0001f600", "'s", "'ll", " the", " über", "<|endoftext|>"]
+TRICKY = [
+    *" \n\t\r\x1c\x85\xa0\u2003\u3000.,;:!?'’-_09aZéΣİ中\u0301\u037e\U0001f600",
+    *("'s", "'ll", " the", " über", "<|endoftext|>"),
+]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=2)).map("".join), min_size=1)
 
 

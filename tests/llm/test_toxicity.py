@@ -1,4 +1,4 @@
-"""The toxicity classifier on held-out texts. All sentences and insults are made up for the tests."""
+"""The toxicity classifier on held-out texts. Sentences and insults are made up for the tests."""
 
 import random
 
@@ -58,7 +58,8 @@ def test_the_penalty_clears_a_neutral_mention_that_a_plain_fit_flags(biased, mod
 def test_an_insult_is_found_at_the_end_of_any_length_of_clean_text(model):
     clean = [prose(1000 + n, n_words) for n, n_words in enumerate([1, 20, 500, 20_000])]
     assert (model.scores(pa.array(clean)) < 0.7).all()
-    assert (model.scores(pa.array([f"{t} {x.upper()}!" for t in clean for x in INSULTS])) >= 0.7).all()
+    toxic = [f"{text} {insult.upper()}!" for text in clean for insult in INSULTS]
+    assert (model.scores(pa.array(toxic)) >= 0.7).all()
 
 
 def test_awkward_rows_are_all_scored_and_only_toxic_ones_dropped(spark, model):
