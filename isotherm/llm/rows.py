@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.operators.layout import shuffled
+from isotherm.operators.membership import without_keys
 from isotherm.sources.scratch import as_lookup, scratch_folder
 from isotherm.sources.tables import read_table
 
@@ -66,24 +67,25 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> D
 
 def drop_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not among the unwanted ones."""
-    keys = as_lookup(unwanted.select(ROW_KEY).distinct())
-    return docs.join(keys, row_key(docs) == keys[ROW_KEY], "left_anti")
+    keys = stored(unwanted.select(ROW_KEY).distinct(), "unwanted")
+    return without_keys(_keyed(docs), keys, [ROW_KEY]).select("row.*")
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row, with all its columns, for each key that a verdict ``row_key, kept`` lets stay.
 
     There is a verdict for each row of ``docs``. Of rows that share id and text, the one whose
-    JSON form sorts first stays. Only the exceptions are joined to the documents, so texts are not
-    shuffled while a count shows the exceptions to be few.
+    JSON form sorts first stays. Only the exceptions are joined to the documents, so a text is not
+    shuffled unless it may be one of them.
     """
     keys = verdicts.groupBy(ROW_KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = stored(keys.where(~F.col("kept") | (F.col("n") > 1)), "exceptions")
-    single = drop_rows(docs, exceptions)
-    if exceptions.where("kept").isEmpty():
-        return single
-    repeated = as_lookup(exceptions.where("kept").select(ROW_KEY))
-    copies = docs.join(repeated, row_key(docs) == repeated[ROW_KEY], "left_semi")
-    whole = copies.select(row_key(copies).alias(ROW_KEY), F.struct("*").alias("row"))
-    chosen = whole.groupBy(ROW_KEY).agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return single.union(chosen.select("row.*"))
+    rows = without_keys(_keyed(docs), exceptions.select(ROW_KEY), [ROW_KEY])
+    if not exceptions.where("kept").isEmpty():
+        copies = _keyed(docs).join(as_lookup(exceptions.where("kept")), ROW_KEY, "left_semi")
+        rows = rows.union(copies.groupBy(ROW_KEY).agg(F.min_by("row", F.to_json("row"))))
+    return rows.select("row.*")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key(docs).alias(ROW_KEY), F.struct("*").alias("row"))
