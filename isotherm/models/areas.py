@@ -54,7 +54,8 @@ def fit_variances(rows: DataFrame, period: list[str], prior: Variances) -> Varia
     region but no district in common gives the districts' variance, and so on. The prior counts for
     a few stations, and so decides only where there are hardly any.
     """
-    weight, value, noise = 1 / (F.col("noise") + prior.own), F.col("value"), F.col("noise")
+    value, noise = F.col("value"), F.col("noise")
+    weight = 1 / (noise + prior.own) ** 2
     areas = [f"area{scale}" for scale in range(len(AREA_SIDES_KM))]
     total = F.sum(weight)
     squares = F.sum(weight * (value**2 - noise))
