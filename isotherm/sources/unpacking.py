@@ -1,8 +1,10 @@
 """Restore an archive's text files from a table that holds their lines."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +36,12 @@ def unpack_archive(
     piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
     slots = lines.withColumn("slot", F.concat_ws("_", F.hex("folder"), F.hex("file_name"), piece))
     is_compressed = F.col("file_name").endswith(".gz")
-    files = Files(spark)
+    codecs, files = {"none": ~is_compressed, "gzip": is_compressed}, Files(spark)
     with files.publishing(target) as draft:
-        _write_slots(slots.where(~is_compressed), f"{draft}/_parts/plain", "none")
-        _write_slots(slots.where(is_compressed), f"{draft}/_parts/compressed", "gzip")
+        with ThreadPoolExecutor(len(codecs)) as pool:
+            paths = (f"{draft}/_parts/{codec}" for codec in codecs)
+            write = inheritable_thread_target(spark)(_write_slots)
+            list(pool.map(write, map(slots.where, codecs.values()), paths, codecs))
         parts = files.glob(f"{literal(draft)}/_parts/*/slot=*/part-*")
         names = {part: _name_for(part) for part in parts}
         folders = {folder: f"{folder}/{subfolder}".rstrip("/") for folder, _ in names.values()}
