@@ -12,6 +12,8 @@ from tests.llm import brute_force
 from tests.llm.corpora import awkward_rows, bag, documents
 from tests.support import frame
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 
 def loads_of(places):
     """The sorted loads of sequences that ``sequence_id, offset, length`` fill without gaps."""

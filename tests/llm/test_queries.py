@@ -18,6 +18,8 @@ from tests.llm.brute_force import sha256
 from tests.llm.corpora import awkward_rows, bag, documents, prose
 from tests.support import arrow_table
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string",
     "labels": "doc_id bigint, toxic int",

@@ -17,6 +17,8 @@ from isotherm.llm.tokenization import Encoder, tokenizer_file
 from tests.llm import brute_force
 from tests.llm.corpora import awkward_rows, bag, documents, prose
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 TRICKY = [
     *" \n\t\r\x1c\x85\xa0\u2003\u3000.,;:!?'’-_09aZéΣİ中\u0301\u037e\U0001f600",
     *("'s", "'ll", " the", " über", "<|endoftext|>"),
