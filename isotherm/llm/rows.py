@@ -71,14 +71,14 @@ def drop_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return without_keys(_keyed(docs), keys, [ROW_KEY]).select("row.*")
 
 
-def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row, with all its columns, for each key that a verdict ``row_key, kept`` lets stay.
+def keep_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row, with all its columns, for each key that a decision ``row_key, kept`` lets stay.
 
-    There is a verdict for each row of ``docs``. Of rows that share id and text, the one whose
+    There is a decision for each row of ``docs``. Of rows that share id and text, the one whose
     JSON form sorts first stays. Only the exceptions are joined to the documents, so a text is not
     shuffled unless it may be one of them.
     """
-    keys = verdicts.groupBy(ROW_KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    keys = decisions.groupBy(ROW_KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = stored(keys.where(~F.col("kept") | (F.col("n") > 1)), "exceptions")
     rows = without_keys(_keyed(docs), exceptions.select(ROW_KEY), [ROW_KEY])
     if not exceptions.where("kept").isEmpty():

@@ -40,12 +40,13 @@ _ENVELOPE = {
 def write_tokens(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, percentile: float = 90
 ) -> None:
-    """Write each document's ids and then ``end_id`` to a new folder, which appears when complete.
+    """Write each document's ids and then ``end_id`` to a new folder, complete once indexed.
 
     A null or empty text is the end id alone. Every row is written, a repeated one each time. Rows
     with equal ids are ordered by the hash of their text, and those with a null id come last.
     """
     spark = docs.sparkSession
+    Files(spark).require_absent(path)
     encode = text_encoder(spark, tokenizer_path, end_id)
 
     def framed(batches: Batches) -> Batches:
@@ -70,14 +71,13 @@ def write_tokens(
     order = F.col("doc_id").asc_nulls_last(), F.col("text_hash")
     rows = texts(docs).select("doc_id", f"{ROW_KEY}.text_hash", "text")
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("text_hash")
-    with Files(spark).publishing(path) as draft:
-        map_batches(ordered, framed, _FRAMES).write.options(**_ENVELOPE).parquet(f"{draft}/frames")
-        parts = read_table(spark, f"{draft}/frames", _FRAMES).groupBy("part").agg(F.sum("size"))
-        sizes = dict(sorted(parts.collect()))
-        starts = list(accumulate(sizes.values(), initial=0))[:-1]
-        columns = [pa.array(column, pa.int64()) for column in (list(sizes), starts)]
-        index = spark.createDataFrame(pa.table(columns, ["part", "part_start"]))
-        index.coalesce(1).write.parquet(f"{draft}/index")
+    map_batches(ordered, framed, _FRAMES).write.options(**_ENVELOPE).parquet(f"{path}/frames")
+    parts = read_table(spark, f"{path}/frames", _FRAMES).groupBy("part").agg(F.sum("size"))
+    sizes = dict(sorted(parts.collect()))
+    starts = list(accumulate(sizes.values(), initial=0))[:-1]
+    columns = [pa.array(column, pa.int64()) for column in (list(sizes), starts)]
+    index = spark.createDataFrame(pa.table(columns, ["part", "part_start"]))
+    index.coalesce(1).write.parquet(f"{path}/index")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Most words of a corpus have been seen before. For tokenizers whose tokens never cross a word's
 ends, texts are cut into words, and only the words that a worker does not remember go through the
-library. The ids are the same as those of the whole text.
+library. The ids are the same as those of the whole text, where a special token's string is that
+token.
 """
 
 import json
