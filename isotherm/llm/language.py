@@ -19,6 +19,7 @@ from isotherm.llm.tasks import Batches, chunks, map_batches, per_text
 UNDETERMINED = "und"
 
 _LETTER_BITS = 21
+_LETTERS_PER_STEP = 1 << 17
 _COUNTS_PER_BATCH = 1 << 19
 
 
@@ -82,12 +83,24 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text_grams: int = 40
 
 def count_grams(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of letters that 0 separates, packed into integers, and their counts."""
-    is_letter = letters != 0
-    single = np.maximum(letters, ord(" ")).astype(np.int64)
-    double = single[:-1] << _LETTER_BITS | single[1:]
-    triple = double[:-1] << _LETTER_BITS | single[2:]
-    in_words = single[is_letter], double[is_letter[:-1] | is_letter[1:]], triple[is_letter[1:-1]]
-    return np.unique(np.concatenate(in_words), return_counts=True)
+    starts = range(0, len(letters) - 1, _LETTERS_PER_STEP)
+    parts = [_count_section(letters[start : start + _LETTERS_PER_STEP + 2]) for start in starts]
+    if len(parts) == 1:
+        return parts[0]
+    grams, counts = map(np.concatenate, zip(*parts))
+    grams, gram = np.unique(grams, return_inverse=True)
+    return grams, np.bincount(gram, counts).astype(np.int64)
+
+
+def _count_section(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams around each letter but those at the section's two ends."""
+    places = np.flatnonzero(letters[1:-1])
+    spaced = np.maximum(letters, ord(" ")).astype(np.int64)
+    before, letter, after = (spaced[skip:].take(places) for skip in range(3))
+    double = before << _LETTER_BITS | letter
+    closing = letter[after == ord(" ")] << _LETTER_BITS | ord(" ")
+    grams = np.concatenate([letter, double, closing, double << _LETTER_BITS | after])
+    return np.unique(grams, return_counts=True)
 
 
 def _guess(letters: np.ndarray, profiles: Profiles, text_grams: int) -> tuple[str, float]:
