@@ -145,13 +145,13 @@ def run_yearly_reports(
     files = Files(spark)
     with files.publishing(output, replace) as draft:
         means = materialize(groups.agg(*direct_means(), blamed))
-        verdicts = dict(means.groupBy("year").agg(F.min("blamed")).collect())
-        passed = [year for year, file in verdicts.items() if file is None]
+        outcomes = dict(means.groupBy("year").agg(F.min("blamed")).collect())
+        passed = [year for year, file in outcomes.items() if file is None]
         for year in passed:
             files.make_folder(f"{draft}/year={year}")
         stations = means.where(F.col("year").isin(passed) & F.isnotnull("station_id"))
         add_report_files(means_report(stations), draft, split_by=("year",))
-    return _offences(spark, inputs, [file for file in verdicts.values() if file is not None])
+    return _offences(spark, inputs, [file for file in outcomes.values() if file is not None])
 
 
 def _offences(spark: SparkSession, inputs: Paths, file_hashes: list[int]) -> list[FailedYear]:
