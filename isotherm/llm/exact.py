@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from isotherm.llm.lines import ascii_lower
 from isotherm.llm.rows import ROW_KEY, join_salted, keep_once, stored, texts
 from isotherm.llm.tasks import Batches, map_batches, per_text
-from isotherm.sources.scratch import as_lookup
+from isotherm.operators.membership import KeyFilter
 
 # An entry: digest, length and SHA-256 of a text; whether the best id is null, that id's rank and
 # its row's number; the count of rows. Entries sort in this order.
@@ -62,7 +62,7 @@ def exact_duplicates(
 
     matched = join_salted(rows, groups, "sha256", "row")
     is_alone = F.col("group_size").isNull()
-    verdicts = matched.select(
+    decisions = matched.select(
         "doc_id",
         F.when(is_alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -70,7 +70,7 @@ def exact_duplicates(
         "sha256",
         ROW_KEY,
     )
-    return _compared(docs, stored(verdicts, "copies"))
+    return _compared(docs, stored(decisions, "copies"))
 
 
 def drop_exact_duplicates(
@@ -157,10 +157,12 @@ def _cut(entries: Iterable[tuple], lane: int, ranges: int) -> pa.RecordBatch:
     )
 
 
-def _compared(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The verdicts, once every group is seen to hold one text. Copies meet before the shuffle."""
-    members = as_lookup(verdicts.where(F.col("group_size") > 1).select(ROW_KEY, "sha256").distinct())
-    forms = texts(docs).join(members, ROW_KEY).select("sha256", ascii_lower(F.col("text")))
-    if not forms.distinct().groupBy("sha256").count().where(F.col("count") > 1).isEmpty():
-        raise RuntimeError("Different texts have the same SHA-256, or the documents have changed")
-    return verdicts
+def _compared(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The decisions, once every group is seen to hold one text. Copies meet before the shuffle."""
+    row = F.xxhash64(ROW_KEY).alias("row")
+    members = KeyFilter(decisions.where(F.col("group_size") > 1).select(row), ["row"])
+    copies = members.passing(texts(docs).select(row, "text"))
+    forms = copies.select(ascii_lower(F.col("text")).alias("form")).distinct()
+    if not forms.groupBy(F.sha2("form", 256)).count().where(F.col("count") > 1).isEmpty():
+        raise RuntimeError("Different texts have the same SHA-256")
+    return decisions
