@@ -9,8 +9,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.llm.rows import ROW_KEY, shuffle_partitions, stored, texts
-from isotherm.operators.layout import shuffled
+from isotherm.llm.rows import ROW_KEY, stored, texts
+from isotherm.operators.layout import shuffle_partitions, shuffled
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.llm.arrays import binary_array, offsets_of, owners, ranges
-from isotherm.llm.rows import shuffle_partitions, stored, texts
+from isotherm.llm.rows import stored, texts
 from isotherm.llm.tasks import Batches, chunks, map_batches
 from isotherm.llm.tokenization import CHUNK_BYTES, ID_TYPE, text_encoder
-from isotherm.operators.layout import shuffled
+from isotherm.operators.layout import shuffle_partitions, shuffled
 from isotherm.sources.shipping import ship_package
 
 

@@ -20,7 +20,7 @@ import numpy as np
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from isotherm.llm.arrays import offsets_of, owners, ranges, scrambled
+from isotherm.llm.arrays import owners, ranges, scrambled
 
 # Where an occurrence stands: its document, the position there of its row's first byte, and the
 # columns at which its first and last window start. One that is ``echoed`` also stands for other,
@@ -87,6 +87,7 @@ class Parsing:
         self._threshold = np.uint32((2**32 - 1) // modulus)
         # The column at which the trigger starts, and a row's width in whole 8-byte words.
         self._lead = length - self.trigger
+        self._middle = self._lead // 2
         self._width = -(-(self._lead + length) // 8) * 8
         starts, columns = np.arange(self._lead + 1)[:, None], np.arange(self._width)
         self._from, self._until = _as_mask(columns >= starts), _as_mask(columns < starts + length)
@@ -125,10 +126,23 @@ class Parsing:
         """A hash of each occurrence's closing trigger."""
         return self._hash(found, self._lead, self.length)
 
+    def half_keys(self, found: Occurrences) -> np.ndarray:
+        """For :meth:`halves`, a hash of the trigger with the half window that all windows cover."""
+        return np.where(found.places["first"] <= self._middle, *self._half_hashes(found))
+
     def content_keys(self, found: Occurrences) -> np.ndarray:
         """A hash of all that each occurrence holds."""
         return scrambled(found.rows @ self._weights + _extent(found.places).astype(np.uint64))
 
+    def halves(self, found: Occurrences) -> Occurrences:
+        """The same windows, with those that lie mostly before the trigger apart from the others."""
+        before = found.take(np.flatnonzero(found.places["first"] <= self._middle))
+        after = found.take(np.flatnonzero(found.places["last"] > self._middle))
+        before.places["last"] = np.minimum(before.places["last"], self._middle)
+        after.places["first"] = np.maximum(after.places["first"], self._middle + 1)
+        both = Occurrences.joined([before, after])
+        return self._trimmed(both.rows, both.places)
+
     def single_windows(self, found: Occurrences) -> Occurrences:
         """The same windows, each in an occurrence of its own."""
         occurrence, column = _windows(found.places)
@@ -234,14 +248,16 @@ class Parsing:
 
         Every window covers one of these halves, so the others have no equal in the order.
         """
-        middle, shares = self._lead // 2, np.zeros(len(found), bool)
-        for covers, start, stop in (
-            (found.places["first"] <= middle, middle, self.length),
-            (found.places["last"] >= middle, self._lead, middle + self.length),
-        ):
-            shares[covers] |= _is_repeated(self._hash(found, start, stop)[covers])
+        sides = found.places["first"] <= self._middle, found.places["last"] > self._middle
+        shares = np.zeros(len(found), bool)
+        for covers, hashes in zip(sides, self._half_hashes(found)):
+            shares[covers] |= _is_repeated(hashes[covers])
         return shares
 
+    def _half_hashes(self, found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
+        before = self._hash(found, self._middle, self.length)
+        return before, self._hash(found, self._lead, self._middle + self.length)
+
     def _hash(self, found: Occurrences, start: int, stop: int) -> np.ndarray:
         words = slice(start // 8, -(-stop // 8))
         columns = np.arange(self._width)

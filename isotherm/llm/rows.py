@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.operators.layout import shuffled
+from isotherm.operators.layout import shuffle_partitions, shuffled
 from isotherm.operators.membership import without_keys
 from isotherm.sources.scratch import as_lookup, scratch_folder
 from isotherm.sources.tables import read_table
@@ -32,11 +32,6 @@ def texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions the session gives to a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, into a table in the shared folder that outlives any executor.
 

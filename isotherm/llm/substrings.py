@@ -5,53 +5,68 @@ their closing trigger. Each shard combines the suffix arrays of its dictionary a
 its stretches of the corpus order, where equal windows are adjacent, and marks all but those of the
 earliest document. The marks then return to the texts.
 
-Equal occurrences merge before the shuffle. A trigger so frequent that it would overfill a shard
-is found by a count beforehand, and its windows are dealt singly, by all of their bytes.
+Equal occurrences merge before every shuffle. The phrases of a trigger so frequent that it would
+overfill a shard are dealt by half a window more, and if that is as frequent, window by window.
+Where the shards are too many for one task to serve, phrases reach them in a few hops, and in as
+many waves, so that blocks stay large enough to compress and no more lies on disk at once.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.arrays import find, flat_bytes, gathered, ranges
+from isotherm.llm.arrays import flat_bytes, gathered, ranges, scrambled
 from isotherm.llm.phrases import Occurrences, Parsing, rolling_hash
-from isotherm.llm.rows import ROW_KEY, shuffle_partitions, stored, texts
+from isotherm.llm.rows import ROW_KEY, stored, texts
 from isotherm.llm.tasks import Batches, chunks, map_batches, tuples
-from isotherm.operators.layout import shuffled
+from isotherm.operators.layout import shuffle_partitions, shuffled
+from isotherm.operators.records import union_inputs
 
 _LAST_ID = 2**63 - 1
 _HELD_BYTES = 32 << 20
 _MIN_HOT_COUNT = 1000
+_TALLY_EVERY = 32
+_MAX_HOT_WORDS = 1 << 22
 _SHARDS_PER_TASK = 8
 _WINDOWS_PER_STEP = 1 << 16
 _DOC = ["doc", "variant"]
+_BLOCKS = "shard long, places binary, text binary, decided binary"
 
 
 def remove_repeated_spans(
-    docs: DataFrame, length: int = 50, shard_bytes: int = 4 << 20
+    docs: DataFrame, length: int = 50, shard_bytes: int = 4 << 20, fan_out: int = 512
 ) -> DataFrame:
     """``doc_id, n_bytes, spans, kept`` for each row: the bytes removed, and those that remain.
 
     A byte of a text's UTF-8 form goes if it lies in ``length`` bytes that a document with a
     smaller id has too. ``spans`` lists the longest removed runs as ``start, end``. ``kept`` is
     binary, since a run may end inside a character. A shard takes the windows of about
-    ``shard_bytes`` of text, and needs some thirty times that in memory.
+    ``shard_bytes`` of text, and needs some thirty times that in memory. One hop divides a task's
+    phrases at most ``fan_out`` ways.
 
     A null text is empty, and one shorter than ``length`` loses nothing. Rows that share an id take
     nothing from each other, and each gets its own result. A null id counts as the largest one.
     """
+    if fan_out < 2:
+        raise ValueError("A hop divides phrases at least two ways")
     parsing = Parsing(length)
     rows = _named(docs)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(math.ceil(size / shard_bytes), min(2 * shuffle_partitions(docs), size >> 16), 1)
-    hot = _hot_triggers(rows, parsing, size / parsing.windows_per_phrase, shards)
-    marks = stored(_marks(rows, parsing, hot, shards), "marks")
+    hot = _hot_keys(rows, parsing, size / parsing.windows_per_phrase, shards)
+    hops = next(hops for hops in count(1) if fan_out**hops >= shards)
+    shared = docs.sparkSession.sparkContext.broadcast(hot)
+    sorting = _Sorting(parsing, shared, math.ceil(shards / hops), hops, fan_out)
+    marks = union_inputs(*(stored(sorting.marks(rows, wave), "marks") for wave in range(hops)))
     by_doc = marks.groupBy(*_DOC).agg(F.collect_set("mark").alias("marks"))
     marked = rows.join(shuffled(by_doc), _DOC, "left").select("doc_id", "text", "marks")
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -72,85 +87,139 @@ def _parsed(batches: Batches, parsing: Parsing) -> Iterator[Occurrences]:
         yield from parsing.parse(*flat_bytes(chunk["text"]), *names)
 
 
-def _hot_triggers(rows: DataFrame, parsing: Parsing, phrases: float, shards: int) -> np.ndarray:
-    """The sorted keys of triggers that would fill much of a shard: a few for each shard at most.
+def _hot_keys(rows: DataFrame, parsing: Parsing, phrases: float, shards: int) -> np.ndarray:
+    """A bitmap of bounded size, set for the triggers and halves that would fill half a shard.
 
-    A task reports a trigger only where it has half a shard's share of the phrases at hand. What
-    goes unreported is then less than half a shard, so a trigger that fills one is not missed.
+    It only chooses how windows travel, never whether they meet. So the tally needs no more than
+    a share of each text's phrases, and keys that share a bit do no harm.
     """
 
-    def count(batches: Batches) -> Batches:
-        for held in gathered(map(parsing.trigger_keys, _parsed(batches, parsing)), 1 << 20):
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = 2 * shards * counts >= counts.sum()
-            yield pa.record_batch({"key": keys[often].view(np.int64), "n": counts[often]})
+    def tallied(found: Occurrences) -> Occurrences:
+        doc, origin = (found.places[name].astype(np.uint64) for name in ("doc", "origin"))
+        return found.take(np.flatnonzero(scrambled(scrambled(doc) + origin) % _TALLY_EVERY == 0))
+
+    def tally(batches: Batches) -> Batches:
+        for held in gathered(map(tallied, _parsed(batches, parsing)), _WINDOWS_PER_STEP):
+            found = Occurrences.joined(held)
+            keys = np.append(parsing.trigger_keys(found), parsing.half_keys(parsing.halves(found)))
+            keys, counts = np.unique(keys, return_counts=True)
+            # What goes unreported here is less than a quarter of a shard in all.
+            often = 4 * shards * counts >= len(found)
+            yield pa.record_batch({"key": (keys[often] >> 1).view(np.int64), "n": counts[often]})
+
+    bitmap = np.zeros(min(1024 * shards, _MAX_HOT_WORDS), np.int64)
+    words, bits = (
+        map_batches(rows, tally, "key long, n long")
+        .groupBy("key")
+        .agg((F.sum("n") * _TALLY_EVERY).alias("n"))
+        .where(F.col("n") >= max(_MIN_HOT_COUNT, phrases / shards / 2))
+        .groupBy(F.shiftright("key", 6) % len(bitmap))
+        .agg(F.expr("bit_or(shiftleft(1L, int(key % 64)))"))
+        .toArrow()
+        .columns
+    )
+    bitmap[words.to_numpy()] = bits.to_numpy()
+    return bitmap.view(np.uint64)
 
-    counts = map_batches(rows, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    hot = counts.where(F.col("n") >= max(_MIN_HOT_COUNT, phrases / shards / 2)).toArrow()
-    return np.sort(hot["key"].to_numpy().view(np.uint64))
 
+@dataclass(frozen=True)
+class _Sorting:
+    """The way of one wave of phrases from the texts to its ``shards``, and on to marks.
 
-def _marks(rows: DataFrame, parsing: Parsing, hot_keys: np.ndarray, shards: int) -> DataFrame:
-    """``doc, variant, mark``: all the windows that an earlier document has too."""
-    hot = rows.sparkSession.sparkContext.broadcast(hot_keys)
+    Phrases travel in blocks. Marks that a task has already ``decided`` only ride along with them.
+    How a task fills its blocks depends on the order of its rows, so these are always sorted first,
+    and a task that is run again sends just what the lost one did.
+    """
 
-    def shard_keys(found: Occurrences) -> np.ndarray:
-        keys = parsing.trigger_keys(found)
-        single, _ = find(hot.value, keys)
-        keys[single] = parsing.content_keys(found.take(single))
+    parsing: Parsing
+    hot: Broadcast
+    shards: int
+    hops: int
+    fan_out: int
+
+    def marks(self, rows: DataFrame, wave: int) -> DataFrame:
+        """``doc, variant, mark``: the windows of this wave that an earlier document has too."""
+        tasks = max(shuffle_partitions(rows), math.ceil(self.shards / _SHARDS_PER_TASK))
+        rows, step = rows.sortWithinPartitions(*_DOC), partial(self._from_texts, wave)
+        for hop in reversed(range(self.hops)):
+            blocks = map_batches(rows, partial(step, self.fan_out**hop), _BLOCKS)
+            rows = blocks.repartitionById(min(tasks, self.shards), F.col("shard").cast("int"))
+            rows, step = rows.sortWithinPartitions(*blocks.columns), self._passed_on
+        return map_batches(rows, self._sorted, "doc long, variant long, mark long")
+
+    def _from_texts(self, wave: int, spread: int, batches: Batches) -> Batches:
+        parts = (self._of_wave(found, wave) for found in _parsed(batches, self.parsing))
+        for found, marks in self._collapsed((found, b"") for found in parts if len(found)):
+            yield self._blocks(found, marks, spread)
+
+    def _passed_on(self, spread: int, batches: Batches) -> Batches:
+        for shard in self._arrivals(batches):
+            yield from (self._blocks(found, marks, spread) for found, marks in shard)
+
+    def _sorted(self, batches: Batches) -> Batches:
+        for shard in self._arrivals(batches):
+            parts = []
+            for found, marks in shard:
+                parts.append(found)
+                yield pa.record_batch(list(marks.T), [*_DOC, "mark"])
+            found = parts[0] if len(parts) == 1 else Occurrences.joined(parts)
+            for places in self.parsing.later_windows(found, self._keys(found)):
+                yield pa.record_batch(list(_as_marks(places).T), [*_DOC, "mark"])
+
+    def _of_wave(self, found: Occurrences, wave: int) -> Occurrences:
+        parsing, parts = self.parsing, []
+        for keys_of, divide in (
+            (parsing.trigger_keys, parsing.halves),
+            (parsing.half_keys, parsing.single_windows),
+        ):
+            if not (is_hot := self._is_hot(keys_of(found))).any():
+                break
+            parts.append(found.take(np.flatnonzero(~is_hot)))
+            found = divide(found.take(np.flatnonzero(is_hot)))
+        found = Occurrences.joined([*parts, found]) if parts else found
+        if self.hops > 1:
+            found = found.take(np.flatnonzero(self._keys(found) % np.uint64(self.hops) == wave))
+        return found
+
+    def _keys(self, found: Occurrences) -> np.ndarray:
+        """What decides the shard of each occurrence, and is the same for equal windows."""
+        keys, chosen = self.parsing.trigger_keys(found), np.arange(len(found))
+        for finer_keys in (self.parsing.half_keys, self.parsing.content_keys):
+            chosen = chosen[self._is_hot(keys[chosen])]
+            keys[chosen] = finer_keys(found.take(chosen))
         return keys
 
-    def with_hot_apart(found: Occurrences) -> Occurrences:
-        crowded, _ = find(hot.value, parsing.trigger_keys(found))
-        others = found.take(np.delete(np.arange(len(found)), crowded))
-        return Occurrences.joined([others, parsing.single_windows(found.take(crowded))])
-
-    def deal(batches: Batches) -> Batches:
-        parts = _parsed(batches, parsing)
-        parts = map(with_hot_apart, parts) if len(hot.value) else parts
-        for found, marks in _collapsed(parts, parsing):
-            keys = shard_keys(found)
-            order = np.argsort(keys)
-            numbers = (keys[order] >> 32) * np.uint64(shards) >> 32
-            numbers, firsts = np.unique(numbers.view(np.int64), return_index=True)
-            places, text = zip(*(parsing.pack(found.take(p)) for p in np.split(order, firsts[1:])))
-            # What this task has already decided only rides along.
-            decided = [some.tobytes() for some in np.array_split(marks, len(numbers))]
-            yield pa.record_batch(
-                {"shard": numbers, "places": places, "text": text, "decided": decided}
-            )
-
-    def sort(batches: Batches) -> Batches:
+    def _is_hot(self, keys: np.ndarray) -> np.ndarray:
+        word, bit = np.divmod(keys >> 1, 64)
+        return self.hot.value[word % len(self.hot.value)] >> bit & 1 == 1
+
+    def _blocks(self, found: Occurrences, marks: np.ndarray, spread: int) -> pa.RecordBatch:
+        """A block for each ``spread`` adjacent shards, addressed to any one of them."""
+        keys = self._keys(found)
+        order = np.argsort(keys)
+        numbers = ((keys[order] >> 32) * np.uint64(self.shards) >> 32).view(np.int64)
+        numbers, firsts = np.unique(numbers // spread * spread, return_index=True)
+        numbers += (int(keys.sum()) >> 1) % np.minimum(spread, self.shards - numbers)
+        places, text = zip(*(self.parsing.pack(found.take(p)) for p in np.split(order, firsts[1:])))
+        decided = [some.tobytes() for some in np.array_split(marks, len(numbers))]
+        return pa.record_batch(
+            {"shard": numbers, "places": places, "text": text, "decided": decided}
+        )
+
+    def _arrivals(self, batches: Batches) -> Iterator[Iterator[tuple[Occurrences, np.ndarray]]]:
         for _, blocks in groupby(tuples(batches), lambda block: block[0]):
-            marks, parts = [], []
-
-            def unpacked(block: tuple) -> Occurrences:
-                marks.append(np.frombuffer(block[3], np.int64).reshape(-1, 3))
-                return parsing.unpack(*block[1:3])
-
-            for found, decided in _collapsed(map(unpacked, blocks), parsing):
-                parts.append(found)
-                marks.append(decided)
-            found = parts.pop() if len(parts) == 1 else Occurrences.joined(parts)
-            marks.extend(map(_as_marks, parsing.later_windows(found, shard_keys(found))))
-            yield pa.record_batch(list(np.concatenate(marks).T), [*_DOC, "mark"])
-
-    dealt = map_batches(rows, deal, "shard long, places binary, text binary, decided binary")
-    partitions = min(shards, max(shuffle_partitions(rows), math.ceil(shards / _SHARDS_PER_TASK)))
-    by_shard = dealt.repartitionById(partitions, F.col("shard").cast("int"))
-    ordered = by_shard.sortWithinPartitions("shard")
-    return map_batches(ordered, sort, "doc long, variant long, mark long")
-
-
-def _collapsed(
-    parts: Iterable[Occurrences], parsing: Parsing
-) -> Iterator[tuple[Occurrences, np.ndarray]]:
-    """Merge equal occurrences, a bounded number at a time, and mark those of later documents."""
-    for held in gathered(filter(len, parts), _HELD_BYTES, lambda part: part.rows.nbytes):
-        found = Occurrences.joined(held)
-        held.clear()
-        found, later = parsing.collapse(found)
-        yield found, _as_marks(later)
+            yield self._collapsed((self.parsing.unpack(*block[1:3]), block[3]) for block in blocks)
+
+    def _collapsed(
+        self, parts: Iterable[tuple[Occurrences, bytes]]
+    ) -> Iterator[tuple[Occurrences, np.ndarray]]:
+        """Merge equal occurrences, a bounded number at a time, and mark those of later texts."""
+        for held in gathered(parts, _HELD_BYTES, lambda part: part[0].rows.nbytes + len(part[1])):
+            found = Occurrences.joined([part[0] for part in held])
+            marks = np.frombuffer(b"".join(part[1] for part in held), np.int64).reshape(-1, 3)
+            held.clear()
+            found, later = self.parsing.collapse(found)
+            yield found, np.concatenate([marks, _as_marks(later)])
 
 
 def _as_marks(places: np.ndarray) -> np.ndarray:

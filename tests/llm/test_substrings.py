@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from isotherm.llm import substrings
 from isotherm.llm.phrases import Occurrences, Parsing, rolling_hash
@@ -20,7 +21,7 @@ def assert_exact(spark, rows, length=50, **options):
 def test_a_rolling_hash_depends_only_on_the_bytes_in_its_window():
     data = np.frombuffer(prose(0, 50).encode(), np.uint8)
     for width in (1, 2, 7, 10, 50):
-        alone = [rolling_hash(data[at : at + width], width)[0] for at in range(len(data) - width + 1)]
+        alone = [rolling_hash(window, width)[0] for window in sliding_window_view(data, width)]
         assert rolling_hash(data, width).tolist() == alone
 
 
@@ -42,8 +43,9 @@ def test_strings_are_judged_on_the_input_and_never_across_documents(spark):
     assert [row.kept for row in sorted(result.collect())] == kept
 
 
-def test_awkward_rows(spark):
-    assert_exact(spark, awkward_rows(), shard_bytes=20_000)
+@pytest.mark.parametrize("fan_out", [2, 512])
+def test_awkward_rows_in_one_hop_or_several(spark, fan_out):
+    assert_exact(spark, awkward_rows(), shard_bytes=20_000, fan_out=fan_out)
 
 
 @pytest.mark.parametrize("length", [1, 12, 23, 50, 130])
@@ -56,12 +58,27 @@ def test_patchworks_of_few_letters(spark, length):
         return source[start : start + rng.randint(0, 2 * length)]
 
     ids = rng.sample(range(-100, 100), 80)
-    assert_exact(spark, [(n, "".join(patch() for _ in range(6))) for n in ids], length, shard_bytes=999)
+    rows = [(doc_id, "".join(patch() for _ in range(6))) for doc_id in ids]
+    assert_exact(spark, rows, length, shard_bytes=999)
+
+
+def test_words_and_a_passage_that_most_documents_have_are_dealt_finer(spark, monkeypatch):
+    hot_keys, found = substrings._hot_keys, []
 
+    def recording(*arguments):
+        found.append(hot_keys(*arguments))
+        return found[0]
 
-def test_a_passage_in_most_documents_is_dealt_over_the_shards(spark, monkeypatch):
-    hot_triggers, found = substrings._hot_triggers, []
-    monkeypatch.setattr(substrings, "_hot_triggers", lambda *a: found.append(hot_triggers(*a)) or found[0])
-    rows = [(n, f"{prose(n % 900, 9)} {prose(-1, 12)} {prose(n, 9)}") for n in range(2, 1500)]
+    monkeypatch.setattr(substrings, "_hot_keys", recording)
+    rows = [
+        (n, f"{prose(n % 900, 9)} {prose(1, 12)} {prose(n % 700, 5)} as so often is {prose(n, 9)}")
+        for n in range(2, 2000)
+    ]
     assert_exact(spark, rows, shard_bytes=5000)
-    assert len(found[0]) > 0
+    assert found[0].any()
+
+
+def test_the_result_does_not_depend_on_which_keys_count_as_hot(spark, monkeypatch):
+    bitmap = np.random.default_rng(0).integers(0, 2**64, 100, np.uint64)
+    monkeypatch.setattr(substrings, "_hot_keys", lambda *_: bitmap)
+    assert_exact(spark, awkward_rows(), shard_bytes=20_000)
