@@ -1,6 +1,9 @@
 """Running array code inside Spark's tasks, on a bounded amount of text at a time."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,29 +15,37 @@ from isotherm.llm.arrays import bounded_slices
 from isotherm.sources.shipping import ship_package
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 3_000_000
 
 Batches = Iterator[pa.RecordBatch]
+Value = TypeVar("Value")
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_worker: dict[str, Any] = {}
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that uses this library."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches), schema)
+    return rows.mapInArrow(_as_task(rows.sparkSession, function), schema)
 
 
 def per_text(
-    spark: SparkSession,
-    function: Callable[[pa.Array], pa.Array],
-    result_type: str,
-    chunk_bytes: int = CHUNK_BYTES,
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function from one that maps an array of texts, none null, to as many values."""
-    ship_package(spark)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in _parts(texts, chunk_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([function(texts[part]) for part in _parts(texts, CHUNK_BYTES)])
+
+    return F.arrow_udf(_as_task(spark, apply), result_type)
 
-    return F.arrow_udf(apply, result_type)
+
+def remembered(name: str, create: Callable[[], Value]) -> Value:
+    """A value that a worker makes once and keeps until it gets a task of another operator."""
+    if name not in _worker:
+        _worker[name] = create()
+    return _worker[name]
 
 
 def chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
@@ -50,5 +61,31 @@ def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield tuple(value.as_py() for value in row)
 
 
+def _as_task(spark: SparkSession, function: Callable[[Iterator], Iterator]) -> Callable:
+    """Wrap a function so that workers can load it, and hold little memory during and after it.
+
+    Batches of text are copied several times on their way to a worker, so they are made small
+    unless the session has chosen their size.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BATCH_BYTES)
+    operator = uuid.uuid4().hex
+
+    @wraps(function)
+    def task(batches):
+        _begin(operator)
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return task
+
+
+def _begin(operator: str) -> None:
+    if _worker.get("operator") != operator:
+        _worker.clear()
+        _worker["operator"] = operator
+
+
 def _parts(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     return bounded_slices(np.asarray(pc.binary_length(texts)), chunk_bytes)

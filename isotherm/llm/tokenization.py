@@ -8,27 +8,26 @@ token.
 
 import json
 import os
-import uuid
 from collections.abc import Callable, Iterable
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from isotherm.llm.arrays import binary_array, byte_class, flat_bytes, offsets_of, ranges
+from isotherm.llm.arrays import binary_array, byte_class, find, flat_bytes, offsets_of, ranges
+from isotherm.llm.tasks import remembered
 
 ID_TYPE = np.dtype("<u4")
 CHUNK_BYTES = 3 << 20
-REMEMBERED_BYTES = 200 << 20
+REMEMBERED_BYTES = 80 << 20
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _WORDS_PER_CALL = 64
-# What Python needs for a remembered word besides its bytes and its ids.
-_ENTRY_BYTES = 120
 
 # The steps under which a token never depends on text beyond the cuts of ``word_starts``.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -49,8 +48,6 @@ _is_punctuation = byte_class(b",.;:!?")
 # First bytes of characters that cannot be white space.
 _starts_visible = byte_class([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
-_current: dict[str, "Encoder"] = {}
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one ``TOKENIZER_DIR`` names."""
@@ -60,8 +57,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def text_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Encode:
     """:meth:`Encoder.encode` for use in tasks, which need not be able to read the file."""
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    job = uuid.uuid4().hex
-    return lambda texts: _encoder_of(job, definition.value).encode(texts, end_id)
+
+    def create() -> Encoder:
+        # Spark runs a task on each core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        return Encoder(definition.value)
+
+    return lambda texts: remembered("encoder", create).encode(texts, end_id)
 
 
 def word_starts(content: bytes, offsets: np.ndarray) -> np.ndarray:
@@ -73,8 +75,48 @@ def word_starts(content: bytes, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+class WordMemory:
+    """Words and their ids in flat arrays, numbered as they came, under an index of their hashes."""
+
+    def __init__(self):
+        self.ids, self.offsets = np.empty(0, ID_TYPE), np.zeros(1, np.int64)
+        self._words = pa.array([], pa.binary())
+        self._hashes, self._numbers = np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def recall(self, words: pa.Array, learn: Callable[[np.ndarray], tuple]) -> np.ndarray:
+        """The numbers of distinct words. ``learn`` gives the ids and lengths of the new ones."""
+        self._make_room()
+        spelled = words.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, spelled), np.int64, len(words))
+        order, numbers = np.argsort(hashes), np.full(len(words), -1)
+        found, places = find(self._hashes, hashes[order])
+        found, known = order[found], self._numbers[places]
+        is_same = np.asarray(pc.equal(words.take(found), self._words.take(known)))
+        numbers[found[is_same]] = known[is_same]
+
+        new = order[numbers[order] < 0]
+        numbers[new] = len(self._words) + np.arange(len(new))
+        ids, lengths = learn(spelled[new])
+        self.offsets = np.concatenate([self.offsets, len(self.ids) + np.cumsum(lengths)])
+        self.ids = np.concatenate([self.ids, ids])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        places = np.searchsorted(self._hashes, hashes[new])
+        self._hashes = np.insert(self._hashes, places, hashes[new])
+        self._numbers = np.insert(self._numbers, places, numbers[new])
+        return numbers
+
+    def _make_room(self) -> None:
+        """Beyond ``REMEMBERED_BYTES``, forget the latest words; frequent ones mostly came first."""
+        while sum(array.nbytes for array in vars(self).values()) > REMEMBERED_BYTES:
+            self._words = self._words[: len(self._words) * 3 // 4]
+            self.offsets = self.offsets[: len(self._words) + 1]
+            self.ids = self.ids[: self.offsets[-1]]
+            stays = self._numbers < len(self._words)
+            self._hashes, self._numbers = self._hashes[stays], self._numbers[stays]
+
+
 class Encoder:
-    """A tokenizer that remembers the ids of words, in about ``REMEMBERED_BYTES`` at most."""
+    """A tokenizer for arrays of texts, which works ``by_word`` where that gives the same ids."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -90,10 +132,7 @@ class Encoder:
             token.endswith(self._suffix) if self._suffix else token.startswith(("Ġ", "Ċ"))
             for token in vocabulary
         ]
-        self._numbers: dict[bytes, int] = {}
-        self._ids = np.empty(0, ID_TYPE)
-        self._offsets = np.zeros(1, np.int64)
-        self._sizes: list[tuple[int, int]] = [(0, 0)]
+        self._memory = WordMemory()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the texts' offsets in them."""
@@ -101,47 +140,25 @@ class Encoder:
         if self.by_word:
             cuts = word_starts(content, offsets)
             words = binary_array(content, cuts).dictionary_encode()
-            numbers = self._recall(words.dictionary.to_numpy(zero_copy_only=False))
-            starts, indices = self._offsets[numbers], words.indices.to_numpy()
-            lengths = (self._offsets[numbers + 1] - starts).take(indices)
-            ids = self._ids.take(ranges(starts.take(indices), lengths))
+            memory, indices = self._memory, words.indices.to_numpy()
+            numbers = memory.recall(words.dictionary, self._encode_words)
+            starts = memory.offsets[numbers]
+            lengths = (memory.offsets[numbers + 1] - starts).take(indices)
+            ids = memory.ids.take(ranges(starts.take(indices), lengths))
             offsets = offsets_of(lengths)[np.searchsorted(cuts, offsets)]
         else:
             ids, lengths = self._encode_apart(_strings(binary_array(content, offsets).to_pylist()))
             offsets = offsets_of(lengths)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _recall(self, words: np.ndarray) -> np.ndarray:
-        """The numbers under which distinct words are remembered, after learning the new ones."""
-        self._make_room()
-        numbers = np.fromiter(map(self._numbers.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(numbers < 0)
-        strings = np.array(_strings(words[new]), object)
+    def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        strings = np.array(_strings(words), object)
         plain = np.array([word[0] in " \n" and word[1:].isalpha() for word in strings], bool)
         calls = np.split(strings[plain], range(_WORDS_PER_CALL, plain.sum(), _WORDS_PER_CALL))
         parts = [*map(self._encode_joined, calls), self._encode_apart(strings[~plain])]
         ids, lengths = map(np.concatenate, zip(*parts))
-
-        new = np.concatenate([new[plain], new[~plain]])
-        numbers[new] = len(self._numbers) + np.arange(len(new))
-        self._numbers.update(zip(words[new], numbers[new].tolist()))
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
-        self._ids = np.concatenate([self._ids, ids])
-        added = _ENTRY_BYTES * len(new) + sum(map(len, words[new])) + ids.nbytes
-        if added:
-            self._sizes.append((len(self._numbers), self._sizes[-1][1] + added))
-        return numbers
-
-    def _make_room(self) -> None:
-        """When memory is full, forget the latest words; the frequent ones mostly came first."""
-        if self._sizes[-1][1] > REMEMBERED_BYTES:
-            while self._sizes[-1][1] > REMEMBERED_BYTES * 3 / 4:
-                self._sizes.pop()
-            kept = self._sizes[-1][0]
-            while len(self._numbers) > kept:
-                self._numbers.popitem()
-            self._offsets = self._offsets[: kept + 1]
-            self._ids = self._ids[: self._offsets[-1]]
+        turn = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        return ids[ranges(offsets_of(lengths)[turn], lengths[turn])], lengths[turn]
 
     def _encode_apart(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = list(map(self._run, texts))
@@ -161,16 +178,6 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _encoder_of(job: str, definition: str) -> Encoder:
-    """A worker keeps one encoder, for as long as its tasks belong to the same job."""
-    if job not in _current:
-        # Spark runs a task on each core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _current.clear()
-        _current[job] = Encoder(definition)
-    return _current[job]
-
-
 def _strings(texts: Iterable[bytes]) -> list[str]:
     return [text.decode(errors="replace") for text in texts]
 
