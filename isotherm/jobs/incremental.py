@@ -24,7 +24,7 @@ from isotherm.sources.archive import (
     incomplete_files,
     list_files,
     read_archive,
-    read_lines,
+    read_lines_once,
     whole_files,
 )
 from isotherm.sources.files import Files, literal
@@ -92,7 +92,7 @@ def load_archives(
     ``corrects`` is the path of a folder in the table, or an ending that only one of them has.
     """
     load_delivery(
-        read_lines(spark, inputs),
+        read_lines_once(spark, inputs),
         table,
         listing=whole_files(spark, inputs),
         corrects=corrects and _stored_folder(table.read(), corrects),

@@ -60,14 +60,18 @@ def read_lines(spark: SparkSession, paths: Paths, years: YearSpan | None = None)
     return union_inputs(*scans).select(*_file_columns(), "line")
 
 
+def read_lines_once(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Like :func:`read_lines`, but a file counts once however many of the paths lead to it."""
+    return _scan_once(spark, paths).select(*_file_columns(), "line")
+
+
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each input file's lines, once, with their position: ``folder, file_name, line_no, line``.
 
     Splits of a file are read in parallel, so a line's number is its place in its split plus the
     sizes of the splits before it. Two scans need not split alike, so the lines are stored first.
     """
-    scan = _scan(spark, _disjoint_layers(_resolve(spark, paths))[0])
-    scan = scan.withColumn("row_id", F.monotonically_increasing_id())
+    scan = _scan_once(spark, paths).withColumn("row_id", F.monotonically_increasing_id())
     lines = store_table(scan, f"{scratch_folder(spark, 'numbering')}/lines")
     piece = F.concat(F.lit("0"), F.regexp_extract("name", _PIECE.pattern, 1))
     splits = Window.partitionBy("source_file").orderBy(piece.cast("bigint"), "start")
@@ -158,6 +162,10 @@ def _disjoint_layers(paths: list[str]) -> list[list[str]]:
     return list(layers.values())
 
 
+def _scan_once(spark: SparkSession, paths: Paths) -> DataFrame:
+    return _scan(spark, _disjoint_layers(_resolve(spark, paths))[0])
+
+
 def _scan(spark: SparkSession, paths: list[str], years: YearSpan | None = None) -> DataFrame:
     lines = spark.read.text(
         [literal(path) for path in paths],

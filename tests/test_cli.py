@@ -161,7 +161,7 @@ def test_a_piece_without_its_siblings_is_refused(spark, run, tmp_path, out, comm
 
 
 @pytest.mark.parametrize("command", ["ingest", "load-delivery"])
-@pytest.mark.parametrize("runs", [[["us", "de"], ["de"]], [["us"], ["de"]]])
+@pytest.mark.parametrize("runs", [[["us", "de"], ["de"]], [["us"], ["de", "de"]]])
 def test_equally_named_folders_stay_apart(spark, run, tmp_path, out, command, runs):
     files = {"us/by_year/1880.csv": ["A,x,TMAX,1"], "de/by_year/1880.csv": ["A,x,TMAX,2"]}
     write_files(tmp_path, files)
