@@ -10,15 +10,24 @@ Weights are never negative and ignore length, so no amount of harmless text can
 
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.arrays import find, flat_letters, marked_runs, offsets_of, owners, scrambled
+from isotherm.llm.arrays import (
+    bounded_slices,
+    find,
+    flat_letters,
+    marked_runs,
+    offsets_of,
+    scrambled,
+)
 from isotherm.llm.rows import stored, text_of, texts
 from isotherm.llm.tasks import Batches, chunks, map_batches, per_text
 
@@ -41,6 +50,7 @@ GRAM_LETTERS = 4
 
 _BASE = 0x9E3779B97F4A7C15
 _FILTER_BITS = 18
+_LETTERS_PER_STEP = 1 << 16
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -104,14 +114,14 @@ def fit_toxicity(
                 list(_changes(text.decode(errors="replace"), features, training))
                 for text in chunk["text"].cast(pa.binary()).to_pylist()
             ]
-            changes = pa.array(changes, pa.list_(pa.list_(pa.int64())))
+            changes = pa.array(changes, pa.list_(pa.list_(pa.int32())))
             present = _present_lists(chunk["text"], features)
             yield pa.record_batch({"toxic": chunk["toxic"], "has": present, "changes": changes})
 
-    schema = "toxic boolean, has array<long>, changes array<array<long>>"
+    schema = "toxic boolean, has array<int>, changes array<array<int>>"
     described = stored(map_batches(examples, describe, schema), "features")
-    rows = sorted(described.groupBy("toxic", "has").count().collect())
-    pairs = sorted(described.select(F.explode("changes")).groupBy("col").count().collect())
+    rows = _tallied(described.select("toxic", "has"))
+    pairs = _tallied(described.select(F.explode("changes").alias("change")))
     weights, bias = _descend(rows, pairs, candidates, training)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
@@ -161,8 +171,16 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _hashed(batch: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The hashes of the texts' words and then of their n-grams, each with the texts' offsets."""
+    """The hashes of the texts' features in parts of bounded size, each with the texts' offsets."""
     letters, offsets = flat_letters(batch)
+    gaps = np.flatnonzero(letters == 0)
+    for words in bounded_slices(np.diff(gaps), _LETTERS_PER_STEP):
+        start, stop = gaps[words.start], gaps[words.stop]
+        yield from _hashed_section(letters[start : stop + 1], np.clip(offsets, start, stop) - start)
+
+
+def _hashed_section(letters: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The words and then the n-grams of letters that start and end between words."""
     is_letter, size = letters != 0, len(letters)
     # A word's polynomial hash is a difference of prefix sums, moved back to the power 0.
     starts, ends, counts = marked_runs(is_letter, offsets)
@@ -196,7 +214,14 @@ def _present(batch: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _present_lists(batch: pa.Array, features: np.ndarray) -> pa.Array:
     text, feature = _present(batch, features)
-    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(batch) + 1)), feature)
+    offsets = np.searchsorted(text, np.arange(len(batch) + 1))
+    return pa.ListArray.from_arrays(offsets, feature.astype(np.int32))
+
+
+def _tallied(rows: DataFrame) -> pa.Table:
+    """The distinct rows with their ``count``, in an order that no partitioning changes."""
+    counted = rows.groupBy(rows.columns).count().withColumn("order", F.xxhash64(*rows.columns))
+    return counted.toArrow().sort_by("order")
 
 
 def _candidates(examples: DataFrame, training: Training) -> Candidates:
@@ -206,11 +231,9 @@ def _candidates(examples: DataFrame, training: Training) -> Candidates:
         for chunk in chunks(batches):
             for toxic in chunk["toxic"].unique():
                 alike = chunk["text"].filter(np.asarray(chunk["toxic"]) == toxic.as_py())
-                for hashes, offsets in _hashed(alike):
-                    once = [_distinct(part) for part in np.split(hashes, offsets[1:-1])]
-                    hashes, counts = np.unique(np.concatenate(once), return_counts=True)
-                    columns = [hashes.view(np.int64), counts * toxic.as_py(), counts]
-                    yield pa.record_batch(columns, ["feature", "toxic", "n"])
+                hashes, counts = np.unique(_once_per_text(alike), return_counts=True)
+                columns = [hashes.view(np.int64), counts * toxic.as_py(), counts]
+                yield pa.record_batch(columns, ["feature", "toxic", "n"])
 
     def log_likelihood(toxic: Column, n: Column) -> Column:
         return sum(F.when(k > 0, k * F.log(k / n)).otherwise(0) for k in (toxic, n - toxic))
@@ -233,6 +256,15 @@ def _candidates(examples: DataFrame, training: Training) -> Candidates:
     return Candidates(features[order], ratios[order], 1 - training.min_evidence / evidence[order])
 
 
+def _once_per_text(batch: pa.Array) -> np.ndarray:
+    """Each text's distinct features, one text after the other."""
+    parts = [[np.empty(0, np.uint64)] for _ in range(len(batch))]
+    for hashes, offsets in _hashed(batch):
+        for text in np.flatnonzero(np.diff(offsets)):
+            parts[text].append(_distinct(hashes[offsets[text] : offsets[text + 1]]))
+    return np.concatenate([_distinct(np.concatenate(own)) for own in parts])
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return np.append(values[:1], values[1:][values[1:] != values[:-1]])
@@ -253,31 +285,28 @@ def _changes(text: str, features: np.ndarray, training: Training) -> Iterator[li
 
 
 def _descend(
-    rows: list[tuple], pairs: list[tuple], candidates: Candidates, training: Training
+    rows: pa.Table, pairs: pa.Table, candidates: Candidates, training: Training
 ) -> tuple[np.ndarray, float]:
     """Minimize the penalized log loss by Newton steps on one weight at a time, until it settles.
 
-    ``rows`` are ``toxic, features, count`` and ``pairs`` are ``change, count``. Half an example of
+    ``rows`` are ``toxic, has, count`` and ``pairs`` are ``change, count``. Half an example of
     each kind without features keeps the bias finite.
     """
     n_features = len(candidates.features)
-    toxic, features, counts = zip(*rows, (True, [], 0.5), (False, [], 0.5))
-    toxic, counts = np.array(toxic, float), np.array(counts, float)
+    toxic, counts = np.append(rows["toxic"], [1.0, 0.0]), np.append(rows["count"], [0.5, 0.5])
     # The bias is one more weight, which every example has and no penalty touches.
-    holders = [*_by_feature(features, n_features), np.arange(len(toxic))]
+    holders = _lists_by_value(rows["has"]) | {n_features: np.arange(len(toxic))}
+    changers = _lists_by_value(pairs["change"])
     priors = np.append(candidates.ratios * candidates.trust, 0)
     ridges = np.append(training.ridge / candidates.trust, 0)
-    changes = [change for change, _ in pairs]
-    gains = _by_feature([[f for f in change if f >= 0] for change in changes], n_features + 1)
-    losses = _by_feature([[~f for f in change if f < 0] for change in changes], n_features + 1)
-    stakes = np.array([count for _, count in pairs]) * training.fairness / max(training.swaps, 1)
+    stakes = pairs["count"].to_numpy() * training.fairness / max(training.swaps, 1)
     weights, logits, gaps = np.zeros(n_features + 1), np.zeros(len(toxic)), np.zeros(len(pairs))
 
     def improve(feature: int) -> float:
         """Move one weight and return how much that lowers the loss."""
         held, old = holders[feature], weights[feature]
-        changed = np.append(gains[feature], losses[feature])
-        signs = np.repeat([1, -1], [len(gains[feature]), len(losses[feature])])
+        gains, losses = changers[feature], changers[~feature]
+        changed, signs = np.append(gains, losses), np.repeat([1, -1], [len(gains), len(losses)])
         ridge, excess = ridges[feature], old - priors[feature]
         floor = 0 if feature < n_features else -np.inf
         z, y, n = logits[held], toxic[held], counts[held]
@@ -305,12 +334,13 @@ def _descend(
     return weights[:-1], float(weights[-1])
 
 
-def _by_feature(lists: Sequence[Sequence[int]], n_features: int) -> list[np.ndarray]:
-    """For each feature, the numbers of the lists that have it."""
-    features = np.array([feature for one in lists for feature in one], np.int64)
-    holders = owners(np.array([len(one) for one in lists], np.int64))[np.argsort(features)]
-    offsets = offsets_of(np.bincount(features, minlength=n_features))
-    return [holders[start:end] for start, end in zip(offsets, offsets[1:])]
+def _lists_by_value(lists: pa.ChunkedArray) -> defaultdict[int, np.ndarray]:
+    """For any value, the numbers of the lists that hold it."""
+    values = pc.list_flatten(lists).to_numpy()
+    numbers = np.repeat(np.arange(len(lists), dtype=np.int32), pc.list_value_length(lists))
+    distinct, counts = np.unique(values, return_counts=True)
+    groups = np.split(numbers[np.argsort(values, kind="stable")], np.cumsum(counts))
+    return defaultdict(lambda: numbers[:0], zip(distinct.tolist(), groups))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
