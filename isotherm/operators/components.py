@@ -7,7 +7,7 @@ grows with the logarithm of a component's size, and the number of edges never gr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.operators.layout import with_group_totals
+from isotherm.operators.layout import share_of, with_group_totals
 from isotherm.sources.scratch import materialize
 
 
@@ -29,17 +29,19 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
-    return with_group_totals(links, ["node"], "root", lowest=(F.min, F.col("root")))
+    # Dealt once, the links serve both the aggregation and the join from the same shuffle.
+    dealt = links.repartition("node", share_of(links, "root"))
+    return with_group_totals(dealt, ["node"], "root", lowest=(F.min, F.col("root")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each node's higher neighbours to the lowest node in its neighbourhood."""
-    both_ways = links.union(links.select("root", "node"))
-    return (
-        _with_lowest_neighbour(both_ways)
-        .where(F.col("root") > F.col("node"))
-        .select(F.col("root").alias("node"), F.least("lowest", "node").alias("root"))
-    )
+    back = F.struct(F.col("root").alias("node"), F.col("node").alias("root"))
+    both_ways = links.select(F.inline(F.array(F.struct("node", "root"), back)))
+    # Filtering the links before the join would give its side a shuffle of its own.
+    higher = F.filter(F.array("root"), lambda root: root > F.col("node"))
+    moved = F.explode_outer(higher).alias("node"), F.least("lowest", "node").alias("root")
+    return _with_lowest_neighbour(both_ways).select(*moved).where(F.isnotnull("node"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

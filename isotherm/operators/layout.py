@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_SHARES = 1024
-
 _COPIES_PER_STEP = 4096
 
 
@@ -30,6 +28,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def share_of(rows: DataFrame, spread_by: str | Column) -> Column:
+    """A salt that can deal one key's rows over all partitions, the same in a retried task."""
+    # It is never null. Saying so keeps joins from adding filters that defeat shuffle reuse.
+    return F.coalesce(F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))), F.lit(0))
+
+
 def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
     """Gather rows by the columns for a partitioned write, dividing values that have too many."""
     return rows.hint("rebalance", *columns)
@@ -70,7 +74,7 @@ def with_group_totals(
     aggregated and joined separately, and only their partial totals meet in one task. The rows
     must not come straight from a shuffle on the keys, which has already gathered each group.
     """
-    shares = rows.withColumn("share", F.pmod(F.xxhash64(spread_by), F.lit(MAX_SHARES)))
+    shares = rows.withColumn("share", share_of(rows, spread_by))
     group = Window.partitionBy(*keys)
     merged = (
         shares.groupBy(*keys, "share")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from isotherm.functions import sphere
 from isotherm.operators.cells import Level, box_corners, subdivide
 from isotherm.operators.components import connected_components
-from isotherm.operators.layout import MAX_SHARES
 from isotherm.operators.records import union_inputs
 from isotherm.sources.scratch import materialize
 
 POINTS_PER_TILE = 256
+MAX_TILES = 1024
 PROBES_PER_CUBE = 8
 
 
@@ -38,7 +38,7 @@ def assign_tiles(visitors: DataFrame, hosts: DataFrame) -> tuple[DataFrame, Data
     housed = hosts.withColumn("tile_cube", sphere.cube_of(point, side))
     crowded = materialize(
         housed.groupBy(cell)
-        .agg(F.least(F.ceil(F.count("*") / POINTS_PER_TILE), F.lit(MAX_SHARES)).alias("n_tiles"))
+        .agg(F.least(F.ceil(F.count("*") / POINTS_PER_TILE), F.lit(MAX_TILES)).alias("n_tiles"))
         .where(F.col("n_tiles") > 1)
     )
     n_tiles, tile = F.coalesce("n_tiles", F.lit(1)), F.xxhash64(*cell, "tile_part").alias("tile")
