@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.llm.rows import ROW_KEY, stored, texts
-from isotherm.operators.layout import shuffle_partitions, shuffled
+from isotherm.operators.layout import share_of, shuffled
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -70,7 +70,7 @@ def _losses(lines: DataFrame, min_documents: int) -> DataFrame:
     and a line that most documents hold is counted and joined by all tasks.
     """
     doc_id = F.col(ROW_KEY)["doc_id"]
-    shares = lines.withColumn("share", F.pmod(F.xxhash64(doc_id), F.lit(shuffle_partitions(lines))))
+    shares = lines.withColumn("share", share_of(lines, doc_id))
     line = Window.partitionBy("line_hash")
     common = (
         shares.groupBy("line_hash", "share")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.operators.layout import shuffle_partitions, shuffled
+from isotherm.operators.layout import share_of, shuffled
 from isotherm.operators.membership import without_keys
 from isotherm.sources.scratch import as_lookup, scratch_folder
 from isotherm.sources.tables import read_table
@@ -54,8 +54,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> D
     A key's rows are dealt into shares by a hash of ``salt_by``, and its lookup row is copied to
     just the shares that occur, so a rare key costs one copy and a hot one fills all partitions.
     """
-    share = F.pmod(F.xxhash64(salt_by), F.lit(shuffle_partitions(rows)))
-    shares = rows.withColumn("share", share)
+    shares = rows.withColumn("share", share_of(rows, salt_by))
     copies = shares.select(key, "share").distinct().join(shuffled(lookup), key)
     return shares.join(shuffled(copies), [key, "share"], "left").drop("share")
 
