@@ -2,7 +2,8 @@
 
 The top of the tree deals the distinct fingerprints into shards, and sends those near a boundary
 to the shards beyond it as well. Each shard grows the rest of the tree over its own fingerprints.
-The search is exact, but a shard reports only enough links to connect what it found.
+The search is exact, but a shard reports only enough links to connect what it found. Tasks merge a
+bounded number of those links each, and star contraction joins up what they leave.
 """
 
 import math
@@ -28,6 +29,7 @@ SAMPLE_PER_SHARD = 64
 
 _MIN_SHARD_SIZE = 2048
 _STEP = 1 << 18
+_LINKS = "one long, other long"
 
 
 def fingerprint(text: bytes, shingle_words: int = 4) -> int:
@@ -73,7 +75,8 @@ def near_duplicates(
     rows = stored(fingerprints(docs, shingle_words), "fingerprints")
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), ROW_KEY)
     nodes = stored(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")), "nodes")
-    roots = connected_components(spanning_links(nodes, max_distance, shard_size))
+    links = stored(spanning_links(nodes, max_distance, shard_size), "links")
+    roots = connected_components(_merged_in_tasks(links, shard_size))
     members = nodes.join(shuffled(roots), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
@@ -145,48 +148,78 @@ def spanning_links(nodes: DataFrame, max_distance: int = 4, shard_size: int = 1
     dealt = map_batches(points, deal, "shard int, visiting boolean, points binary, slack binary")
     shards = dealt.repartitionById(len(vantage.leaves(top)), "shard")
     ordered = shards.sortWithinPartitions("shard", "visiting")
-    return map_batches(ordered, search, "one long, other long")
+    return map_batches(ordered, search, _LINKS)
+
+
+def _merged_in_tasks(links: DataFrame, size: int) -> DataFrame:
+    """Turn every ``size`` stored links into stars, with the same connections and no shuffle."""
+
+    def merge(batches: Batches) -> Batches:
+        for held in gathered(batches, size):
+            ends = np.concatenate([np.stack(batch.columns) for batch in held], axis=1)
+            forest = _Forest(np.unique(ends))
+            forest.unite(*ends)
+            yield pa.record_batch(list(forest.stars()), ["one", "other"])
+
+    return map_batches(links.coalesce(links.count() // size + 1), merge, _LINKS)
+
+
+class _Forest:
+    """Union-find over sorted points, in which the lowest of a group is its root."""
+
+    def __init__(self, points: np.ndarray):
+        self.points = points
+        self._parents = np.arange(len(points))
+
+    def unite(self, one: np.ndarray, other: np.ndarray) -> None:
+        """Join the groups of each pair of points."""
+        one, other = self.root_numbers(one), self.root_numbers(other)
+        while (apart := one != other).any():
+            one, other = one[apart], other[apart]
+            np.minimum.at(self._parents, np.maximum(one, other), np.minimum(one, other))
+            one, other = np.split(self._roots(np.append(one, other)), 2)
+
+    def root_numbers(self, points: np.ndarray) -> np.ndarray:
+        """Where among the forest's points the roots of these are."""
+        return self._roots(np.searchsorted(self.points, points))
+
+    def stars(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every point that is not a root, and its root."""
+        roots = self.points[self.root_numbers(self.points)]
+        return self.points[roots != self.points], roots[roots != self.points]
+
+    def _roots(self, members: np.ndarray) -> np.ndarray:
+        roots = self._parents[members]
+        while not np.array_equal(above := self._parents[roots], roots):
+            self._parents[members] = roots = above
+        return roots
 
 
 class _Shard:
-    """One shard's tree, with a union-find forest over its own fingerprints."""
+    """One shard's tree, and the groups of its own fingerprints."""
 
     def __init__(self, points: np.ndarray, unused: int, max_distance: int):
-        self._points = np.sort(points)
-        self._tree = vantage.build(self._points, unused=unused)
+        self._forest = _Forest(np.sort(points))
+        self._tree = vantage.build(self._forest.points, unused=unused)
         self._max_distance = max_distance
-        self._parents = np.arange(len(points))
 
     def inner_links(self) -> tuple[np.ndarray, np.ndarray]:
         """Connect the shard's own fingerprints, and link each to the lowest of its group."""
-        probes = Probes.at_home(self._points, self._max_distance)
+        probes = Probes.at_home(self._forest.points, self._max_distance)
         for ends in vantage.close_pairs(self._tree, probes, self._max_distance):
-            self._unite(*(np.searchsorted(self._points, end) for end in ends))
-        roots = self._points[self._roots(np.arange(len(self._points)))]
-        return self._points[roots != self._points], roots[roots != self._points]
+            self._forest.unite(*ends)
+        return self._forest.stars()
 
-    def links_from(self, visitors: Iterable[Probes]) -> Iterator[np.ndarray]:
+    def links_from(self, visitors: Iterable[Probes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """One link from a visitor to each of the shard's groups that it is close to."""
         for probes in visitors:
             pairs = vantage.close_pairs(self._tree, probes, self._max_distance)
             for held in gathered(pairs, _STEP, lambda ends: len(ends[0])):
                 asking, found = np.concatenate(held, axis=1)
                 asking, numbers = np.unique(asking, return_inverse=True)
-                roots = self._roots(np.searchsorted(self._points, found))
+                roots = self._forest.root_numbers(found)
                 roots, numbers = np.divmod(np.unique(roots * len(asking) + numbers), len(asking))
-                yield asking[numbers], self._points[roots]
-
-    def _unite(self, one: np.ndarray, other: np.ndarray) -> None:
-        while len(one):
-            one, other = self._roots(one), self._roots(other)
-            one, other = one[one != other], other[one != other]
-            np.minimum.at(self._parents, np.maximum(one, other), np.minimum(one, other))
-
-    def _roots(self, members: np.ndarray) -> np.ndarray:
-        roots = self._parents[members]
-        while not np.array_equal(above := self._parents[roots], roots):
-            self._parents[members] = roots = above
-        return roots
+                yield asking[numbers], self._forest.points[roots]
 
 
 def _visitors(rows: Iterable[tuple]) -> Iterator[Probes]:

@@ -67,3 +67,14 @@ def test_components_of_awkward_rows(spark):
     assert bag(found) == bag(brute_force.components(rows))
     assert {row.component_id for row in result if row.doc_id in (3, 7, 91)} == {3}
     assert all(row.doc_id == row.component_id for row in result if row.kept)
+
+
+def test_components_that_span_shards_and_merging_tasks(spark):
+    words, rng, rows = prose(0, 400).split(), random.Random(0), []
+    for doc_id in rng.sample(range(1000), 300):
+        words[rng.randrange(len(words))] = f"edit{doc_id}"
+        rows.append((doc_id, " ".join(words)))
+    result = simhash.near_duplicates(documents(spark, rows), shard_size=40)
+    expected = [(doc_id, root) for doc_id, _, root in brute_force.components(rows)]
+    assert bag(result.select("doc_id", "component_id").collect()) == bag(expected)
+    assert 1 < len({root for _, root in expected}) < len(rows) / 2
