@@ -10,8 +10,6 @@ from isotherm.sources.files import Files
 from tests import awkward
 from tests.support import GOLDEN_ARCHIVE, write_files, write_tables
 
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,8 +21,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that anything which depends on the session's zone goes wrong.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.driver.memory", "4g")
-        # Thousands of tiny jobs gain nothing from the optimizing compiler, and repeat their code.
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        # Thousands of tiny jobs repeat much of their generated code.
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
