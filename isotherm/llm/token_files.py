@@ -2,13 +2,11 @@
 
 ``frames/`` holds the stream in ascending order of ``doc_id``, in parts that tasks write side by
 side. A row is one binary frame (see :mod:`isotherm.llm.pfor`) of whole documents, with their ids
-and lengths and its place in its part. ``index/`` holds where each part starts in the stream.
+and lengths and its place in its part. ``index/`` holds each part's files and place in the stream.
 Parquet is only the envelope, uncompressed: it gives the frames Spark's commit protocol, so a lost
 task leaves nothing behind, on any file system.
 """
 
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,15 +18,14 @@ from isotherm.llm.arrays import binary_array, bounded_slices, offsets_of
 from isotherm.llm.rows import ROW_KEY, texts
 from isotherm.llm.tasks import Batches, chunks, map_batches, tuples
 from isotherm.llm.tokenization import CHUNK_BYTES, ID_TYPE, text_encoder
-from isotherm.sources.files import Files
-from isotherm.sources.tables import read_table
+from isotherm.sources.files import Files, literal
+from isotherm.sources.tables import empty_table, read_table
 
 FRAME_TOKENS = 1 << 16
 
-_FRAMES = (
-    "part long, offset long, size long, doc_ids array<long>, lengths array<long>, frame binary"
-)
-_INDEX = "part long, part_start long"
+_FRAMES = "part long, offset long, end long, doc_ids array<long>, lengths array<long>, frame binary"
+_INDEX = "part long, part_start long, part_end long, files array<string>"
+_SPAN = "start long, ids binary"
 _ENVELOPE = {
     "compression": "none",
     "parquet.block.size": 16 << 20,
@@ -60,7 +57,7 @@ def write_tokens(
                 {
                     "part": np.full(len(bounds) - 1, part),
                     "offset": written + bounds[:-1],
-                    "size": np.diff(bounds),
+                    "end": written + bounds[1:],
                     "doc_ids": pa.ListArray.from_arrays(firsts, chunk["doc_id"]),
                     "lengths": pa.ListArray.from_arrays(firsts, lengths),
                     "frame": [pfor.encode(one, percentile) for one in np.split(ids, bounds[1:-1])],
@@ -72,12 +69,7 @@ def write_tokens(
     rows = texts(docs).select("doc_id", f"{ROW_KEY}.text_hash", "text")
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("text_hash")
     map_batches(ordered, framed, _FRAMES).write.options(**_ENVELOPE).parquet(f"{path}/frames")
-    parts = read_table(spark, f"{path}/frames", _FRAMES).groupBy("part").agg(F.sum("size"))
-    sizes = dict(sorted(parts.collect()))
-    starts = list(accumulate(sizes.values(), initial=0))[:-1]
-    columns = [pa.array(column, pa.int64()) for column in (list(sizes), starts)]
-    index = spark.createDataFrame(pa.table(columns, ["part", "part_start"]))
-    index.coalesce(1).write.parquet(f"{path}/index")
+    _write_index(spark, path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -99,25 +91,52 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 }
             )
 
-    frames = _frames(spark, path).select("start", "doc_ids", "lengths", "frame")
-    return map_batches(frames, decoded, "doc_id long, start long, n_tokens long, ids binary")
+    frames = read_table(spark, f"{path}/frames", _FRAMES)
+    placed = _placed(frames, _index(spark, path)).select("start", "doc_ids", "lengths", "frame")
+    return map_batches(placed, decoded, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def read_span(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """A stretch of the stream as rows of ``start, ids``, decoding only the blocks that hold it."""
+    """A stretch of the stream as rows of ``start, ids``; none if it is empty or lies outside.
+
+    Only the files, row groups and blocks that hold the stretch are opened, read and decoded.
+    """
 
     def decoded(batches: Batches) -> Batches:
         for first, frame in tuples(batches):
             ids = pfor.decode(frame, max(start - first, 0), stop - first).astype(ID_TYPE)
             yield pa.record_batch({"start": [max(start, first)], "ids": [ids.tobytes()]})
 
-    overlaps = (F.col("start") < stop) & (F.col("start") + F.col("size") > start)
-    frames = _frames(spark, path).where(overlaps).select("start", "frame")
-    return map_batches(frames, decoded, "start long, ids binary")
+    index = _index(spark, path).where((F.col("part_start") < stop) & (F.col("part_end") > start))
+    parts = sorted(index.collect())
+    if start >= stop or not parts:
+        return empty_table(spark, _SPAN)
+    head, tail = parts[0], parts[-1]
+    frames = (
+        spark.read.schema(_FRAMES)
+        .parquet(*(literal(f"{path}/frames/{name}") for part in parts for name in part.files))
+        .where((F.col("part") > head.part) | (F.col("end") > start - head.part_start))
+        .where((F.col("part") < tail.part) | (F.col("offset") < stop - tail.part_start))
+    )
+    return map_batches(_placed(frames, index).select("start", "frame"), decoded, _SPAN)
+
+
+def _write_index(spark: SparkSession, path: str) -> None:
+    """Index the written frames, with one short row for each task that wrote some."""
+    files = F.collect_set("_metadata.file_name").alias("files")
+    frames = read_table(spark, f"{path}/frames", _FRAMES)
+    parts = frames.groupBy("part").agg(F.max("end").alias("size"), files).toArrow().sort_by("part")
+    bounds = offsets_of(parts["size"].to_numpy())
+    columns = [parts["part"], bounds[:-1], bounds[1:], parts["files"]]
+    index = spark.createDataFrame(pa.table(columns, ["part", "part_start", "part_end", "files"]))
+    index.coalesce(1).write.parquet(f"{path}/index")
+
+
+def _index(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, f"{path}/index", _INDEX)
 
 
-def _frames(spark: SparkSession, path: str) -> DataFrame:
-    """The frames with their ``start``. The index has one short row for each writing task."""
-    index = F.broadcast(read_table(spark, f"{path}/index", _INDEX))
-    frames = read_table(spark, f"{path}/frames", _FRAMES).join(index, "part")
-    return frames.withColumn("start", F.col("part_start") + F.col("offset"))
+def _placed(frames: DataFrame, index: DataFrame) -> DataFrame:
+    """The frames with their ``start``. What is broadcast is two numbers for each writing task."""
+    placed = frames.join(F.broadcast(index.select("part", "part_start")), "part")
+    return placed.withColumn("start", F.col("part_start") + F.col("offset"))

@@ -1,10 +1,12 @@
 """Tokenization against the library on whole texts, and token files by exact round trips."""
 
 import json
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -102,3 +104,27 @@ def test_files_hold_awkward_rows_in_order_of_their_ids(spark, configure, tmp_pat
     assert span == b"".join(row.ids for row in read)[4 * 300 : 4 * 70_000]
     with pytest.raises(FileExistsError):
         write_tokens(documents(spark, rows), path, vocabulary)
+
+
+def test_a_span_is_read_from_its_own_files_alone(spark, configure, tmp_path, capsys):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, path = [(n, prose(n, 50)) for n in range(40)], f"{tmp_path}/the [tokens]"
+    vocabulary = tokenizer_file(STREAM_VOCABULARY)
+    write_tokens(documents(spark, rows), path, vocabulary)
+    stream = np.concatenate(brute_force.token_ids([text for _, text in rows], vocabulary))
+    _, second, third, *_ = sorted(pq.read_table(f"{path}/index")["part_start"].to_pylist())
+    n_files = {
+        (len(stream), len(stream) + 9): 0,
+        (5, 5): 0,
+        (0, len(stream) + 9): 8,
+        (second - 1, third + 1): 3,
+        (second, third): 1,
+    }
+    for (start, stop), expected in n_files.items():
+        span = read_span(spark, path, start, stop)
+        assert sum("/frames/" in name for name in span.inputFiles()) == expected
+        ids = b"".join(row.ids for row in sorted(span.collect()))
+        assert ids == brute_force.packed(stream[start:stop].tolist())
+    span.explain("formatted")
+    pushed = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert any("GreaterThan(end," in line and "LessThan(offset," in line for line in pushed)
