@@ -1,6 +1,9 @@
 """Naming, storing, joining and dropping the rows of a corpus."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.operators.layout import share_of, shuffled
@@ -33,19 +36,23 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, into a table in the shared folder that outlives any executor.
-
-    The shuffles behind them are released at once, since the table is all that later steps read.
-    """
+    """Compute the rows once, into a table in the shared folder that outlives any executor."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
+    with releasing_shuffles(spark):
+        rows.write.parquet(path, compression="zstd")
+    return read_table(spark, path, rows.schema)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffles behind a write as soon as it ends, since later steps read the table."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return read_table(spark, path, rows.schema)
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, salt_by: str) -> DataFrame:
