@@ -3,17 +3,25 @@
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables. All
 but the last return the rows of ``docs`` that stay, with their columns unchanged. A null text is an
 empty one, rows with a null id are judged like any other, and an empty table stays empty.
+
+``python corpus_pipeline.py TABLES OUT`` runs :func:`publish`, which can be stopped and resumed.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isotherm.llm import queries
 from isotherm.llm.decontamination import drop_contaminated
 from isotherm.llm.exact import drop_exact_duplicates
 from isotherm.llm.packing import pack_pieces
-from isotherm.llm.rows import stored
+from isotherm.llm.rows import releasing_shuffles, stored
 from isotherm.llm.simhash import drop_near_duplicates
 from isotherm.llm.toxicity import drop_toxic
+from isotherm.session import build_session
+from isotherm.sources.files import Files, literal
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +66,52 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but the stages' results outlast the application, as ``output/N_NAME``.
+
+    A result appears only when it is complete. A further run goes on from the last one that it
+    finds, so the earlier ones may be expired. An output serves one corpus and refuses any other.
+    """
+    files = Files(spark)
+    _claim(files, output, files.qualified(sf_dir))
+    paths = [f"{output}/{number}_{name}" for number, (name, _) in enumerate(STAGES, 1)]
+    done = max((number for number, path in enumerate(paths, 1) if files.exists(path)), default=0)
+    docs = _read(spark, paths[done - 1]) if done else queries.corpus_table(spark, sf_dir)
+    for path, (_, stage) in zip(paths[done:], STAGES[done:]):
+        kept = stage(spark, docs, sf_dir)
+        with files.publishing(path) as draft, releasing_shuffles(spark):
+            kept.write.parquet(draft, mode="append", compression="zstd")
+        docs = _read(spark, path)
+    return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Publish a corpus, in the given session or a new one, and say what came of it."""
+    parser = argparse.ArgumentParser(description="From raw documents to training sequences.")
+    parser.add_argument("tables", help="the folder that holds the corpus's tables as NAME.parquet")
+    parser.add_argument("output", help="the folder of the stages' results; a rerun resumes there")
+    options = parser.parse_args(argv)
+    pieces = publish(spark or build_session(), options.tables, options.output)
+    totals = F.count_if(F.col("piece") == 0), F.sum("length"), F.count_if(F.col("offset") == 0)
+    n_documents, n_tokens, n_sequences = pieces.agg(*map(F.zeroifnull, totals)).first()
+    print(f"{n_documents} documents with {n_tokens} tokens fill {n_sequences} sequences")
+
+
+def _claim(files: Files, output: str, corpus: str) -> None:
+    record = f"{output}/_corpus"
+    if not files.exists(corpus):
+        raise FileNotFoundError(f"Input path does not exist: {corpus}")
+    if not files.exists(record):
+        files.write_text(record, corpus)
+    if (earlier := files.read_text(record)) != corpus:
+        raise ValueError(f"{output} holds the results for {earlier}, not for {corpus}")
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(literal(path))
+
+
+if __name__ == "__main__":
+    main()
