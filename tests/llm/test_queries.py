@@ -6,6 +6,7 @@ import zlib
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 import corpus_pipeline
@@ -179,3 +180,39 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     pieces = corpus_pipeline.packing(spark, docs, tables).collect()
     assert bag((row.doc_id,) for row in pieces if row.piece == 0) == rows
     assert all(zlib.crc32(row.ids) == row.ids_crc32 for row in pieces)
+
+
+def test_a_stopped_pipeline_resumes_after_its_last_stage(spark, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, tables):
+        return docs.where(F.raise_error("crash made up for the test").isNull())
+
+    rows = [(1, prose(1, 40), None), (2, prose(1, 40), None), (3, prose(3, 40), None)]
+    tables, out = write_corpus(tmp_path, documents=rows), tmp_path / "the [results]"
+    working = corpus_pipeline.STAGES
+    broken = [(name, failing) for name, _ in working]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + broken[2:])
+    with pytest.raises(Exception, match="crash made up"):
+        corpus_pipeline.publish(spark, tables, str(out))
+    assert sorted(path.name for path in out.iterdir() if path.is_dir()) == [
+        "1_toxicity",
+        "2_exact_dedup",
+    ]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + working[2:])
+    pieces = corpus_pipeline.publish(spark, tables, str(out)).select("doc_id", "ids")
+    vocabulary = tokenizer_file(queries.PACKING_VOCABULARY)
+    ids = brute_force.token_ids([text for _, text, _ in rows[1:]], vocabulary)
+    assert bag(pieces.collect()) == bag(zip([2, 3], map(brute_force.packed, ids)))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken)
+    corpus_pipeline.main([f"{tables}/", str(out)], spark)
+    assert f"2 documents with {sum(map(len, ids))} tokens fill 1 " in capsys.readouterr().out
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.publish(spark, str(out), str(out))
+
+
+def test_a_mistyped_corpus_does_not_claim_the_output(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.publish(spark, f"{tmp_path}/absent", f"{tmp_path}/out")
+    assert not list(tmp_path.iterdir())
