@@ -19,6 +19,7 @@ from isotherm.session import build_session
 from isotherm.sources.archive import Paths, read_numbered_lines, require_apart
 from isotherm.sources.files import literal
 from isotherm.sources.reports import read_report
+from isotherm.sources.snapshots import SnapshotTable
 from isotherm.sources.tables import SCHEMAS, load_tables, read_table
 from isotherm.streaming.arrivals import arriving_lines, arriving_reports
 from isotherm.streaming.feed import FeedLanding
@@ -42,6 +43,7 @@ ARGUMENTS = {
     "output": dict(help="the folder to write, which must not exist"),
     "store": dict(help="the folder of the stored table, which is created if it is new"),
     "summaries": dict(help="a store of summaries that another command has written"),
+    "table": dict(help="a loader's STORE, a stream's STORE/table, or a revised STORE/observations"),
     "old": dict(help="the folder of the earlier report"),
     "new": dict(help="the folder of the later report"),
     "year": dict(type=int),
@@ -172,6 +174,12 @@ def _stream(
     job.start(arriving(spark, inbox), every).awaitTermination()
 
 
+def _superseded(spark: SparkSession, table: str) -> None:
+    """List the folders that a stored table no longer uses, for a retention policy to expire."""
+    for folder in SnapshotTable.open(spark, table).superseded():
+        print(folder)
+
+
 def _query(spark: SparkSession, query: str, tables: str, output: str) -> None:
     """Run a named query over the archive's tables and write its result as Parquet."""
     all_queries()[query].run(spark, tables).write.parquet(output)
@@ -204,6 +212,7 @@ COMMANDS: dict[str, tuple[Callable[..., object], str]] = {
     "export-stations": (_export_stations, "observations output"),
     "export-years": (_export_years, "observations output"),
     "stream": (_stream, "stream inbox store --tables --every"),
+    "superseded": (_superseded, "table"),
     "query": (_query, "query tables output"),
 }
 

@@ -248,3 +248,20 @@ def test_a_named_query(spark, run, awkward_tables, out):
     assert run("query", "no_such_query", awkward_tables, out) == 2
     assert run("query", "station_means", awkward_tables, out) == 0
     assert_matches_sql(spark.read.parquet(str(out)), means.STATION_MEANS_SQL, awkward_tables)
+
+
+def test_a_store_refuses_the_command_of_another_kind_of_store(spark, run, golden_archive, out):
+    assert run("load-delivery", golden_archive, out) == 0
+    before = rows_of(station_file_table(spark, str(out)).read())
+    assert run("load-summaries", golden_archive, out) == 1
+    assert rows_of(station_file_table(spark, str(out)).read()) == before
+
+
+def test_superseded_lists_only_folders_that_a_store_has_left(spark, run, tmp_path, out, capsys):
+    archive = write_files(tmp_path / "in", {"1880.csv": ["A,x,TMAX,1"], "1881.csv": ["A,x,TMAX,2"]})
+    assert run("load-delivery", archive, out) == run("superseded", out) == 0
+    assert capsys.readouterr().out == ""
+    assert run("load-delivery", f"{archive}/1880.csv", out) == run("superseded", out) == 0
+    (left,) = out.glob("data/commit=v1-*/year=1880")
+    assert capsys.readouterr().out == f"{left}\n"
+    assert run("superseded", archive) == 1

@@ -72,6 +72,16 @@ def test_seeding_leaves_a_written_table_alone(spark, table):
     assert rows_of(table.read()) == FIRST_ROWS
 
 
+def test_a_table_opens_by_its_path_alone(spark, table, tmp_path):
+    opened = SnapshotTable.open(spark, f"{tmp_path}/a [table]/")
+    opened.append(frame(spark, SCHEMA, [(1882, 4)]))
+    assert rows_of(opened.read()) == rows_of(table.read()) == [*FIRST_ROWS, (1882, 4)]
+    with pytest.raises(ValueError, match="year=1882"):
+        opened.append(frame(spark, SCHEMA, [(1882, 5)]))
+    with pytest.raises(FileNotFoundError):
+        SnapshotTable.open(spark, str(tmp_path))
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))
