@@ -26,7 +26,6 @@ class StreamJob(ABC):
     """
 
     seed_tables: Sequence[str] = ()
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -37,7 +36,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(arrivals)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .foreachBatch(self._store_once)
