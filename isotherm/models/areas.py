@@ -105,7 +105,8 @@ def with_expectation(rows: DataFrame, period: list[str], variances: Sequence[flo
         .select(*key, "areas", "asked", *map(by_scale, own))
         .where("asked")
     )
-    rows = in_grids.where(is_own).join(shuffled(districts), [*key, "areas"])
+    rows = rows.withColumns({"grid": F.col("own_grid"), "areas": F.get("grids", F.col("own_grid"))})
+    rows = rows.join(shuffled(districts), [*key, "areas"])
     rows = rows.withColumns({"expected": F.lit(0.0), "doubt": F.lit(0.0)})
     for scale, variance in enumerate(variances):
         weight, total = (F.zeroifnull(F.col(name)[scale] - F.zeroifnull(own[name])) for name in own)
