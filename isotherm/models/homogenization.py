@@ -2,8 +2,9 @@
 
 In the spirit of Menne and Williams, "Homogenization of Temperature Series via Pairwise
 Comparisons" (2009). Weather is shared between neighbours and cancels in their difference on the
-same day, while a change of site does not. Each series is gathered with its differences from a few
-neighbours, which the calendar bounds, and all its steps are found and sized there in one go.
+same day, while a change of site does not. Stations meet a month at a time, so records of different
+times never do. Each series is gathered with its differences from all its neighbours, and all its
+steps are found and sized there in one go.
 """
 
 import numpy as np
@@ -12,10 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotherm.functions import sphere
 from isotherm.models.steps import own_steps, pair_years
 from isotherm.operators.daily import SERIES_KEY, monthly_sheets, with_sheet_totals
 from isotherm.operators.layout import shuffled
-from isotherm.operators.proximity import located, nearest
+from isotherm.operators.proximity import located, mutual_tiles
 from isotherm.sources.scratch import as_lookup, materialize
 from isotherm.sources.shipping import ship_package
 
@@ -23,26 +25,25 @@ _KEY = list(SERIES_KEY)
 _STEPS = pa.schema(
     {"station_id": pa.string(), "element": pa.string(), "year": pa.int32(), "shift": pa.float64()}
 )
-_CANDIDATES_PER_NEIGHBOUR = 4
 
 
 def homogenize(
     observations: DataFrame,
     stations: DataFrame,
-    n_neighbours: int = 10,
+    *,
     radius_km: float = 150.0,
     min_z_score: float = 4.0,
 ) -> DataFrame:
     """Every annual mean of daily values, adjusted to the level of the station's latest site.
 
     ``shift`` is the size of the step found at the start of that year, null in most years.
-    ``adjustment`` is the sum of all later steps, of which a series may have any number. A
-    station's neighbours are those with the longest records among the nearest ones. Stations
-    without a position or without two neighbours are returned unadjusted.
+    ``adjustment`` is the sum of all later steps, of which a series may have any number. Its
+    neighbours are all stations within the radius that have the element on some of the same days.
+    Stations without a position or without two neighbours are returned unadjusted.
     """
     sheets = with_sheet_totals(monthly_sheets(observations))
     sheets = materialize(sheets.withColumn("year", F.year("month_start")))
-    neighbours = _neighbours(sheets, located(stations), n_neighbours, radius_km)
+    places = located(stations).select("station_id", "point")
 
     def find_steps(key: tuple, months: pa.Table) -> pa.Table:
         month = np.asarray(pc.list_parent_indices(months["gaps"].combine_chunks()))
@@ -54,32 +55,24 @@ def homogenize(
         return pa.table([*series, list(found), list(found.values())], schema=_STEPS)
 
     ship_package(observations.sparkSession)
-    by_series = _daily_gaps(sheets, as_lookup(neighbours)).groupBy(_KEY)
+    by_series = _daily_gaps(sheets, places, radius_km).groupBy(_KEY)
     schema = "station_id string, element string, year int, shift double"
     return _adjusted(sheets, by_series.applyInArrow(find_steps, schema))
 
 
-def _neighbours(sheets: DataFrame, places: DataFrame, n: int, radius_km: float) -> DataFrame:
-    records = sheets.groupBy("station_id").agg(F.sum("n_days").alias("n_days"))
-    reporting = places.join(records, "station_id", "left_semi")
-    rank = F.row_number().over(Window.partitionBy("station_id").orderBy(F.desc("n_days"), "place"))
-    return (
-        nearest(places, reporting, _CANDIDATES_PER_NEIGHBOUR * n, radius_km)
-        .join(records.withColumnRenamed("station_id", "neighbour_id"), "neighbour_id")
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= n)
-        .select("station_id", "neighbour_id")
-    )
-
-
-def _daily_gaps(sheets: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _daily_gaps(sheets: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
     """A station's ``gaps`` from each neighbour on the days of a month that both have."""
-    month = ["element", "month_start"]
-    ours = sheets.select("station_id", *month, "year", "days").join(neighbours, "station_id")
-    theirs = sheets.select("station_id", *month, "days").toDF("neighbour_id", *month, "theirs")
+    meeting = ["tile", "element", "month_start"]
+    visits, homes = (
+        sheets.join(as_lookup(tiles), "station_id") for tiles in mutual_tiles(places, radius_km)
+    )
+    ours = visits.select(*meeting, "station_id", "point", "days", "year")
+    theirs = homes.select(*meeting, "station_id", "point", "days")
     gaps = F.array_compact(F.zip_with("days", "theirs", lambda x, y: x.cast("double") - y))
     return (
-        ours.join(shuffled(theirs), ["neighbour_id", *month])
+        ours.join(shuffled(theirs.toDF(*meeting, "neighbour_id", "there", "theirs")), meeting)
+        .where(F.col("station_id") != F.col("neighbour_id"))
+        .where(sphere.within_km(F.col("point"), F.col("there"), radius_km))
         .select(*_KEY, "neighbour_id", "year", gaps.alias("gaps"))
         .where(F.size("gaps") > 0)
     )

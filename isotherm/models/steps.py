@@ -5,6 +5,7 @@ neighbour's steps, which only that pair shows. Steps of both kinds compete to ex
 a neighbour's move is not blamed on the station, and all sizes come from one least-squares fit.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ _GROSS_ERROR = 150.0
 
 
 class PairYears(NamedTuple):
-    """The mean difference from each neighbour in each year that they share, with its weight."""
+    """Each pair's yearly mean difference, less its usual one, in order of pair and year."""
 
     pair: np.ndarray
     year: np.ndarray
@@ -26,57 +27,80 @@ class PairYears(NamedTuple):
 
 
 def pair_years(pair: np.ndarray, year: np.ndarray, gap: np.ndarray) -> PairYears:
-    """Condense daily differences, of which there is at least one."""
-    parts = []
-    for number in np.unique(pair):
-        gaps, years = gap[pair == number], year[pair == number]
-        sound = np.abs(gaps - np.sort(gaps)[len(gaps) // 2]) <= _GROSS_ERROR
-        years, at, n_days = np.unique(years[sound], return_inverse=True, return_counts=True)
-        means = np.bincount(at, gaps[sound]) / n_days
-        scatter = np.sum((gaps[sound] - means[at]) ** 2) / max(len(at) - len(years), 1)
-        variance = max(scatter, _DAILY_NOISE**2) / n_days + _YEARLY_NOISE**2
-        parts.append((np.full(len(years), number), years, means, variance, n_days))
-    pair, year, difference, variance, n_days = map(np.concatenate, zip(*parts))
+    """Condense daily differences. Pairs are numbered from 0, and each has at least one."""
+    counts = np.bincount(pair)
+    usual = gap[np.lexsort((gap, pair))][np.cumsum(counts) - counts + counts // 2]
+    gap = gap - usual[pair]
+    sound = np.abs(gap) <= _GROSS_ERROR
+    pair, gap = pair[sound], gap[sound]
+    years, at = np.unique(year[sound], return_inverse=True)
+    keys, at, n_days = np.unique(pair * len(years) + at, return_inverse=True, return_counts=True)
+    means = np.bincount(at, gap) / n_days
+    squares = np.bincount(pair, (gap - means[at]) ** 2)
+    pair, year = keys // len(years), years[keys % len(years)]
+    scatter = squares / np.maximum(np.bincount(pair, n_days - 1), 1)
+    variance = np.maximum(scatter[pair], _DAILY_NOISE**2) / n_days + _YEARLY_NOISE**2
+    # A pair's level explains its only year entirely, so that year must take no weight from others.
+    telling = np.bincount(pair)[pair] > 1
+    pair, year, means, variance, n_days = (
+        column[telling] for column in (pair, year, means, variance, n_days)
+    )
     # Half of a difference's noise is the station's own, and more neighbours do not average it out.
     at = np.unique(year, return_inverse=True)[1]
     most = np.zeros(len(at), int)
     np.maximum.at(most, at, n_days)
     redundancy = (1 + np.bincount(at, n_days)[at] / most[at]) / 2
-    return PairYears(pair, year, difference, 1 / (variance * redundancy))
+    return PairYears(pair, year, means, 1 / (variance * redundancy))
 
 
 def own_steps(rows: PairYears, min_z_score: float) -> dict[int, float]:
     """The size of each step of the station by the first year after it. Two pairs must show one."""
-    first, last = (np.full(rows.pair.max() + 1, bound) for bound in (np.inf, -np.inf))
-    np.minimum.at(first, rows.pair, rows.year)
-    np.maximum.at(last, rows.pair, rows.year)
+    opens = np.diff(rows.pair, prepend=-1) != 0
+    first, last = rows.year[opens], rows.year[np.roll(opens, -1)]
     years = np.unique(rows.year)
     years = years[((first[:, None] < years) & (years <= last[:, None])).sum(axis=0) >= 2]
     if not len(years):
         return {}
-    later = rows.year[:, None] >= np.append(years, rows.year)
-    later[:, len(years) :] &= rows.pair[:, None] == rows.pair
-    in_pair = (rows.pair == np.arange(len(first))[:, None]) * rows.weight
-    centred = later - (in_pair @ later)[rows.pair] / in_pair.sum(axis=1)[rows.pair, None]
-    weighted = centred.T * rows.weight
-    gram, evidence = weighted @ centred, weighted @ rows.difference
+    columns = np.column_stack([rows.year[:, None] >= years, rows.difference])
     # Where both explanations fit alike, the neighbour gets the blame.
-    prices = min_z_score**2 + 1e-3 * (np.arange(len(gram)) < len(years))
-    chosen = _best_subset(gram, evidence, prices)
-    sizes = np.linalg.solve(gram[np.ix_(chosen, chosen)], evidence[chosen])
-    return {int(years[n]): float(size) for n, size in zip(chosen, sizes) if n < len(years)}
+    prices = min_z_score**2 + 1e-3 * (np.arange(len(years) + len(opens)) < len(years))
+    chosen = _best_subset(lambda steps: _fit(columns, rows.weight, opens, steps)[1] - prices)
+    sizes = _fit(columns, rows.weight, opens, chosen)[0]
+    return {int(years[n]): float(size) for n, size in sizes.items()}
 
 
-def _best_subset(gram: np.ndarray, evidence: np.ndarray, prices: np.ndarray) -> list[int]:
-    """Add, move and drop steps while that lowers the squared error by more than their price."""
+def _fit(
+    columns: np.ndarray, weight: np.ndarray, opens: np.ndarray, steps: list[int]
+) -> tuple[dict[int, float], np.ndarray]:
+    """The sizes of the station's ``steps``, and how much squared error each further one saves.
+
+    ``columns`` are the station's possible steps and then the differences. Steps are numbered by
+    those columns, and then by the row at which a neighbour's step begins. The latter only cuts its
+    pair into stretches with a level each, so the work is in proportion to the number of pairs.
+    """
+    n_own, opens = columns.shape[1] - 1, opens.copy()
+    own = [step for step in steps if step < n_own]
+    opens[[step - n_own for step in steps if step >= n_own]] = True
+    starts, stretch = np.flatnonzero(opens), np.cumsum(opens) - 1
+    total = np.add.reduceat(weight, starts)
+    levels = np.add.reduceat(columns * weight[:, None], starts) / total[:, None]
+    centred = columns - levels[stretch]
+    weighted = centred[:, [*own, n_own]] * weight[:, None]
+    # Every stretch sums to zero, so the sum over its rest is minus that over all earlier rows.
+    products = np.vstack([centred[:, :-1].T @ weighted, weighted - np.cumsum(weighted, axis=0)])
+    gram, evidence = products[:, :-1], products[:, -1]
+    before = np.cumsum(weight) - weight
+    before -= before[starts][stretch]
+    alone = np.append(weight @ centred[:, :-1] ** 2, before * (1 - before / total[stretch]))
+    inverse = np.linalg.inv(gram[own])
+    sizes, precision = inverse @ evidence[own], alone - (gram @ inverse * gram).sum(axis=1)
+    is_new = precision > 1e-9 * weight.sum()
+    saved = np.divide((evidence - gram @ sizes) ** 2, precision, np.zeros(len(gram)), where=is_new)
+    return dict(zip(own, sizes)), saved
 
-    def profits(others: list[int]) -> np.ndarray:
-        explained = np.linalg.solve(gram[np.ix_(others, others)], gram[others])
-        precision = gram.diagonal() - (gram[others] * explained).sum(axis=0)
-        is_new = precision > 1e-9 * gram.diagonal().max()
-        unexplained = evidence - evidence[others] @ explained
-        return np.divide(unexplained**2, precision, np.zeros(len(gram)), where=is_new) - prices
 
+def _best_subset(profits: Callable[[list[int]], np.ndarray]) -> list[int]:
+    """Add, move and drop steps while that lowers the squared error by more than their price."""
     chosen, seen = [], set()
     while frozenset(chosen) not in seen:
         seen.add(frozenset(chosen))
