@@ -2,7 +2,7 @@
 
 Three *base* kinds are secrets wherever they stand. The *weak* kinds, such as a user name, a host
 or a random-looking word, mean little alone. One is reported only if an interval join finds a
-complementary part close to it in the same scope: a secret for an identifier or an endpoint, and
+complementary part anywhere in the same scope: a secret for an identifier or an endpoint, and
 either of those for a secret. Only built-in functions are used, and no text is shuffled.
 """
 
@@ -69,19 +69,19 @@ KINDS = (
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string, value: bigint, linked: boolean>>"
 
 
-def find_credentials(docs: DataFrame, reach: int = 200) -> DataFrame:
+def find_credentials(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """``doc_id, spans`` for each row. A span is ``start, end, kind, value, linked``.
 
     Positions count code points from 0, with the end excluded. A span covers the whole match, and
     ``value`` is where the part to redact starts: after the name, in an assignment. Spans are
     ordered by start and then as in ``KINDS``; those of one kind never overlap. One is ``linked``
-    if at most ``reach`` code points separate it from a complementary part in its scope. An
-    assignment of fewer than six characters is a weak ``passphrase``.
+    if its scope holds a complementary part, however far away, or within ``reach`` code points if
+    that is given. An assignment of fewer than six characters is a weak ``passphrase``.
 
     A null or empty text has no spans. Each row gets the result of its own text, whether its id is
     null, unique or repeated.
     """
-    if reach < 1:
+    if reach is not None and reach < 1:
         raise ValueError("The reach is at least one code point")
     rows = texts(docs)
     parts = stored(_scoped(_matches(rows)), "credential-parts")
@@ -176,8 +176,13 @@ def _scoped(matches: DataFrame) -> DataFrame:
     )
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """Add ``linked``. Intervals meet in cells of ``reach`` code points, which hold few parts."""
+def _linked(parts: DataFrame, reach: int | None) -> DataFrame:
+    """Add ``linked``, without pairing all the parts of a scope.
+
+    A kind's last start and first end tell whether any of its parts lies clear of a given one, so
+    a part meets one row for each kind in its scope. With a ``reach``, intervals meet in cells of
+    so many code points instead, which hold few parts.
+    """
 
     def in_cells(margin: int) -> DataFrame:
         first, last = F.col("start") - margin, F.col("end") + margin
@@ -193,10 +198,15 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
     complements = (F.col("part.role") == "secret") != (F.col("other.role") == "secret")
     # Two readings of the same characters do not vouch for each other, but a URL holds its login.
     is_login = F.array_contains(F.array("part.kind", "other.kind"), "userinfo")
-    is_near = (gap <= reach) & ((gap >= 0) | is_login)
-    meet = same(ROW_KEY) & same("scope") & same("cell") & complements & is_near
+    meet = same(ROW_KEY) & same("scope") & complements & ((gap >= 0) | is_login)
+    if reach is None:
+        outermost = F.max("start").alias("start"), F.min("end").alias("end")
+        seekers, others = parts, parts.groupBy(ROW_KEY, "scope", "role", "kind").agg(*outermost)
+    else:
+        seekers, others = in_cells(reach), in_cells(0)
+        meet &= same("cell") & (gap <= reach)
     span = [ROW_KEY, "kind", "start"]
-    others = shuffled(in_cells(0)).alias("other")
-    linked = in_cells(reach).alias("part").join(others, meet, "left_semi").select(*span).distinct()
+    others = shuffled(others).alias("other")
+    linked = seekers.alias("part").join(others, meet, "left_semi").select(*span).distinct()
     marked = parts.join(shuffled(linked.withColumn("linked", F.lit(True))), span, "left")
     return marked.fillna(False, "linked")

@@ -20,7 +20,7 @@ CASES = {
     f"{ACCESS}\n\n{OPAQUE}": [("access", ACCESS, False)],
     f"{ACCESS}\n[other]\n{OPAQUE}": [("access", ACCESS, False)],
     f"{ACCESS}{'😀' * 200}{OPAQUE}": [("access", ACCESS, True), ("opaque", OPAQUE, True)],
-    f"{ACCESS}{'😀' * 201}{OPAQUE}": [("access", ACCESS, False)],
+    f"{ACCESS}{'😀' * 201}{OPAQUE}": [("access", ACCESS, True), ("opaque", OPAQUE, True)],
     "host=db.example.org:5432\nuser=ada\npassword=abc": [
         ("host", "host=db.example.org:5432", True),
         ("account", "user=ada", True),
@@ -47,6 +47,30 @@ def test_weak_parts_are_reported_only_beside_a_complement_in_their_scope(spark):
     assert found == CASES
 
 
+def test_parts_are_linked_across_a_whole_scope_and_no_further(spark):
+    comments = "\n# a remark that stands between the parts" * 500 + "\n"
+    login = f"login={OPAQUE[7:]}"
+    expected = {
+        f"{ACCESS}{comments}{OPAQUE}": [("access", True), ("opaque", True)],
+        f"pin=1234{comments}host=db.example.org": [("passphrase", True), ("host", True)],
+        f"{ACCESS}{comments}[other]{comments}{OPAQUE}": [("access", False)],
+        f"pin=1234{comments}{OPAQUE}": [],
+        f"{login}{comments}pin=1234": [("account", True), ("passphrase", True)],
+        f"{login}{comments}{login}": [("account", True), ("opaque", True)] * 2,
+        "pin=1234 " * 3000 + "user=ada": [("passphrase", True)] * 3000 + [("account", True)],
+    }
+    result = sorted(find_credentials(documents(spark, list(enumerate(expected)))).collect())
+    found = [[(span.kind, span.linked) for span in row.spans] for row in result]
+    assert found == list(expected.values())
+
+
+def test_a_given_reach_is_counted_in_code_points(spark):
+    rows = [(gap, f"{ACCESS}{'😀' * gap}{OPAQUE}") for gap in (200, 201)]
+    result = find_credentials(documents(spark, rows), reach=200).collect()
+    found = {row.doc_id: [(span.kind, span.linked) for span in row.spans] for row in result}
+    assert found == {200: [("access", True), ("opaque", True)], 201: [("access", False)]}
+
+
 def test_base_spans_of_awkward_rows_are_those_of_brute_force(spark):
     rng = random.Random(0)
     parts = ["token", "API_KEY", "passwd", "to\N{KELVIN SIGN}en", "=", ": ", " ", '"', "\n", "é😀"]
