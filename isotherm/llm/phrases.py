@@ -194,6 +194,30 @@ class Parsing:
         interval = np.cumsum(common[:, None] < needed, axis=0)[parse_rank[occurrence], column]
         return occurrence, column, _differs(phrase_rank[order]) | _differs(interval)
 
+    def following_phrases(self, found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted dictionary of the phrases after the occurrences, and the parse made of them.
+
+        The parse has a row for each occurrence: the dictionary ranks of the phrases from its
+        closing trigger on, and then -1. These phrases hold their opening trigger whole, and the
+        last ends where windows do. Only true triggers divide them, as a stand-in depends on its
+        window. So no phrase is a prefix of another at its offset, and rows sort as their texts do.
+        """
+        text = self._following_bytes(found)
+        hashes = rolling_hash(text.T, self.trigger).T
+        opens = hashes >> _POSITION_BITS <= self._threshold >> _POSITION_BITS
+        opens[:, 0] = True
+        row, start = np.nonzero(opens)
+        following = np.roll(start, -1)
+        sizes = np.where(following > 0, following + self.trigger, self.length) - start
+        padded = np.pad(text, ((0, 0), (0, self._lead)))
+        phrases = sliding_window_view(padded, self.length, axis=1)[row, start]
+        phrases *= np.arange(self.length) < sizes[:, None]
+        dictionary, ranks = np.unique(_strings(phrases), return_inverse=True)
+        counts = np.bincount(row)
+        parse = np.full((len(found), counts.max(initial=1)), -1, np.int32)
+        parse[np.arange(parse.shape[1]) < counts[:, None]] = ranks
+        return dictionary, parse
+
     def pack(self, found: Occurrences) -> tuple[bytes, bytes]:
         """The places and the text of occurrences, compressed for a shuffle."""
         planes = found.places.view(np.uint8).reshape(len(found), -1).T.tobytes()
@@ -238,11 +262,14 @@ class Parsing:
 
     def _parse_ranks(self, found: Occurrences) -> tuple[np.ndarray, np.ndarray]:
         """The parse's inverse suffix array, and the bytes that each rank shares with the last."""
-        suffixes = found.rows.view(np.uint8)[:, self._lead : self._lead + self.length]
-        order = np.argsort(_strings(suffixes))
-        differs = _differs(suffixes[order])
+        _, parse = self.following_phrases(found)
+        order = np.lexsort(parse.T[::-1])
+        differs = _differs(self._following_bytes(found)[order])
         return np.argsort(order), np.where(differs.any(axis=1), differs.argmax(axis=1), self.length)
 
+    def _following_bytes(self, found: Occurrences) -> np.ndarray:
+        return found.rows.view(np.uint8)[:, self._lead : self._lead + self.length]
+
     def _shares_half(self, found: Occurrences) -> np.ndarray:
         """Whether another occurrence agrees for half a window on one side of the trigger.
 

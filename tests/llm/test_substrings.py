@@ -36,6 +36,26 @@ def test_the_two_suffix_arrays_combine_into_corpus_order():
     assert differs.tolist() == [one != other for one, other in zip([None, *windows], windows)]
 
 
+@pytest.mark.parametrize("modulus", [1, 3, 48])
+def test_the_parse_is_a_sequence_of_dictionary_ranks_that_sorts_as_its_text(modulus, monkeypatch):
+    text = (prose(0, 200) + "\0" * 70 + prose(1, 50) + "ab\0" * 40 + prose(0, 100)).encode()
+    parsing, one = Parsing(length=50, trigger=4, modulus=modulus), np.zeros(1, np.int64)
+    found = Occurrences.joined(list(parsing.parse(text, np.array([0, len(text)]), one, one)))
+    dictionary, parse = parsing.following_phrases(found)
+    assert dictionary.tolist() == sorted(set(dictionary.tolist())) and parse.shape[1] > 1
+    after = [text[at + 46 : at + last + 50] for at, last in found.places[["origin", "last"]]]
+    for ranks, expected in zip(parse, after):
+        if b"\0" not in expected:
+            first, *others = dictionary[ranks[ranks >= 0]].tolist()
+            assert first + b"".join(phrase[4:] for phrase in others) == expected
+    by_ranks = [part.ljust(50, b"\0") for _, part in sorted(zip(parse.tolist(), after))]
+    assert by_ranks == sorted(by_ranks)
+    # The order of windows follows from these ranks, so reversing them must change it.
+    order = parsing.suffix_order(found)[0].tolist()
+    monkeypatch.setattr(parsing, "following_phrases", lambda _: (dictionary, -parse))
+    assert parsing.suffix_order(found)[0].tolist() != order
+
+
 def test_strings_are_judged_on_the_input_and_never_across_documents(spark):
     rows = [(1, "abcd"), (2, "efgh"), (3, "xabcde"), (4, "bcdefg abc"), (5, "mnop mnop")]
     result = substrings.remove_repeated_spans(documents(spark, rows), length=4)
