@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import climatology, extremes, trends
 from isotherm.plans import sql
+from isotherm.sources.sizing import sized_for
 from isotherm.sources.tables import load_table
 
 EARLY_YEARS = (1880, 1889)
@@ -12,6 +13,7 @@ LATE_YEARS = (1982, 1991)
 
 def monthly_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly means and their departure from the station's usual mean for that month."""
+    spark = sized_for(spark, tables, "observations")
     return climatology.monthly_anomalies(load_table(spark, tables, "observations"))
 
 
@@ -73,6 +75,7 @@ FROM (SELECT *, (tmin + tmax) / 20 AS degrees FROM pairs) GROUP BY ALL"""
 
 def century_change(spark: SparkSession, tables: str) -> DataFrame:
     """Each station's change from the 1880s to the ten years up to 1991, month for month."""
+    spark = sized_for(spark, tables, "observations")
     observations = load_table(spark, tables, "observations")
     return climatology.period_change(observations, EARLY_YEARS, LATE_YEARS)
 
@@ -175,6 +178,7 @@ GROUP BY ALL HAVING n_earlier >= 2 AND bool_and(days.severity > past.severity)""
 
 def warmest_coldest_stations(spark: SparkSession, tables: str) -> DataFrame:
     """Each year's five warmest and five coldest stations among those with 300 days or more."""
+    spark = sized_for(spark, tables, "observations")
     return extremes.warmest_and_coldest(load_table(spark, tables, "observations"))
 
 
@@ -191,6 +195,7 @@ QUALIFY place <= 5"""
 
 def heat_waves(spark: SparkSession, tables: str) -> DataFrame:
     """Three or more consecutive days above the station's 90th percentile of daily maxima."""
+    spark = sized_for(spark, tables, "observations")
     return extremes.heat_waves(load_table(spark, tables, "observations"))
 
 

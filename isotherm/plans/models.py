@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.models import clusters, flags, forecast, homogenization, reconstruction, sites
 from isotherm.models.year_effects import network_series
+from isotherm.sources.sizing import sized_for
 from isotherm.sources.tables import load_table, load_tables
 
 # Supervised models learn from the days before this one and are tested on the rest.
@@ -19,11 +20,13 @@ def network_year_effects(spark: SparkSession, tables: str) -> DataFrame:
 
 def climate_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """The stations in five climate types, by their yearly cycle of maximum temperature."""
+    spark = sized_for(spark, tables, "observations")
     return clusters.climate_clusters(load_table(spark, tables, "observations"))
 
 
 def next_day_tmax_forecast(spark: SparkSession, tables: str) -> DataFrame:
     """Next-day forecasts of the daily maximum from 1991 on, beside what was then observed."""
+    spark = sized_for(spark, tables, "observations")
     return forecast.forecast_maxima(load_table(spark, tables, "observations"), TEST_FROM)
 
 
@@ -34,6 +37,7 @@ def quality_flag_classifier(spark: SparkSession, tables: str) -> DataFrame:
 
 def site_temperature_model(spark: SparkSession, tables: str) -> DataFrame:
     """Each located station's monthly mean maxima as predicted from its position and elevation."""
+    spark = sized_for(spark, tables, "observations")
     return sites.site_temperatures(*load_tables(spark, tables, "observations", "stations"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import cross_check, neighbours, regions
 from isotherm.plans import sql
+from isotherm.sources.sizing import sized_for
 from isotherm.sources.tables import load_tables
 
 
@@ -59,6 +60,7 @@ QUALIFY place <= 5"""
 
 def neighbour_check(spark: SparkSession, tables: str) -> DataFrame:
     """Daily maxima more than ten degrees from the median of the stations within 50 km."""
+    spark = sized_for(spark, tables, "observations")
     return cross_check.disagreeing_maxima(*load_tables(spark, tables, "observations", "stations"))
 
 
@@ -74,6 +76,7 @@ GROUP BY 1, 2, 3 HAVING n_neighbours >= 2 AND abs(own.tmax - neighbour_median) >
 
 def neighbour_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """How closely the daily anomalies of stations within 50 km of each other move together."""
+    spark = sized_for(spark, tables, "observations")
     observations, stations = load_tables(spark, tables, "observations", "stations")
     return neighbours.neighbour_correlations(observations, stations)
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.operators import cleaning, daily, inventory, quality
 from isotherm.plans import sql
 from isotherm.sources.scratch import scratch_folder
+from isotherm.sources.sizing import sized_for
 from isotherm.sources.tables import load_table, store_table
 
 
@@ -173,6 +174,7 @@ WHERE value - previous_value >= 250 AND value - next_value >= 250
 
 def climatological_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """Daily temperatures over four standard deviations from their station's monthly mean."""
+    spark = sized_for(spark, tables, "observations")
     return quality.climatological_outliers(load_table(spark, tables, "observations"))
 
 
@@ -186,6 +188,7 @@ QUALIFY count(*) OVER peers >= 30 AND abs(z_score) > 4"""
 
 def copied_months(spark: SparkSession, tables: str) -> DataFrame:
     """Months of daily maxima that were copied from another month or station."""
+    spark = sized_for(spark, tables, "observations")
     return quality.copied_months(load_table(spark, tables, "observations"))
 
 
