@@ -19,6 +19,7 @@ N_READINGS = N_STATIONS * 3 * 40 * 2
 DIVIDED = [
     "next_day_tmax_forecast",
     "climatological_outliers",
+    "daily_normals",
 ]
 
 
