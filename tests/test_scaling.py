@@ -20,6 +20,7 @@ DIVIDED = [
     "next_day_tmax_forecast",
     "climatological_outliers",
     "daily_normals",
+    "cleaned_station_means",
 ]
 
 
