@@ -33,7 +33,9 @@ def score_readings(observations: DataFrame, test_from: dt.date) -> DataFrame:
     """
     context = materialize(_context(observations))
     is_training = F.col("obs_date") < test_from
-    training = _cases(observations.where(is_training), context)
+    earlier = context.where(F.col("month_start") < test_from)
+    later = context.where(F.last_day("month_start") >= test_from)
+    training = _cases(observations.where(is_training), earlier)
     tallies = materialize(training.groupBy(*_BENDS, "inverted", "flagged").count())
     score = F.lit(0.5)
     if tallies.select("flagged").distinct().count() == 2:
@@ -43,7 +45,7 @@ def score_readings(observations: DataFrame, test_from: dt.date) -> DataFrame:
         regression = LogisticRegression(weightCol="count", **settings)
         model = regression.fit(tallies.select(feature_vector(features), label, "count"))
         score = 1 / (1 + F.exp(-linear_term(model, features)))
-    testing = _cases(observations.where(~is_training), context)
+    testing = _cases(observations.where(~is_training), later)
     return testing.select(*_CASE, "flagged", score.alias("score"))
 
 
@@ -75,24 +77,29 @@ def _context(observations: DataFrame) -> DataFrame:
 
 
 def _cases(observations: DataFrame, context: DataFrame) -> DataFrame:
+    """The cases with their symptoms. They are shuffled once, as one row for each month."""
+    month = [*SERIES_KEY, "month_start"]
+    report = F.struct("obs_date", "value", F.col("q_flag").isNotNull().alias("flagged"))
     value, offset = F.col("value").cast("double"), F.dayofmonth("obs_date") - 1
     gaps = {by: F.abs(value - F.get("widened", offset + 2 + by)) for by in (-2, -1, 1, 2)}
     other = F.get("other", offset)
     inverted = only_for(TMAX, value < other).otherwise(value > other)
+    symptoms = {
+        "departure": _in_steps(F.abs(value - F.col("usual"))),
+        "jump": _in_steps(F.least(gaps[-1], gaps[1])),
+        "n_equal": sum(gap.eqNullSafe(0).cast("int") for gap in gaps.values()),
+        "inverted": inverted.eqNullSafe(True),
+    }
     return (
         dated(observations.where(is_temperature() & is_measured()))
-        .groupBy(*_CASE)
-        .agg(F.bool_or(F.col("q_flag").isNotNull()).alias("flagged"))
         .withColumn("month_start", F.trunc("obs_date", "month"))
-        .join(shuffled(context), [*SERIES_KEY, "month_start"])
-        .select(
-            *_CASE,
-            "flagged",
-            _in_steps(F.abs(value - F.col("usual"))).alias("departure"),
-            _in_steps(F.least(gaps[-1], gaps[1])).alias("jump"),
-            sum(gap.eqNullSafe(0).cast("int") for gap in gaps.values()).alias("n_equal"),
-            inverted.eqNullSafe(True).alias("inverted"),
-        )
+        .groupBy(month)
+        .agg(F.collect_set(report).alias("reports"))
+        .join(shuffled(context), month)
+        .select("*", F.inline("reports"))
+        .withColumns(symptoms)
+        .groupBy(*_CASE, "month_start", *symptoms)
+        .agg(F.bool_or("flagged").alias("flagged"))
     )
 
 

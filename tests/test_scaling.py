@@ -21,6 +21,7 @@ DIVIDED = [
     "climatological_outliers",
     "daily_normals",
     "cleaned_station_means",
+    "quality_flag_classifier",
 ]
 
 
@@ -114,3 +115,8 @@ def test_sizing_keeps_the_callers_settings_and_session(spark, network, small_sha
     assert sized.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
     assert int(sized.conf.get("spark.sql.shuffle.partitions")) > 1
     assert spark.conf.getAll == before
+
+
+def test_cases_are_shuffled_by_the_month(spark, network, stages_of):
+    stages = stages_of(lambda: run_checked(spark, "quality_flag_classifier", network))
+    assert rows_shuffled(stages) < N_READINGS / 2
