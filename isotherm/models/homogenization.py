@@ -2,11 +2,14 @@
 
 In the spirit of Menne and Williams, "Homogenization of Temperature Series via Pairwise
 Comparisons" (2009). Weather is shared between neighbours and cancels in their difference on the
-same day, while a change of site does not. Stations meet a month at a time, so records of different
-times never do. Each series is gathered with its differences from all its neighbours, and all its
-steps are found and sized there in one go.
+same day, while a change of site does not. Each series travels as one compressed row to the tiles of
+the map that have stations within reach of it. A series' differences from all its neighbours exist
+only inside the task of its own tile, where all its steps are found and sized in one go.
 """
 
+import zlib
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,7 +19,6 @@ from pyspark.sql import functions as F
 from isotherm.functions import sphere
 from isotherm.models.steps import own_steps, pair_years
 from isotherm.operators.daily import SERIES_KEY, monthly_sheets, with_sheet_totals
-from isotherm.operators.layout import shuffled
 from isotherm.operators.proximity import located, mutual_tiles
 from isotherm.sources.scratch import as_lookup, materialize
 from isotherm.sources.shipping import ship_package
@@ -41,47 +43,97 @@ def homogenize(
     neighbours are all stations within the radius that have the element on some of the same days.
     Stations without a position or without two neighbours are returned unadjusted.
     """
-    sheets = with_sheet_totals(monthly_sheets(observations))
-    sheets = materialize(sheets.withColumn("year", F.year("month_start")))
-    places = located(stations).select("station_id", "point")
-
-    def find_steps(key: tuple, months: pa.Table) -> pa.Table:
-        month = np.asarray(pc.list_parent_indices(months["gaps"].combine_chunks()))
-        pair = np.unique(months["neighbour_id"].to_numpy(), return_inverse=True)[1]
-        gaps = np.asarray(pc.list_flatten(months["gaps"]))
-        yearly = pair_years(pair[month], months["year"].to_numpy()[month], gaps)
-        found = own_steps(yearly, min_z_score)
-        series = ([part.as_py()] * len(found) for part in key)
-        return pa.table([*series, list(found), list(found.values())], schema=_STEPS)
+
+    def find_steps(tile: pa.Table) -> pa.Table:
+        found = [
+            {**key, "year": year, "shift": shift}
+            for key, gaps in _daily_gaps(tile, radius_km)
+            for year, shift in own_steps(pair_years(*gaps), min_z_score).items()
+        ]
+        return pa.Table.from_pylist(found, _STEPS)
 
     ship_package(observations.sparkSession)
-    by_series = _daily_gaps(sheets, places, radius_km).groupBy(_KEY)
+    series = materialize(_packed_series(observations))
+    # A record within one year can neither have a step nor show that of a neighbour.
+    records = series.where(F.array_min("months.year") < F.array_max("months.year")).drop("months")
+    in_tiles = records.join(as_lookup(_tiles(stations, radius_km)), "station_id")
     schema = "station_id string, element string, year int, shift double"
-    return _adjusted(sheets, by_series.applyInArrow(find_steps, schema))
+    steps = in_tiles.groupBy("tile", "element").applyInArrow(find_steps, schema)
+    return _adjusted(series.select(*_KEY, F.inline("months")), steps)
 
 
-def _daily_gaps(sheets: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
-    """A station's ``gaps`` from each neighbour on the days of a month that both have."""
-    meeting = ["tile", "element", "month_start"]
-    visits, homes = (
-        sheets.join(as_lookup(tiles), "station_id") for tiles in mutual_tiles(places, radius_km)
-    )
-    ours = visits.select(*meeting, "station_id", "point", "days", "year")
-    theirs = homes.select(*meeting, "station_id", "point", "days")
-    gaps = F.array_compact(F.zip_with("days", "theirs", lambda x, y: x.cast("double") - y))
+def _tiles(stations: DataFrame, radius_km: float) -> DataFrame:
+    """Each station's coordinates in every ``tile`` that needs it; in one it is ``at_home``."""
+    visits, homes = mutual_tiles(located(stations).select("station_id", "point"), radius_km)
+    homes = homes.select("station_id", F.col("tile").alias("home"))
+    at_home = (F.col("tile") == F.col("home")).alias("at_home")
+    return visits.join(homes, "station_id").select("station_id", "point.*", "tile", at_home)
+
+
+def _packed_series(observations: DataFrame) -> DataFrame:
+    """One row for each series: its daily values as a ``record``, and its ``months``' totals."""
+    sheet = F.struct(F.unix_date("month_start").alias("start"), "days")
+    totals = F.struct(F.year("month_start").alias("year"), "n_days", "total")
+    record = F.arrow_udf(_pack, "binary")(F.sort_array("sheets"))
     return (
-        ours.join(shuffled(theirs.toDF(*meeting, "neighbour_id", "there", "theirs")), meeting)
-        .where(F.col("station_id") != F.col("neighbour_id"))
-        .where(sphere.within_km(F.col("point"), F.col("there"), radius_km))
-        .select(*_KEY, "neighbour_id", "year", gaps.alias("gaps"))
-        .where(F.size("gaps") > 0)
+        with_sheet_totals(monthly_sheets(observations).repartition(*_KEY))
+        .groupBy(_KEY)
+        .agg(F.collect_list(sheet).alias("sheets"), F.collect_list(totals).alias("months"))
+        .select(*_KEY, "months", record.alias("record"))
     )
 
 
-def _adjusted(sheets: DataFrame, steps: DataFrame) -> DataFrame:
+def _pack(series: pa.Array) -> pa.Array:
+    """Compress each list of sheets without loss. Bytes of one rank go together, being alike."""
+    sheets = pc.list_flatten(series)
+    days = pc.list_flatten(sheets.field("days"))
+    sheet, offset = np.divmod(np.flatnonzero(days.is_valid()), 31)
+    rows = np.stack([np.asarray(sheets.field("start"))[sheet] + offset, days.drop_null()])
+    ends = np.searchsorted(sheet, np.cumsum(pc.list_value_length(series)))
+    records = []
+    for dates, values in np.split(rows, ends, axis=1)[:-1]:
+        numbers = np.concatenate([dates[:1], np.diff(dates), values]).astype("<i8")
+        records.append(zlib.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1))
+    return pa.array(records, pa.binary())
+
+
+def _unpack(record: bytes) -> np.ndarray:
+    """A record's dates, as days from the epoch, above its values."""
+    ranks = np.frombuffer(zlib.decompress(record), np.uint8).reshape(8, -1)
+    rows = ranks.T.copy().view("<i8").reshape(2, -1)
+    rows[0] = np.cumsum(rows[0])
+    return rows
+
+
+def _daily_gaps(tile: pa.Table, radius_km: float) -> Iterator[tuple[dict, tuple]]:
+    """Each series at home in a tile, with the pair, year and gap of every day that it shares."""
+    tile = tile.sort_by("station_id")
+    keys = tile.select(_KEY).to_pylist()
+    points = np.column_stack([tile[axis] for axis in sphere.AXES])
+    records = [_unpack(record) for record in tile["record"].to_pylist()]
+    owners = np.repeat(np.arange(len(records)), [record.shape[1] for record in records])
+    dates, values = np.hstack(records)
+    by_date = np.argsort(dates, kind="stable")
+    owners, dates, values = owners[by_date], dates[by_date], values[by_date]
+    for home in np.flatnonzero(tile["at_home"]):
+        is_near = np.linalg.norm(points - points[home], axis=1) <= sphere.chord_of(radius_km)
+        is_near[home] = False
+        own_dates, own_values = records[home]
+        starts, ends = (np.searchsorted(dates, own_dates, side) for side in ("left", "right"))
+        ours = np.repeat(np.arange(len(own_dates)), ends - starts)
+        theirs = np.arange(len(ours)) + (ends - np.cumsum(ends - starts))[ours]
+        shared = is_near[owners[theirs]]
+        if shared.any():
+            ours, theirs = ours[shared], theirs[shared]
+            neighbour = owners[theirs]
+            pair = (np.cumsum(np.bincount(neighbour) > 0) - 1)[neighbour]
+            years = own_dates.astype("datetime64[D]").astype("datetime64[Y]").astype(int) + 1970
+            yield keys[home], (pair, years[ours], own_values[ours].astype(float) - values[theirs])
+
+
+def _adjusted(months: DataFrame, steps: DataFrame) -> DataFrame:
     backwards = Window.partitionBy(_KEY).orderBy(F.desc("year"))
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    months = sheets.select(*_KEY, "year", "n_days", "total")
     return (
         months.unionByName(steps, allowMissingColumns=True)
         .groupBy(*_KEY, "year")

@@ -120,3 +120,9 @@ def test_sizing_keeps_the_callers_settings_and_session(spark, network, small_sha
 def test_cases_are_shuffled_by_the_month(spark, network, stages_of):
     stages = stages_of(lambda: run_checked(spark, "quality_flag_classifier", network))
     assert rows_shuffled(stages) < N_READINGS / 2
+
+
+def test_differences_between_neighbours_are_not_shuffled(spark, network, stages_of):
+    stages = stages_of(lambda: run_checked(spark, "homogenized_series", network))
+    n_pairs_of_series = 2 * N_STATIONS * (N_STATIONS - 1)
+    assert rows_shuffled(stages) < n_pairs_of_series
