@@ -9,15 +9,18 @@ the one in which it lies deepest inside its district, so no face parts it from c
 The work is aggregations and joins on cubes, linear in the stations however closely they stand.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.sphere import AXES, cube_of
-from isotherm.operators.layout import shuffled
+from isotherm.operators.layout import share_of, shuffled
+from isotherm.sources.shipping import ship_package
 
 AREA_SIDES_KM = (3200.0, 800.0, 200.0)
 
@@ -26,6 +29,9 @@ AREA_SIDES_KM = (3200.0, 800.0, 200.0)
 _SHIFTS_KM = tuple(AREA_SIDES_KM[0] * fifths / 5 for fifths in range(4))
 _PRIOR_STATIONS = 20
 _LEAST_SHARE = 0.02
+_AREAS = ("zone", "region", "district")
+
+Numbers = TypeVar("Numbers", Column, np.ndarray)
 
 
 class Variances(NamedTuple):
@@ -110,9 +116,60 @@ def with_expectation(rows: DataFrame, period: list[str], variances: Sequence[flo
     rows = rows.withColumns({"expected": F.lit(0.0), "doubt": F.lit(0.0)})
     for scale, variance in enumerate(variances):
         weight, total = (F.zeroifnull(F.col(name)[scale] - F.zeroifnull(own[name])) for name in own)
-        prior = 1 / (F.col("doubt") + variance)
-        doubt = 1 / (weight + prior)
-        rows = rows.withColumns(
-            {"expected": (total + F.col("expected") * prior) * doubt, "doubt": doubt}
-        )
+        expected, doubt = _narrowed(F.col("expected"), F.col("doubt") + variance, weight, total)
+        rows = rows.withColumns({"expected": expected, "doubt": doubt})
     return rows.drop("grid", "areas", "asked", *own)
+
+
+def map_zones(
+    rows: DataFrame, keys: list[str], counts: Column, function: Callable, schema: str
+) -> DataFrame:
+    """Apply a function of Arrow tables to the rows with equal keys in each zone of each grid.
+
+    A row is ``asked`` about in its own grid, and goes to the others only if it ``counts`` for its
+    neighbours. Rows without a position have no areas, and are dealt out evenly.
+    """
+    areas = {name: F.get("areas", scale) for scale, name in enumerate(_AREAS)}
+    ship_package(rows.sparkSession)
+    return (
+        rows.select("*", F.posexplode("grids").alias("grid", "areas"))
+        .withColumns({**areas, "asked": F.col("grid") == F.col("own_grid")})
+        .where(F.col("asked") | (counts & F.isnotnull("zone")))
+        .withColumn("share", F.when(F.isnull("zone"), share_of(rows, "station_id")))
+        .drop("grids", "own_grid", "areas")
+        .groupBy(*keys, "grid", "zone", "share")
+        .applyInArrow(function, schema)
+    )
+
+
+def expectation_in_zone(
+    zone: pa.Table,
+    row: np.ndarray,
+    period: np.ndarray,
+    own: np.ndarray,
+    network: np.ndarray,
+    variances: Sequence[float],
+) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`with_expectation`, for cells that each belong to a zone's ``row`` and a ``period``.
+
+    ``own`` has the cells' weights above their weighted values, and ``network`` has the sums of
+    both over all stations, for each period.
+    """
+    n_periods = network.shape[1]
+    expected, doubt = _narrowed(0.0, variances[0], *(network[:, period] - own))
+    for name, variance in zip(_AREAS, variances[1:]):
+        others = (0.0, 0.0)
+        if not zone[name].null_count:
+            area = np.unique(zone[name], return_inverse=True)[1][row] * n_periods + period
+            others = (np.bincount(area, part)[area] - part for part in own)
+        expected, doubt = _narrowed(expected, doubt + variance, *others)
+    return expected, doubt
+
+
+def _narrowed(
+    expected: Numbers, doubt: Numbers, weight: Numbers, total: Numbers
+) -> tuple[Numbers, Numbers]:
+    """An expectation and its variance once the values of a smaller area are taken in."""
+    prior = 1 / doubt
+    doubt = 1 / (weight + prior)
+    return (total + expected * prior) * doubt, doubt

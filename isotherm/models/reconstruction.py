@@ -4,17 +4,33 @@ A missing month is the station's normal plus the anomaly that the areas around i
 expect. Normals borrow from the surroundings in the same way, which steadies those that rest on a
 few days and supplies those never observed. How much each size of area shares is measured first.
 Values are taken in units of the scatter of single days within a month.
+
+Spark moves one row for each series and calendar month, which lists the years ``observed``. The
+missing years are laid out only in the task that estimates them.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions.dates import MONTHS
-from isotherm.models.areas import Variances, fit_variances, grid_columns, with_expectation
+from isotherm.models.areas import (
+    Numbers,
+    Variances,
+    expectation_in_zone,
+    fit_variances,
+    grid_columns,
+    map_zones,
+    with_expectation,
+)
 from isotherm.operators.daily import SERIES_KEY, monthly_sheets, with_sheet_totals
-from isotherm.operators.layout import shuffled
+from isotherm.operators.layout import rebalanced, shuffled
 from isotherm.operators.proximity import located
-from isotherm.sources.scratch import as_lookup, materialize
+from isotherm.sources.scratch import materialize
 
 # What is assumed of a month's anomalies and of normals until the data say otherwise.
 ANOMALY_PRIOR = Variances(shared=(0.005, 0.005, 0.04, 0.06), own=0.02)
@@ -23,6 +39,10 @@ NORMAL_PRIOR = Variances(shared=(1000.0, 10.0, 2.5, 0.3), own=0.3)
 _KEY = list(SERIES_KEY)
 _PERIOD = ["element", "year", "month"]
 _SEASON = ["element", "month"]
+_ESTIMATES = (
+    "station_id string, element string, month int, "
+    "years array<struct<year int, n_days bigint, month_mean double, variance double, error double>>"
+)
 
 
 def reconstruct_months(observations: DataFrame, stations: DataFrame) -> DataFrame:
@@ -32,104 +52,129 @@ def reconstruct_months(observations: DataFrame, stations: DataFrame) -> DataFram
     95% of the errors made when observed months, above all full ones, are predicted without
     themselves. Months in which the whole network was silent are left out.
     """
-    observed, unit = _observed(observations)
-    points = observed.select("station_id").distinct().join(located(stations), "station_id", "left")
-    places = as_lookup(points.withColumns(grid_columns()).select("station_id", "grids", "own_grid"))
-    anomalies = _plain_anomalies(observed).join(places, "station_id")
-    weather = fit_variances(anomalies, _PERIOD, ANOMALY_PRIOR)
-
-    other_years = F.col("normal_weight") - _year_weight(weather)
-    anomaly = (F.col("level") - F.col("normal")) * F.col("normal_weight") / other_years
-    weight = 1 / (_sampling() + weather.own + 1 / other_years)
-    months = _with_gaps(_normals(observed, places, weather), observed)
-    months = materialize(months.withColumns({"value": anomaly, "weight": weight}))
-    months = with_expectation(months.join(places, "station_id"), _PERIOD, weather.shared)
-
-    filled = F.col("n_days").isNull()
-    months = _with_own_offset(months, weather)
-    doubt = F.col("doubt") + weather.own + F.col("normal_doubt")
-    error = (F.col("value") - F.col("expected")) ** 2 / (doubt + _sampling())
-    estimates = materialize(
-        months.select(
-            *_KEY,
-            "year",
-            "month",
-            F.zeroifnull("n_days").alias("n_days"),
-            F.coalesce("mean", (F.col("normal") + F.col("expected")) * unit).alias("month_mean"),
-            filled.alias("filled"),
-            F.when(filled, doubt).alias("variance"),
-            error.alias("error"),
-        )
-    )
+    calendar, unit = _calendar(observations, stations)
+    weather = fit_variances(_plain_anomalies(calendar, unit), _PERIOD, ANOMALY_PRIOR)
+    normals = materialize(_normals(calendar, unit, weather))
+    network = _network_sums(normals, unit, weather)
+
+    def estimate(zone: pa.Table) -> pa.Table:
+        season = tuple(zone[name][0].as_py() for name in _SEASON)
+        return _estimates(zone, network.get(season, np.empty((3, 0))), unit, weather)
+
+    by_season = map_zones(normals, _SEASON, F.size("observed") > 0, estimate, _ESTIMATES)
+    estimates = materialize(by_season).select(*_KEY, "month", F.inline("years"))
+    filled = F.col("n_days") == 0
     # Rounded logarithms take few values, which is all that the percentile has to hold.
-    size = F.round(F.log(F.col("error") + 1e-9), 2)
-    covered = estimates.agg(F.percentile(size, 0.95, F.col("n_days") * F.col("n_days"))).scalar()
-    uncertainty = F.sqrt(F.col("variance") * F.exp(covered)) / 2 * unit
-    return estimates.withColumn("uncertainty", uncertainty).drop("variance", "error")
+    covered = (
+        estimates.where(~filled)
+        .groupBy(F.round(F.log(F.col("error") + 1e-9), 2).alias("size"))
+        .agg(F.sum(F.col("n_days") * F.col("n_days")).alias("weight"))
+        .agg(F.percentile("size", 0.95, F.col("weight")))
+        .scalar()
+    )
+    uncertainty = F.when(filled, F.sqrt(F.col("variance") * F.exp(covered)) / 2 * unit)
+    return estimates.select(
+        *_KEY,
+        "year",
+        "month",
+        "n_days",
+        "month_mean",
+        filled.alias("filled"),
+        uncertainty.alias("uncertainty"),
+    )
 
 
-def _observed(observations: DataFrame) -> tuple[DataFrame, float]:
-    """The observed months with their ``mean`` and, in the unit returned too, their ``level``."""
-    mean = F.col("mean")
+def _calendar(observations: DataFrame, stations: DataFrame) -> tuple[DataFrame, float]:
+    """All twelve months of each series with the years ``observed``, and the unit of values.
+
+    ``first`` and ``last`` number the months between which the series runs. The series of a region
+    are stored together, so that sums over areas shrink before they are shuffled.
+    """
+    mean, month = F.col("mean"), F.col("month")
     squares = F.aggregate(F.array_compact("days"), F.lit(0.0), lambda sq, x: sq + (x - mean) ** 2)
-    observed = materialize(
+    number, year = F.col("year") * 12 + month, F.struct("year", "n_days", "mean")
+    series = (
         with_sheet_totals(monthly_sheets(observations))
         .withColumns({"year": F.year("month_start"), "month": F.month("month_start")})
         .withColumn("mean", F.col("total") / F.col("n_days"))
         .select(*_KEY, "year", "month", "n_days", "mean", squares.alias("squares"))
+        .repartition("station_id")
+        .groupBy(_KEY)
+        .agg(
+            F.array(*(F.collect_list(F.when(month == n, year)) for n in MONTHS)).alias("months"),
+            F.min(number).alias("first"),
+            F.max(number).alias("last"),
+            F.sum("squares").alias("squares"),
+            F.sum(F.col("n_days") - 1).alias("freedom"),
+        )
+        .join(shuffled(located(stations).select("station_id", "point")), "station_id", "left")
+        .withColumns(grid_columns())
+        .withColumn("region", F.col("grids")[0][1])
     )
-    scatter = F.sqrt(F.try_divide(F.sum("squares"), F.sum(F.col("n_days") - 1)))
-    unit = observed.agg(scatter).first()[0] or 1.0
-    return observed.withColumn("level", mean / unit).drop("squares"), unit
+    series = materialize(rebalanced(series, "region"))
+    unit = series.agg(F.sqrt(F.try_divide(F.sum("squares"), F.sum("freedom")))).first()[0] or 1.0
+    months = F.posexplode("months").alias("month", "observed")
+    calendar = series.select(*_KEY, "first", "last", "grids", "own_grid", months)
+    return calendar.withColumn("month", month + 1), unit
 
 
-def _sampling() -> Column:
+def _sampling(n_days: Numbers) -> Numbers:
     """The variance of a month's mean that comes from its missing days."""
-    return 1 / F.col("n_days") - 1 / 31
+    return 1 / n_days - 1 / 31
 
 
-def _year_weight(weather: Variances) -> Column:
+def _year_weight(n_days: Numbers, weather: Variances) -> Numbers:
     """How much one year's month tells about the station's normal."""
-    return 1 / (_sampling() + weather.own + sum(weather.shared))
+    return 1 / (_sampling(n_days) + weather.own + sum(weather.shared))
+
 
+def _anomaly(
+    departure: Numbers, n_days: Numbers, normal_weight: Numbers, weather: Variances
+) -> tuple[Numbers, Numbers]:
+    """A month's departure from the normal that there would be without it, and its weight."""
+    other_years = normal_weight - _year_weight(n_days, weather)
+    weight = 1 / (_sampling(n_days) + weather.own + 1 / other_years)
+    return departure * normal_weight / other_years, weight
 
-def _plain_anomalies(observed: DataFrame) -> DataFrame:
+
+def _over_years(term: Callable[[Column], Column]) -> Column:
+    """The sum of a term over the years observed."""
+    return F.aggregate("observed", F.lit(0.0), lambda total, year: total + term(year))
+
+
+def _plain_anomalies(calendar: DataFrame, unit: float) -> DataFrame:
     """Departures from the station's own other years, scaled to the spread of true anomalies."""
-    years, n_days = Window.partitionBy(*_KEY, "month"), F.col("n_days")
-
-    def of_others(column: Column) -> Column:
-        return F.sum(column).over(years) - column
-
-    others = observed.withColumns(
-        {
-            "other_days": of_others(n_days),
-            "other_total": of_others(n_days * F.col("level")),
-            "other_weather": of_others(n_days**2),
-            "other_noise": of_others(n_days**2 * _sampling()),
-        }
-    )
-    days = F.col("other_days")
+    terms = {
+        "other_days": lambda x: x["n_days"],
+        "other_total": lambda x: x["n_days"] * (x["mean"] / unit),
+        "other_weather": lambda x: x["n_days"] * x["n_days"],
+        "other_noise": lambda x: x["n_days"] * x["n_days"] * _sampling(x["n_days"]),
+    }
+    this, days = F.col("this"), F.col("other_days")
     inflation = 1 + F.col("other_weather") / days**2
-    departure = (F.col("level") - F.col("other_total") / days) / F.sqrt(inflation)
-    noise = (_sampling() + F.col("other_noise") / days**2) / inflation
-    return others.where(days > 0).withColumns({"value": departure, "noise": noise})
+    departure = (this["mean"] / unit - F.col("other_total") / days) / F.sqrt(inflation)
+    noise = (_sampling(this["n_days"]) + F.col("other_noise") / days**2) / inflation
+    return (
+        calendar.where(F.size("observed") > 1)
+        .withColumns({name: _over_years(term) for name, term in terms.items()})
+        .withColumn("this", F.explode("observed"))
+        .withColumns({name: F.col(name) - term(this) for name, term in terms.items()})
+        .withColumns({"year": this["year"], "value": departure, "noise": noise})
+    )
 
 
-def _normals(observed: DataFrame, places: DataFrame, weather: Variances) -> DataFrame:
-    """All twelve normals of each series, with their weights and the span of the series."""
-    own = observed.groupBy(*_KEY, "month").agg(
-        F.sum(_year_weight(weather)).alias("own_weight"),
-        F.sum(_year_weight(weather) * F.col("level")).alias("own_total"),
-    )
-    noise, period = F.col("noise"), F.struct("year", "month")
-    calendar = materialize(
-        observed.groupBy(_KEY)
-        .agg(F.min(period).alias("first"), F.max(period).alias("last"))
-        .withColumn("month", F.explode(F.lit(list(MONTHS))))
-        .join(own, [*_KEY, "month"], "left")
-        .withColumn("noise", 1 / F.col("own_weight"))
+def _normals(calendar: DataFrame, unit: float, weather: Variances) -> DataFrame:
+    """Add each calendar month's ``normal`` and ``normal_weight``."""
+    columns, noise = calendar.columns, F.col("noise")
+    own = {
+        "own_weight": _over_years(lambda x: _year_weight(x["n_days"], weather)),
+        "own_total": _over_years(lambda x: _year_weight(x["n_days"], weather) * (x["mean"] / unit)),
+    }
+    calendar = (
+        calendar.withColumns(own)
+        .withColumn("noise", F.try_divide(F.lit(1), "own_weight"))
         .withColumn("value", F.col("own_total") * noise)
-    ).join(places, "station_id")
+    )
     climate = fit_variances(calendar, _SEASON, NORMAL_PRIOR)
     series = Window.partitionBy(_KEY)
     trust = 1 / (noise + F.col("doubt") + weather.own)
@@ -144,38 +189,76 @@ def _normals(observed: DataFrame, places: DataFrame, weather: Variances) -> Data
         .withColumn("borrowed_normal", F.col("expected") + level)
         .withColumn("borrowed_weight", 1 / (F.col("doubt") + weather.own + level_variance))
         .withColumns({"normal": normal, "normal_weight": normal_weight})
-        .select(*_KEY, "month", "first", "last", "normal", "normal_weight")
+        .select(*columns, "normal", "normal_weight")
     )
 
 
-def _with_own_offset(months: DataFrame, weather: Variances) -> DataFrame:
-    """Move what is ``expected`` by how the station stood to it in this month of other years.
+def _network_sums(normals: DataFrame, unit: float, weather: Variances) -> dict[tuple, np.ndarray]:
+    """By element and month: the network's years, and their sums of weights and weighted anomalies.
 
-    A station with a long gap has its normals from other years than its neighbours have theirs.
-    ``normal_doubt`` is the variance that is left of that.
+    That is 24 short lists, whatever the number of stations.
     """
-    years = Window.partitionBy(*_KEY, "month")
-    departure = F.col("level") - F.col("normal")
-    weight = 1 / (_sampling() + weather.own + F.col("doubt"))
-    sums = {"weights": weight, "misses": weight * (departure - F.col("expected"))}
-    others = {name: F.sum(x).over(years) - F.zeroifnull(x) for name, x in sums.items()}
-    weights, misses = map(F.zeroifnull, sums)
-    # An observed month is judged against the normal that the station would have without it.
-    prior = F.col("normal_weight") - F.zeroifnull(_year_weight(weather))
-    offset = (misses + weights * F.zeroifnull(F.col("value") - departure)) / (weights + prior)
-    return months.withColumns(others).withColumns(
-        {"expected": F.col("expected") + offset, "normal_doubt": 1 / F.greatest(weights, prior)}
+    departure = F.col("mean") / unit - F.col("normal")
+    value, weight = _anomaly(departure, F.col("n_days"), F.col("normal_weight"), weather)
+    seasons = (
+        normals.select("*", F.inline("observed"))
+        .groupBy(_PERIOD)
+        .agg(F.sum(weight).alias("weights"), F.sum(weight * value).alias("totals"))
+        .groupBy(_SEASON)
+        .agg(F.sort_array(F.collect_list(F.struct("year", "weights", "totals"))))
     )
+    return {(element, month): np.array(years).T for element, month, years in seasons.collect()}
 
 
-def _with_gaps(normals: DataFrame, observed: DataFrame) -> DataFrame:
-    """A row for each of the network's months within a series; ``n_days`` is null in a gap."""
-    network = observed.groupBy(_SEASON).agg(F.collect_set("year").alias("years"))
-    # Two elements and twelve months make 24 rows to broadcast.
-    return (
-        normals.join(F.broadcast(network), _SEASON)
-        .withColumn("year", F.explode("years"))
-        .where(F.struct("year", "month").between(F.col("first"), F.col("last")))
-        .join(shuffled(observed), [*_KEY, "year", "month"], "left")
-        .drop("first", "last", "years")
-    )
+def _estimates(zone: pa.Table, network: np.ndarray, unit: float, weather: Variances) -> pa.Table:
+    """Estimate, for one calendar month, each of the network's years within a zone's series.
+
+    What the areas lead one to expect is moved by how the station stood to that in its other years,
+    because a station with a long gap has its normals from other years than its neighbours.
+    """
+    row, period, n_days, mean = _with_gaps(zone, network[0])
+    normal, normal_weight = (np.asarray(zone[name])[row] for name in ("normal", "normal_weight"))
+    seen, days = n_days > 0, np.maximum(n_days, 1)
+    departure = seen * (mean / unit - normal)
+    value, weight = np.zeros((2, len(row)))
+    value[seen], weight[seen] = _anomaly(departure[seen], days[seen], normal_weight[seen], weather)
+    own = np.stack([weight, weight * value])
+    expected, doubt = expectation_in_zone(zone, row, period, own, network[1:], weather.shared)
+
+    trust = seen / (_sampling(days) + weather.own + doubt)
+    miss = trust * (departure - expected)
+    weights, misses = (np.bincount(row, part)[row] - part for part in (trust, miss))
+    # An observed month is judged against the normal that the station would have without it.
+    prior = normal_weight - seen * _year_weight(days, weather)
+    expected = expected + (misses + weights * (value - departure)) / (weights + prior)
+    variance = doubt + weather.own + 1 / np.maximum(weights, prior)
+    fields = {
+        "year": network[0, period].astype(np.int32),
+        "n_days": n_days,
+        "month_mean": np.where(seen, mean, (normal + expected) * unit),
+        "variance": variance,
+        "error": (value - expected) ** 2 / (variance + _sampling(days)),
+    }
+    cells = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    years = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(zone) + 1)), cells)
+    return zone.select([*_KEY, "month"]).append_column("years", years).filter(zone["asked"])
+
+
+def _with_gaps(zone: pa.Table, years: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The row, place in ``years``, days and mean of each month; in a gap the last two are zero.
+
+    Months are in order of row and year. Only the rows that are asked about get their gaps.
+    """
+    numbers = years * 12 + zone["month"][0].as_py()
+    ends = np.searchsorted(numbers, zone["last"], "right")
+    lengths = ends - np.searchsorted(numbers, zone["first"])
+    shift = np.cumsum(lengths) - ends
+    row = np.repeat(np.arange(len(zone)), lengths)
+    period = np.arange(len(row)) - shift[row]
+    observed = pc.list_flatten(zone["observed"].combine_chunks())
+    at = np.repeat(shift, pc.list_value_length(zone["observed"]))
+    at += np.searchsorted(years, observed.field("year"))
+    n_days, mean = np.zeros(len(row), np.int64), np.zeros(len(row))
+    n_days[at], mean[at] = observed.field("n_days"), observed.field("mean")
+    needed = (n_days > 0) | np.asarray(zone["asked"])[row]
+    return row[needed], period[needed], n_days[needed], mean[needed]

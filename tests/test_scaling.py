@@ -126,3 +126,17 @@ def test_differences_between_neighbours_are_not_shuffled(spark, network, stages_
     stages = stages_of(lambda: run_checked(spark, "homogenized_series", network))
     n_pairs_of_series = 2 * N_STATIONS * (N_STATIONS - 1)
     assert rows_shuffled(stages) < n_pairs_of_series
+
+
+def test_missing_months_are_not_shuffled(spark, tmp_path, stages_of):
+    dates = [day(f"{year}-{month:02d}-01") for year in range(1900, 1990) for month in range(1, 13)]
+    names = [f"S{n}" for n in range(N_STATIONS)]
+    rows = [observation("unlisted", date, "TMAX", n % 37) for n, date in enumerate(dates)]
+    rows += [observation(name, dates[end], "TMAX", 20) for name in names for end in (0, -1)]
+    stations = [support.station(name, 50 + n / 100, 8.0) for n, name in enumerate(names)]
+    tables, months = write_tables(tmp_path, observations=rows, stations=stations), []
+    reconstruct = QUERIES["reconstructed_monthly_series"].run
+    stages = stages_of(lambda: months.extend(reconstruct(spark, tables).collect()))
+    n_filled = sum(month.filled and month.uncertainty > 0 for month in months)
+    assert n_filled == len(months) - len(rows) == N_STATIONS * (len(dates) - 2)
+    assert rows_shuffled(stages) < n_filled / 2
