@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.readings import is_temperature
-from isotherm.operators.layout import rebalanced
+from isotherm.operators.layout import gathered, rebalanced
 from isotherm.operators.membership import without_keys
 from isotherm.operators.records import temperatures
 from isotherm.operators.revisions import (
@@ -41,7 +41,8 @@ class RevisedObservations:
 
     def seed(self, observations: DataFrame) -> None:
         """Start the table from unrevised observations, unless it has been started."""
-        self.table.seed(_in_table_layout(observations))
+        if not self.table.exists():
+            self.table.seed(_in_table_layout(gathered(observations, "file_year")))
 
     def apply(self, revisions: DataFrame) -> None:
         """Merge a batch of revisions. Of other years, it reads only the dates of misfiled rows."""
@@ -57,7 +58,7 @@ class RevisedObservations:
             earlier = stored.where(origin == _REVISED).select(incoming.columns)
             winners = _in_table_layout(latest_revisions(earlier.union(incoming)))
             unrevised = without_keys(stored.where(origin != _REVISED), incoming, READING_KEY)
-            return unrevised.unionByName(winners)
+            return unrevised.unionByName(rebalanced(winners, "file_year"))
 
         self.table.update(own.union(misfiled.select(own.columns)), rewrite)
 
@@ -83,11 +84,11 @@ def revise_summaries(observations: DataFrame, revisions: DataFrame, table: Snaps
 
 
 def _in_table_layout(rows: DataFrame) -> DataFrame:
-    """Observations or revisions with nulls for the other's columns, gathered by partition."""
+    """Observations or revisions with nulls for the other's columns, and their ``origin``."""
     widened = rows.unionByName(empty_table(rows.sparkSession, _SCHEMA), allowMissingColumns=True)
     origin = (
         F.when(F.isnotnull("revision_id"), _REVISED)
         .when(~F.year("obs_date").eqNullSafe(F.col("file_year")), _MISFILED)
         .otherwise(_ON_TIME)
     )
-    return rebalanced(widened.withColumn("origin", origin), "file_year", "origin")
+    return widened.withColumn("origin", origin)

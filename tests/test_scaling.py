@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from isotherm.operators import layout
 from isotherm.plans.catalog import all_queries
 from isotherm.sources import sizing
 from tests import support
@@ -140,3 +141,15 @@ def test_missing_months_are_not_shuffled(spark, tmp_path, stages_of):
     n_filled = sum(month.filled and month.uncertainty > 0 for month in months)
     assert n_filled == len(months) - len(rows) == N_STATIONS * (len(dates) - 2)
     assert rows_shuffled(stages) < n_filled / 2
+
+
+def test_storing_and_revising_leave_rows_in_their_tasks(spark, network, stages_of, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_FILE", 1000)
+    stages = stages_of(lambda: run_checked(spark, "apply_revisions", network))
+    assert rows_shuffled(stages) < N_READINGS / 10
+
+
+def test_scattered_years_are_still_gathered_into_few_files(spark, tmp_path):
+    rows = spark.range(0, 800, numPartitions=8).selectExpr("id", "id % 5 AS year")
+    layout.gathered(rows, "year").write.partitionBy("year").parquet(f"{tmp_path}/out")
+    assert len(list(tmp_path.glob("out/year=*/part-*"))) == 5
