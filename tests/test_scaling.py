@@ -23,6 +23,7 @@ DIVIDED = [
     "daily_normals",
     "cleaned_station_means",
     "quality_flag_classifier",
+    "record_breaking_days",
 ]
 
 
