@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.operators.membership import KeyFilter
+from isotherm.operators.membership import KeyFilter, marked
 from isotherm.operators.records import by_file_year
 from isotherm.operators.summaries import STATION_YEAR, summary_of_row, summary_totals
 from isotherm.sources.scratch import materialize
@@ -48,12 +48,12 @@ def touched_summaries(readings: DataFrame, winners: DataFrame) -> DataFrame:
     """The new summary of each station-year in which winning revisions remove or add a row.
 
     A late report is filed under a later year than its date, so the log alone cannot tell which
-    these are. One join of the log's stations' readings finds them and yields their sums too. A
-    station-year that is left without readings has counts of zero.
+    these are. Marking the revised readings of the log's stations finds them, and the others yield
+    their sums. A station-year that is left without readings has counts of zero.
     """
     stations = materialize(winners.select("station_id").distinct())
-    marks = winners.select(*READING_KEY, F.lit(True).alias("touched"))
-    filed = KeyFilter(stations, ["station_id"]).passing(readings).join(marks, READING_KEY, "left")
+    of_stations = KeyFilter(stations, ["station_id"]).passing(readings)
+    filed = marked(of_stations, winners, READING_KEY, "touched")
 
     def counting_if(rows: DataFrame, counts: Column) -> DataFrame:
         element = F.when(counts & F.isnotnull("value"), F.col("element")).alias("element")

@@ -10,7 +10,7 @@ import pytest
 
 from isotherm.operators import layout
 from isotherm.plans.catalog import all_queries
-from isotherm.sources import sizing
+from isotherm.sources import scratch, sizing
 from tests import support
 from tests.support import assert_matches_sql, day, observation, write_tables
 
@@ -154,3 +154,9 @@ def test_scattered_years_are_still_gathered_into_few_files(spark, tmp_path):
     rows = spark.range(0, 800, numPartitions=8).selectExpr("id", "id % 5 AS year")
     layout.gathered(rows, "year").write.partitionBy("year").parquet(f"{tmp_path}/out")
     assert len(list(tmp_path.glob("out/year=*/part-*"))) == 5
+
+
+def test_a_long_log_about_all_stations_shuffles_few_rows(spark, network, stages_of, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", -1)
+    stages = stages_of(lambda: run_checked(spark, "revised_summaries", network))
+    assert rows_shuffled(stages) < N_READINGS / 5
