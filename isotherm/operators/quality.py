@@ -19,13 +19,14 @@ from isotherm.operators.daily import (
 from isotherm.operators.layout import with_group_totals
 from isotherm.operators.records import temperatures
 from isotherm.operators.revisions import READING_KEY
-from isotherm.sources.scratch import materialize
+from isotherm.sources.scratch import as_lookup, materialize
 
 STUCK_DAYS = 5
 SPIKE_JUMP = 250
 OUTLIER_Z_SCORE = 4.0
 OUTLIER_VALUES = 30
 COPIED_DAYS = 20
+BUSY_STATION_ROWS = 500_000
 
 
 def deduplicate(observations: DataFrame) -> DataFrame:
@@ -33,14 +34,23 @@ def deduplicate(observations: DataFrame) -> DataFrame:
 
     An unflagged row is preferred, then the value that was reported most often, then the lowest
     value and flags, so the choice never depends on row order.
+
+    A station's rows are shuffled once, to one task. Those of a station with too many for that are
+    instead counted before they are shuffled, and are shared among all tasks.
     """
+    measured = dated(observations).where(F.col("element").isNotNull() & is_measured())
+    counts = observations.groupBy("station_id").count()
+    busy = as_lookup(counts.where(F.col("count") > BUSY_STATION_ROWS))
+    ordinary = measured.join(busy, "station_id", "left_anti").repartition("station_id")
+    return _preferred(ordinary).union(_preferred(measured.join(busy, "station_id", "left_semi")))
+
+
+def _preferred(measured: DataFrame) -> DataFrame:
     flags = F.struct(F.col("q_flag").isNotNull().alias("flagged"), "q_flag", "s_flag")
     rarity = -F.col("n_rows")
     preference = F.struct("flags.flagged", rarity, "value", "flags.q_flag", "flags.s_flag")
     return (
-        dated(observations)
-        .where(F.col("element").isNotNull() & is_measured())
-        .groupBy(*READING_KEY, "value")
+        measured.groupBy(*READING_KEY, "value")
         .agg(F.count("*").alias("n_rows"), F.min(flags).alias("flags"))
         .groupBy(READING_KEY)
         .agg(

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from isotherm.operators import layout
+from isotherm.operators import layout, quality
 from isotherm.plans.catalog import all_queries
 from isotherm.sources import scratch, sizing
 from tests import support
@@ -160,3 +160,20 @@ def test_a_long_log_about_all_stations_shuffles_few_rows(spark, network, stages_
     monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", -1)
     stages = stages_of(lambda: run_checked(spark, "revised_summaries", network))
     assert rows_shuffled(stages) < N_READINGS / 5
+
+
+def test_deduplicating_shuffles_a_row_once(spark, network, stages_of):
+    stages = stages_of(lambda: run_checked(spark, "deduplicate_observations", network))
+    assert rows_shuffled(stages) < 1.1 * N_READINGS
+
+
+def test_a_busy_stations_repeats_are_counted_first(spark, tmp_path, stages_of, monkeypatch):
+    monkeypatch.setattr(quality, "BUSY_STATION_ROWS", 100)
+    rows = [
+        observation(name, day("1880-01-01", n % 2), "TMAX", n % 3, "X" if n % 5 else None)
+        for name, n_rows in {"busy": 5000, "calm": 20}.items()
+        for n in range(n_rows)
+    ]
+    tables = write_tables(tmp_path, observations=rows)
+    stages = stages_of(lambda: run_checked(spark, "deduplicate_observations", tables))
+    assert rows_shuffled(stages) < 100
