@@ -24,6 +24,7 @@ DIVIDED = [
     "cleaned_station_means",
     "quality_flag_classifier",
     "record_breaking_days",
+    "fill_short_gaps",
 ]
 
 
