@@ -25,6 +25,7 @@ DIVIDED = [
     "quality_flag_classifier",
     "record_breaking_days",
     "fill_short_gaps",
+    "temperature_spikes",
 ]
 
 
