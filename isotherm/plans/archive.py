@@ -24,6 +24,7 @@ from isotherm.sources.archive import list_files, read_observations
 from isotherm.sources.files import literal
 from isotherm.sources.reports import read_report
 from isotherm.sources.scratch import scratch_folder
+from isotherm.sources.sizing import sized_for
 from isotherm.sources.tables import load_table
 from isotherm.sources.unpacking import unpack_archive
 
@@ -180,6 +181,7 @@ FROM (FROM line_readings UNION ALL FROM line_readings WHERE folder = 'resent') G
 
 def archive_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
     """The typed table that ingesting the whole archive gives."""
+    spark = sized_for(spark, tables, "archive_lines")
     archive = IngestedArchive(spark, scratch_folder(spark, "ingest"))
     archive.ingest(load_table(spark, tables, "archive_lines"))
     return archive.observations()
@@ -198,6 +200,7 @@ WHERE n_fields >= 3 AND NOT (is_temperature AND (value IS NULL OR year IS NULL))
 
 def archive_quarantine_job(spark: SparkSession, tables: str) -> DataFrame:
     """The lines that ingesting the text files rejects, with their place in the file and why."""
+    spark = sized_for(spark, tables, "archive_lines")
     inputs, output = _unpacked(spark, tables)
     archive = IngestedArchive(spark, output)
     archive.ingest_files(inputs)

@@ -26,6 +26,7 @@ DIVIDED = [
     "record_breaking_days",
     "fill_short_gaps",
     "temperature_spikes",
+    "archive_ingest_job",
 ]
 
 
@@ -179,3 +180,9 @@ def test_a_busy_stations_repeats_are_counted_first(spark, tmp_path, stages_of, m
     tables = write_tables(tmp_path, observations=rows)
     stages = stages_of(lambda: run_checked(spark, "deduplicate_observations", tables))
     assert rows_shuffled(stages) < 100
+
+
+def test_the_quarantine_is_the_same_in_small_tasks(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(sizing, "SCAN_BYTES", 1000)
+    assert sizing.sized_for(spark, awkward_tables, "archive_lines") is not spark
+    run_checked(spark, "archive_quarantine_job", awkward_tables)
