@@ -27,6 +27,7 @@ DIVIDED = [
     "fill_short_gaps",
     "temperature_spikes",
     "archive_ingest_job",
+    "stuck_sensor_runs",
 ]
 
 
