@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from isotherm.operators.layout import cluster_sorted, rebalanced, repeat_rows
+from isotherm.operators.layout import cluster_sorted, gathered, repeat_rows
 from isotherm.operators.records import temperatures
 from isotherm.operators.rendering import archive_line
 from isotherm.sources.files import Files, literal
@@ -62,12 +62,13 @@ def export_yearly_files(observations: DataFrame, path: str) -> None:
     is written unchanged, so a padded id or element loses its padding when a job reads it.
     """
     files = Files(observations.sparkSession)
-    rows = observations.withColumn("line", archive_line()).select(
+    lines = gathered(observations, "file_year").withColumn("line", archive_line())
+    rows = lines.select(
         F.when(F.col("line").isNotNull(), F.col("file_year")).alias("year"),
         F.coalesce("line", F.to_json(F.struct(*observations.columns))).alias("line"),
     )
     with files.publishing(path) as draft:
-        rebalanced(rows, "year").write.partitionBy("year").text(f"{draft}/_parts")
+        rows.write.partitionBy("year").text(f"{draft}/_parts")
         files.make_folder(f"{draft}/{SET_ASIDE_FOLDER}")
         parts = enumerate(files.glob(f"{literal(draft)}/_parts/year=*/part-*"))
         files.rename_all({part: f"{draft}/{_exported_name(part, n)}" for n, part in parts})

@@ -187,3 +187,9 @@ def test_the_quarantine_is_the_same_in_small_tasks(spark, awkward_tables, monkey
     monkeypatch.setattr(sizing, "SCAN_BYTES", 1000)
     assert sizing.sized_for(spark, awkward_tables, "archive_lines") is not spark
     run_checked(spark, "archive_quarantine_job", awkward_tables)
+
+
+def test_an_export_leaves_rows_in_their_tasks(spark, network, small_shares, stages_of, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_FILE", 100)
+    stages = stages_of(lambda: run_checked(spark, "yearly_archive_export", network))
+    assert rows_shuffled(stages) < N_READINGS / 10
