@@ -84,7 +84,7 @@ def stages_of(spark):
 
 @pytest.fixture
 def small_shares(configure, monkeypatch):
-    """A session that would leave everything to one task, and shares to which the tests are large."""
+    """A session that would leave everything to one task, and shares that suit tiny tables."""
     configure("spark.sql.shuffle.partitions", "1")
     configure("spark.sql.files.minPartitionNum", "1")
     configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
